@@ -1,0 +1,86 @@
+"""Divides the feature space into regions whose training rows fit into one task."""
+
+import math
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Bounds the trunk, the only part of a forest that every task receives, to 2**14 leaves.
+_TRUNK_DEPTH = 14
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The leaves of a ``trunk``, each cut into its number of ``pieces``. The default is one region.
+
+    The trunk is a squared-error tree that MLlib grows over all training rows, and ``gain`` is the
+    error that it removed. A leaf that stays too large, such as one with a constant target, is cut
+    further by a hash of the features. Either way a row's region depends on its features alone.
+    """
+
+    trunk: DecisionTreeRegressionModel | None = None
+    pieces: tuple[int, ...] = (1,)
+    gain: float = 0.0
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, rows_per_task: int, seed: int) -> "Regions":
+        """Fit to distinct ``features`` with their mean ``label`` and number of ``copies``."""
+        vectors = vectors.withColumn("vector", array_to_vector("features"))
+        trunk = DecisionTreeRegressor(
+            featuresCol="vector",
+            weightCol="copies",
+            leafCol="trunk_leaf",
+            predictionCol="",
+            maxDepth=_TRUNK_DEPTH,
+            maxBins=256,
+            minInstancesPerNode=math.ceil(rows_per_task / 4),
+            seed=seed,
+        ).fit(vectors)
+        sums = ("count(*)", "sum(copies)", "sum(copies * label) / sum(copies)")
+        leaves = trunk.transform(vectors).groupBy("trunk_leaf").agg(*map(F.expr, sums)).collect()
+        numbers, sizes, weights, means = np.array(leaves, float).T
+        pieces = np.ones((trunk.numNodes + 1) // 2, int)
+        pieces[numbers.astype(int)] = np.ceil(sizes / rows_per_task)
+        gain = weights @ (means - np.average(means, weights=weights)) ** 2
+        return cls(trunk, tuple(pieces.tolist()), float(gain))
+
+    @property
+    def count(self) -> int:
+        """The number of regions."""
+        return sum(self.pieces)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``region``, numbered from 0."""
+        if self.trunk is None:
+            return rows.selectExpr("*", "0 AS region")
+        pieces, firsts = (
+            f"array({', '.join(map(str, numbers))})[int(trunk_leaf)]"
+            for numbers in (self.pieces, accumulate(self.pieces, initial=0))
+        )
+        routed = self.trunk.transform(rows.withColumn("vector", array_to_vector("features")))
+        return routed.selectExpr(
+            "* EXCEPT (vector, trunk_leaf)", f"{firsts} + pmod(hash(features), {pieces}) AS region"
+        )
+
+    def gains(self) -> np.ndarray | float:
+        """The squared error that the trunk removed, by feature."""
+        return 0.0 if self.trunk is None else self.gain * self.trunk.featureImportances.toArray()
+
+    def save(self, folder: str) -> dict:
+        """Write the trunk, if any, into the folder and return the rest as JSON."""
+        if self.trunk is not None:
+            self.trunk.write().overwrite().save(f"{folder}/trunk")
+        return {"has_trunk": self.trunk is not None, "pieces": self.pieces, "gain": self.gain}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Regions":
+        """Undo ``save``."""
+        if not saved["has_trunk"]:
+            return cls()
+        trunk = DecisionTreeRegressionModel.read().session(spark).load(f"{folder}/trunk")
+        return cls(trunk, tuple(saved["pieces"]), saved["gain"])

@@ -1,0 +1,91 @@
+"""The array work that a task does on its own bounded share of rows: split them, or score them."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+
+
+class Subtree(NamedTuple):
+    """Nodes as parallel arrays, root first, and the squared error that each feature removed.
+
+    ``value`` is a leaf's prediction or a split's threshold. Rows at or below the threshold go to
+    node ``child``, and the others to the node after it.
+    """
+
+    feature: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gains: np.ndarray
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf value of each row of a features-by-rows matrix."""
+        node = np.zeros(columns.shape[1], np.intp)
+        moving = np.flatnonzero(self.feature[node] != LEAF)
+        while moving.size:
+            at = node[moving]
+            node[moving] = self.child[at] + (columns[self.feature[at], moving] > self.value[at])
+            moving = moving[self.feature[node[moving]] != LEAF]
+        return self.value[node]
+
+
+def grow(
+    columns: np.ndarray,
+    ranking: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    features: np.ndarray,
+    max_depth: int | None = None,
+) -> Subtree:
+    """Split the rows of positive weight by least squared error, a whole level at a time.
+
+    ``ranking`` is ``columns.argsort()``. Only ``features`` are used, the earlier one on a tie.
+    """
+    order = ranking[features]
+    order = order[weight[order] > 0].reshape(len(features), -1)
+    capacity = 2 * order.shape[1]
+    feature, child = np.full(capacity, LEAF, np.int16), np.zeros(capacity, np.int32)
+    value, gains = np.zeros(capacity), np.zeros(len(columns))
+    offsets, deviation = features[:, None] * columns.shape[1], np.zeros(len(target))
+
+    # Each line of ``order`` lists the open nodes' rows node by node, sorted by one feature.
+    nodes, sizes, used, depth = np.array([0]), np.array([order.shape[1]]), 1, 0
+    while nodes.size:
+        rows, starts = order[0], sizes.cumsum() - sizes
+        owner, y, w = np.arange(len(nodes)).repeat(sizes), target[rows], weight[rows]
+        total = np.add.reduceat(w, starts)
+        least, most = np.minimum.reduceat(y, starts), np.maximum.reduceat(y, starts)
+        value[nodes] = mean = (np.add.reduceat(w * y, starts) / total).clip(least, most)
+        if depth == max_depth:
+            break
+
+        # Deviations add up to zero within a node, so their running sum restarts by itself.
+        deviation[rows] = w * (y - mean[owner])
+        left = weight.take(order).cumsum(axis=1) - (total.cumsum() - total)[owner]
+        score = deviation.take(order).cumsum(axis=1) ** 2
+        score /= np.maximum(left * (total[owner] - left), 1)
+        x = columns.take(order + offsets)
+        np.putmask(score[:, :-1], x[:, :-1] == x[:, 1:], -1)
+        score[:, starts + sizes - 1] = -1
+        top = score.max(axis=0)
+        best = np.maximum.reduceat(top, starts)
+        hits = np.flatnonzero(top == best[owner])
+        splits = (best >= 0) & (least < most)
+        cut = hits[hits.searchsorted(starts[splits])]
+        line = score[:, cut].argmax(axis=0)
+
+        parents, middle = nodes[splits], (x[line, cut] + x[line, cut + 1]) / 2
+        feature[parents], child[parents] = features[line], used + 2 * np.arange(len(parents))
+        value[parents] = np.where(middle < x[line, cut + 1], middle, x[line, cut])
+        gains += np.bincount(features[line], (best * total)[splits], len(gains))
+
+        at, side = nodes[owner], np.empty(len(target), np.int8)
+        side[rows] = np.where(splits[owner], columns[feature[at], rows] > value[at], LEAF)
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == way).reshape(len(features), -1) for way in (0, 1)])
+        on_left = cut + 1 - starts[splits]
+        nodes = np.concatenate([child[parents], child[parents] + 1])
+        sizes = np.concatenate([on_left, sizes[splits] - on_left])
+        used, depth = used + len(nodes), depth + 1
+    return Subtree(feature[:used].copy(), child[:used].copy(), value[:used].copy(), gains)

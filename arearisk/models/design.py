@@ -149,5 +149,5 @@ class Design:
 
     def held_out(self) -> DataFrame:
         """Each row with its ``actual`` target, prepared by the one split that did not see it."""
-        rows = self.rows.selectExpr("*", "fold AS split", f"double(`{self.target}`) AS actual")
-        return self.preparation.apply(rows)
+        actual = f"double(`{self.target}`) AS actual"
+        return self.preparation.apply(self.rows.selectExpr("*", "int(fold) AS split", actual))

@@ -59,8 +59,13 @@ def tag_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def parse_units(units: DataFrame) -> DataFrame:
-    """Units with finite census figures and a ``shape`` in place of the ``geometry`` text."""
-    require_columns(units, UNIT_COLUMNS, "units")
+    """Units with finite census figures and a ``shape`` in place of the ``geometry`` text.
+
+    Units that come with a shape instead, as from a boundary file, keep it.
+    """
+    if "geometry" in units.columns or "shape" not in units.columns:
+        require_columns(units, UNIT_COLUMNS, "units")
+        units = units.withColumn("shape", shapes.from_wkt("geometry")).drop("geometry")
     figures = ("population", "median_income")
-    parsed = {name: finite(name) for name in figures} | {"shape": shapes.from_wkt("geometry")}
-    return _with_doubles(units, *figures).withColumns(parsed).drop("geometry")
+    require_columns(units, ("grid_id", *figures), "units")
+    return _with_doubles(units, *figures).withColumns({name: finite(name) for name in figures})

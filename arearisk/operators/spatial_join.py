@@ -140,7 +140,7 @@ def _salt_busy_cells(points: DataFrame, tiles: DataFrame) -> tuple[DataFrame, Da
     loads, seen = measure(
         points.groupBy(F.xxhash64(*_POINT_CELL).alias("busy_cell")).count(), total="sum(count)"
     )
-    share = (seen["total"] or 1) / tasks
+    share = sql_doubles((seen["total"] or 1) / tasks)
     busy = F.broadcast(
         loads.where(f"count > {share}").selectExpr("busy_cell", f"ceil(count / {share}) AS ways")
     )

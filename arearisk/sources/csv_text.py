@@ -21,10 +21,14 @@ _RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:{_QUOTED}|(?!")){_BARE}'
 
 
+def unmarked(text: str) -> str:
+    """SQL for the text without a leading byte order mark."""
+    return f"IF(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
+
+
 def records(text: str) -> Column:
     """The text's records, header first."""
-    unmarked = rf"IF(startswith({text}, '﻿'), substr({text}, 2), {text})"
-    return F.expr(f"regexp_extract_all({unmarked}, r'{_RECORD}', 0)")
+    return F.expr(f"regexp_extract_all({unmarked(text)}, r'{_RECORD}', 0)")
 
 
 def is_whole(record: str) -> Column:

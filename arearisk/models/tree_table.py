@@ -24,7 +24,7 @@ from arearisk.runtime import materialise, measure, task_count
 ROWS_PER_TASK = 100_000
 
 _KEYS = ("split", "region", "bundle")
-_SCHEMA = """split int, region int, bundle int,
+_SCHEMA = """split int, region int, bundle int, tree int,
     feature array<smallint>, child array<int>, value array<double>, gains array<double>"""
 
 
@@ -64,8 +64,9 @@ def _score_bundle(rows: pa.Table, trees: pa.Table) -> pa.Table:
     total = np.zeros(rows.num_rows)
     if rows.num_rows:
         columns = _columns(rows)
-        for arrays in zip(*(trees[name] for name in Subtree._fields), strict=True):
-            total += Subtree(*(array.values.to_numpy() for array in arrays)).predict(columns)
+        for no in trees["tree"].to_numpy().argsort():
+            arrays = (trees[name][no].values.to_numpy() for name in Subtree._fields)
+            total += Subtree(*arrays).predict(columns)
     features = rows["features"].cast(pa.list_(pa.float64()))
     return pa.table({"split": rows["split"], "features": features, "part": total})
 
@@ -105,6 +106,7 @@ class TreeTable:
             trees = list(grower(sample, keys["bundle"], random))
             return pa.table(
                 {name: np.full(len(trees), key, np.int32) for name, key in keys.items()}
+                | {"tree": np.arange(len(trees), dtype=np.int32)}
                 | {name: [getattr(tree, name) for tree in trees] for name in Subtree._fields}
             )
 
@@ -144,7 +146,7 @@ class TreeTable:
             side.repartition(tasks, *_KEYS, "chunk").groupBy(*_KEYS, "chunk")
             for side in (questions, subtrees)
         )
-        # Adding the few bundles' parts in sorted order makes predictions repeatable to the bit.
+        # Adding trees and then bundles in a fixed order makes predictions repeatable to the bit.
         total = "aggregate(sort_array(collect_list(part)), 0D, (sum, part) -> sum + part)"
         answers = (
             left.cogroup(right)

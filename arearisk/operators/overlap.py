@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
-from arearisk.operators.tiles import CELL, INSIDE, Tiles, cut_tiles, position_sql
+from arearisk.operators.tiles import CELL, INSIDE, cut_tiles, position_sql
 from arearisk.runtime import materialise, task_count
 
 # Trapezoids thinner than this many degrees are rounding noise between coinciding edges.
@@ -58,12 +58,13 @@ _SHARE_AREA = f"""exists({_middles("heights")}, y -> exists(array({_CUTS}), cuts
         AND {position_sql("x", "y", "b.tile_polygons")} = {INSIDE})))"""
 
 
-def _overlapping_shapes(tiles: Tiles) -> DataFrame:
+def _overlapping_shapes(shapes: DataFrame) -> DataFrame:
     """The overlapping pairs of ``shape_id``, once each. A shape with copies meets itself."""
-    packed = "struct(*)"
+    tiles, seen = measure(cut_tiles(shapes), sizes="collect_set(cell_size)", tiles="count(*)")
+    grids = sql_doubles(seen["sizes"] or [1])
     # A tile looks for partners on its own grid, and in its cell's ancestors on the coarser grids.
     finer = (
-        tiles.rows.selectExpr(f"{packed} AS a", f"explode({sql_doubles(tiles.cell_sizes)}) AS size")
+        tiles.selectExpr("struct(*) AS a", f"explode({grids}) AS size")
         .where("size >= a.cell_size")
         .selectExpr(
             "a",
@@ -72,8 +73,8 @@ def _overlapping_shapes(tiles: Tiles) -> DataFrame:
             "floor(a.cell_y * a.cell_size / size) AS cell_y",
         )
     )
-    coarser = tiles.rows.selectExpr(f"{packed} AS b", *CELL)
-    tasks = task_count(tiles.rows.sparkSession, tiles.bytes, least=1 << 18, most=32 << 20)
+    coarser = tiles.selectExpr("struct(*) AS b", *CELL)
+    tasks = task_count(tiles.sparkSession, seen["tiles"], least=500, most=100_000)
     return (
         finer.join(coarser.hint("merge"), list(CELL))
         .where(

@@ -9,6 +9,7 @@ from arearisk.functions.values import evaluated_once, sql_doubles
 from arearisk.operators.cleaning import HAS_POSITION
 from arearisk.operators.tiles import (
     CELL,
+    EDGE_FIELDS,
     INSIDE,
     ON_BOUNDARY,
     TILE_COLUMNS,
@@ -28,8 +29,10 @@ PREDICATES = {
 }
 
 # Spark interprets loops over arrays. Nearly all tiles are plain, with one ring and a few edges,
-# so their edges get columns of their own and their test is compiled into the join's stage.
-_PLAIN_EDGES = tuple(f"tile_edge_{no}" for no in range(4))
+# so their edges get columns of their own and their test is compiled into the join's stage. More
+# edges would take the generated method past the 8,000 bytes up to which the JVM compiles it.
+_PLAIN_EDGES = tuple(f"tile_edge{no}_" for no in range(4))
+_PLAIN_COLUMNS = ("tile_start", *(edge + field for edge in _PLAIN_EDGES for field in EDGE_FIELDS))
 _PLAIN_CROSSINGS = " ^ ".join(crossing_sql("lon", "lat", edge) for edge in _PLAIN_EDGES)
 _PLAIN_POSITION = f"""IF(tile_start IS NULL, NULL,
     coalesce(1 ^ tile_start ^ {_PLAIN_CROSSINGS}, {ON_BOUNDARY}))"""
@@ -37,7 +40,10 @@ _GENERAL_POSITION = position_sql("lon", "lat")
 
 _IN_TILE_BOX = "lon >= tile_west AND lon <= tile_east AND lat >= tile_south AND lat <= tile_north"
 _POINT_CELL = tuple(f"point_{name}" for name in CELL)
-_WORKING_COLUMNS = (*_POINT_CELL, *TILE_COLUMNS, *_PLAIN_EDGES, "tile_start")
+_WORKING_COLUMNS = (*_POINT_CELL, *TILE_COLUMNS, *_PLAIN_COLUMNS)
+
+_TILE_BYTES = """320 + 64 * coalesce(array_size(flatten(tile_polygons))
+    + array_size(flatten(flatten(tile_polygons).edges)), 0)"""
 
 
 def satisfies(predicate: str, position: str = "position") -> str:
@@ -68,8 +74,17 @@ class ShapeIndex:
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> "ShapeIndex":
         """Index the ``shape`` column. Joins attach all other columns of ``shapes``."""
-        tiles = cut_tiles(shapes, log2_cell_size)
-        return cls(_unpack_plain(tiles.rows), tiles.cell_sizes, tiles.bytes <= broadcast_bytes)
+        attached = "".join(
+            f" + 16 + coalesce(octet_length(string(`{name}`)), 0)"
+            for name in shapes.columns
+            if name != "shape"
+        )
+        tiles, seen = measure(
+            _unpack_plain(cut_tiles(shapes, log2_cell_size)),
+            sizes="collect_set(cell_size)",
+            bytes=f"coalesce(sum({_TILE_BYTES}{attached}), 0)",
+        )
+        return cls(tiles, tuple(sorted(seen["sizes"])) or (1.0,), seen["bytes"] <= broadcast_bytes)
 
     def join(self, points: DataFrame, predicate: str = "within") -> DataFrame:
         """One row per point and shape that satisfy the predicate, with the point's ``position``.
@@ -116,18 +131,26 @@ class ShapeIndex:
         if self.broadcast:
             return points.join(F.broadcast(self.tiles), F.expr(condition), how)
         points, tiles = _salt_busy_cells(points, self.tiles)
-        joined = points.join(tiles, F.expr(f"point_salt = tile_salt AND {condition}"), how)
+        joined = points.join(tiles, F.expr(f"{condition} AND point_salt = tile_salt"), how)
         return joined.drop("point_salt", "tile_salt")
 
 
 def _unpack_plain(tiles: DataFrame) -> DataFrame:
-    ring = "tile_polygons[0][0]"
-    plain = f"size(flatten(tile_polygons)) = 1 AND size({ring}.edges) <= {len(_PLAIN_EDGES)}"
-    parts = {edge: f"get({ring}.edges, {no})" for no, edge in enumerate(_PLAIN_EDGES)}
-    parts["tile_start"] = f"{ring}.start"
-    columns = {name: F.expr(f"IF({plain}, {part}, NULL)") for name, part in parts.items()}
-    columns["tile_polygons"] = F.expr(f"IF({plain}, NULL, tile_polygons)")
-    return tiles.withColumns(columns)
+    """Move the plain tiles' rings into columns. A spare edge lies so far north that it is idle."""
+    plain = f"""size(tile_polygons) = 1 AND size(tile_polygons[0]) = 1
+        AND size(tile_polygons[0][0].edges) <= {len(_PLAIN_EDGES)}"""
+    spare = dict.fromkeys(EDGE_FIELDS, "0") | {"y1": "double('inf')"}
+    edges = [
+        f"coalesce(get(tile_ring.edges, {no}).{field}, {spare[field]}) AS {edge}{field}"
+        for no, edge in enumerate(_PLAIN_EDGES)
+        for field in EDGE_FIELDS
+    ]
+    return tiles.selectExpr("*", f"IF({plain}, tile_polygons[0][0], NULL) AS tile_ring").selectExpr(
+        "* EXCEPT (tile_polygons, tile_ring)",
+        "IF(tile_ring IS NULL, tile_polygons, NULL) AS tile_polygons",
+        "tile_ring.start AS tile_start",
+        *edges,
+    )
 
 
 def _salt_busy_cells(points: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,16 +12,13 @@ and folded into the ring's ``start`` bit if they are wholly north of it. No coor
 clipped or rounded.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arearisk.runtime import measure, task_count
 
-CELL = ("cell_size", "cell_x", "cell_y")
-BOX = ("tile_west", "tile_south", "tile_east", "tile_north")
-TILE_COLUMNS = (*CELL, *BOX, "tile_polygons")
+CELL = ("cell_x", "cell_y", "cell_size")
+TILE_COLUMNS = (*CELL, "tile_west", "tile_south", "tile_east", "tile_north", "tile_polygons")
+EDGE_FIELDS = ("x1", "y1", "x2", "y2", "under", "beside")
 
 # What ``position_sql`` returns.
 OUTSIDE, INSIDE, ON_BOUNDARY = 0, 1, 2
@@ -47,115 +44,100 @@ _EDGES = """transform(shape.polygons, rings -> transform(rings, ring ->
         IF(a.y <= b.y, named_struct('x1', a.x, 'y1', a.y, 'x2', b.x, 'y2', b.y),
                        named_struct('x1', b.x, 'y1', b.y, 'x2', a.x, 'y2', a.y)))))"""
 
-_WEST, _EAST = "cell_x * cell_size", "(cell_x + 1D) * cell_size"
-_SOUTH, _NORTH = "cell_y * cell_size", "(cell_y + 1D) * cell_size"
-
-_COLUMN_EDGES = f"""transform(outline, rings -> transform(rings, edges ->
-    filter(edges, e -> greatest(e.x1, e.x2) >= {_WEST} AND least(e.x1, e.x2) < {_EAST})))"""
+_COLUMN_EDGES = """transform(outline, rings -> transform(rings, edges ->
+    filter(edges, e -> (e.x1 >= west OR e.x2 >= west) AND (e.x1 < east OR e.x2 < east))))"""
 
 # A ring's state is 1 while it shuts the point out: outside an outer ring, or inside a hole.
-_LEAVES_EAST = f"greatest(e.x1, e.x2) >= {_EAST}"
+_LEAVES_EAST = "(e.x1 >= east OR e.x2 >= east)"
 _TILE_RING = f"""named_struct(
-    'start', (size(filter(edges, e -> e.y1 >= {_NORTH} AND {_LEAVES_EAST})) + int(ring_no = 0)) % 2,
-    'edges', transform(filter(edges, e -> e.y2 >= {_SOUTH} AND e.y1 < {_NORTH}), e ->
+    'start', (size(filter(edges, e -> e.y1 >= north AND {_LEAVES_EAST})) + int(ring_no = 0)) % 2,
+    'edges', transform(filter(edges, e -> e.y2 >= south AND e.y1 < north), e ->
         named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2,
-                     'under', int({_LEAVES_EAST}), 'beside', int(e.x2 >= {_EAST}))))"""
+                     'under', int({_LEAVES_EAST}), 'beside', int(e.x2 >= east))))"""
 
-# Rings that admit the whole cell and polygons that miss it altogether are left out.
+# Holes that admit the whole cell and polygons that miss it altogether are left out.
 _TILE_POLYGONS = f"""filter(
     transform(outline, rings -> filter(
         transform(rings, (edges, ring_no) -> {_TILE_RING}),
         (ring, ring_no) -> ring_no = 0 OR ring.start = 1 OR size(ring.edges) > 0)),
     rings -> exists(rings, ring -> size(ring.edges) > 0) OR array_max(rings.start) = 0)"""
 
-_TILE_BYTES = """160 + 64 * size(flatten(tile_polygons))
-    + 64 * size(flatten(flatten(tile_polygons).edges))"""
 
+def crossing_sql(x: str, y: str, prefix: str) -> str:
+    """SQL for whether an edge flips its ring's state, 0 or 1; null if the point is on it.
 
-def crossing_sql(x: str, y: str, edge: str) -> str:
-    """SQL for whether a tile's edge flips its ring's state, 0 or 1; null if the point is on it."""
-    x1, y1, x2, y2 = (f"{edge}.{end}" for end in ("x1", "y1", "x2", "y2"))
+    The edge is named by what precedes each of its ``EDGE_FIELDS``.
+    """
+    x1, y1, x2, y2, under, beside = (prefix + field for field in EDGE_FIELDS)
     along, across = f"({x2} - {x1}) * ({y} - {y1})", f"({y2} - {y1}) * ({x} - {x1})"
     return f"""CASE
-        WHEN {y} < {y1} THEN {edge}.under
-        WHEN {y} <= {y2} THEN CASE
-            WHEN {along} = {across} AND {x} >= least({x1}, {x2}) AND {x} <= greatest({x1}, {x2})
-                THEN NULL
-            WHEN {y} = {y2} THEN 0
-            ELSE {edge}.beside ^ int({along} > {across}) END
-        ELSE 0 END"""
+        WHEN {y} < {y1} THEN {under}
+        WHEN {y} > {y2} THEN 0
+        WHEN {along} = {across} AND ({x} - {x1}) * ({x} - {x2}) <= 0 THEN NULL
+        WHEN {y} = {y2} THEN 0
+        ELSE {beside} ^ int({along} > {across}) END"""
 
 
 def position_sql(x: str, y: str, polygons: str = "tile_polygons") -> str:
     """SQL for where a point of the tile's cell lies: OUTSIDE, INSIDE or ON_BOUNDARY."""
     ring_state = f"""coalesce(
-        aggregate(ring.edges, ring.start, (state, e) -> state ^ {crossing_sql(x, y, "e")}),
+        aggregate(ring.edges, ring.start, (state, e) -> state ^ {crossing_sql(x, y, "e.")}),
         {ON_BOUNDARY})"""
     return f"""least({ON_BOUNDARY}, aggregate({polygons}, {OUTSIDE}, (best, rings) -> greatest(
         best, 1 ^ aggregate(rings, 0, (worst, ring) -> greatest(worst, {ring_state})))))"""
 
 
-@dataclass(frozen=True)
-class Tiles:
-    """Materialised tiles, with the cell sizes in use and an estimate of their size in memory."""
-
-    rows: DataFrame
-    cell_sizes: tuple[float, ...]
-    bytes: int
+def _with_cell_size(shapes: DataFrame, log2_cell_size: int | None) -> DataFrame:
+    """The rows that have a shape, with their polygons' ``boxes`` and their grid's ``cell_size``."""
+    vertices = "array_size(flatten(flatten(shape.polygons)))"
+    described = shapes.selectExpr("*", f"{_BOXES} AS boxes", f"{vertices} AS vertex_count")
+    shapes, seen = measure(
+        described.selectExpr("*", f"{_LOG2_GRAIN} AS log2_grain"),
+        vertices="sum(vertex_count)",
+        typical="percentile_approx(log2_grain, 0.5, 100)",
+    )
+    main = round(seen["typical"] or 0) if log2_cell_size is None else log2_cell_size
+    steps = f"coalesce(rint((log2_grain - {main}) / {_LOG2_GRID_STEP}), 0)"
+    tasks = task_count(shapes.sparkSession, seen["vertices"] or 0, least=5_000, most=1_000_000)
+    if 2 * shapes.rdd.getNumPartitions() <= tasks:
+        shapes = shapes.repartition(tasks)
+    size = f"pow(2, least({main} + {_LOG2_GRID_STEP} * {steps}, 1020))"
+    return shapes.where("shape IS NOT NULL").selectExpr("*", f"{size} AS cell_size")
 
 
-def _cells_between(low: str, high: str) -> str:
-    return f"""explode(array_distinct(flatten(transform(boxes, b ->
-        sequence(floor(b.{low} / cell_size), floor(b.{high} / cell_size))))))"""
+def _strips(name: str, low: str, high: str) -> str:
+    """SQL for a row per grid column or row that the boxes reach: its number and its two sides."""
+    numbers = f"""array_distinct(flatten(transform(boxes, b ->
+        sequence(floor(b.{low} / cell_size), floor(b.{high} / cell_size)))))"""
+    strips = f"transform({numbers}, no -> struct(no, no * cell_size, (no + 1D) * cell_size))"
+    return f"inline({strips}) AS ({name}, {low}, {high})"
 
 
-def cut_tiles(shapes: DataFrame, log2_cell_size: int | None = None) -> Tiles:
-    """Cut every row's ``shape`` into tiles that carry the row's other columns.
+def cut_tiles(shapes: DataFrame, log2_cell_size: int | None = None) -> DataFrame:
+    """Cut every row's ``shape`` into tiles: the row's other columns, then ``TILE_COLUMNS``.
 
     The main grid fits the median shape unless ``log2_cell_size`` says otherwise. Cell sizes are
     powers of two, so a coordinate's cell is found without rounding error.
     """
     carried = [f"`{name}`" for name in shapes.columns if name != "shape"]
-    shapes, seen = measure(
-        shapes.selectExpr(
-            "*", f"{_BOXES} AS boxes", "array_size(flatten(flatten(shape.polygons))) AS vertex_count"
-        ).withColumn("log2_grain", F.expr(_LOG2_GRAIN)),
-        vertices="sum(vertex_count)",
-        typical="percentile_approx(log2_grain, 0.5, 100)",
-    )
-    main = round(seen["typical"] or 0) if log2_cell_size is None else log2_cell_size
-    steps = f"coalesce(rint((log2_grain - {main}) / {_LOG2_GRID_STEP}), 0)"
-    tasks = task_count(shapes.sparkSession, seen["vertices"] or 0, least=5_000, most=500_000)
-    rows = (
-        shapes.where("shape IS NOT NULL")
-        .repartition(tasks)
+    return (
+        _with_cell_size(shapes, log2_cell_size)
+        .selectExpr(*carried, "cell_size", "boxes", f"{_EDGES} AS outline")
+        .selectExpr("*", _strips("cell_x", "west", "east"))
         .selectExpr(
-            *carried,
-            "boxes",
-            f"{_EDGES} AS outline",
-            f"pow(2, least({main} + {_LOG2_GRID_STEP} * {steps}, 1020)) AS cell_size",
-        )
-        .selectExpr("*", f"{_cells_between('west', 'east')} AS cell_x")
-        .selectExpr(
-            *carried,
-            "cell_size",
-            "cell_x",
-            f"filter(boxes, b -> b.east >= {_WEST} AND b.west < {_EAST}) AS boxes",
+            "* EXCEPT (boxes, outline)",
+            "filter(boxes, b -> b.east >= west AND b.west < east) AS boxes",
             f"{_COLUMN_EDGES} AS outline",
         )
-        .selectExpr("*", f"{_cells_between('south', 'north')} AS cell_y")
+        .selectExpr("*", _strips("cell_y", "south", "north"))
         .selectExpr(
             *carried,
             *CELL,
-            f"greatest(array_min(boxes.west), {_WEST}) AS tile_west",
-            f"greatest(array_min(boxes.south), {_SOUTH}) AS tile_south",
-            f"least(array_max(boxes.east), {_EAST}) AS tile_east",
-            f"least(array_max(boxes.north), {_NORTH}) AS tile_north",
-            f"explode(filter(array({_TILE_POLYGONS}), found -> size(found) > 0)) AS tile_polygons",
+            "greatest(array_min(boxes.west), west) AS tile_west",
+            "greatest(array_min(boxes.south), south) AS tile_south",
+            "least(array_max(boxes.east), east) AS tile_east",
+            "least(array_max(boxes.north), north) AS tile_north",
+            f"explode(array({_TILE_POLYGONS})) AS tile_polygons",
         )
+        .where("size(tile_polygons) > 0")
     )
-    carried_bytes = f"octet_length(to_json(struct({', '.join(carried)})))"
-    rows, cut = measure(
-        rows, sizes="collect_set(cell_size)", bytes=f"sum({_TILE_BYTES} + {carried_bytes})"
-    )
-    return Tiles(rows, tuple(sorted(cut["sizes"])) or (1.0,), cut["bytes"] or 0)

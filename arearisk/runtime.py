@@ -78,10 +78,10 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
     return max(1, busy_cores, math.ceil(work / most))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger scans are untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,6 +11,13 @@ from arearisk.schema import LAYERS
 
 CITY_TABLES = ("incidents", *LAYERS, "spatial_units")
 
+# Tables that take far more work than their bytes suggest, and a key by which to share it out.
+_COSTLY_TO_PARSE = {
+    "spatial_units": "grid_id",
+    "unit_files": "file_path",
+    "point_files": "file_path",
+}
+
 
 @dataclass(frozen=True)
 class Area:
@@ -41,7 +48,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    table, key = spark.read.parquet(table_path(folder, name)), _COSTLY_TO_PARSE.get(name)
+    return spread(table, key) if key in table.columns else table
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

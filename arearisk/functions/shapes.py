@@ -81,6 +81,11 @@ def to_geojson(shape: str) -> Column:
     )
 
 
+def digest(shape: str) -> Column:
+    """32 bytes that identify a shape as it is written."""
+    return F.expr(f"unhex(sha2(to_json({shape}), 256))")
+
+
 def centroid(shape: str) -> Column:
     """The area-weighted centroid as ``x`` and ``y``; null unless the area is positive.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from arearisk.models.design import ALL_ROWS, Design
 from arearisk.models.regions import Regions
 from arearisk.models.subtree import Subtree
+from arearisk.operators.skew import Lookup
 from arearisk.runtime import materialise, measure, task_count
 
 # The most distinct feature vectors that a group is meant to hold, in training and in scoring.
@@ -130,15 +131,14 @@ class TreeTable:
         """
         distinct = _with_regions(rows.select("split", "features").distinct(), self.regions)
         vectors, seen = measure(distinct, rows="count(*)")
-        chunks = vectors.groupBy("split", "region").agg(
-            F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS chunks")
-        )
-        questions = vectors.join(chunks, ["split", "region"]).selectExpr(
+        needed = F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS chunks")
+        chunks = Lookup(vectors.groupBy("split", "region").agg(needed), ["split", "region"])
+        questions = chunks.onto(vectors).selectExpr(
             "* EXCEPT (chunks)",
             "pmod(xxhash64(features), chunks) AS chunk",
             f"explode(sequence(0, {self.bundles - 1})) AS bundle",
         )
-        subtrees = self.trees.join(chunks.hint("shuffle_hash"), ["split", "region"]).selectExpr(
+        subtrees = chunks.onto(self.trees).selectExpr(
             "* EXCEPT (chunks)", "explode(sequence(0, chunks - 1)) AS chunk"
         )
         tasks = task_count(rows.sparkSession, seen["rows"] * self.bundles, 1000, ROWS_PER_TASK)
@@ -154,7 +154,7 @@ class TreeTable:
             .groupBy("split", "features")
             .agg(F.expr(f"{total} / {self.divisor} AS predicted"))
         )
-        return rows.join(answers, ["split", "features"], "left")
+        return Lookup(answers, ["split", "features"]).onto(rows, "left")
 
     def _final_trees(self) -> DataFrame:
         return self.trees.where(f"split = {ALL_ROWS}")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.operators.cleaning import HAS_POSITION
-from arearisk.operators.spatial_join import ShapeIndex, satisfies
+from arearisk.operators.spatial_join import satisfies
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.runtime import materialise, small_frame
 
 
-def account_for_points(points: DataFrame, index: ShapeIndex, sources: Sequence[str]) -> DataFrame:
+def account_for_points(points: DataFrame, index: UnitIndex, sources: Sequence[str]) -> DataFrame:
     """Per source, how many points were unusable, matched, lost on a boundary or outside.
 
     ``points`` has ``source``, ``lat``, ``lon`` and ``dated``, false where a date is unreadable.
@@ -19,7 +20,7 @@ def account_for_points(points: DataFrame, index: ShapeIndex, sources: Sequence[s
     placed = f"coalesce({HAS_POSITION}, false)"
     places = materialise(points.groupBy("source", "dated", "lat", "lon").count())
     met = (
-        index.join(places.where("dated"), "intersects")
+        index.shapes.join(places.where("dated"), "intersects")
         .groupBy("source", "lat", "lon", "count")
         .agg(F.expr(f"sum(IF({satisfies('within')}, copies, 0)) AS containing"))
     )

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arearisk.operators.spatial_join import ShapeIndex, satisfies
+from arearisk.operators.skew import Lookup
+from arearisk.operators.spatial_join import satisfies
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.schema import FEATURE_TABLE_COLUMNS, LAYER_COUNTS, LAYERS
 
 YEAR_MONTH = "trunc(CAST(date AS date), 'month')"
 
 
-def index_by_grid_id(units: DataFrame) -> ShapeIndex:
-    """An index for counting. It attaches ``grid_id`` and the shape's number of ``copies``.
-
-    Unit rows that repeat an id and a shape are indexed once, so they do not multiply the join.
-    """
-    distinct = units.groupBy("grid_id", "shape").agg(F.expr("count(*) AS copies"))
-    return ShapeIndex.build(distinct.where("grid_id IS NOT NULL"))
+def attach_totals(units: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """Give every unit row the totals of its grid_id, however many rows share that id."""
+    return Lookup(totals, ["grid_id"]).onto(units, how)
 
 
 def with_rate(units: DataFrame) -> DataFrame:
@@ -31,44 +29,37 @@ def with_rate(units: DataFrame) -> DataFrame:
 
 
 def count_layers(
-    points: DataFrame, index: ShapeIndex, predicates: Sequence[str] = ("within",)
+    points: DataFrame, index: UnitIndex, predicates: Sequence[str] = ("within",)
 ) -> DataFrame:
     """The number of ``points`` per layer, predicate and grid_id, from a single join."""
-    totals = ", ".join(f"'{name}', sum(IF({satisfies(name)}, copies, 0))" for name in predicates)
+    weights = {name: f"int({satisfies(name)})" for name in predicates}
     return (
-        index.join(points, "intersects")
-        .groupBy("layer", "grid_id")
-        .agg(F.expr(f"map({totals}) AS totals"))
-        .selectExpr("layer", "grid_id", "explode(totals) AS (predicate, points)")
+        index.total(points, weights, ["layer"], "intersects")
+        .unpivot(["layer", "grid_id"], list(weights), "predicate", "points")
         .where("points > 0")
         .select("layer", "predicate", "grid_id", "points")
     )
 
 
-def count_incidents(incidents: DataFrame, index: ShapeIndex, *keys: str) -> DataFrame:
+def count_incidents(incidents: DataFrame, index: UnitIndex, *keys: str) -> DataFrame:
     """The ``crime_count`` per grid_id and any further keys. Ids without incidents have no row."""
-    grouped = index.join(incidents).groupBy("grid_id", *keys)
-    return grouped.agg(F.expr("sum(copies) AS crime_count"))
+    return index.total(incidents, {"crime_count": "1"}, keys)
 
 
 def incident_rates(incidents: DataFrame, units: DataFrame) -> DataFrame:
     """The units that have a population, with their ``crime_count`` and ``crime_rate``."""
-    counts = count_incidents(incidents, index_by_grid_id(units))
-    counted = units.where("population <> 0").join(counts, "grid_id", "left")
+    counts = count_incidents(incidents, UnitIndex.build(units))
+    counted = attach_totals(units.where("population <> 0"), counts)
     return with_rate(counted.fillna(0, ["crime_count"]))
 
 
-def count_by_month(incidents: DataFrame, index: ShapeIndex, **weights: str) -> DataFrame:
+def count_by_month(incidents: DataFrame, index: UnitIndex, **weights: str) -> DataFrame:
     """The ``monthly_count`` of clean incidents per grid_id and ``year_month``.
 
     Each keyword names a count and gives the SQL weight with which an incident adds to it.
     """
-    sums = [
-        F.expr(f"sum(copies * ({weight})) AS {name}")
-        for name, weight in ({"monthly_count": "1"} | weights).items()
-    ]
-    located = index.join(incidents).withColumn("year_month", F.expr(YEAR_MONTH))
-    return located.groupBy("grid_id", "year_month").agg(*sums)
+    dated = incidents.withColumn("year_month", F.expr(YEAR_MONTH))
+    return index.total(dated, {"monthly_count": "1"} | weights, ["year_month"])
 
 
 def with_lag(monthly: DataFrame) -> DataFrame:
@@ -98,7 +89,7 @@ def build_feature_table(
     incidents: DataFrame,
     layer_points: DataFrame,
     use_lag: bool = False,
-    index: ShapeIndex | None = None,
+    index: UnitIndex | None = None,
 ) -> DataFrame:
     """One row per unit row: its own columns, the four counts, the rate and the mean lag.
 
@@ -106,23 +97,18 @@ def build_feature_table(
     before any shuffle. Rows that share a grid_id each get the id's totals. Without ``use_lag``,
     ``crime_lag1_mean`` is null.
     """
-    index = index or index_by_grid_id(units)
+    index = index or UnitIndex.build(units)
     no_month = "CAST(NULL AS date)"
     layer_no = " ".join(f"WHEN '{layer}' THEN {no}" for no, layer in enumerate(LAYERS, 1))
     points = incidents.selectExpr(
         "0 AS source", f"{YEAR_MONTH if use_lag else no_month} AS year_month", "lat", "lon"
     ).union(layer_points.selectExpr(f"CASE layer {layer_no} END", no_month, "lat", "lon"))
-    per_source = [
-        F.expr(f"sum(IF(source = {no}, copies, 0)) AS {name}")
-        for no, name in enumerate(("monthly_count", *LAYER_COUNTS))
-    ]
+    counts = ("monthly_count", *LAYER_COUNTS)
     totals = (
-        index.join(points)
-        .groupBy("grid_id", "year_month")
-        .agg(*per_source)
+        index.total(points, {c: f"int(source = {no})" for no, c in enumerate(counts)}, ["year_month"])
         .groupBy("grid_id")
         .agg(*_series_summary(), *(F.expr(f"sum({name}) AS {name}") for name in LAYER_COUNTS))
     )
-    counted = units.join(totals, "grid_id", "left").fillna(0, ["crime_count", *LAYER_COUNTS])
+    counted = attach_totals(units, totals).fillna(0, ["crime_count", *LAYER_COUNTS])
     row_keys = [name for name in units.columns if name not in (*FEATURE_TABLE_COLUMNS, "shape")]
     return with_rate(counted).select(*row_keys, *FEATURE_TABLE_COLUMNS, "shape")

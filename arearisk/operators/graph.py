@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
+from arearisk.operators.skew import Lookup
 from arearisk.runtime import materialise, measure
 
 
@@ -97,17 +98,17 @@ def morans_i(rows: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataF
     return links.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
 
 
-def _attach_to_smallest(edges: DataFrame, large: bool) -> DataFrame:
-    """Hang each node's larger neighbours, or its smaller ones and itself, on its smallest one.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges run from a ``node`` to a smaller ``other``. Pass each on to the other's smallest."""
+    lowest = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
+    moved = Lookup(lowest, ["other"]).onto(edges, "left")
+    return moved.selectExpr("node", "coalesce(lowest, other) AS other")
 
-    An edge runs from a ``node`` to a smaller ``other``.
-    """
-    if large:
-        lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-        moved = edges.join(lowest.withColumnRenamed("node", "other"), "other", "left")
-        return moved.selectExpr("node", "coalesce(lowest, other) AS other")
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and all its smaller neighbours on the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-    moved = edges.join(lowest, "node")
+    moved = Lookup(lowest, ["node"]).onto(edges)
     return moved.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct()
 
 
@@ -123,7 +124,7 @@ def connected_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     edges, now = measure(downward.selectExpr("fid AS node", "neighbour_fid AS other"), **totals)
     before = None
     while now["edges"] and now != before:
-        stars = _attach_to_smallest(_attach_to_smallest(edges, large=True), large=False)
-        before, (edges, now) = now, measure(stars, **totals)
+        before = now
+        edges, now = measure(_small_star(_large_star(edges)), **totals)
     labelled = rows.join(edges.selectExpr("node AS fid", "other AS cluster_id"), "fid", "left")
     return labelled.withColumn("cluster_id", F.coalesce("cluster_id", "fid"))

@@ -9,9 +9,10 @@ both. That holds for equal shapes, enclaves, shared edges and rings that cross t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arearisk.functions.shapes import digest
 from arearisk.functions.values import sql_doubles
 from arearisk.operators.tiles import CELL, INSIDE, cut_tiles, position_sql
-from arearisk.runtime import materialise, task_count
+from arearisk.runtime import materialise, measure, task_count
 
 # Trapezoids thinner than this many degrees are rounding noise between coinciding edges.
 _SLIVER = 1e-11
@@ -107,12 +108,10 @@ def overlapping_pairs(units: DataFrame) -> DataFrame:
 
     Copies of a shape are compared once and only then expanded to their rows.
     """
-    shaped = units.selectExpr("fid", "grid_id", "shape", "sha2(to_json(shape), 256) AS shape_id")
+    shaped = units.select("fid", "grid_id", "shape", digest("shape").alias("shape_id"))
     shaped = materialise(shaped).where("shape IS NOT NULL")
-    distinct = shaped.groupBy("shape_id").agg(
-        F.expr("first(shape) AS shape"), F.expr("count(*) AS copies")
-    )
-    pairs = _overlapping_shapes(cut_tiles(distinct))
+    distinct = shaped.groupBy("shape_id", "shape").agg(F.expr("count(*) AS copies"))
+    pairs = _overlapping_shapes(distinct)
     for side in "ab":
         members = shaped.selectExpr(f"shape_id AS shape_{side}", f"struct(fid, grid_id) AS {side}")
         pairs = pairs.join(members, f"shape_{side}")

@@ -7,9 +7,10 @@ bracket's ends are only counted, so heavy ties cost nothing.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,47 +29,50 @@ def _sketch(value: str) -> str:
     return f"percentile_approx({value}, {_GRID}, {4 * _STEPS})"
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """Bounds, both inclusive, on a series' value at a zero-based rank."""
+class _Bracket(NamedTuple):
+    """Bounds, both inclusive, on a series' values at some zero-based ranks."""
 
     series: int
-    rank: int
+    ranks: list[int]
     low: float
     high: float
     most_between: int
 
-    @classmethod
-    def from_sketch(
-        cls, series: int, rank: int, below: int, count: int, sketch: Sequence[float]
-    ) -> "_Bracket":
-        """Bracket a rank by a sketch of ``count`` values that follow ``below`` smaller ones."""
+
+def _brackets(
+    series: int, ranks: Iterable[int], below: int, count: int, sketch: Sequence[float]
+) -> list[_Bracket]:
+    """Bracket the ranks by a sketch of ``count`` values that follow ``below`` smaller ones."""
+    spans = defaultdict(list)
+    for rank in ranks:
         first = max(_STEPS * (rank - below - 1) // count - 1, 0)
         last = min(_STEPS * (rank - below + 2) // count + 2, _STEPS)
-        return cls(series, rank, sketch[first], sketch[last], (last - first + 1) * count // _STEPS)
+        spans[first, last].append(rank)
+    return [
+        _Bracket(series, own, sketch[first], sketch[last], (last - first + 1) * count // _STEPS)
+        for (first, last), own in spans.items()
+    ]
 
 
 def _look_inside(values: DataFrame, brackets: Sequence[_Bracket], sort: bool) -> list[Row]:
-    """Per bracket, how many values reach its low end and lie between its ends, and which."""
-    bounds = small_frame(
-        values.sparkSession,
-        [(b.series, b.rank, b.low, b.high) for b in brackets],
-        "series int, rank long, low double, high double",
-    )
+    """Per bracket, the counts up to its low end and between its ends, and a sketch of the latter.
+
+    With ``sort``, the values at the bracket's ranks take the sketch's place.
+    """
+    schema = "series int, ranks array<long>, low double, high double, most_between long"
     inner = "IF(value > low AND value < high, value, NULL)"
-    detail = (
-        f"get(sort_array(collect_list({inner})), try_cast(rank - count_if(value <= low) AS int))"
-        if sort
-        else _sketch(inner)
-    )
+    detail = f"sort_array(collect_list({inner}))" if sort else _sketch(inner)
+    picked = "transform(ranks, rank -> get(detail, try_cast(rank - below AS int)))"
     return (
-        values.join(F.broadcast(bounds), "series")
-        .groupBy("series", "rank", "low", "high")
+        values.join(F.broadcast(small_frame(values.sparkSession, brackets, schema)), "series")
+        .where("value <= high")
+        .groupBy("series", "ranks", "low", "high")
         .agg(
             F.expr("count_if(value <= low) AS below"),
             F.expr(f"count({inner}) AS inside"),
             F.expr(f"{detail} AS detail"),
         )
+        .selectExpr("* EXCEPT (detail)", picked if sort else "detail")
         .collect()
     )
 
@@ -85,20 +89,22 @@ def order_statistics(
     sketches = values.groupBy("series").agg(F.count("value"), F.expr(_sketch("value"))).collect()
     found = {series: (count, {}) for series, count, _ in sketches}
     brackets = [
-        _Bracket.from_sketch(series, rank, 0, count, sketch)
+        bracket
         for series, count, sketch in sketches
-        for rank in set(ranks(count))
+        for bracket in _brackets(series, set(ranks(count)), 0, count, sketch)
     ]
     while brackets:
-        sort = all(bracket.most_between <= sort_limit for bracket in brackets)
+        sort = all(one.low == one.high or one.most_between <= sort_limit for one in brackets)
         looked, brackets = _look_inside(values, brackets, sort), []
-        for series, rank, low, high, below, inside, detail in looked:
-            if not below <= rank < below + inside:
-                found[series][1][rank] = low if rank < below else high
-            elif sort:
-                found[series][1][rank] = detail
-            else:
-                brackets.append(_Bracket.from_sketch(series, rank, below, inside, detail))
+        for series, wanted, low, high, below, inside, detail in looked:
+            between = [rank for rank in wanted if below <= rank < below + inside]
+            for no, rank in enumerate(wanted):
+                if rank not in between:
+                    found[series][1][rank] = low if rank < below else high
+                elif sort:
+                    found[series][1][rank] = detail[no]
+            if not sort:
+                brackets += _brackets(series, between, below, inside, detail)
     return found
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
-from arearisk.operators.spatial_join import ShapeIndex
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.runtime import measure
 
 
@@ -29,16 +29,15 @@ def approximate_quantiles(
     return rows.selectExpr(f"array({sketches}) AS sketches").selectExpr("inline(sketches)")
 
 
-def estimate_distinct_reports(incidents: DataFrame, index: ShapeIndex) -> DataFrame:
+def estimate_distinct_reports(incidents: DataFrame, index: UnitIndex) -> DataFrame:
     """Per grid_id, the exact ``crime_count`` and an estimate of its ``distinct_reports``.
 
-    A HyperLogLog sketch takes at most 8 KB and is good to about 1%. For the usual handful of
+    A HyperLogLog sketch takes at most 16 KB and is good to about 1%. For the usual handful of
     reports it is a short list and all but exact.
     """
-    estimate = "hll_sketch_estimate(hll_sketch_agg(crime_id, 14))"
-    grouped = index.join(incidents).groupBy("grid_id")
-    return grouped.agg(
-        F.expr("sum(copies) AS crime_count"), F.expr(f"{estimate} AS distinct_reports")
+    sketches = {"reports": "hll_sketch_agg(crime_id, 14)"}
+    return index.total(incidents, {"crime_count": "1"}, sketches=sketches).selectExpr(
+        "grid_id", "crime_count", "hll_sketch_estimate(reports) AS distinct_reports"
     )
 
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.values import evaluated_once, sql_doubles
 from arearisk.operators.cleaning import HAS_POSITION
+from arearisk.operators.skew import BROADCAST_BYTES, row_bytes, salts
 from arearisk.operators.tiles import (
     CELL,
     EDGE_FIELDS,
@@ -17,7 +18,7 @@ from arearisk.operators.tiles import (
     cut_tiles,
     position_sql,
 )
-from arearisk.runtime import BROADCAST_BYTES, measure
+from arearisk.runtime import measure
 from arearisk.schema import POINT_COLUMNS, require_columns
 
 # The positions of a point relative to a shape that satisfy each predicate.
@@ -39,10 +40,9 @@ _PLAIN_POSITION = f"""IF(tile_start IS NULL, NULL,
 _GENERAL_POSITION = position_sql("lon", "lat")
 
 _IN_TILE_BOX = "lon >= tile_west AND lon <= tile_east AND lat >= tile_south AND lat <= tile_north"
-_POINT_CELL = tuple(f"point_{name}" for name in CELL)
-_WORKING_COLUMNS = (*_POINT_CELL, *TILE_COLUMNS, *_PLAIN_COLUMNS)
+_WORKING_COLUMNS = ("tile_key", *TILE_COLUMNS, *_PLAIN_COLUMNS)
 
-_TILE_BYTES = """320 + 64 * coalesce(array_size(flatten(tile_polygons))
+_TILE_BYTES = """256 + 64 * coalesce(array_size(flatten(tile_polygons))
     + array_size(flatten(flatten(tile_polygons).edges)), 0)"""
 
 
@@ -60,11 +60,15 @@ class ShapeIndex:
     A point meets a shape in at most one cell, so pairs need no de-duplication and repeated
     points stay repeated. Tiles that are measured to be small are broadcast, and the points are
     then not shuffled at all. Otherwise both sides are shuffled by cell, with busy cells salted.
+
+    Cells are joined by a 64-bit hash; the test of the tile's box rules out any other cell with the
+    same hash. ``crowding`` is about the most tiles that share one cell.
     """
 
     tiles: DataFrame
     cell_sizes: tuple[float, ...]
     broadcast: bool
+    crowding: int
 
     @classmethod
     def build(
@@ -74,17 +78,17 @@ class ShapeIndex:
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> "ShapeIndex":
         """Index the ``shape`` column. Joins attach all other columns of ``shapes``."""
-        attached = "".join(
-            f" + 16 + coalesce(octet_length(string(`{name}`)), 0)"
-            for name in shapes.columns
-            if name != "shape"
+        tiles = cut_tiles(shapes, log2_cell_size).selectExpr(
+            "* EXCEPT (cell_x, cell_y)", f"xxhash64({', '.join(CELL)}) AS tile_key"
         )
         tiles, seen = measure(
-            _unpack_plain(cut_tiles(shapes, log2_cell_size)),
+            _unpack_plain(tiles),
             sizes="collect_set(cell_size)",
-            bytes=f"coalesce(sum({_TILE_BYTES}{attached}), 0)",
+            bytes=f"coalesce(sum({_TILE_BYTES} + {row_bytes(shapes.drop('shape'))}), 0)",
+            crowding="coalesce(get(approx_top_k(tile_key, 1), 0).count, 0)",
         )
-        return cls(tiles, tuple(sorted(seen["sizes"])) or (1.0,), seen["bytes"] <= broadcast_bytes)
+        sizes = tuple(sorted(seen["sizes"])) or (1.0,)
+        return cls(tiles, sizes, seen["bytes"] <= broadcast_bytes, seen["crowding"])
 
     def join(self, points: DataFrame, predicate: str = "within") -> DataFrame:
         """One row per point and shape that satisfy the predicate, with the point's ``position``.
@@ -108,7 +112,7 @@ class ShapeIndex:
             return self._meet_tiles(points, self.cell_sizes, "left", test).drop(*_WORKING_COLUMNS)
         unmatched = points
         for size in self.cell_sizes:
-            unmatched = self._meet_tiles(unmatched, (size,), "left_anti", test).drop(*_POINT_CELL)
+            unmatched = self._meet_tiles(unmatched, (size,), "left_anti", test)
         matched = self.join(points, predicate).drop("position")
         return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -121,18 +125,17 @@ class ShapeIndex:
         self, points: DataFrame, sizes: tuple[float, ...], how: str = "inner", test: str = "true"
     ) -> DataFrame:
         """Join each point to the tiles of its cell on each of the grids."""
-        points = points.selectExpr("*", f"explode({sql_doubles(sizes)}) AS point_cell_size")
-        points = points.selectExpr(
-            "*",
-            "floor(lon / point_cell_size) AS point_cell_x",
-            "floor(lat / point_cell_size) AS point_cell_y",
-        )
-        condition = " AND ".join([*(f"point_{key} = {key}" for key in CELL), _IN_TILE_BOX, test])
+        cells = [f"xxhash64(floor(lon / {s}), floor(lat / {s}), {s})" for s in map(sql_doubles, sizes)]
+        points = points.selectExpr("*", f"explode(array({', '.join(cells)})) AS point_key")
         if self.broadcast:
-            return points.join(F.broadcast(self.tiles), F.expr(condition), how)
-        points, tiles = _salt_busy_cells(points, self.tiles)
-        joined = points.join(tiles, F.expr(f"{condition} AND point_salt = tile_salt"), how)
-        return joined.drop("point_salt", "tile_salt")
+            tiles = F.broadcast(self.tiles)
+        else:
+            dealt, listed = salts(points, "point_key", "tile_key")
+            points = points.withColumn("point_key", F.expr(f"point_key ^ {dealt}"))
+            tiles = self.tiles.selectExpr("*", f"{listed} AS salt")
+            tiles = tiles.withColumn("tile_key", F.expr("tile_key ^ salt")).drop("salt").hint("merge")
+        condition = F.expr(f"point_key = tile_key AND {_IN_TILE_BOX} AND {test}")
+        return points.join(tiles, condition, how).drop("point_key")
 
 
 def _unpack_plain(tiles: DataFrame) -> DataFrame:
@@ -151,30 +154,3 @@ def _unpack_plain(tiles: DataFrame) -> DataFrame:
         "tile_ring.start AS tile_start",
         *edges,
     )
-
-
-def _salt_busy_cells(points: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread each cell that holds more than one task's share of the points over several tasks.
-
-    There are fewer such cells than shuffle partitions, which bounds the broadcast. Identical
-    points are told apart by their input partition, so a retried task deals them the same way.
-    """
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loads, seen = measure(
-        points.groupBy(F.xxhash64(*_POINT_CELL).alias("busy_cell")).count(), total="sum(count)"
-    )
-    share = sql_doubles((seen["total"] or 1) / tasks)
-    busy = F.broadcast(
-        loads.where(f"count > {share}").selectExpr("busy_cell", f"ceil(count / {share}) AS ways")
-    )
-
-    def salted(rows: DataFrame, cell: tuple[str, ...], name: str, salt: Column) -> DataFrame:
-        marked = rows.join(busy, F.xxhash64(*cell) == F.col("busy_cell"), "left")
-        return marked.withColumn(name, salt).drop("busy_cell", "ways")
-
-    dealt = F.expr("pmod(xxhash64(lon, lat, spark_partition_id()), coalesce(ways, 1))")
-    copied = F.expr("explode(sequence(0, coalesce(ways, 1) - 1))")
-    return (
-        salted(points, _POINT_CELL, "point_salt", dealt),
-        salted(tiles, CELL, "tile_salt", copied).hint("merge"),
-    )

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from arearisk.operators.cleaning import clean_incidents
 from arearisk.operators.features import (
+    attach_totals,
     build_feature_table,
     count_by_month,
     summarise_months,
     with_lag,
     with_rate,
 )
-from arearisk.operators.spatial_join import ShapeIndex
-from arearisk.runtime import concurrently, lookup_side, materialise
+from arearisk.operators.skew import Lookup
+from arearisk.operators.unit_index import UnitIndex
+from arearisk.runtime import concurrently, materialise
 from arearisk.schema import INCIDENT_COLUMNS, require_columns
 from arearisk.sources.stored_table import UpsertTable
 from arearisk.sources.tables import Area
@@ -64,9 +66,8 @@ class IncidentStore:
     def difference(self, change: str) -> DataFrame:
         """The rows that a merge brought, with ``weight`` 1, and those it removed, with -1."""
         new = self._table.written_by(change)
-        old = self._table.read(before=change).join(
-            lookup_side(new.select("crime_id")), "crime_id", "left_semi"
-        )
+        revised = Lookup(new.select("crime_id"), ["crime_id"])
+        old = revised.onto(self._table.read(before=change), "left_semi")
         both = new.selectExpr("*", "1 AS weight").unionByName(old.selectExpr("*", "-1 AS weight"))
         return both.where("NOT withdrawn")
 
@@ -88,7 +89,7 @@ class SeriesStore:
         rows = counts.selectExpr("*", "monthly_count AS added", "bigint(NULL) AS stored_lag")
         if self._table.exists:
             rows = materialise(rows)
-            stored = _of_ids(self._table.read(), _ids(rows)).selectExpr(
+            stored = _ids(rows).onto(self._table.read(), "left_semi").selectExpr(
                 *counts.columns, "bigint(NULL) AS added", "lag1 AS stored_lag"
             )
             totals = [F.expr(f"sum({name}) AS {name}") for name in (*summed, "added", "stored_lag")]
@@ -105,7 +106,7 @@ class SeriesStore:
         added = F.when(F.col("change") == added_by, F.coalesce("added", F.lit(0))).otherwise(0)
         return rows.select(*series.columns, added.alias("added"))
 
-    def ids_changed_by(self, change: str) -> DataFrame:
+    def ids_changed_by(self, change: str) -> Lookup:
         """The grid_ids whose series a change touched."""
         return _ids(self._table.written_by(change))
 
@@ -113,8 +114,8 @@ class SeriesStore:
 class FeatureStore:
     """The feature table with the lag on, and the monthly series from which it is kept current."""
 
-    def __init__(self, spark: SparkSession, folder: str, index: ShapeIndex):
-        """``index`` is the ``index_by_grid_id`` of the units, which do not change."""
+    def __init__(self, spark: SparkSession, folder: str, index: UnitIndex):
+        """The indexed units must be the same every time the folder is opened."""
         self._spark, self._index = spark, index
         self._series = SeriesStore(spark, f"{folder}/monthly_counts")
         self.table = UpsertTable(spark, f"{folder}/features", ["fid"])
@@ -142,7 +143,7 @@ class FeatureStore:
         counts = count_by_month(clean_incidents(incidents), self._index, monthly_count=weight)
         self._series.add(change, counts)
         ids = self._series.ids_changed_by(change)
-        units, series = _of_ids(self.table.read(), ids), _of_ids(self._series.read(), ids)
+        units, series = (ids.onto(own.read(), "left_semi") for own in (self.table, self._series))
         self.table.write(change, _with_incident_features(units, series))
 
     def apply_revisions(self, change: str, incidents: IncidentStore, revisions: DataFrame) -> None:
@@ -151,17 +152,11 @@ class FeatureStore:
         self.add_incidents(change, incidents.difference(change), "weight")
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    return lookup_side(rows.select("grid_id").distinct())
-
-
-def _of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, "grid_id", "left_semi")
+def _ids(rows: DataFrame) -> Lookup:
+    return Lookup(rows.select("grid_id").distinct(), ["grid_id"])
 
 
 def _with_incident_features(features: DataFrame, series: DataFrame) -> DataFrame:
     """The feature rows with count, rate and lag taken afresh from their monthly series."""
-    fresh = features.drop("crime_count", "crime_lag1_mean").join(
-        summarise_months(series), "grid_id", "left"
-    )
+    fresh = attach_totals(features.drop("crime_count", "crime_lag1_mean"), summarise_months(series))
     return with_rate(fresh.fillna(0, ["crime_count"])).select(*features.columns)

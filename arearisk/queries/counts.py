@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from arearisk.operators import cleaning
 from arearisk.operators.audit import account_for_points
 from arearisk.operators.features import (
+    attach_totals,
     count_by_month,
     count_incidents,
     count_layers,
     incident_rates,
-    index_by_grid_id,
     summarise_months,
     with_lag,
     with_rate,
 )
 from arearisk.operators.spatial_join import PREDICATES, ShapeIndex
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.queries.common import city_features, incidents_and_units
 from arearisk.runtime import scratch_folder
 from arearisk.schema import INCIDENT_COLUMNS, LAYERS
@@ -28,12 +29,12 @@ TOP_UNITS = 100
 def _layers_and_index(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, ShapeIndex]:
     *layers, units = read_tables(spark, sf_dir, *LAYERS, "spatial_units")
     points = cleaning.tag_layers(dict(zip(LAYERS, layers, strict=True)))
-    return points, index_by_grid_id(cleaning.parse_units(units))
+    return points, UnitIndex.build(cleaning.parse_units(units))
 
 
 def _by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     incidents, units = incidents_and_units(spark, sf_dir)
-    return count_by_month(incidents, index_by_grid_id(units))
+    return count_by_month(incidents, UnitIndex.build(units))
 
 
 def clean_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def join_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
         "'incidents' AS source", "lat", "lon", "date IS NOT NULL AS dated"
     )
     points = incidents.union(city.layer_points.selectExpr("layer", "lat", "lon", "true"))
-    return account_for_points(points, index_by_grid_id(city.units), ("incidents", *LAYERS))
+    return account_for_points(points, UnitIndex.build(city.units), ("incidents", *LAYERS))
 
 
 def monthly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,8 +98,8 @@ def rates_by_crime_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unit's count and rate by offence type, ignoring the type's case and padding."""
     incidents, units = incidents_and_units(spark, sf_dir)
     typed = incidents.withColumn("crime_type", F.expr("coalesce(upper(trim(crime_type)), '')"))
-    counts = count_incidents(typed, index_by_grid_id(units), "crime_type")
-    rates = with_rate(units.join(counts, "grid_id"))
+    counts = count_incidents(typed, UnitIndex.build(units), "crime_type")
+    rates = with_rate(attach_totals(units, counts, "inner"))
     return rates.select("fid", "grid_id", "crime_type", "crime_count", "crime_rate")
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from arearisk.models.validation import modelling_rows
 from arearisk.operators.cleaning import clean_incidents
-from arearisk.operators.features import index_by_grid_id
 from arearisk.operators.folds import AXES, BINS_PER_AXIS, with_projected_centroid
 from arearisk.operators.risk import HIGH_RISK_QUANTILE, flag
 from arearisk.operators.sketches import (
@@ -13,6 +12,7 @@ from arearisk.operators.sketches import (
     estimate_distinct_reports,
     hot_locations,
 )
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.queries.common import city_features, city_units, incidents_and_units, linear_run
 from arearisk.schema import FEATURES
 from arearisk.sources.tables import read_table
@@ -51,7 +51,7 @@ def approx_bin_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_distinct_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each id's incident rows beside an estimate of its distinct reports."""
     incidents, units = incidents_and_units(spark, sf_dir)
-    return estimate_distinct_reports(incidents, index_by_grid_id(units))
+    return estimate_distinct_reports(incidents, UnitIndex.build(units))
 
 
 def approx_hot_locations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from arearisk.operators.features import (
     build_feature_table,
     count_by_month,
     incident_rates,
-    index_by_grid_id,
 )
+from arearisk.operators.skew import Lookup
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.plans.report import RiskReport
 from arearisk.queries.common import city_features, city_units, incidents_and_units, linear_run
 from arearisk.runtime import concurrently, materialise
@@ -62,7 +63,8 @@ def high_risk_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     clusters = members.groupBy("cluster_id").agg(
         F.expr("count(*) AS cluster_units"), F.expr("avg(predicted_risk) AS cluster_risk")
     )
-    return members.join(clusters, "cluster_id").select("fid", "grid_id", *clusters.columns)
+    described = Lookup(clusters, ["cluster_id"]).onto(members)
+    return described.select("fid", "grid_id", *clusters.columns)
 
 
 def smoothed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def smoothed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def graph_network_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unit's forecast incidents for the last observed month, held out, and for the next."""
     city = read_city(spark, sf_dir)
-    index, links = _beside_links(spark, sf_dir, lambda: index_by_grid_id(city.units))
+    index, links = _beside_links(spark, sf_dir, lambda: UnitIndex.build(city.units))
     surroundings = build_feature_table(
         city.units, city.incidents.limit(0), city.layer_points, index=index
     )

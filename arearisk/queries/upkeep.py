@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arearisk.operators.features import count_by_month, index_by_grid_id
+from arearisk.operators.features import count_by_month
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.plans.upkeep import FeatureStore, IncidentStore, SeriesStore
 from arearisk.queries.common import incidents_and_units
 from arearisk.runtime import concurrently, scratch_folder
@@ -27,7 +28,7 @@ def refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     *raw, revisions = read_tables(spark, sf_dir, *CITY_TABLES, "incident_revisions")
     city, folder = Area.from_raw(*raw), scratch_folder(spark, "features")
     incidents = IncidentStore(spark, f"{folder}/incidents")
-    features = FeatureStore(spark, folder, index_by_grid_id(city.units))
+    features = FeatureStore(spark, folder, UnitIndex.build(city.units))
     concurrently(spark, [partial(incidents.create, raw[0]), partial(features.create, city)])
     features.apply_revisions("revisions", incidents, revisions)
     before = features.table.read(before="revisions").selectExpr("fid", "crime_count AS old_count")
@@ -38,7 +39,7 @@ def refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_late_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored monthly series after the incidents received from December 2024 on are merged."""
     incidents, units = incidents_and_units(spark, sf_dir)
-    index, series = index_by_grid_id(units), SeriesStore(spark, scratch_folder(spark, "series"))
+    index, series = UnitIndex.build(units), SeriesStore(spark, scratch_folder(spark, "series"))
     in_load = f"received_at >= TIMESTAMP_NTZ '{LATE_LOAD_START}'"
     series.add("history", count_by_month(incidents.where(f"NOT {in_load}"), index))
     series.add("load", count_by_month(incidents.where(in_load), index))

@@ -1,4 +1,4 @@
-"""Session set-up, reliable checkpoints and size-checked broadcasts."""
+"""Session set-up, reliable checkpoints and the sharing out of work."""
 
 import math
 import tempfile
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# No table is broadcast unless its measured size is below this.
-BROADCAST_BYTES = 128 << 20
-
 
 def build_session(app_name: str = "arearisk") -> SparkSession:
     """A session for the jobs. Master, memory and shared folder come from spark-submit."""
@@ -63,12 +60,6 @@ def measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, An
     return materialise(rows.observe(observation, *aggregates)), observation.get
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Materialise one side of a join, marked for broadcast only if it turns out small."""
-    rows, size = measure(rows, bytes="sum(64 + octet_length(to_json(struct(*))))")
-    return F.broadcast(rows) if (size["bytes"] or 0) <= BROADCAST_BYTES else rows
-
-
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """How many tasks to share ``work`` among.
 

@@ -12,8 +12,9 @@ from arearisk.models.design import Design
 from arearisk.models.risk_model import RiskModel
 from arearisk.models.validation import modelling_rows
 from arearisk.operators.cleaning import clean_incidents
-from arearisk.operators.features import count_by_month, index_by_grid_id
+from arearisk.operators.features import count_by_month
 from arearisk.operators.risk import default_thresholds, flag
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.plans.upkeep import FeatureStore, SeriesStore
 from arearisk.runtime import materialise
 from arearisk.sources import storage
@@ -28,7 +29,7 @@ class LiveMonthlyCounts:
     """Each unit's ``monthly_count``, and the ``late_count`` of those received in a later month."""
 
     def __init__(self, folder: str, units: DataFrame):
-        self._folder, self._index = folder, index_by_grid_id(units)
+        self._folder, self._index = folder, UnitIndex.build(units)
         self.series = SeriesStore(units.sparkSession, f"{folder}/monthly_counts")
 
     def apply(self, batch: str, incidents: DataFrame) -> None:
@@ -46,7 +47,7 @@ class LiveFeatures:
 
     def __init__(self, folder: str, area: Area):
         self._folder = folder
-        self.features = FeatureStore(area.units.sparkSession, folder, index_by_grid_id(area.units))
+        self.features = FeatureStore(area.units.sparkSession, folder, UnitIndex.build(area.units))
         self.features.create(area)
 
     def apply(self, batch: str, incidents: DataFrame) -> None:

@@ -6,10 +6,11 @@ import random
 import pytest
 
 from arearisk.operators.overlap import overlapping_pairs
+from arearisk.operators.skew import BROADCAST_BYTES
 from arearisk.operators.spatial_join import ShapeIndex
 from arearisk.queries import counts, geometry
 from arearisk.queries.common import city_units
-from arearisk.runtime import BROADCAST_BYTES, small_frame
+from arearisk.runtime import small_frame
 from tests.plain_geometry import overlap, position, random_shape
 from tests.support import box, tuples, units_from, wkt
 

@@ -4,6 +4,7 @@ Arguments are column names or SQL expressions.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,3 +58,8 @@ def sql_doubles(values) -> str:
     if hasattr(values, "__len__"):
         return f"array({', '.join(map(sql_doubles, values))})"
     return f"{float(values)!r}D" if math.isfinite(values) else f"double('{float(values)}')"
+
+
+def sql_map(entries: Mapping[int | str, object]) -> str:
+    """SQL text for a map from numbers or plain labels to values that are SQL text themselves."""
+    return f"map({', '.join(f'{key!r}, {value}' for key, value in entries.items())})"

@@ -39,7 +39,7 @@ class Boosters:
 
     def save(self, folder: str) -> dict:
         """Write the fit on all rows into the folder."""
-        self.models[ALL_ROWS].write().overwrite().save(f"{folder}/booster")
+        self.models[ALL_ROWS].save(f"{folder}/booster")
         return {}
 
     @classmethod
@@ -76,7 +76,7 @@ def fit_boosted_trees(
 
     def grower(sample: Sample, bundle: int, random: np.random.Generator) -> Iterator[Subtree]:
         ranking = sample.columns.argsort(kind="stable")
-        varying = np.flatnonzero(np.ptp(sample.columns, axis=1)).tolist() or [0]
+        varying = sample.varying_features()
         start = np.average(sample.label, weights=sample.copies)
         residual = sample.label - start
         for no in range(trees):

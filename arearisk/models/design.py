@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import sql_doubles, sql_map
 from arearisk.operators.quantiles import exact_quantiles
 from arearisk.runtime import concurrently
 from arearisk.schema import FEATURES, require_columns
@@ -94,17 +94,17 @@ class Preparation:
 
         A feature that the split never saw is 0 throughout, which leaves it out of any model.
         """
-        constants = ", ".join(
-            f"{split}, {sql_doubles([s[2:] if s.scale else (0, 0, 0) for s in scalings])}"
+        constants = {
+            split: sql_doubles([(s.fill_value or 0, s.centre or 0, s.scale or 0) for s in scalings])
             for split, scalings in self.scalings.items()
-        )
+        }
         prepared = ", ".join(
             f"""coalesce(try_divide(
                 coalesce(nanvl(double(`{name}`), NULL), scaling[{no}][0]) - scaling[{no}][1],
                 scaling[{no}][2]), 0D)"""
             for no, name in enumerate(self.features)
         )
-        scaled = rows.selectExpr("*", f"map({constants})[split] AS scaling")
+        scaled = rows.selectExpr("*", f"{sql_map(constants)}[split] AS scaling")
         return scaled.selectExpr("* EXCEPT (scaling)", f"array({prepared}) AS features")
 
 

@@ -29,10 +29,10 @@ def fit_forest(
 
     def grower(sample: Sample, bundle: int, random: np.random.Generator) -> Iterator[Subtree]:
         ranking, rows = sample.columns.argsort(kind="stable"), sample.copies.sum()
+        varying = sample.varying_features()
         for _ in range(bundle, trees, bundles):
             drawn = random.multinomial(rows, sample.copies / rows).astype(float)
-            features = random.permutation(len(sample.columns))
-            yield grow(sample.columns, ranking, sample.label, drawn, features)
+            yield grow(sample.columns, ranking, sample.label, drawn, random.permutation(varying))
 
     vectors = distinct_vectors(design)
     regions = dict.fromkeys(design.splits, Regions())

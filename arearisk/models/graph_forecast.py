@@ -3,15 +3,21 @@
 The model is of the SIGN kind (Frasca et al., 2020): signals are propagated over the neighbour
 graph before training, one join per hop, and a Poisson read-out learns how much each hop and each
 time lag matters. Training then needs no neighbourhood sampling and scales like any regression.
+
+The read-out predicts a month relative to a baseline: the unit's usual month, moved with the season
+of the whole area. Months are named by their *age*, counted back from the last observed one.
 """
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arearisk.functions.values import sql_doubles
 from arearisk.models.design import Design
 from arearisk.models.regression import fit_poisson
+from arearisk.operators.features import attach_totals
 from arearisk.operators.graph import neighbour_means
 from arearisk.runtime import materialise
 from arearisk.schema import LAYER_COUNTS
@@ -21,40 +27,88 @@ _HOPS = 2
 _PENALTY = 1e-3
 
 
-def _observed_period(monthly: DataFrame) -> tuple[datetime.date, int]:
-    """The last month, and the number of months, of the time in which reports really come in.
-
-    A month with under a tenth of the busiest month's reports holds stray or placeholder dates.
-    """
-    totals = dict(monthly.groupBy("year_month").sum("monthly_count").collect())
-    busiest = max(totals.values(), default=0)
-    months = sorted(month for month, total in totals.items() if 10 * total >= busiest)
-    if len(months) < 3:
-        raise ValueError("A forecast needs at least three months of incidents")
-    first, last = months[0], months[-1]
-    return last, 12 * (last.year - first.year) + last.month - first.month + 1
-
-
-def _propagate(nodes: DataFrame, links: DataFrame, signals: list[str]) -> DataFrame:
+@dataclass(frozen=True)
+class _History:
+    """The ``last`` month in which reports really come in, and the area's ``totals`` by age."""
+
+    last: datetime.date
+    totals: list[int]
+
+    @classmethod
+    def of(cls, monthly: DataFrame) -> "_History":
+        """A month with under a tenth of the busiest one's reports holds only stray dates."""
+        totals = dict(monthly.groupBy("year_month").sum("monthly_count").collect())
+        busiest = max(totals.values(), default=0)
+        real = sorted(month for month, total in totals.items() if 10 * total >= busiest)
+        if len(real) < 3:
+            raise ValueError("A forecast needs at least three months of incidents")
+        first, last = (12 * month.year + month.month for month in (real[0], real[-1]))
+        numbered = {12 * month.year + month.month: total for month, total in totals.items()}
+        return cls(real[-1], [numbered.get(number, 1) for number in range(last, first - 1, -1)])
+
+    def level(self, age: int, memory: int) -> float:
+        """A month's total relative to the months before it.
+
+        A training month's total is known. Any other is taken to change from the month before as
+        it did a year earlier.
+        """
+        before = self.totals[age + 1 :]
+        season = before[11] / before[12] if len(before) > 12 else 1
+        total = self.totals[age] if age > 0 else before[0] * season
+        return total * memory / sum(before[:memory])
+
+
+def _signals(features: DataFrame, monthly: DataFrame, last: datetime.date, ages: int) -> DataFrame:
+    """Each unit's census figures, and as ``hop0_`` columns the counts to spread over the graph."""
+    by_age = {
+        f"age{age}": f"sum(IF(year_month = add_months('{last}', {-age}), monthly_count, 0))"
+        for age in range(ages)
+    }
+    series = monthly.groupBy("grid_id").agg(*(F.expr(f"{s} AS {n}") for n, s in by_age.items()))
+    own = [f"coalesce({name}, 0) AS hop0_{name}" for name in (*by_age, *LAYER_COUNTS)]
+    census = ("fid", "grid_id", "population", "median_income")
+    return materialise(attach_totals(features, series).selectExpr(*census, *own))
+
+
+def _propagate(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each signal's mean over the neighbours, hop by hop. An isolated unit keeps its own."""
+    signals = [name.removeprefix("hop0_") for name in nodes.columns if name.startswith("hop0_")]
     for hop in range(1, _HOPS + 1):
         means = {f"hop{hop}_{name}": f"hop{hop - 1}_{name}" for name in signals}
         filled = [f"coalesce({far}, {near}) AS {far}" for far, near in means.items()]
-        nodes = materialise(neighbour_means(nodes, links, means).selectExpr(*nodes.columns, *filled))
+        reached = neighbour_means(nodes, links, means)
+        nodes = materialise(reached.selectExpr(*nodes.columns, *filled))
     return nodes
 
 
+def _usual(hop: int, age: int, memory: int) -> str:
+    """SQL for the mean of the months before, with one incident added to keep it above zero."""
+    past = " + ".join(f"hop{hop}_age{age + lag}" for lag in range(1, memory + 1))
+    return f"((1 + {past}) / {memory})"
+
+
 def _inputs(age: int, memory: int) -> dict[str, str]:
-    """SQL for what is known before the month that lies ``age`` months before the last one."""
+    """SQL for what is known about a unit and its surroundings before a month."""
     inputs = {"population": "ln(population)", "median_income": "median_income"}
     for hop in range(_HOPS + 1):
-        past = [f"hop{hop}_age{age + lag}" for lag in range(1, memory + 1)]
-        inputs[f"hop{hop}_previous"] = f"log1p({past[0]})"
-        inputs[f"hop{hop}_usual"] = f"log1p({' + '.join(past)})"
+        inputs[f"hop{hop}_previous"] = f"log1p(hop{hop}_age{age + 1})"
+        inputs[f"hop{hop}_usual"] = f"ln({_usual(hop, age, memory)})"
         inputs |= {f"hop{hop}_{name}": f"log1p(hop{hop}_{name})" for name in LAYER_COUNTS}
     return inputs
 
 
+def _example(history: _History, age: int, memory: int) -> str:
+    """SQL for one unit's inputs and outcome in one month. Age -1 is the coming month."""
+    inputs = ", ".join(f"{sql} AS {name}" for name, sql in _inputs(age, memory).items())
+    outcome = f"hop0_age{age}" if age >= 0 else "bigint(NULL)"
+    baseline = f"({_usual(0, age, memory)} * {sql_doubles(history.level(age, memory))})"
+    return f"""struct(
+        add_months('{history.last}', {-age}) AS year_month,
+        {_TRAINING_FOLD if age > 0 else _FORECAST_FOLD} AS fold,
+        hop0_age{age + 1} AS previous_count, {outcome} AS incidents,
+        {baseline} AS baseline, {outcome} / {baseline} AS ratio, {inputs})"""
+
+
 def forecast_incidents(
     features: DataFrame,
     monthly: DataFrame,
@@ -68,40 +122,21 @@ def forecast_incidents(
     compare with, and ``actual`` is null for the coming month. The model is fitted on the
     ``training_months`` before the held-out one. Both spans shrink to fit a short history.
     """
-    monthly, links = materialise(monthly), materialise(links)
-    last, months = _observed_period(monthly)
-    memory = min(memory, (months - 1) // 2)
-    training_months = min(training_months, months - 1 - memory)
-    ages = range(1 + training_months + memory)
-    by_age = monthly.groupBy("grid_id").agg(
-        *(
-            F.expr(f"sum(IF(year_month = add_months('{last}', {-age}), monthly_count, 0)) AS age{age}")
-            for age in ages
-        )
-    )
-    signals = [*(f"age{age}" for age in ages), *LAYER_COUNTS]
-    nodes = features.join(by_age, "grid_id", "left").selectExpr(
+    monthly = materialise(monthly)
+    history = _History.of(monthly)
+    memory = min(memory, (len(history.totals) - 1) // 2)
+    training_months = min(training_months, len(history.totals) - 1 - memory)
+    own = _signals(features, monthly, history.last, 1 + training_months + memory)
+    listed = ", ".join(_example(history, age, memory) for age in range(-1, training_months + 1))
+    examples = _propagate(own, links).selectExpr("fid", "grid_id", f"inline(array({listed}))")
+    design = Design.fit(materialise(examples), [_FORECAST_FOLD], list(_inputs(0, memory)), "ratio")
+    unseen = design.held_out().where(f"fold = {_FORECAST_FOLD}")
+    forecast = fit_poisson(design, _PENALTY).predict(unseen)
+    return forecast.selectExpr(
         "fid",
         "grid_id",
-        "population",
-        "median_income",
-        *(f"coalesce({name}, 0) AS hop0_{name}" for name in signals),
-    )
-
-    def sample(age: int) -> str:
-        inputs = ", ".join(f"{sql} AS {name}" for name, sql in _inputs(age, memory).items())
-        return f"""struct(
-            add_months('{last}', {-age}) AS year_month,
-            {_TRAINING_FOLD if age > 0 else _FORECAST_FOLD} AS fold,
-            hop0_age{age + 1} AS previous_count,
-            bigint({f"hop0_age{age}" if age >= 0 else "NULL"}) AS incidents, {inputs})"""
-
-    listed = ", ".join(map(sample, range(-1, training_months + 1)))
-    samples = _propagate(materialise(nodes), links, signals).selectExpr(
-        "fid", "grid_id", f"inline(array({listed}))"
-    )
-    design = Design.fit(materialise(samples), [_FORECAST_FOLD], list(_inputs(0, memory)), "incidents")
-    unseen = design.held_out().where(f"fold = {_FORECAST_FOLD}")
-    return fit_poisson(design, _PENALTY).predict(unseen).selectExpr(
-        "fid", "grid_id", "year_month", "previous_count", "incidents AS actual", "predicted"
+        "year_month",
+        "previous_count",
+        "incidents AS actual",
+        "predicted * baseline AS predicted",
     )

@@ -74,7 +74,7 @@ class Regions:
     def save(self, folder: str) -> dict:
         """Write the trunk, if any, into the folder and return the rest as JSON."""
         if self.trunk is not None:
-            self.trunk.write().overwrite().save(f"{folder}/trunk")
+            self.trunk.save(f"{folder}/trunk")
         return {"has_trunk": self.trunk is not None, "pieces": self.pieces, "gain": self.gain}
 
     @classmethod

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import sql_doubles, sql_map
 from arearisk.models.design import ALL_ROWS, Design
 
 MAX_NEWTON_STEPS = 1000
@@ -65,9 +65,9 @@ class LinearFit:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``."""
-        listed = ", ".join(f"{split}, {sql_doubles(w)}" for split, w in self.weights.items())
+        by_split = sql_map({split: sql_doubles(own) for split, own in self.weights.items()})
         total = _weighted_sum(len(next(iter(self.weights.values()))))
-        return rows.selectExpr("*", f"map({listed})[split] AS weights").selectExpr(
+        return rows.selectExpr("*", f"{by_split}[split] AS weights").selectExpr(
             "* EXCEPT (weights)", f"{'exp' if self.log_link else ''}({total}) AS predicted"
         )
 
@@ -158,9 +158,9 @@ def _advance_together(training: DataFrame, searches: Sequence[_NewtonSearch]) ->
     trials: dict[int, list[str]] = {}
     for no, search in enumerate(searches):
         trials.setdefault(search.split, []).append(f"struct({no}, {sql_doubles(search.trial)})")
-    by_split = ", ".join(f"{split}, array({', '.join(own)})" for split, own in trials.items())
+    by_split = sql_map({split: f"array({', '.join(own)})" for split, own in trials.items()})
     grams = (
-        training.selectExpr("features", f"inline(map({by_split})[split]) AS (search, weights)")
+        training.selectExpr("features", f"inline({by_split}[split]) AS (search, weights)")
         .selectExpr("search", "features", f"exp({_weighted_sum(count)}) AS mu")
         .groupBy("search")
         .agg(F.expr(f"{_cross_products(count, 'mu')} AS gram"))

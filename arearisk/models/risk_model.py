@@ -47,23 +47,26 @@ class RiskModel:
         scored = self.fit.predict(prepared)
         return scored.select(*rows.columns, scored["predicted"].alias(column))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into a folder. Its description comes last and marks it complete."""
-        description = {
-            "name": self.name,
-            "features": self.preparation.features,
-            "scalings": [scaling._asdict() for scaling in self.preparation.scalings[ALL_ROWS]],
-            "form": next(form for form, kind in _SAVED_FORMS.items() if isinstance(self.fit, kind)),
-            "fit": self.fit.save(folder),
-        }
-        storage.write_json(spark, f"{folder}/model.json", description)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, replacing an earlier one at the path."""
+        form = next(form for form, kind in _SAVED_FORMS.items() if isinstance(self.fit, kind))
+        with storage.next_version(spark, path) as folder:
+            description = {
+                "name": self.name,
+                "features": self.preparation.features,
+                "scalings": [scaling._asdict() for scaling in self.preparation.scalings[ALL_ROWS]],
+                "form": form,
+                "fit": self.fit.save(folder),
+            }
+            storage.write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
-        """Read a model that ``save`` wrote."""
+    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
+        """Read the model that ``save`` last wrote to a path."""
+        folder = storage.latest_version(spark, path)
         saved = storage.read_json(spark, f"{folder}/model.json")
         if saved is None:
-            raise FileNotFoundError(f"No saved model in {folder}")
+            raise FileNotFoundError(f"There is no saved model in {folder}")
         scalings = {ALL_ROWS: [Scaling(**scaling) for scaling in saved["scalings"]]}
         fit = _SAVED_FORMS[saved["form"]].load(spark, folder, saved["fit"])
         return cls(saved["name"], Preparation(tuple(saved["features"]), scalings), fit)

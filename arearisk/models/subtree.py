@@ -1,5 +1,6 @@
 """The array work that a task does on its own bounded share of rows: split them, or score them."""
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,42 @@ class Subtree(NamedTuple):
         return self.value[node]
 
 
+class _Level(NamedTuple):
+    """The nodes that are still open, and their rows.
+
+    Each line of ``order`` lists those rows node by node, sorted by one feature within a node. A
+    node's rows begin at its entry in ``starts``, and ``owner`` gives the node at each position.
+    """
+
+    nodes: np.ndarray
+    order: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+    owner: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> "_Level":
+        """Lay the nodes out one after another."""
+        return cls(nodes, order, sizes, sizes.cumsum() - sizes, np.arange(len(nodes)).repeat(sizes))
+
+
+def _best_cuts(
+    level: _Level, values: np.ndarray, weight: np.ndarray, total: np.ndarray, deviation: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best line, the position after which to cut it, and the gain; below 0 if none."""
+    left = weight.take(level.order).cumsum(axis=1) - (total.cumsum() - total)[level.owner]
+    # Deviations add up to zero within a node, so their running sum restarts by itself.
+    score = deviation.take(level.order).cumsum(axis=1) ** 2
+    score /= np.maximum(left * (total[level.owner] - left), 1)
+    np.putmask(score[:, :-1], values[:, :-1] == values[:, 1:], -1)
+    score[:, level.starts + level.sizes - 1] = -1
+    top = score.max(axis=0)
+    best = np.maximum.reduceat(top, level.starts)
+    hits = np.flatnonzero(top == best[level.owner])
+    position = hits[hits.searchsorted(level.starts)]
+    return score[:, position].argmax(axis=0), position, best * total
+
+
 def grow(
     columns: np.ndarray,
     ranking: np.ndarray,
@@ -38,54 +75,50 @@ def grow(
     features: np.ndarray,
     max_depth: int | None = None,
 ) -> Subtree:
-    """Split the rows of positive weight by least squared error, a whole level at a time.
+    """Split the rows by least squared error, a whole level at a time.
 
-    ``ranking`` is ``columns.argsort()``. Only ``features`` are used, the earlier one on a tie.
+    ``ranking`` is ``columns.argsort()`` and ``weight`` says how often each row was drawn. Only
+    ``features`` are used, the earlier one on a tie.
     """
     order = ranking[features]
     order = order[weight[order] > 0].reshape(len(features), -1)
     capacity = 2 * order.shape[1]
     feature, child = np.full(capacity, LEAF, np.int16), np.zeros(capacity, np.int32)
     value, gains = np.zeros(capacity), np.zeros(len(columns))
-    offsets, deviation = features[:, None] * columns.shape[1], np.zeros(len(target))
+    deviation, side = np.zeros(len(target)), np.zeros(len(target), np.int8)
+    level, used = _Level.of(np.array([0]), order, np.array([order.shape[1]])), 1
 
-    # Each line of ``order`` lists the open nodes' rows node by node, sorted by one feature.
-    nodes, sizes, used, depth = np.array([0]), np.array([order.shape[1]]), 1, 0
-    while nodes.size:
-        rows, starts = order[0], sizes.cumsum() - sizes
-        owner, y, w = np.arange(len(nodes)).repeat(sizes), target[rows], weight[rows]
+    for depth in count():
+        nodes, order, sizes, starts, owner = level
+        rows = order[0]
+        y, w = target[rows], weight[rows]
         total = np.add.reduceat(w, starts)
         least, most = np.minimum.reduceat(y, starts), np.maximum.reduceat(y, starts)
         value[nodes] = mean = (np.add.reduceat(w * y, starts) / total).clip(least, most)
         if depth == max_depth:
             break
 
-        # Deviations add up to zero within a node, so their running sum restarts by itself.
         deviation[rows] = w * (y - mean[owner])
-        left = weight.take(order).cumsum(axis=1) - (total.cumsum() - total)[owner]
-        score = deviation.take(order).cumsum(axis=1) ** 2
-        score /= np.maximum(left * (total[owner] - left), 1)
-        x = columns.take(order + offsets)
-        np.putmask(score[:, :-1], x[:, :-1] == x[:, 1:], -1)
-        score[:, starts + sizes - 1] = -1
-        top = score.max(axis=0)
-        best = np.maximum.reduceat(top, starts)
-        hits = np.flatnonzero(top == best[owner])
-        splits = (best >= 0) & (least < most)
-        cut = hits[hits.searchsorted(starts[splits])]
-        line = score[:, cut].argmax(axis=0)
-
-        parents, middle = nodes[splits], (x[line, cut] + x[line, cut + 1]) / 2
+        values = columns.take(order + features[:, None] * len(target))
+        line, position, gain = _best_cuts(level, values, weight, total, deviation)
+        splits = (gain >= 0) & (least < most)
+        if not splits.any():
+            break
+
+        parents, line, position = nodes[splits], line[splits], position[splits]
+        below, above = values[line, position], values[line, position + 1]
+        value[parents] = np.where((below + above) / 2 < above, (below + above) / 2, below)
         feature[parents], child[parents] = features[line], used + 2 * np.arange(len(parents))
-        value[parents] = np.where(middle < x[line, cut + 1], middle, x[line, cut])
-        gains += np.bincount(features[line], (best * total)[splits], len(gains))
+        gains += np.bincount(features[line], gain[splits], len(gains))
+        used += 2 * len(parents)
 
-        at, side = nodes[owner], np.empty(len(target), np.int8)
+        # All left children come first, then all right ones. Picking rows keeps each line sorted.
+        at = nodes[owner]
         side[rows] = np.where(splits[owner], columns[feature[at], rows] > value[at], LEAF)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == way).reshape(len(features), -1) for way in (0, 1)])
-        on_left = cut + 1 - starts[splits]
-        nodes = np.concatenate([child[parents], child[parents] + 1])
-        sizes = np.concatenate([on_left, sizes[splits] - on_left])
-        used, depth = used + len(nodes), depth + 1
+        sides, on_left = side.take(order).ravel(), position + 1 - starts[splits]
+        level = _Level.of(
+            np.concatenate([child[parents], child[parents] + 1]),
+            np.hstack([order.compress(sides == way).reshape(len(order), -1) for way in (0, 1)]),
+            np.concatenate([on_left, sizes[splits] - on_left]),
+        )
     return Subtree(feature[:used].copy(), child[:used].copy(), value[:used].copy(), gains)

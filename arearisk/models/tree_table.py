@@ -36,6 +36,10 @@ class Sample(NamedTuple):
     label: np.ndarray
     copies: np.ndarray
 
+    def varying_features(self) -> list[int]:
+        """The features that could split these rows; the first one if none could."""
+        return np.flatnonzero(np.ptp(self.columns, axis=1)).tolist() or [0]
+
 
 Grower = Callable[[Sample, int, np.random.Generator], Iterable[Subtree]]
 
@@ -168,7 +172,7 @@ class TreeTable:
 
     def save(self, folder: str) -> dict:
         """Write the fit on all rows into the folder and return its settings as JSON."""
-        self._final_trees().hint("rebalance").write.parquet(f"{folder}/trees", mode="overwrite")
+        self._final_trees().hint("rebalance").write.parquet(f"{folder}/trees")
         regions = self.regions[ALL_ROWS].save(folder)
         return {"regions": regions, "bundles": self.bundles, "divisor": self.divisor}
 

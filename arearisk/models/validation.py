@@ -61,8 +61,8 @@ def spatial_design(
 
 def fit_all(design: Design, learners: Mapping[str, Learner]) -> dict[str, Fit]:
     """Fit the learners side by side."""
-    fits = concurrently(design.rows.sparkSession, [partial(fit, design) for fit in learners.values()])
-    return dict(zip(learners, fits, strict=True))
+    actions = [partial(learner, design) for learner in learners.values()]
+    return dict(zip(learners, concurrently(design.rows.sparkSession, actions), strict=True))
 
 
 def predict_held_out(design: Design, fits: Mapping[str, Fit]) -> DataFrame:

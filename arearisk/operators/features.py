@@ -104,8 +104,9 @@ def build_feature_table(
         "0 AS source", f"{YEAR_MONTH if use_lag else no_month} AS year_month", "lat", "lon"
     ).union(layer_points.selectExpr(f"CASE layer {layer_no} END", no_month, "lat", "lon"))
     counts = ("monthly_count", *LAYER_COUNTS)
+    weights = {name: f"int(source = {no})" for no, name in enumerate(counts)}
     totals = (
-        index.total(points, {c: f"int(source = {no})" for no, c in enumerate(counts)}, ["year_month"])
+        index.total(points, weights, ["year_month"])
         .groupBy("grid_id")
         .agg(*_series_summary(), *(F.expr(f"sum({name}) AS {name}") for name in LAYER_COUNTS))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.mercator import DEGREES, WEB_MERCATOR, reproject
 from arearisk.functions.shapes import centroid
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import sql_doubles, sql_map
 from arearisk.operators.quantiles import column_quantiles
 from arearisk.runtime import measure
 
@@ -39,6 +39,11 @@ def _bin_edges(placed: DataFrame, bins: Mapping[str, int]) -> dict[str, list[flo
     return edges
 
 
+def _bin(axis: str, edges: list[float]) -> str:
+    passed = "".join(f" + int({axis} > {sql_doubles(edge)})" for edge in edges[1:])
+    return f"IF({axis} IS NULL, NULL, 0{passed})"
+
+
 def assign_blocks(units: DataFrame, bins: int = BINS_PER_AXIS) -> DataFrame:
     """Add ``x_bin``, ``y_bin`` and their label ``spatial_group``; 'nan_nan' without a centroid.
 
@@ -55,14 +60,7 @@ def assign_blocks(units: DataFrame, bins: int = BINS_PER_AXIS) -> DataFrame:
     if min(distinct.values()) < 10 * bins:
         distinct = placed.agg(*(F.count_distinct(axis).alias(axis) for axis in AXES)).first()
     edges = _bin_edges(placed, {axis: max(min(bins, distinct[axis]), 1) for axis in AXES})
-    binned = [
-        " + ".join(
-            [f"IF({axis} IS NULL, NULL, 0)"]
-            + [f"int({axis} > {sql_doubles(edge)})" for edge in edges[axis][1:]]
-        )
-        + f" AS {axis}_bin"
-        for axis in AXES
-    ]
+    binned = [f"{_bin(axis, edges[axis])} AS {axis}_bin" for axis in AXES]
     return placed.selectExpr("* EXCEPT (x, y)", *binned).selectExpr(
         "*", "coalesce(concat(x_bin, '_', y_bin), 'nan_nan') AS spatial_group"
     )
@@ -91,11 +89,25 @@ def assign_folds(blocks: DataFrame, folds: int = 5) -> tuple[DataFrame, int]:
     """
     sizes = dict(blocks.groupBy("spatial_group").count().collect())
     fold_of = balance_groups(sizes, folds)
-    size_map = ", ".join(f"'{group}', {size}L" for group, size in sizes.items())
-    fold_map = ", ".join(f"'{group}', {fold}" for group, fold in fold_of.items())
     assigned = blocks.selectExpr(
         "*",
-        f"map({size_map})[spatial_group] AS group_size",
-        f"map({fold_map})[spatial_group] AS fold",
+        f"bigint({sql_map(sizes)}[spatial_group]) AS group_size",
+        f"{sql_map(fold_of)}[spatial_group] AS fold",
     )
     return assigned, max(fold_of.values())
+
+
+def border_contact(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Per fold, how many of its units adjoin a unit that its model is trained on.
+
+    The larger that share, the more the held-out scores gain from the likeness of neighbours.
+    """
+    theirs = rows.selectExpr("fid AS neighbour_fid", "fold AS neighbour_fold")
+    across = links.join(rows, "fid").join(theirs, "neighbour_fid").where("fold <> neighbour_fold")
+    exposed = across.select("fid").distinct().withColumn("exposed", F.lit(True))
+    return (
+        rows.join(exposed, "fid", "left")
+        .groupBy("fold")
+        .agg(F.expr("count(*) AS units"), F.expr("count(exposed) AS border_units"))
+        .selectExpr("*", "border_units / units AS border_share")
+    )

@@ -80,20 +80,22 @@ def smooth(
 
 def morans_i(rows: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: Moran's I over the links among the rows; null if it is undefined."""
-    summaries = {
-        column: f"array(avg({column}), IF(min({column}) = max({column}), 0, var_pop({column})))"
-        for column in columns
+    moments = {
+        name: f"array(avg({name}), IF(min({name}) = max({name}), 0, stddev_pop({name})))"
+        for name in columns
     }
-    rows, seen = measure(rows.select("fid", *columns), units="count(*)", **summaries)
-    means, variances = zip(*([value or 0 for value in seen[c]] for c in columns), strict=True)
-    centred = ", ".join(f"{c} - {sql_doubles(mean)}" for c, mean in zip(columns, means, strict=True))
+    rows, seen = measure(rows.select("fid", *columns), units="count(*)", **moments)
+    scores = []
+    for name in columns:
+        mean, deviation = (sql_doubles(value or 0) for value in seen[name])
+        scores.append(f"try_divide({name} - {mean}, {deviation})")
     for end in ("fid", "neighbour_fid"):
-        links = links.join(rows.selectExpr(f"fid AS {end}", f"array({centred}) AS z_{end}"), end)
+        standardised = rows.selectExpr(f"fid AS {end}", f"array({', '.join(scores)}) AS z_{end}")
+        links = links.join(standardised, end)
     figures = ", ".join(
-        f"""struct('{column}' AS variable, {seen["units"]}L AS units, count(*) AS links,
-                   try_divide(avg(z_fid[{no}] * z_neighbour_fid[{no}]),
-                              {sql_doubles(variances[no])}) AS moran_i)"""
-        for no, column in enumerate(columns)
+        f"""struct('{name}' AS variable, {seen["units"]}L AS units, count(*) AS links,
+                   avg(z_fid[{no}] * z_neighbour_fid[{no}]) AS moran_i)"""
+        for no, name in enumerate(columns)
     )
     return links.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.shapes import digest
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import evaluated_once, sql_doubles
 from arearisk.operators.tiles import CELL, INSIDE, cut_tiles, position_sql
 from arearisk.runtime import materialise, measure, task_count
 
@@ -94,11 +94,9 @@ def _overlapping_shapes(shapes: DataFrame) -> DataFrame:
         .repartition(tasks)
         .selectExpr("*", f"{_EDGES} AS edges")
         .selectExpr("*", f"{_HEIGHTS} AS heights")
-        .selectExpr(
-            "a.shape_id AS shape_a", "b.shape_id AS shape_b", f"explode(array({_SHARE_AREA})) AS hit"
-        )
+        .withColumn("hit", evaluated_once(F.expr(_SHARE_AREA)))
         .where("hit")
-        .select("shape_a", "shape_b")
+        .selectExpr("a.shape_id AS shape_a", "b.shape_id AS shape_b")
         .distinct()
     )
 

@@ -63,6 +63,28 @@ def flag_agreement(predictions: DataFrame) -> DataFrame:
     return totals.selectExpr("inline(cells)")
 
 
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Equally large bands of ``predicted``, riskiest first, with their mean ``actual``.
+
+    The two shares are running totals: what attending to all bands up to this one would cover.
+    Equal predictions share a band, so heavy ties can leave a band without a row.
+    """
+    (cuts,) = column_quantiles(predictions, ["predicted"], [no / bands for no in range(1, bands)])
+    band = "1" + "".join(f" + int(predicted <= {sql_doubles(cut)})" for cut in cuts or [])
+    per_band = predictions.groupBy(F.expr(f"{band} AS band")).agg(
+        F.expr("count(*) AS units"),
+        F.expr("avg(predicted) AS mean_predicted"),
+        F.expr("avg(actual) AS mean_actual"),
+        F.expr("sum(crime_count) AS incident"),
+        F.expr("sum(population) AS resident"),
+    )
+    shares = [
+        f"try_divide(sum({name}) OVER (ORDER BY band), sum({name}) OVER ()) AS {name}_share"
+        for name in ("incident", "resident")
+    ]
+    return per_band.selectExpr("* EXCEPT (incident, resident)", *shares)
+
+
 def mean_centre(units: DataFrame) -> DataFrame:
     """One row: the plain mean of the units' centroids in degrees, and how many have one."""
     return units.select(centroid("shape").alias("centre")).selectExpr(

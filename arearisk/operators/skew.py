@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arearisk.functions.values import sql_map
 from arearisk.runtime import measure
 
 # No table is broadcast unless its measured size is below this.
@@ -42,10 +43,10 @@ def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
     loads = dict(rows.groupBy(F.expr(own)).count().collect())
     share = sum(loads.values()) / tasks
     # Twice as many salts as shares, since several of them may fall to the same task.
-    hot = [f"{bucket}, {math.ceil(2 * load / share)}" for bucket, load in loads.items() if load > share]
+    hot = {bucket: math.ceil(2 * load / share) for bucket, load in loads.items() if load > share}
     if not hot:
         return "0", "0"
-    ways = f"map({', '.join(hot)})"
+    ways = sql_map(hot)
     return (
         f"pmod(spark_partition_id(), coalesce(try_element_at({ways}, {own}), 1))",
         f"explode(sequence(0, coalesce(try_element_at({ways}, {other}), 1) - 1))",

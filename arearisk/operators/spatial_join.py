@@ -125,15 +125,18 @@ class ShapeIndex:
         self, points: DataFrame, sizes: tuple[float, ...], how: str = "inner", test: str = "true"
     ) -> DataFrame:
         """Join each point to the tiles of its cell on each of the grids."""
-        cells = [f"xxhash64(floor(lon / {s}), floor(lat / {s}), {s})" for s in map(sql_doubles, sizes)]
+        cells = [
+            f"xxhash64(floor(lon / {size}), floor(lat / {size}), {size})"
+            for size in map(sql_doubles, sizes)
+        ]
         points = points.selectExpr("*", f"explode(array({', '.join(cells)})) AS point_key")
         if self.broadcast:
             tiles = F.broadcast(self.tiles)
         else:
             dealt, listed = salts(points, "point_key", "tile_key")
             points = points.withColumn("point_key", F.expr(f"point_key ^ {dealt}"))
-            tiles = self.tiles.selectExpr("*", f"{listed} AS salt")
-            tiles = tiles.withColumn("tile_key", F.expr("tile_key ^ salt")).drop("salt").hint("merge")
+            tiles = self.tiles.selectExpr("*", f"{listed} AS salt").hint("merge")
+            tiles = tiles.withColumn("tile_key", F.expr("tile_key ^ salt")).drop("salt")
         condition = F.expr(f"point_key = tile_key AND {_IN_TILE_BOX} AND {test}")
         return points.join(tiles, condition, how).drop("point_key")
 

@@ -18,8 +18,8 @@ def _load(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
     """Store the loaded rows as a table with the list of rejected files beside it."""
     spark = rows.sparkSession
     output = scratch_folder(spark, name)
-    writes = [partial(write_table, rows, f"{output}/{name}"), partial(list_rejected, rejected, output)]
-    return concurrently(spark, writes)[0]
+    store = partial(write_table, rows, f"{output}/{name}")
+    return concurrently(spark, [store, partial(list_rejected, rejected, output)])[0]
 
 
 def _decode(spark: SparkSession, sf_dir: str, *formats: str) -> UnitFiles:

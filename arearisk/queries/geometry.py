@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.functions.mercator import DEGREES, WEB_MERCATOR, reproject_vertex
 from arearisk.functions.shapes import centroid, describe_shapes
-from arearisk.operators.folds import assign_blocks, assign_folds, with_projected_centroid
+from arearisk.operators.folds import (
+    assign_blocks,
+    assign_folds,
+    border_contact,
+    with_projected_centroid,
+)
 from arearisk.operators.graph import adjacency
 from arearisk.operators.overlap import overlapping_pairs
 from arearisk.operators.risk import mean_centre
@@ -60,3 +65,8 @@ def group_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cross-validation fold of each unit that has a rate. No block spans two folds."""
     rows, _ = assign_folds(spatial_groups(spark, sf_dir))
     return rows.select("fid", "spatial_group", "group_size", "fold")
+
+
+def fold_border_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the blocks keep the folds apart: each fold's units that adjoin another fold."""
+    return border_contact(group_folds(spark, sf_dir), unit_adjacency(spark, sf_dir))

@@ -138,3 +138,12 @@ UNIT_ADJACENCY = f"WITH {SHAPE_PARTS}, {LINK_PARTS} SELECT * FROM links"
 SPATIAL_GROUPS = f"WITH RECURSIVE {FOLD_PARTS} SELECT * FROM blocks"
 
 GROUP_FOLDS = f"WITH RECURSIVE {FOLD_PARTS} SELECT * FROM folds"
+
+FOLD_BORDER_CONTACT = f"""WITH RECURSIVE {FOLD_PARTS}, {LINK_PARTS}
+SELECT own.fold, count(DISTINCT own.fid) AS units,
+       count(DISTINCT own.fid) FILTER (other.fold <> own.fold) AS border_units,
+       border_units / units AS border_share
+FROM folds own
+LEFT JOIN links ON links.fid = own.fid
+LEFT JOIN folds other ON other.fid = links.neighbour_fid
+GROUP BY own.fold"""

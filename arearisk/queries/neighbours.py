@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from arearisk.models.graph_forecast import forecast_incidents
 from arearisk.operators import graph
-from arearisk.operators.features import (
-    build_feature_table,
-    count_by_month,
-    incident_rates,
-)
+from arearisk.operators.features import build_feature_table, count_by_month, incident_rates
 from arearisk.operators.skew import Lookup
 from arearisk.operators.unit_index import UnitIndex
 from arearisk.plans.report import RiskReport

@@ -1,4 +1,7 @@
-"""Writes results as CSV, Parquet and GeoJSON folders, and reads such GeoJSON back."""
+"""Writes results as CSV, Parquet and GeoJSON folders, and reads such GeoJSON back.
+
+Each writer replaces earlier output at its path with a new version, as ``storage`` describes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,26 +9,28 @@ from pyspark.sql.types import ArrayType, StructType
 
 from arearisk.functions import shapes
 from arearisk.runtime import measure, task_count
+from arearisk.sources.storage import latest_version, next_version
 
 GEOJSON_FILE_BYTES = 32 << 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows without their shapes as UTF-8 CSV with a header, replacing earlier output."""
-    rows.drop("shape").write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write the rows without their shapes as UTF-8 CSV with a header."""
+    with next_version(rows.sparkSession, path) as folder:
+        rows.drop("shape").write.csv(
+            folder,
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as Parquet, replacing earlier output, and return the stored table."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write the rows as Parquet and return the stored table."""
+    with next_version(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_geojson(rows: DataFrame, path: str, file_bytes: int = GEOJSON_FILE_BYTES) -> None:
@@ -43,21 +48,26 @@ def write_geojson(rows: DataFrame, path: str, file_bytes: int = GEOJSON_FILE_BYT
         F.expr(properties).alias("properties"),
         shapes.to_geojson("shape").alias("geometry"),
     )
-    # Row numbers of materialised rows are the same on every attempt. A single file needs no key,
-    # and is then written even if there are no rows.
-    dealt = rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {files}) AS _file")
-    grouped = dealt.repartitionById(files, "_file").groupBy("_file") if files > 1 else rows.groupBy()
+    if files == 1:
+        # Without a key there is a collection even if there are no rows.
+        grouped = rows.groupBy()
+    else:
+        # The numbers of materialised rows are the same on every attempt of a task.
+        dealt = rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {files}) AS _file")
+        grouped = dealt.repartitionById(files, "_file").groupBy("_file")
     collections = grouped.agg(F.collect_list(feature).alias("features"))
     writer = collections.selectExpr("'FeatureCollection' AS type", "features").write
-    writer.option("maxRecordsPerFile", 1).json(path, mode="overwrite", ignoreNullFields=False)
+    with next_version(rows.sparkSession, path) as folder:
+        writer.option("maxRecordsPerFile", 1).json(folder, ignoreNullFields=False)
 
 
 def read_geojson(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
-    """The features of FeatureCollections in degrees: the given properties and a ``shape``."""
+    """What ``write_geojson`` last wrote to a path: the given properties and a ``shape``."""
     geometry = StructType().add("type", "string").add("coordinates", "string")
     feature = StructType().add("properties", properties).add("geometry", geometry)
     schema = StructType().add("features", ArrayType(feature))
-    collections = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    folder = latest_version(spark, path)
+    collections = spark.read.json(folder, schema, multiLine=True, mode="FAILFAST")
     return collections.selectExpr("inline(features)").select(
         "properties.*", shapes.from_geojson("geometry").alias("shape")
     )

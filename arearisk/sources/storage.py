@@ -1,10 +1,20 @@
-"""Small control files, such as run metadata, on any file system that Spark can reach."""
+"""Output folders and small control files, on any file system that Spark can reach.
+
+Nothing is ever deleted. An output is replaced by writing its next version, ``v0001``, ``v0002`` and
+so on, and the latest complete version is the one that counts. A reader thus never meets a
+half-replaced output, and a mistyped path cannot wipe a folder.
+"""
 
 import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_SUCCESS"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,3 +57,24 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return None
     finally:
         stream.close()
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name[1:]) for name in children(spark, path) if re.fullmatch(r"v\d{4,}", name))
+
+
+@contextmanager
+def next_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused folder for an output. It replaces earlier versions if the block succeeds."""
+    folder = f"{path}/v{max(_versions(spark, path), default=0) + 1:04d}"
+    yield folder
+    if not exists(spark, f"{folder}/{_COMPLETE}"):
+        write_json(spark, f"{folder}/{_COMPLETE}", {})
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds an output's current content."""
+    for number in reversed(_versions(spark, path)):
+        if exists(spark, f"{path}/v{number:04d}/{_COMPLETE}"):
+            return f"{path}/v{number:04d}"
+    raise FileNotFoundError(f"There is no complete output in {path}")

@@ -30,18 +30,17 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def poisson(x: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> np.ndarray:
-    """Coordinate descent with bounded steps, run until no weight moves."""
-    weights = np.zeros(x.shape[1])
+    """Reweighted least squares in short steps, run until no weight moves."""
+    weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [alpha] * (x.shape[1] - 1))
     weights[0] = np.log(y.mean())
-    for _ in range(20_000):
-        before = weights.copy()
-        for no, column in enumerate(x.T):
-            mu, penalty = np.exp(x @ weights), alpha if no else 0
-            slope = np.mean(column * (mu - y)) + penalty * weights[no]
-            weights[no] -= np.clip(slope / (np.mean(column**2 * mu) + penalty), -0.05, 0.05)
-        if np.abs(weights - before).max() < 1e-13:
+    for _ in range(5000):
+        mu = np.exp(x @ weights)
+        slope = x.T @ (mu - y) / len(y) + penalty @ weights
+        step = np.linalg.solve(x.T * mu @ x / len(y) + penalty, slope)
+        weights -= step / max(1, np.abs(x @ step).max())
+        if np.abs(step).max() < 1e-10:
             return weights
-    raise AssertionError("Coordinate descent did not settle")
+    raise AssertionError("The plain Poisson fit did not settle")
 
 
 def weights_of(model, train, features=FEATURES, target="crime_rate", alpha=1.0) -> np.ndarray:

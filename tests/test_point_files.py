@@ -62,7 +62,8 @@ def test_odd_layer_records(spark):
 def test_files_on_disk_keep_their_own_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("lat,lon\n1,2\n")
     (tmp_path / "b.csv").write_text("lon,lat\n1,2\n")
-    found = point_files.read_layer_points(point_files.scan_point_files(spark, str(tmp_path), "bars"))
+    scanned = point_files.scan_point_files(spark, str(tmp_path), "bars")
+    found = point_files.read_layer_points(scanned)
     assert tuples(found, "layer", "lat", "lon") == [("bars", 1, 2), ("bars", 2, 1)]
 
 

@@ -92,7 +92,8 @@ def test_autocorrelation(spark, tables, report):
     expected = []
     for variable in ("crime_rate", "residual"):
         z = rows[variable] - rows[variable].mean()
-        moran = len(z) / len(links) * (z[links.fid].values @ z[links.neighbour_fid].values) / (z @ z)
+        products = z[links.fid].to_numpy() @ z[links.neighbour_fid].to_numpy()
+        moran = len(z) / len(links) * products / (z @ z)
         expected.append((variable, len(z), len(links), moran))
     found = neighbours.residual_autocorrelation(spark, tables)
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), CLOSE)

@@ -117,14 +117,20 @@ def test_geojson_export_is_valid_file_by_file_and_replaces_earlier_output(spark,
     units = units_from(spark, [wkt([HOLED, ISLAND]), awkward, None] * 10)
     units = units.selectExpr("*", "double(NULL) AS gap")
     path, properties = tmp_path / "layer", units.drop("shape").schema
+    path.mkdir()
+    (path / "notes.txt").write_text("not the library's")
     write_geojson(units, str(path), file_bytes=2000)
-    collections = [json.loads(file.read_text()) for file in path.glob("*.json")]
+    collections = [json.loads(file.read_text()) for file in path.glob("v0001/*.json")]
     assert len(collections) > 2
     assert {one["type"] for one in collections} == {"FeatureCollection"}
     assert all(f["properties"]["gap"] is None for one in collections for f in one["features"])
     assert tuples(read_geojson(spark, str(path), properties), *units.columns) == tuples(units)
+    (path / "v0002").mkdir()
+    assert read_geojson(spark, str(path), properties).count() == 30
     write_geojson(units.limit(0), str(path))
-    assert [json.loads(file.read_text())["features"] for file in path.glob("*.json")] == [[]]
+    assert [json.loads(file.read_text())["features"] for file in path.glob("v0003/*.json")] == [[]]
+    assert read_geojson(spark, str(path), properties).isEmpty()
+    assert (path / "notes.txt").exists()
 
 
 def test_delivered_files_load_as_their_check_says(spark, tables):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arearisk.operators.skew import Lookup
 from arearisk.operators.spatial_join import satisfies
 from arearisk.operators.unit_index import UnitIndex
-from arearisk.schema import FEATURE_TABLE_COLUMNS, LAYER_COUNTS, LAYERS
+from arearisk.schema import FEATURE_TABLE_COLUMNS, LAYER_COUNTS, LAYERS, ROW_KEYS
 
 YEAR_MONTH = "trunc(CAST(date AS date), 'month')"
 
@@ -91,7 +91,7 @@ def build_feature_table(
     use_lag: bool = False,
     index: UnitIndex | None = None,
 ) -> DataFrame:
-    """One row per unit row: its own columns, the four counts, the rate and the mean lag.
+    """One row per unit row: keys, census figures, four counts, rate, mean lag and shape.
 
     Clean incidents and tagged layer points go through one spatial join together, and are summed
     before any shuffle. Rows that share a grid_id each get the id's totals. Without ``use_lag``,
@@ -111,5 +111,5 @@ def build_feature_table(
         .agg(*_series_summary(), *(F.expr(f"sum({name}) AS {name}") for name in LAYER_COUNTS))
     )
     counted = attach_totals(units, totals).fillna(0, ["crime_count", *LAYER_COUNTS])
-    row_keys = [name for name in units.columns if name not in (*FEATURE_TABLE_COLUMNS, "shape")]
+    row_keys = [name for name in ROW_KEYS if name in units.columns]
     return with_rate(counted).select(*row_keys, *FEATURE_TABLE_COLUMNS, "shape")

@@ -56,6 +56,6 @@ def hot_locations(incidents: DataFrame, share: float = 0.001) -> DataFrame:
         places.groupBy(F.expr(f"IF(place IN ({listed}), struct(lat, lon), NULL) AS spot")).count(),
         total="coalesce(sum(count), 0)",
     )
-    # The margin keeps a location that is exactly at the share, however the product rounds.
+    # The margin keeps a location that is exactly at the share, despite floating-point error.
     hot = counts.where(f"spot IS NOT NULL AND count >= {share * seen['total'] * (1 - 1e-12)}")
     return hot.selectExpr("spot.*", "count AS estimated_count", f"{seen['total']}L AS total")

@@ -17,7 +17,10 @@ LAYER_COUNTS = tuple(f"{layer}_count" for layer in LAYERS)
 FEATURES = ("crime_count", *LAYER_COUNTS, "population", "median_income", "crime_lag1_mean")
 TARGETS = ("crime_rate", "crime_count")
 
-# The feature table without its row key and its shape.
+# Columns that identify a unit row: ``fid`` in a table, the other two in a delivery of files.
+ROW_KEYS = ("fid", "file_path", "feature_no")
+
+# The feature table without its row keys and its shape.
 FEATURE_TABLE_COLUMNS = (
     "grid_id",
     "population",

@@ -13,6 +13,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The records of a file with more bytes than this are dealt to all tasks before they are parsed.
+LARGE_FILE = 4 << 20
+
 # All repetition is possessive: matching is linear and long fields cannot overflow the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
@@ -46,10 +49,10 @@ def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def header(all_records: str) -> Column:
-    """The names in the first record; none for an empty file."""
-    names = f"transform({_raw_fields(f'get({all_records}, 0)')}, name -> {_unquoted('name')})"
-    return F.expr(f"coalesce({names}, array())")
+def header(text: str) -> Column:
+    """The names in the text's first record."""
+    first = f"regexp_extract({unmarked(text)}, r'{_RECORD}', 0)"
+    return F.expr(f"transform({_raw_fields(first)}, name -> {_unquoted('name')})")
 
 
 def absent_names(names: str, required: Iterable[str]) -> Column:
@@ -60,20 +63,24 @@ def absent_names(names: str, required: Iterable[str]) -> Column:
 def explode_records(
     files: DataFrame, keep: Sequence[str], fields: Mapping[str, str], with_header: bool = False
 ) -> DataFrame:
-    """One row per data record of files that have ``records`` and ``header`` columns.
+    """One row per data record of files that have ``content``, ``records`` and ``header``.
 
     ``fields`` maps each output column to the name under which the file's own header has it.
     Empty and absent fields are null. ``record_no`` counts from 1; ``with_header`` adds a row 0
     for every file, even an empty one.
     """
     places = F.array(*(F.array_position("header", name) for name in fields.values()))
+    files, is_large = files.withColumn("places", places), F.octet_length("content") > LARGE_FILE
+    small, large = (
+        own.selectExpr(*keep, "places", "posexplode_outer(records) AS (record_no, record)")
+        for own in (files.where(~is_large), files.where(is_large))
+    )
     values = [
         f"nullif({_unquoted(f'get(fields, int(places[{no}]) - 1)')}, '') AS {column}"
         for no, column in enumerate(fields)
     ]
     return (
-        files.withColumn("places", places)
-        .selectExpr(*keep, "places", "posexplode_outer(records) AS (record_no, record)")
+        small.union(large.repartition("record_no"))
         .fillna(0, ["record_no"])
         .where(f"record_no >= {0 if with_header else 1}")
         .selectExpr(*keep, "record_no", "places", f"{_raw_fields('record')} AS fields")

@@ -8,6 +8,7 @@ from contextlib import suppress
 from datetime import datetime
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from arearisk.queries import files
 from arearisk.runtime import small_frame
@@ -59,6 +60,15 @@ def test_odd_layer_records(spark):
     assert found == [(None, None), (None, None), (None, 4.0), (1.0, 2.0), (3.0, None)]
 
 
+def test_the_records_of_one_huge_file_are_shared_out(spark):
+    content = "lat,lon\n" + "".join(f"{no},{no * 7919 % 104729}.5\n" for no in range(400_000))
+    points = point_files.read_layer_points(delivery(spark, content, "lon,lat\n0,-1", layer="bars"))
+    per_task = points.groupBy(F.spark_partition_id()).agg(F.count("lon"), F.sum("lat")).collect()
+    _, sizes, sums = zip(*per_task, strict=True)
+    assert (sum(sizes), sum(sums)) == (400_001, sum(range(-1, 400_000)))
+    assert max(sizes) < 300_000
+
+
 def test_files_on_disk_keep_their_own_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("lat,lon\n1,2\n")
     (tmp_path / "b.csv").write_text("lon,lat\n1,2\n")

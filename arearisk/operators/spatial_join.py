@@ -1,6 +1,7 @@
 """The point-in-polygon join: an equi-join on grid cells, followed by an exact test."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from arearisk.operators.tiles import (
     cut_tiles,
     position_sql,
 )
-from arearisk.runtime import measure
+from arearisk.runtime import materialise, measure
 from arearisk.schema import POINT_COLUMNS, require_columns
 
 # The positions of a point relative to a shape that satisfy each predicate.
@@ -58,8 +59,9 @@ class ShapeIndex:
     """Shapes prepared for any number of joins with points.
 
     A point meets a shape in at most one cell, so pairs need no de-duplication and repeated
-    points stay repeated. Tiles that are measured to be small are broadcast, and the points are
-    then not shuffled at all. Otherwise both sides are shuffled by cell, with busy cells salted.
+    points stay repeated. Grids whose tiles are measured to be small are broadcast, and points meet
+    them without a shuffle. For any other grid both sides are shuffled, with busy cells salted.
+    ``cell_sizes`` lists the grids, the one with the most tiles first.
 
     Cells are joined by a 64-bit hash; the test of the tile's box rules out any other cell with the
     same hash. ``crowding`` is about the most tiles that share one cell.
@@ -67,7 +69,7 @@ class ShapeIndex:
 
     tiles: DataFrame
     cell_sizes: tuple[float, ...]
-    broadcast: bool
+    broadcast_sizes: tuple[float, ...]
     crowding: int
 
     @classmethod
@@ -81,23 +83,32 @@ class ShapeIndex:
         tiles = cut_tiles(shapes, log2_cell_size).selectExpr(
             "* EXCEPT (cell_x, cell_y)", f"xxhash64({', '.join(CELL)}) AS tile_key"
         )
+        weight = f"coalesce(sum({_TILE_BYTES} + {row_bytes(shapes.drop('shape'))}), 0)"
         tiles, seen = measure(
             _unpack_plain(tiles),
-            sizes="collect_set(cell_size)",
-            bytes=f"coalesce(sum({_TILE_BYTES} + {row_bytes(shapes.drop('shape'))}), 0)",
+            finest="coalesce(min(cell_size), 1)",
+            coarsest="coalesce(max(cell_size), 1)",
+            bytes=weight,
             crowding="coalesce(get(approx_top_k(tile_key, 1), 0).count, 0)",
         )
-        sizes = tuple(sorted(seen["sizes"])) or (1.0,)
-        return cls(tiles, sizes, seen["bytes"] <= broadcast_bytes, seen["crowding"])
+        grids = {seen["finest"]: seen["bytes"]}
+        if seen["finest"] < seen["coarsest"]:
+            grids = dict(tiles.groupBy("cell_size").agg(F.expr(weight)).collect())
+        sizes = small = tuple(sorted(grids, key=grids.get, reverse=True))
+        while sum(map(grids.get, small)) > broadcast_bytes:
+            small = small[1:]
+        return cls(tiles, sizes, small, seen["crowding"])
 
     def join(self, points: DataFrame, predicate: str = "within") -> DataFrame:
         """One row per point and shape that satisfy the predicate, with the point's ``position``.
 
         A point column that is named like an attached column gets the suffix ``_left``.
         """
-        wanted = satisfies(predicate)
+        wanted, points = satisfies(predicate), self._own_names(points).where(HAS_POSITION)
+        shuffled = tuple(size for size in self.cell_sizes if size not in self.broadcast_sizes)
+        met = [self._meet_tiles(points, own) for own in (self.broadcast_sizes, shuffled) if own]
         return (
-            self._meet_tiles(self._own_names(points).where(HAS_POSITION), self.cell_sizes)
+            reduce(DataFrame.union, met)
             .withColumn("position", evaluated_once(F.expr(_PLAIN_POSITION)))
             .withColumn("position", F.expr(f"coalesce(position, {_GENERAL_POSITION})"))
             .where(wanted)
@@ -113,6 +124,8 @@ class ShapeIndex:
         unmatched = points
         for size in self.cell_sizes:
             unmatched = self._meet_tiles(unmatched, (size,), "left_anti", test)
+            if size not in self.broadcast_sizes:
+                unmatched = materialise(unmatched)
         matched = self.join(points, predicate).drop("position")
         return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -130,12 +143,13 @@ class ShapeIndex:
             for size in map(sql_doubles, sizes)
         ]
         points = points.selectExpr("*", f"explode(array({', '.join(cells)})) AS point_key")
-        if self.broadcast:
-            tiles = F.broadcast(self.tiles)
+        tiles = self.tiles.where(f"array_contains({sql_doubles(sizes)}, cell_size)")
+        if set(sizes) <= set(self.broadcast_sizes):
+            tiles = F.broadcast(tiles)
         else:
             dealt, listed = salts(points, "point_key", "tile_key")
             points = points.withColumn("point_key", F.expr(f"point_key ^ {dealt}"))
-            tiles = self.tiles.selectExpr("*", f"{listed} AS salt").hint("merge")
+            tiles = tiles.selectExpr("*", f"{listed} AS salt").hint("merge")
             tiles = tiles.withColumn("tile_key", F.expr("tile_key ^ salt")).drop("salt")
         condition = F.expr(f"point_key = tile_key AND {_IN_TILE_BOX} AND {test}")
         return points.join(tiles, condition, how).drop("point_key")

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from arearisk.models import tree_table
 from arearisk.models.boosting import Boosters, fit_boosted_trees
 from arearisk.models.design import ALL_ROWS, Design
 from arearisk.models.forest import fit_forest
@@ -167,6 +168,13 @@ def test_forest_does_not_depend_on_row_order(curved):
     assert one == other
 
 
+def test_scoring_in_chunks_changes_no_prediction(curved, monkeypatch):
+    model = RiskModel("", curved.preparation, fit_forest(curved.only(ALL_ROWS), trees=50))
+    at_once = tuples(model.score(curved.rows))
+    monkeypatch.setattr(tree_table, "ROWS_PER_TASK", 300)
+    assert tuples(model.score(curved.rows)) == at_once
+
+
 def test_graph_forecast_learns_that_incidents_spill_over(spark):
     """Units come in pairs, and each month's incidents move to the partner."""
     levels = np.random.default_rng(6).integers(1, 200, 60)

@@ -48,12 +48,15 @@ def scene(spark):
         ("covered_by", 0, BROADCAST_BYTES),
         ("within", 4, BROADCAST_BYTES),
         ("within", None, 0),
+        ("within", None, 20_000),
     ],
 )
 def test_join_equals_brute_force(scene, predicate, log2_cell_size, broadcast_bytes):
     units, points, pairs = scene
     index = ShapeIndex.build(units, log2_cell_size, broadcast_bytes)
     assert len(index.cell_sizes) > 1
+    assert bool(index.broadcast_sizes) == (broadcast_bytes > 0)
+    assert (index.broadcast_sizes == index.cell_sizes) == (broadcast_bytes == BROADCAST_BYTES)
     matched = [(no, fid) for no, fid, where in pairs if where in ACCEPTED[predicate]]
     assert tuples(index.join(points, predicate), "no", "fid") == matched
     left = tuples(index.left_join(points, predicate), "no", "fid")

@@ -30,7 +30,7 @@ class Boosters:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``."""
         rows = rows.withColumn("vector", array_to_vector("features"))
-        parts = [own.transform(rows.where(f"split = {no}")) for no, own in self.models.items()]
+        parts = [model.transform(rows.where(f"split = {no}")) for no, model in self.models.items()]
         return reduce(DataFrame.union, parts).drop("vector")
 
     def importances(self) -> list[float]:

@@ -65,7 +65,7 @@ class LinearFit:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``."""
-        by_split = sql_map({split: sql_doubles(own) for split, own in self.weights.items()})
+        by_split = sql_map({split: sql_doubles(self.weights[split]) for split in self.weights})
         total = _weighted_sum(len(next(iter(self.weights.values()))))
         return rows.selectExpr("*", f"{by_split}[split] AS weights").selectExpr(
             "* EXCEPT (weights)", f"{'exp' if self.log_link else ''}({total}) AS predicted"
@@ -114,8 +114,8 @@ def fit_linear_subsets(design: Design, subsets: Sequence[Collection[str]]) -> li
     for subset in subsets:
         kept = np.array([True, *(name in subset for name in design.preparation.features)])
         weights = {
-            split: _solve(own.gram * np.outer(kept, kept), own.with_target).tolist()
-            for split, own in sums.items()
+            split: _solve(gram * np.outer(kept, kept), with_target).tolist()
+            for split, (gram, with_target, _) in sums.items()
         }
         fits.append(LinearFit(weights))
     return fits
@@ -126,6 +126,11 @@ def fit_linear(design: Design) -> LinearFit:
     return fit_linear_subsets(design, [design.preparation.features])[0]
 
 
+def fit_mean(design: Design) -> LinearFit:
+    """The mean training target: the baseline that any useful model must beat."""
+    return fit_linear_subsets(design, [()])[0]
+
+
 class _NewtonSearch:
     """Minimises mean(mu - y ln mu) + alpha / 2 * |w|^2 for one split, halving bad steps."""
 
@@ -158,7 +163,7 @@ def _advance_together(training: DataFrame, searches: Sequence[_NewtonSearch]) ->
     trials: dict[int, list[str]] = {}
     for no, search in enumerate(searches):
         trials.setdefault(search.split, []).append(f"struct({no}, {sql_doubles(search.trial)})")
-    by_split = sql_map({split: f"array({', '.join(own)})" for split, own in trials.items()})
+    by_split = sql_map({split: f"array({', '.join(trials[split])})" for split in trials})
     grams = (
         training.selectExpr("features", f"inline({by_split}[split]) AS (search, weights)")
         .selectExpr("search", "features", f"exp({_weighted_sum(count)}) AS mu")
@@ -174,11 +179,14 @@ def fit_poisson_path(design: Design, alphas: Sequence[float]) -> list[LinearFit]
     if min(alphas) < 0:
         raise ValueError("The penalty must not be negative")
     sums, training = _training_sums(design), design.training()
-    searches = [[_NewtonSearch(*item, alpha) for item in sums.items()] for alpha in alphas]
+    by_alpha = [[_NewtonSearch(split, sums[split], alpha) for split in sums] for alpha in alphas]
     for _ in range(MAX_NEWTON_STEPS):
-        unfinished = [search for own in searches for search in own if not search.done]
+        unfinished = [search for searches in by_alpha for search in searches if not search.done]
         if not unfinished:
-            return [LinearFit({s.split: s.trial.tolist() for s in own}, True) for own in searches]
+            return [
+                LinearFit({search.split: search.trial.tolist() for search in searches}, True)
+                for searches in by_alpha
+            ]
         _advance_together(training, unfinished)
     raise OverflowError(f"The Poisson fit did not settle in {MAX_NEWTON_STEPS} steps")
 

@@ -76,8 +76,8 @@ def rank_importances(spark: SparkSession, models: list[RiskModel]) -> DataFrame:
     """Each model's features with their ``importance`` and ``place``, ties by name."""
     rows = []
     importances = concurrently(spark, [model.fit.importances for model in models])
-    for model, own in zip(models, importances, strict=True):
-        pairs = zip(model.preparation.features, own, strict=True)
+    for model, values in zip(models, importances, strict=True):
+        pairs = zip(model.preparation.features, values, strict=True)
         ranked = sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
         rows += [(model.name, *pair, place) for place, pair in enumerate(ranked, 1)]
     return small_frame(spark, rows, "model string, feature string, importance double, place int")

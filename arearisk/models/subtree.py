@@ -7,6 +7,10 @@ import numpy as np
 
 LEAF = -1
 
+# A threshold lies just past the middle of two neighbouring values. An unseen value exactly in the
+# middle, as is common with counts, then goes left whatever the last bits of the scaling are.
+_PAST_MIDDLE = 0.500001
+
 
 class Subtree(NamedTuple):
     """Nodes as parallel arrays, root first, and the squared error that each feature removed.
@@ -107,7 +111,8 @@ def grow(
 
         parents, line, position = nodes[splits], line[splits], position[splits]
         below, above = values[line, position], values[line, position + 1]
-        value[parents] = np.where((below + above) / 2 < above, (below + above) / 2, below)
+        threshold = below + _PAST_MIDDLE * (above - below)
+        value[parents] = np.where(threshold < above, threshold, below)
         feature[parents], child[parents] = features[line], used + 2 * np.arange(len(parents))
         gains += np.bincount(features[line], gain[splits], len(gains))
         used += 2 * len(parents)

@@ -59,9 +59,9 @@ def _columns(rows: pa.Table) -> np.ndarray:
 
 
 def _with_regions(rows: DataFrame, regions: Mapping[int, Regions]) -> DataFrame:
-    if all(own.count == 1 for own in regions.values()):
+    if all(division.count == 1 for division in regions.values()):
         return Regions().assign(rows)
-    parts = [own.assign(rows.where(f"split = {split}")) for split, own in regions.items()]
+    parts = [regions[split].assign(rows.where(f"split = {split}")) for split in regions]
     return reduce(DataFrame.union, parts)
 
 
@@ -115,7 +115,7 @@ class TreeTable:
                 | {name: [getattr(tree, name) for tree in trees] for name in Subtree._fields}
             )
 
-        widest = max(own.count for own in regions.values())
+        widest = max(division.count for division in regions.values())
         split_no = f"int(array_position(array({', '.join(map(str, regions))}), split)) - 1"
         trees = (
             _with_regions(vectors, regions)

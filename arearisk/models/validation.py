@@ -108,8 +108,8 @@ def leaderboard(scores: Sequence[FoldScore]) -> list[Standing]:
     """The models by ascending mean RMSE, ties by name. One whose error overflowed comes last."""
     standings = []
     for model in sorted({score.model for score in scores}):
-        own = [score for score in scores if score.model == model]
-        means = (_mean(getattr(score, metric) for score in own) for metric in ("rmse", "mae", "r2"))
-        standings.append(Standing(model, sum(score.n_test for score in own), len(own), *means))
-    standings.sort(key=lambda one: one.mean_rmse if math.isfinite(one.mean_rmse) else math.inf)
+        folds = [score for score in scores if score.model == model]
+        means = [_mean(getattr(fold, name) for fold in folds) for name in ("rmse", "mae", "r2")]
+        standings.append(Standing(model, sum(fold.n_test for fold in folds), len(folds), *means))
+    standings.sort(key=lambda entry: math.inf if math.isnan(entry.mean_rmse) else entry.mean_rmse)
     return [standing._replace(place=place) for place, standing in enumerate(standings, 1)]

@@ -34,8 +34,8 @@ def _bin_edges(placed: DataFrame, bins: Mapping[str, int]) -> dict[str, list[flo
     wanted = sorted(set().union(*cuts.values()))
     edges = {}
     for axis, quantiles in zip(AXES, column_quantiles(placed, AXES, wanted), strict=True):
-        own = [quantiles[wanted.index(cut)] for cut in cuts[axis]] if quantiles else []
-        edges[axis] = sorted({round(edge, 6) for edge in own})
+        values = [quantiles[wanted.index(cut)] for cut in cuts[axis]] if quantiles else []
+        edges[axis] = sorted({round(edge, 6) for edge in values})
     return edges
 
 

@@ -130,3 +130,12 @@ def connected_components(rows: DataFrame, links: DataFrame) -> DataFrame:
         edges, now = measure(_small_star(_large_star(edges)), **totals)
     labelled = rows.join(edges.selectExpr("node AS fid", "other AS cluster_id"), "fid", "left")
     return labelled.withColumn("cluster_id", F.coalesce("cluster_id", "fid"))
+
+
+def risk_clusters(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each scored row's contiguous area: its id, its size and its mean predicted risk."""
+    members = connected_components(rows, links)
+    clusters = members.groupBy("cluster_id").agg(
+        F.expr("count(*) AS cluster_units"), F.expr("avg(predicted_risk) AS cluster_risk")
+    )
+    return Lookup(clusters, ["cluster_id"]).onto(members).select(*rows.columns, *clusters.columns)

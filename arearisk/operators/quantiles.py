@@ -49,8 +49,8 @@ def _brackets(
         last = min(_STEPS * (rank - below + 2) // count + 2, _STEPS)
         spans[first, last].append(rank)
     return [
-        _Bracket(series, own, sketch[first], sketch[last], (last - first + 1) * count // _STEPS)
-        for (first, last), own in spans.items()
+        _Bracket(series, covered, sketch[first], sketch[last], (last - first + 1) * count // _STEPS)
+        for (first, last), covered in spans.items()
     ]
 
 
@@ -94,7 +94,7 @@ def order_statistics(
         for bracket in _brackets(series, set(ranks(count)), 0, count, sketch)
     ]
     while brackets:
-        sort = all(one.low == one.high or one.most_between <= sort_limit for one in brackets)
+        sort = all(low == high or most <= sort_limit for _, _, low, high, most in brackets)
         looked, brackets = _look_inside(values, brackets, sort), []
         for series, wanted, low, high, below, inside, detail in looked:
             between = [rank for rank in wanted if below <= rank < below + inside]

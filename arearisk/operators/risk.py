@@ -29,7 +29,7 @@ def select_by_population(units: DataFrame, min_population: float = 0) -> DataFra
 def default_thresholds(rows: DataFrame, columns: Sequence[str]) -> list[float | None]:
     """The exact high-risk quantile of each column of materialised rows; None without values."""
     quantiles = column_quantiles(rows, columns, [HIGH_RISK_QUANTILE])
-    return [own[0] if own else None for own in quantiles]
+    return [found[0] if found else None for found in quantiles]
 
 
 def flag(column: str, threshold: float | None) -> Column:

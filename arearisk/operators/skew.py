@@ -16,8 +16,10 @@ from arearisk.runtime import measure
 # No table is broadcast unless its measured size is below this.
 BROADCAST_BYTES = 128 << 20
 
-# Keys are weighed in this many hash buckets per shuffle partition.
+# Keys are weighed in hash buckets: many per shuffle partition, yet few enough that each input
+# partition boils down to a small table.
 _BUCKETS_PER_TASK = 32
+_MOST_BUCKETS = 1 << 16
 
 
 def row_bytes(rows: DataFrame) -> str:
@@ -39,11 +41,13 @@ def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
     row's salt follows from its input partition, so a retried task deals its rows the same way.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own, other = (f"pmod(hash({key}), {tasks * _BUCKETS_PER_TASK})" for key in (keys, other_keys))
+    buckets = min(tasks * _BUCKETS_PER_TASK, _MOST_BUCKETS)
+    own, other = (f"pmod(hash({key}), {buckets})" for key in (keys, other_keys))
     loads = dict(rows.groupBy(F.expr(own)).count().collect())
     share = sum(loads.values()) / tasks
+    heavy = max(share, 4 * sum(loads.values()) / buckets)
     # Twice as many salts as shares, since several of them may fall to the same task.
-    hot = {bucket: math.ceil(2 * load / share) for bucket, load in loads.items() if load > share}
+    hot = {bucket: math.ceil(2 * load / share) for bucket, load in loads.items() if load > heavy}
     if not hot:
         return "0", "0"
     ways = sql_map(hot)

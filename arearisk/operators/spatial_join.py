@@ -89,7 +89,7 @@ class ShapeIndex:
             finest="coalesce(min(cell_size), 1)",
             coarsest="coalesce(max(cell_size), 1)",
             bytes=weight,
-            crowding="coalesce(get(approx_top_k(tile_key, 1), 0).count, 0)",
+            crowding="coalesce(get(approx_top_k(tile_key, 1, 1000), 0).count, 0)",
         )
         grids = {seen["finest"]: seen["bytes"]}
         if seen["finest"] < seen["coarsest"]:
@@ -106,7 +106,8 @@ class ShapeIndex:
         """
         wanted, points = satisfies(predicate), self._own_names(points).where(HAS_POSITION)
         shuffled = tuple(size for size in self.cell_sizes if size not in self.broadcast_sizes)
-        met = [self._meet_tiles(points, own) for own in (self.broadcast_sizes, shuffled) if own]
+        strategies = filter(None, (self.broadcast_sizes, shuffled))
+        met = [self._meet_tiles(points, sizes) for sizes in strategies]
         return (
             reduce(DataFrame.union, met)
             .withColumn("position", evaluated_once(F.expr(_PLAIN_POSITION)))

@@ -125,7 +125,7 @@ class FeatureStore:
         if self.table.exists:
             return
         quiet = build_feature_table(
-            area.units, area.incidents.limit(0), area.layer_points, index=self._index
+            area.units, area.incidents.where("false"), area.layer_points, index=self._index
         )
         quiet, _ = concurrently(
             self._spark,
@@ -143,7 +143,8 @@ class FeatureStore:
         counts = count_by_month(clean_incidents(incidents), self._index, monthly_count=weight)
         self._series.add(change, counts)
         ids = self._series.ids_changed_by(change)
-        units, series = (ids.onto(own.read(), "left_semi") for own in (self.table, self._series))
+        units = ids.onto(self.table.read(), "left_semi")
+        series = ids.onto(self._series.read(), "left_semi")
         self.table.write(change, _with_incident_features(units, series))
 
     def apply_revisions(self, change: str, incidents: IncidentStore, revisions: DataFrame) -> None:

@@ -4,13 +4,10 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from arearisk.models.graph_forecast import forecast_incidents
 from arearisk.operators import graph
-from arearisk.operators.features import build_feature_table, count_by_month, incident_rates
-from arearisk.operators.skew import Lookup
-from arearisk.operators.unit_index import UnitIndex
+from arearisk.operators.features import incident_rates
+from arearisk.plans.forecast import forecast_next_month
 from arearisk.plans.report import RiskReport
 from arearisk.queries.common import city_features, city_units, incidents_and_units, linear_run
 from arearisk.runtime import concurrently, materialise
@@ -55,12 +52,7 @@ def high_risk_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, sf_dir, lambda: RiskReport.build(linear_run(spark, sf_dir)).units
     )
     risky = flagged.where("high_risk = 1").select("fid", "grid_id", "predicted_risk")
-    members = graph.connected_components(risky, links)
-    clusters = members.groupBy("cluster_id").agg(
-        F.expr("count(*) AS cluster_units"), F.expr("avg(predicted_risk) AS cluster_risk")
-    )
-    described = Lookup(clusters, ["cluster_id"]).onto(members)
-    return described.select("fid", "grid_id", *clusters.columns)
+    return graph.risk_clusters(risky, links).drop("predicted_risk")
 
 
 def smoothed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,9 +68,4 @@ def smoothed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_network_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unit's forecast incidents for the last observed month, held out, and for the next."""
-    city = read_city(spark, sf_dir)
-    index, links = _beside_links(spark, sf_dir, lambda: UnitIndex.build(city.units))
-    surroundings = build_feature_table(
-        city.units, city.incidents.limit(0), city.layer_points, index=index
-    )
-    return forecast_incidents(surroundings, count_by_month(city.incidents, index), links)
+    return forecast_next_month(read_city(spark, sf_dir))

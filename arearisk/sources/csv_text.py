@@ -72,8 +72,8 @@ def explode_records(
     places = F.array(*(F.array_position("header", name) for name in fields.values()))
     files, is_large = files.withColumn("places", places), F.octet_length("content") > LARGE_FILE
     small, large = (
-        own.selectExpr(*keep, "places", "posexplode_outer(records) AS (record_no, record)")
-        for own in (files.where(~is_large), files.where(is_large))
+        sized.selectExpr(*keep, "places", "posexplode_outer(records) AS (record_no, record)")
+        for sized in (files.where(~is_large), files.where(is_large))
     )
     values = [
         f"nullif({_unquoted(f'get(fields, int(places[{no}]) - 1)')}, '') AS {column}"

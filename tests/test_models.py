@@ -10,7 +10,7 @@ import pytest
 
 from arearisk.models import tree_table
 from arearisk.models.boosting import Boosters, fit_boosted_trees
-from arearisk.models.design import ALL_ROWS, Design
+from arearisk.models.design import ALL_ROWS, Design, Preparation
 from arearisk.models.forest import fit_forest
 from arearisk.models.graph_forecast import forecast_incidents
 from arearisk.models.regression import fit_linear, fit_poisson
@@ -168,6 +168,19 @@ def test_forest_does_not_depend_on_row_order(curved):
     assert one == other
 
 
+@pytest.mark.parametrize("learner", [fit_forest, fit_boosted_trees])
+def test_trees_do_not_depend_on_the_last_bits_of_the_scaling(spark, learner):
+    rows = pd.DataFrame(np.random.default_rng(8).integers(0, 40, (300, 3)), columns=INPUTS)
+    design = design_of(spark, rows.eval("y = a / (1 + b)"), INPUTS)
+    scalings = design.preparation.scalings[ALL_ROWS]
+    nudged = [scaling._replace(scale=scaling.scale * (1 + 1e-15)) for scaling in scalings]
+    one, other = (
+        RiskModel("", preparation, learner(Design(design.rows, "y", preparation), trees=20))
+        for preparation in (design.preparation, Preparation(INPUTS, {ALL_ROWS: nudged}))
+    )
+    assert tuples(one.score(design.rows)) == tuples(other.score(design.rows))
+
+
 def test_scoring_in_chunks_changes_no_prediction(curved, monkeypatch):
     model = RiskModel("", curved.preparation, fit_forest(curved.only(ALL_ROWS), trees=50))
     at_once = tuples(model.score(curved.rows))

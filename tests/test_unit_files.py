@@ -14,6 +14,7 @@ from arearisk.schema import LAYERS
 from arearisk.sources.declared_systems import units_in_any_system
 from arearisk.sources.delivery import read_units
 from arearisk.sources.exports import read_geojson, write_geojson
+from arearisk.sources.shapefile import read_shapefile
 from arearisk.sources.unit_files import UnitFiles
 from tests.boundary_files import DEGREE_PRJ, LOCAL_PRJ, dbf, geojson, geopackage, shp, wkb
 from tests.plain_geometry import position
@@ -53,6 +54,15 @@ def test_every_format_gives_the_same_units(spark):
     ]
 
 
+def test_a_shapefiles_holes_go_to_the_smallest_polygon_around_them():
+    land, lake = box(0, 0, 9, 9)[::-1], [(0, 4), (8, 1), (8, 8), (0, 4)]
+    island, pond, stray = box(5, 3, 7, 6)[::-1], box(5.5, 4, 6, 5), box(20, 0, 21, 1)
+    _, features = read_shapefile(shp([pond, land, stray, island, lake], [stray]), None)
+    expected = [("MultiPolygon", [[land, lake], [stray], [island, pond]]), ("Polygon", [[stray]])]
+    found = [(kind, wkt(polygons)) for _, kind, polygons in features]
+    assert found == [(kind, wkt(polygons)) for kind, polygons in expected]
+
+
 def test_each_bad_file_gets_its_reason(spark):
     header = "grid_id,population,median_income,geometry\n"
     absent = "grid_id,median_income,population"
@@ -65,6 +75,7 @@ def test_each_bad_file_gets_its_reason(spark):
         "bare.csv": (header, "ok", None),
         "cut.geojson": (geojson(None)[:-3], "unreadable", None),
         "empty.geojson": ("", "unreadable", None),
+        "quotes.json": (geojson(None).replace('"', "'"), "unreadable", None),
         "list.json": ("[1, 2]", "unreadable", None),
         "other.json": ('{"a": 1}', "unreadable", None),
         "none.geojson": (geojson(), "missing_columns", absent),

@@ -66,8 +66,9 @@ def read_geojson(spark: SparkSession, path: str, properties: StructType) -> Data
     geometry = StructType().add("type", "string").add("coordinates", "string")
     feature = StructType().add("properties", properties).add("geometry", geometry)
     schema = StructType().add("features", ArrayType(feature))
-    folder = latest_version(spark, path)
-    collections = spark.read.json(folder, schema, multiLine=True, mode="FAILFAST")
+    # Each collection is one line. In multi-line mode, Spark would go back to the file system for
+    # the raw coordinates of every feature.
+    collections = spark.read.json(latest_version(spark, path), schema, mode="FAILFAST")
     return collections.selectExpr("inline(features)").select(
         "properties.*", shapes.from_geojson("geometry").alias("shape")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
+from arearisk.operators.components import component_roots
 from arearisk.operators.skew import Lookup
 from arearisk.runtime import materialise, measure
 
@@ -100,35 +101,11 @@ def morans_i(rows: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataF
     return links.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Edges run from a ``node`` to a smaller ``other``. Pass each on to the other's smallest."""
-    lowest = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    moved = Lookup(lowest, ["other"]).onto(edges, "left")
-    return moved.selectExpr("node", "coalesce(lowest, other) AS other")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and all its smaller neighbours on the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-    moved = Lookup(lowest, ["node"]).onto(edges)
-    return moved.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct()
-
-
 def connected_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``cluster_id``, the smallest fid that a chain of links among the rows leads to.
-
-    Large-star and small-star steps alternate (Kiveris et al., SoCC 2014), so the number of passes
-    grows with the logarithm of a cluster's size and not with its length. A pass only ever lowers
-    an edge's ends or merges edges, so unchanged totals mean that every cluster is a star.
-    """
-    totals = {"edges": "count(*)", "ends": "sum(CAST(node AS decimal(28)) + other)"}
+    """Add ``cluster_id``, the smallest fid that a chain of links among the rows leads to."""
     downward = _among(links, rows).where("fid > neighbour_fid")
-    edges, now = measure(downward.selectExpr("fid AS node", "neighbour_fid AS other"), **totals)
-    before = None
-    while now["edges"] and now != before:
-        before = now
-        edges, now = measure(_small_star(_large_star(edges)), **totals)
-    labelled = rows.join(edges.selectExpr("node AS fid", "other AS cluster_id"), "fid", "left")
+    roots = component_roots(downward.selectExpr("fid AS node", "neighbour_fid AS other"))
+    labelled = rows.join(roots.selectExpr("node AS fid", "root AS cluster_id"), "fid", "left")
     return labelled.withColumn("cluster_id", F.coalesce("cluster_id", "fid"))
 
 

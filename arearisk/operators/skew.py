@@ -5,6 +5,7 @@ key, which is the usual case here. So a small side is broadcast, and otherwise h
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_map
 from arearisk.runtime import measure
+from arearisk.schema import quoted, unused_name
 
 # No table is broadcast unless its measured size is below this.
 BROADCAST_BYTES = 128 << 20
@@ -27,9 +29,9 @@ def row_bytes(rows: DataFrame) -> str:
     sizes = [str(32 + 8 * len(rows.columns))]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
-            sizes.append(f"coalesce(8 + octet_length(`{name}`), 0)")
+            sizes.append(f"coalesce(8 + octet_length({quoted(name)}), 0)")
         elif "<" in kind:
-            sizes.append(f"coalesce(2L * octet_length(to_json(`{name}`)), 0)")
+            sizes.append(f"coalesce(2L * octet_length(to_json({quoted(name)})), 0)")
     return " + ".join(sizes)
 
 
@@ -38,7 +40,8 @@ def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
 
     The first goes on ``rows`` and the second on the join's other side. A key is hot if its hash
     bucket holds more than a task's share. Only the fixed number of bucket sizes is collected. A
-    row's salt follows from its input partition, so a retried task deals its rows the same way.
+    row's salt follows from its values and its input partition, so the rows of one partition part
+    ways, as do the copies in several, and a retried task deals its rows as before.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(tasks * _BUCKETS_PER_TASK, _MOST_BUCKETS)
@@ -51,28 +54,41 @@ def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
     if not hot:
         return "0", "0"
     ways = sql_map(hot)
+    values = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    draw = f"xxhash64({', '.join(values)}, spark_partition_id())"
     return (
-        f"pmod(spark_partition_id(), coalesce(try_element_at({ways}, {own}), 1))",
+        f"int(pmod({draw}, coalesce(try_element_at({ways}, {own}), 1)))",
         f"explode(sequence(0, coalesce(try_element_at({ways}, {other}), 1) - 1))",
     )
 
 
 class Lookup:
-    """A materialised table to be joined onto rows whose keys may be skewed."""
+    """A table to be joined onto rows whose keys may be skewed.
+
+    It is materialised in order to measure it, unless the caller knows that it has ``most_bytes`` at
+    most and that is small enough to broadcast.
+    """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        broadcast_bytes: int = BROADCAST_BYTES,
+        most_bytes: float = math.inf,
     ):
-        self._table, size = measure(table, bytes=f"coalesce(sum({row_bytes(table)}), 0)")
-        self._keys, self._small = list(keys), size["bytes"] <= broadcast_bytes
+        if most_bytes > broadcast_bytes:
+            table, size = measure(table, bytes=f"coalesce(sum({row_bytes(table)}), 0)")
+            most_bytes = size["bytes"]
+        self._table, self._keys, self._small = table, list(keys), most_bytes <= broadcast_bytes
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
         if self._small:
             return rows.join(F.broadcast(self._table), self._keys, how)
         types = dict(rows.dtypes)
-        keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in self._keys)
+        keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in self._keys)
         dealt, listed = salts(rows, keys, keys)
-        table = self._table.selectExpr("*", f"{listed} AS salt").hint("merge")
-        joined = rows.selectExpr("*", f"{dealt} AS salt").join(table, [*self._keys, "salt"], how)
-        return joined.drop("salt")
+        salt = unused_name([*rows.columns, *self._table.columns], "salt")
+        table = self._table.selectExpr("*", f"{listed} AS {salt}").hint("merge")
+        joined = rows.selectExpr("*", f"{dealt} AS {salt}").join(table, [*self._keys, salt], how)
+        return joined.drop(salt)

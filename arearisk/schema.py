@@ -37,3 +37,16 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
     absent = sorted(set(required).difference(table.columns))
     if absent:
         raise ValueError(f"{name} lacks required columns: {', '.join(absent)}")
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(columns: Iterable[str], stem: str) -> str:
+    """A name for a working column that differs from all the columns, in any case."""
+    taken = {column.lower() for column in columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem

@@ -1,11 +1,16 @@
 """Small helpers for the batches of texts and numbers that a task works on."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A run of letters, digits and characters beyond ASCII.
+PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_PLAIN_BYTES = bytes(byte if PLAIN_WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
+
 
 def offsets_of(lengths) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, and where the last one ends."""
@@ -49,13 +54,10 @@ def as_texts(data, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
-def split_words(texts: pa.Array, byte_table: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts in order, and how many each text has.
-
-    Each byte is first replaced by its entry in the table; then white space separates the words.
-    """
+def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All plain words of the texts in order, with A to Z lower-cased, and how many each text has."""
     data, offsets = text_bytes(texts)
-    pieces = pc.ascii_split_whitespace(as_texts(data.tobytes().translate(byte_table), offsets))
+    pieces = pc.ascii_split_whitespace(as_texts(data.tobytes().translate(_PLAIN_BYTES), offsets))
     words = pieces.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()

@@ -13,7 +13,6 @@ id. With no items all documents are clean, and no documents give no rows.
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +24,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arearisk.llm.arrays import offsets_of, ranges, split_words, text_slices
+from arearisk.llm.arrays import PLAIN_WORD, offsets_of, plain_words, ranges, text_slices
 from arearisk.llm.fm_index import FMIndex
 from arearisk.runtime import materialise, measure
 from arearisk.schema import unused_name
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_WORD_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
-
 # A span gives its words and its characters, both counted from 0 and with the end left out.
 _HITS = """struct<n_words: long, items: array<string>,
                   spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"""
@@ -55,7 +51,7 @@ class _Windows:
     """The windows of a block of benchmark items, as stretches of the items' words."""
 
     def __init__(self, items: pa.Table, window_words: int):
-        self._words, counts = split_words(items["text"].combine_chunks(), _WORD_BYTES)
+        self._words, counts = plain_words(items["text"].combine_chunks())
         lengths = np.minimum(counts, window_words)
         per_item = np.where(counts > 0, counts - lengths + 1, 0)
         self._starts = ranges(offsets_of(counts)[:-1], per_item)
@@ -64,7 +60,7 @@ class _Windows:
 
     def search(self, shard: pa.Array) -> Iterator[tuple[np.ndarray, set[str]]]:
         """For each text of the shard: which of its words lie in a window, and of which items."""
-        words, counts = split_words(shard, _WORD_BYTES)
+        words, counts = plain_words(shard)
         # Each text ends with a symbol of its own, so no match runs on into the next.
         symbols = words.indices.to_numpy() + len(shard)
         index = FMIndex(np.insert(symbols, np.cumsum(counts), np.arange(len(shard))))
@@ -97,7 +93,7 @@ def _merged_hits(text: pa.Scalar, covered: np.ndarray, items: set[str], known: d
         return known
     for span in known["spans"]:
         covered[span["first_word"] : span["end_word"]] = True
-    words = [word.span() for word in _WORD.finditer(text.as_py())]
+    words = [word.span() for word in PLAIN_WORD.finditer(text.as_py())]
     edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
     spans = [
         {"first_word": first, "end_word": end, "start": words[first][0], "end": words[end - 1][1]}

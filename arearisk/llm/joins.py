@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arearisk.operators.components import component_roots
 from arearisk.operators.skew import Lookup
+from arearisk.runtime import materialise
 from arearisk.schema import unused_name
 
 # Tables that measure less are broadcast, so that the texts stay where they are. Larger ones are
@@ -32,3 +34,17 @@ def document_key() -> Column:
     return F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
+
+
+def group_leaders(variants: DataFrame, links: DataFrame) -> DataFrame:
+    """The variants that occur more than once or are linked, each with its group's ``leader``.
+
+    A variant has a ``node``, its number of ``rows`` and the ``first`` of them. Links join a ``node``
+    and an ``other``. The leader is the smallest first row that a chain of links leads to.
+    """
+    members = materialise(
+        join_table(variants, component_roots(links, BROADCAST_BYTES), "node")
+        .where("rows > 1 OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    return join_table(members, members.groupBy("root").agg(F.min("first").alias("leader")), "root")

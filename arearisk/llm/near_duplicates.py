@@ -22,8 +22,7 @@ from xxhash import xxh64_intdigest
 
 from arearisk.llm.arrays import text_slices
 from arearisk.llm.hamming import PART_ROWS, close_clusters, majority_bits
-from arearisk.llm.joins import BROADCAST_BYTES, document_key, join_table, look_up
-from arearisk.operators.components import component_roots
+from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
 from arearisk.runtime import materialise, measure
 
 _SEED = 42
@@ -77,13 +76,10 @@ def grid_cells(point: str, radius: int) -> str:
     return f"array({', '.join(cells)})"
 
 
-def fingerprint_groups(prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
-    """For distinct values of ``fingerprint``: the ``root`` of each that is linked to another."""
-    points = prints.selectExpr(
-        "fingerprint AS node", "fingerprint", f"{grid_point('fingerprint')} AS point"
-    )
-    links = close_clusters(points, grid_cells("point", (max_bits + 1) // 2), max_bits, part_rows)
-    return component_roots(links, BROADCAST_BYTES).withColumnRenamed("node", "fingerprint")
+def fingerprint_links(prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """Links of ``node`` and ``other`` that connect all rows whose ``fingerprint`` is close enough."""
+    points = prints.withColumn("point", F.expr(grid_point("fingerprint")))
+    return close_clusters(points, grid_cells("point", (max_bits + 1) // 2), max_bits, part_rows)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
@@ -93,17 +89,11 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
             document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
         )
     )
-    distinct = materialise(
+    variants = materialise(
         prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
-    )
-    members = materialise(
-        distinct.join(fingerprint_groups(distinct, max_bits), "fingerprint", "left")
-        .where("rows > 1 OR root IS NOT NULL")
-        .selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")
-    )
-    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-    led = join_table(members, leaders, "root").select("fingerprint", "leader")
-    return join_table(prints, led, "fingerprint")
+    ).withColumn("node", F.col("fingerprint"))
+    leaders = group_leaders(variants, fingerprint_links(variants, max_bits))
+    return join_table(prints, leaders.select("fingerprint", "leader"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arearisk.llm.decontamination import find_contamination
+from arearisk.llm.licenses import scan_licenses
+from arearisk.llm.line_dedup import drop_duplicate_lines
 from arearisk.llm.mixing import Mix, cyclic_weights, plan_mix
 from arearisk.llm.near_duplicates import near_duplicate_groups
 from arearisk.llm.quality import judge_quality
 from arearisk.llm.token_files import read_tokens, write_tokens
 from arearisk.llm.url_filter import judge_urls
+from arearisk.llm.web_archives import read_index, read_records, write_packages, written_packages
 from arearisk.runtime import scratch_folder
 from arearisk.sources.tables import read_table
 
@@ -74,12 +77,43 @@ def token_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written_tokens(read_table(spark, sf_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_duplicate_lines(docs, removed="removed").selectExpr(
+        "doc_id",
+        "bigint(size(removed)) AS n_removed",
+        "array_join(CAST(removed AS array<string>), ',') AS removed_lines",
+        "text",
+    )
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return judge_urls(pages, spark.sql(URL_RULES)).drop("url")
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's record, as read back from ZIP-packaged WARC files in the shared folder."""
+    path = scratch_folder(spark, "archives")
+    write_packages(read_table(spark, sf_dir, "pages"), path)
+    return read_records(read_index(written_packages(spark, path))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, their strictest category, and the findings as JSON."""
+    return scan_licenses(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(size(findings)) AS n_findings",
+        "array_join(licenses, ',') AS licenses",
+        "category",
+        "to_json(findings) AS findings",
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     return plan_mix(read_table(spark, sf_dir, "documents"), MIX)

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Lets the state of a stream outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def build_session(app_name: str = "arearisk") -> SparkSession:
     """A session for the jobs. Master, memory and shared folder come from spark-submit."""
@@ -22,10 +29,20 @@ def build_session(app_name: str = "arearisk") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=_STATE_ON_DISK)
         .getOrCreate()
     )
 
 
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in RocksDB. The original is untouched."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | _STATE_ON_DISK).items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs inside one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -58,11 +75,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialise the rows, and take the named SQL aggregates over them in the same pass."""
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as Parquet in the shared folder, which suits the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies it; after a dozen passes
+    the optimizer would spend minutes on that number. A table starts from its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialise, /, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep the rows, and take the named SQL aggregates over them in the same pass."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    return materialise(rows.observe(observation, *aggregates)), observation.get
+    return keep(rows.observe(observation, *aggregates)), observation.get
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:

@@ -4,7 +4,7 @@ Arguments are column names or SQL expressions.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,12 +31,21 @@ def parse_number(text: str) -> Column:
     )
 
 
-def parse_timestamp(text: str) -> Column:
+def _parse_as(text: str, pattern: str) -> Column:
+    """Parsed as if in UTC, where no clock time is skipped or repeated."""
+    instant = F.try_to_timestamp(F.expr(f"concat(trim({text}), '|Z')"), F.lit(f"{pattern}'|'X"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.when(F.year(clock).between(1, 9999), clock)
+
+
+def parse_timestamp(text: str, formats: Sequence[str] = ()) -> Column:
     """The clock time as written, in ISO form or as ``MM/dd/yyyy hh:mm:ss AM``.
 
-    A zone suffix is ignored, since incidents are counted by local month.
+    A zone suffix is ignored, since incidents are counted by local month. Other text is trimmed and
+    tried with ``formats``, which are Spark datetime patterns; the first real date counts.
     """
-    return F.expr(
+    standard = F.expr(
         rf"""CASE
             WHEN NOT contains({text}, '/') THEN
                 try_cast(regexp_extract({text}, r'{_ISO_FORM}', 1) AS timestamp_ntz)
@@ -46,6 +55,7 @@ def parse_timestamp(text: str) -> Column:
                 + INTERVAL 12 HOURS * (int(contains({text}, 'PM')) - int(contains({text}, ' 12:')))
             END"""
     )
+    return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in formats))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Checks and types the three kinds of input: incidents, point layers and units."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,21 +31,27 @@ def _with_doubles(table: DataFrame, *columns: str) -> DataFrame:
     return table.withColumns(converted) if converted else table
 
 
-def _date(incidents: DataFrame) -> Column:
+def _date(incidents: DataFrame, formats: Sequence[str]) -> Column:
     if _is_text(incidents, "date"):
-        return evaluated_once(parse_timestamp("date"))
+        return evaluated_once(parse_timestamp("date", formats))
     return F.expr("CAST(date AS timestamp_ntz)")
 
 
-def type_incidents(incidents: DataFrame) -> DataFrame:
+def type_incidents(incidents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Incidents with numeric coordinates and a parsed ``date``, null where unreadable."""
     require_columns(incidents, INCIDENT_COLUMNS, "incidents")
-    return _with_doubles(incidents, *POINT_COLUMNS).withColumn("date", _date(incidents))
+    date = _date(incidents, date_formats)
+    return _with_doubles(incidents, *POINT_COLUMNS).withColumn("date", date)
 
 
-def clean_incidents(incidents: DataFrame) -> DataFrame:
+def clean_incidents(incidents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The incidents that have a finite position and a readable date. Repeats stay."""
-    return type_incidents(incidents).where(f"{HAS_POSITION} AND date IS NOT NULL")
+    return type_incidents(incidents, date_formats).where(f"{HAS_POSITION} AND date IS NOT NULL")
+
+
+def positions(points: DataFrame) -> DataFrame:
+    """Only the finite coordinates of raw points, which are cheap to read."""
+    return _with_doubles(points.select(*POINT_COLUMNS), *POINT_COLUMNS).where(HAS_POSITION)
 
 
 def tag_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -32,10 +32,12 @@ def count_layers(
     points: DataFrame, index: UnitIndex, predicates: Sequence[str] = ("within",)
 ) -> DataFrame:
     """The number of ``points`` per layer, predicate and grid_id, from a single join."""
-    weights = {name: f"int({satisfies(name)})" for name in predicates}
+    counts = [F.expr(f"sum(IF({satisfies(name)}, points, 0))").alias(name) for name in predicates]
     return (
-        index.total(points, weights, ["layer"], "intersects")
-        .unpivot(["layer", "grid_id"], list(weights), "predicate", "points")
+        index.total(points, {"points": "1"}, ["layer", "position"], "intersects")
+        .groupBy("layer", "grid_id")
+        .agg(*counts)
+        .unpivot(["layer", "grid_id"], list(predicates), "predicate", "points")
         .where("points > 0")
         .select("layer", "predicate", "grid_id", "points")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
 from arearisk.operators.components import component_roots
-from arearisk.operators.skew import Lookup
+from arearisk.operators.skew import Lookup, join_in_blocks
 from arearisk.runtime import materialise, measure
 
 
@@ -19,33 +19,34 @@ def adjacency(units: DataFrame) -> DataFrame:
     """Links between unit rows of different ids that have a vertex in common, and how many.
 
     A row first meets the other ids at its vertex and only then their rows, so the many rows of
-    one id are never paired with each other.
+    one id are never paired with each other. The pairs at a crowded vertex are shared among tasks.
     """
     corners = materialise(
         units.selectExpr("fid", "grid_id", "inline(flatten(flatten(shape.polygons)))").distinct()
     )
     ids = corners.selectExpr("x", "y", "grid_id AS other_id").distinct()
     others = corners.selectExpr("x", "y", "grid_id AS other_id", "fid AS neighbour_fid")
-    return (
-        corners.join(ids, ["x", "y"])
-        .where("grid_id <> other_id")
-        .join(others, ["x", "y", "other_id"])
-        .groupBy("fid", "neighbour_fid")
-        .agg(F.expr("int(count(*)) AS shared_vertices"))
-    )
+    met = join_in_blocks(corners, ids, ["x", "y"], "other_id").where("grid_id <> other_id")
+    pairs = join_in_blocks(met, others, ["x", "y", "other_id"], "neighbour_fid")
+    return pairs.groupBy("fid", "neighbour_fid").agg(F.expr("int(count(*)) AS shared_vertices"))
+
 
+def neighbour_means(
+    rows: DataFrame, links: DataFrame, means: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the number of ``neighbours`` among the rows, and the named means of their columns.
 
-def neighbour_means(rows: DataFrame, links: DataFrame, means: Mapping[str, str]) -> DataFrame:
-    """Add the number of ``neighbours`` among the rows, and the named means of their columns."""
+    If a unit has several rows, such as one per month, ``by`` names the columns that tell them apart.
+    """
     theirs = rows.selectExpr(
-        "fid AS neighbour_fid", *(f"{column} AS {name}" for name, column in means.items())
+        "fid AS neighbour_fid", *by, *(f"{column} AS {name}" for name, column in means.items())
     )
     gathered = (
         links.join(theirs, "neighbour_fid")
-        .groupBy("fid")
+        .groupBy("fid", *by)
         .agg(F.expr("int(count(*)) AS neighbours"), *(F.avg(name).alias(name) for name in means))
     )
-    return rows.join(gathered, "fid", "left").fillna(0, ["neighbours"])
+    return rows.join(gathered, ["fid", *by], "left").fillna(0, ["neighbours"])
 
 
 def _among(links: DataFrame, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.shapes import digest
 from arearisk.functions.values import evaluated_once, sql_doubles
+from arearisk.operators.skew import join_in_blocks
 from arearisk.operators.tiles import CELL, INSIDE, cut_tiles, position_sql
 from arearisk.runtime import materialise, measure, task_count
 
@@ -77,7 +78,7 @@ def _overlapping_shapes(shapes: DataFrame) -> DataFrame:
     coarser = tiles.selectExpr("struct(*) AS b", *CELL)
     tasks = task_count(tiles.sparkSession, seen["tiles"], least=500, most=100_000)
     return (
-        finer.join(coarser.hint("merge"), list(CELL))
+        join_in_blocks(finer, coarser, CELL, "b.shape_id")
         .where(
             """a.cell_size < b.cell_size OR a.shape_id < b.shape_id
                OR (a.shape_id = b.shape_id AND a.copies > 1)"""
@@ -104,7 +105,8 @@ def _overlapping_shapes(shapes: DataFrame) -> DataFrame:
 def overlapping_pairs(units: DataFrame) -> DataFrame:
     """One row per pair of unit rows, ``fid_a`` < ``fid_b``, with positions strictly inside both.
 
-    Copies of a shape are compared once and only then expanded to their rows.
+    Copies of a shape are compared once and only then expanded to their rows. The pairs in a crowded
+    cell, and those of a shape with many copies, are shared among tasks.
     """
     shaped = units.select("fid", "grid_id", "shape", digest("shape").alias("shape_id"))
     shaped = materialise(shaped).where("shape IS NOT NULL")
@@ -112,7 +114,7 @@ def overlapping_pairs(units: DataFrame) -> DataFrame:
     pairs = _overlapping_shapes(distinct)
     for side in "ab":
         members = shaped.selectExpr(f"shape_id AS shape_{side}", f"struct(fid, grid_id) AS {side}")
-        pairs = pairs.join(members, f"shape_{side}")
+        pairs = join_in_blocks(pairs, members, [f"shape_{side}"], f"{side}.fid")
     return (
         pairs.where("shape_a <> shape_b OR a.fid < b.fid")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

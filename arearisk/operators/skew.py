@@ -23,6 +23,9 @@ BROADCAST_BYTES = 128 << 20
 _BUCKETS_PER_TASK = 32
 _MOST_BUCKETS = 1 << 16
 
+# In a join that multiplies rows, no task pairs a row with more than about this many of one key.
+_BLOCK_ROWS = 128
+
 
 def row_bytes(rows: DataFrame) -> str:
     """SQL for a generous estimate of a row's size in a broadcast table."""
@@ -35,18 +38,22 @@ def row_bytes(rows: DataFrame) -> str:
     return " + ".join(sizes)
 
 
-def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
+def salts(
+    rows: DataFrame, keys: str, other_keys: str, weighed: DataFrame | None = None
+) -> tuple[str, str]:
     """SQL that deals the rows of hot keys to several salts, and SQL that lists all those salts.
 
     The first goes on ``rows`` and the second on the join's other side. A key is hot if its hash
     bucket holds more than a task's share. Only the fixed number of bucket sizes is collected. A
     row's salt follows from its values and its input partition, so the rows of one partition part
     ways, as do the copies in several, and a retried task deals its rows as before.
+
+    ``weighed`` is a table with about the same keys that is cheaper to count than ``rows``.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(tasks * _BUCKETS_PER_TASK, _MOST_BUCKETS)
     own, other = (f"pmod(hash({key}), {buckets})" for key in (keys, other_keys))
-    loads = dict(rows.groupBy(F.expr(own)).count().collect())
+    loads = dict((rows if weighed is None else weighed).groupBy(F.expr(own)).count().collect())
     share = sum(loads.values()) / tasks
     heavy = max(share, 4 * sum(loads.values()) / buckets)
     # Twice as many salts as shares, since several of them may fall to the same task.
@@ -62,6 +69,28 @@ def salts(rows: DataFrame, keys: str, other_keys: str) -> tuple[str, str]:
     )
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """An inner join for keys that may be crowded on both sides, whose output dwarfs its input.
+
+    Adaptive skew handling sees only the input, so such a key would fall to one task. Its rows on the
+    right are dealt into blocks by their ``member`` column, and each block gets a copy of the left's.
+    """
+    sizes = right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {_BLOCK_ROWS})) AS blocks"))
+    crowded, seen = measure(sizes.where("blocks > 1"), keys="count(*)")
+    if not seen["keys"]:
+        return left.join(right.hint("merge"), list(keys))
+    blocks = Lookup(crowded, keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, block: str) -> DataFrame:
+        rows = blocks.onto(side, "left").selectExpr("* EXCEPT (blocks)", f"{block} AS block")
+        return rows.repartition(tasks, *keys, "block")
+
+    copies = dealt(left, "explode(sequence(0, coalesce(blocks, 1) - 1))")
+    shares = dealt(right, f"int(pmod(xxhash64({member}), coalesce(blocks, 1)))")
+    return copies.join(shares.hint("merge"), [*keys, "block"]).drop("block")
+
+
 class Lookup:
     """A table to be joined onto rows whose keys may be skewed.
 

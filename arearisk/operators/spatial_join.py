@@ -1,5 +1,6 @@
 """The point-in-polygon join: an equi-join on grid cells, followed by an exact test."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,7 @@ from arearisk.operators.tiles import (
     position_sql,
 )
 from arearisk.runtime import materialise, measure
-from arearisk.schema import POINT_COLUMNS, require_columns
+from arearisk.schema import POINT_COLUMNS, quoted, require_columns
 
 # The positions of a point relative to a shape that satisfy each predicate.
 PREDICATES = {
@@ -41,7 +42,7 @@ _PLAIN_POSITION = f"""IF(tile_start IS NULL, NULL,
 _GENERAL_POSITION = position_sql("lon", "lat")
 
 _IN_TILE_BOX = "lon >= tile_west AND lon <= tile_east AND lat >= tile_south AND lat <= tile_north"
-_WORKING_COLUMNS = ("tile_key", *TILE_COLUMNS, *_PLAIN_COLUMNS)
+_WORKING_COLUMNS = ("point_grid", "point_key", "tile_key", *TILE_COLUMNS, *_PLAIN_COLUMNS)
 
 _TILE_BYTES = """256 + 64 * coalesce(array_size(flatten(tile_polygons))
     + array_size(flatten(flatten(tile_polygons).edges)), 0)"""
@@ -99,15 +100,22 @@ class ShapeIndex:
             small = small[1:]
         return cls(tiles, sizes, small, seen["crowding"])
 
+    @property
+    def shuffled_sizes(self) -> tuple[float, ...]:
+        """The grids whose tiles are too large to broadcast."""
+        return tuple(size for size in self.cell_sizes if size not in self.broadcast_sizes)
+
     def join(self, points: DataFrame, predicate: str = "within") -> DataFrame:
         """One row per point and shape that satisfy the predicate, with the point's ``position``.
 
-        A point column that is named like an attached column gets the suffix ``_left``.
+        A point column that is named like an attached column gets the suffix ``_left``. If a grid is
+        shuffled, the points are read more than once, so costly ones should be materialised first.
         """
         wanted, points = satisfies(predicate), self._own_names(points).where(HAS_POSITION)
-        shuffled = tuple(size for size in self.cell_sizes if size not in self.broadcast_sizes)
-        strategies = filter(None, (self.broadcast_sizes, shuffled))
-        met = [self._meet_tiles(points, sizes) for sizes in strategies]
+        met = []
+        for sizes in filter(None, (self.broadcast_sizes, self.shuffled_sizes)):
+            placed, tiles, meets = self._sides(_in_cells(points, sizes), sizes)
+            met.append(placed.join(tiles, F.expr(meets)).drop("point_salt", "tile_salt"))
         return (
             reduce(DataFrame.union, met)
             .withColumn("position", evaluated_once(F.expr(_PLAIN_POSITION)))
@@ -116,44 +124,65 @@ class ShapeIndex:
             .drop(*_WORKING_COLUMNS)
         )
 
-    def left_join(self, points: DataFrame, predicate: str = "within") -> DataFrame:
-        """Every match, and one row with null shape columns for each point without any."""
+    def left_join(
+        self, points: DataFrame, predicate: str = "within", positions: DataFrame | None = None
+    ) -> DataFrame:
+        """Every match, and one row with null shape columns for each point without any.
+
+        The points flow through once. A point's row on the main grid stands for it if nothing matches,
+        so it first asks whether any of the sparse grids has a match. Busy cells of a shuffled grid
+        are found from ``positions``: any cheaper table with about the same coordinates.
+        """
         test = satisfies(predicate, f"coalesce({_PLAIN_POSITION}, {_GENERAL_POSITION})")
-        points = self._own_names(points)
-        if len(self.cell_sizes) == 1:
-            return self._meet_tiles(points, self.cell_sizes, "left", test).drop(*_WORKING_COLUMNS)
-        unmatched = points
-        for size in self.cell_sizes:
-            unmatched = self._meet_tiles(unmatched, (size,), "left_anti", test)
-            if size not in self.broadcast_sizes:
-                unmatched = materialise(unmatched)
-        matched = self.join(points, predicate).drop("position")
-        return matched.unionByName(unmatched, allowMissingColumns=True)
+        points = rows = self._own_names(points)
+        wanted = ["true"]
+        for number, size in enumerate(self.cell_sizes[1:], 1):
+            rows, tiles, meets = self._sides(_in_cells(rows, [size]), [size], positions)
+            found = f"EXISTS(SELECT 1 FROM {{tiles}} WHERE {meets} AND {test}) AS on_grid{number}"
+            rows = rows.sparkSession.sql(f"SELECT *, {found} FROM {{rows}}", rows=rows, tiles=tiles)
+            rows = rows.drop(*_WORKING_COLUMNS, "point_salt")
+            wanted.append(f"on_grid{number}")
+        rows = _in_cells(rows, self.cell_sizes).where(f"array({', '.join(wanted)})[point_grid]")
+        rows = rows.withColumn("tile_match", F.lit(None))
+        attached = F.struct(*(name for name in self.tiles.columns if name not in _WORKING_COLUMNS))
+        for sizes in filter(None, (self.broadcast_sizes, self.shuffled_sizes)):
+            placed, tiles, meets = self._sides(rows, sizes, positions)
+            met = placed.join(tiles, F.expr(f"{meets} AND {test}"), "left")
+            match = F.coalesce("tile_match", F.when(F.isnotnull("tile_key"), attached))
+            rows = met.withColumn("tile_match", match).select(*map(quoted, rows.columns))
+        matched_elsewhere = " OR ".join(["false", *wanted[1:]])
+        kept = rows.where(f"tile_match IS NOT NULL OR NOT ({matched_elsewhere})")
+        return kept.select(*map(quoted, points.columns), "tile_match.*")
 
     def _own_names(self, points: DataFrame) -> DataFrame:
         require_columns(points, POINT_COLUMNS, "points")
         taken = {*self.tiles.columns, "position"}.intersection(points.columns)
         return points.withColumnsRenamed({name: f"{name}_left" for name in taken})
 
-    def _meet_tiles(
-        self, points: DataFrame, sizes: tuple[float, ...], how: str = "inner", test: str = "true"
-    ) -> DataFrame:
-        """Join each point to the tiles of its cell on each of the grids."""
-        cells = [
-            f"xxhash64(floor(lon / {size}), floor(lat / {size}), {size})"
-            for size in map(sql_doubles, sizes)
-        ]
-        points = points.selectExpr("*", f"explode(array({', '.join(cells)})) AS point_key")
+    def _sides(
+        self, placed: DataFrame, sizes: Sequence[float], positions: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame, str]:
+        """Points in cells and the tiles of the grids, ready to join, and SQL for the condition."""
         tiles = self.tiles.where(f"array_contains({sql_doubles(sizes)}, cell_size)")
+        meets = f"point_key = tile_key AND {_IN_TILE_BOX}"
         if set(sizes) <= set(self.broadcast_sizes):
-            tiles = F.broadcast(tiles)
-        else:
-            dealt, listed = salts(points, "point_key", "tile_key")
-            points = points.withColumn("point_key", F.expr(f"point_key ^ {dealt}"))
-            tiles = tiles.selectExpr("*", f"{listed} AS salt").hint("merge")
-            tiles = tiles.withColumn("tile_key", F.expr("tile_key ^ salt")).drop("salt")
-        condition = F.expr(f"point_key = tile_key AND {_IN_TILE_BOX} AND {test}")
-        return points.join(tiles, condition, how).drop("point_key")
+            return placed, F.broadcast(tiles), meets
+        weighed = None if positions is None else _in_cells(positions, sizes)
+        dealt, listed = salts(placed, "point_key", "tile_key", weighed)
+        return (
+            placed.selectExpr("*", f"{dealt} AS point_salt"),
+            tiles.selectExpr("*", f"{listed} AS tile_salt").hint("merge"),
+            f"{meets} AND point_salt = tile_salt",
+        )
+
+
+def _in_cells(points: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    """Each point once per grid, with the grid's number and the key of its cell there."""
+    cells = ", ".join(
+        f"xxhash64(floor(lon / {size}), floor(lat / {size}), {size})"
+        for size in map(sql_doubles, sizes)
+    )
+    return points.selectExpr("*", f"posexplode(array({cells})) AS (point_grid, point_key)")
 
 
 def _unpack_plain(tiles: DataFrame) -> DataFrame:

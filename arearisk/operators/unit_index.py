@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.functions.shapes import digest
-from arearisk.operators.skew import Lookup
+from arearisk.operators.skew import BROADCAST_BYTES, Lookup
 from arearisk.operators.spatial_join import ShapeIndex
 from arearisk.runtime import materialise
+from arearisk.schema import POINT_COLUMNS
 
 # Shapes that merely lie side by side never put this many tiles into one cell.
 _MAX_CROWDING = 256
@@ -28,16 +29,16 @@ class UnitIndex:
     owners: DataFrame | None = None
 
     @classmethod
-    def build(cls, units: DataFrame) -> "UnitIndex":
+    def build(cls, units: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "UnitIndex":
         """Index the units that have a grid_id."""
         grouped = units.where("grid_id IS NOT NULL").groupBy("grid_id", "shape")
         owned = grouped.agg(F.expr("count(*) AS copies"))
-        by_id = ShapeIndex.build(owned)
+        by_id = ShapeIndex.build(owned, broadcast_bytes=broadcast_bytes)
         if by_id.crowding <= _MAX_CROWDING:
             return cls(by_id)
         owned = materialise(owned.withColumn("shape_id", digest("shape")))
         distinct = owned.groupBy("shape_id", "shape").agg(F.expr("sum(copies) AS copies"))
-        return cls(ShapeIndex.build(distinct), owned.drop("shape"))
+        return cls(ShapeIndex.build(distinct, broadcast_bytes=broadcast_bytes), owned.drop("shape"))
 
     def total(
         self,
@@ -49,14 +50,21 @@ class UnitIndex:
     ) -> DataFrame:
         """Per grid_id and keys, each named SQL weight summed over the pairs of point and unit row.
 
-        ``sketches`` names HyperLogLog aggregates to take over the same points.
+        ``sketches`` names HyperLogLog aggregates to take over the same points. A key may also be the
+        point's ``position`` in the unit. If the join has to shuffle, equal points are summed first,
+        which reads them once and leaves one row of a hot location.
         """
-        pairs, sketches = self.shapes.join(points, predicate), sketches or {}
+        sketches = sketches or {}
+        summed = {name: name for name in weights}, {n: f"hll_union_agg({n})" for n in sketches}
+        if self.shapes.shuffled_sizes:
+            places = [*(key for key in keys if key != "position"), *POINT_COLUMNS]
+            points = materialise(_aggregate(points, places, "1", weights, sketches))
+            weights, sketches = summed
+        pairs = self.shapes.join(points, predicate)
         if self.owners is not None:
             per_shape = _aggregate(pairs, ["shape_id", *keys], "1", weights, sketches)
             pairs = Lookup(per_shape, ["shape_id"]).onto(self.owners)
-            weights = {name: name for name in weights}
-            sketches = {name: f"hll_union_agg({name})" for name in sketches}
+            weights, sketches = summed
         return _aggregate(pairs, ["grid_id", *keys], "copies", weights, sketches)
 
 

@@ -45,9 +45,10 @@ def clean_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def locate_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each clean incident with every unit that strictly contains it, or once without a unit."""
-    incidents, units = incidents_and_units(spark, sf_dir)
-    index = ShapeIndex.build(units.select("fid", "grid_id", "shape"))
-    return index.left_join(incidents.select(*INCIDENT_COLUMNS))
+    raw, units = read_tables(spark, sf_dir, "incidents", "spatial_units")
+    index = ShapeIndex.build(cleaning.parse_units(units).select("fid", "grid_id", "shape"))
+    incidents = cleaning.clean_incidents(raw).select(*INCIDENT_COLUMNS)
+    return index.left_join(incidents, positions=cleaning.positions(raw))
 
 
 def layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,11 +74,12 @@ def test_a_points_own_column_is_kept_beside_the_units(spark, broadcast_bytes):
     assert tuples(located, "grid_id_left", "grid_id") == [("A-1", "000"), ("A-2", None)]
 
 
-def test_a_hot_location_is_dealt_to_several_tasks(spark):
+@pytest.mark.parametrize(("partitions", "hot"), [(32, "0.5D"), (1, "0.5D + id / 1e6")])
+def test_a_hot_cell_is_dealt_to_several_tasks(spark, partitions, hot):
     units = units_from(spark, [wkt([[box(x, 0, x + 1, 1)]]) for x in range(100)])
     index = ShapeIndex.build(units.select("fid", "shape"), broadcast_bytes=0)
-    points = spark.range(0, 30_000, 1, 32).selectExpr(
-        "IF(id % 2 = 0, 0.5D, id % 99 + 1.5D) AS lon", "0.5D AS lat"
+    points = spark.range(0, 30_000, 1, partitions).selectExpr(
+        f"IF(id % 2 = 0, {hot}, id % 99 + 1.5D) AS lon", "0.5D AS lat"
     )
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

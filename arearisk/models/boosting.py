@@ -1,24 +1,22 @@
-"""Gradient-boosted trees for squared error.
+"""Gradient-boosted trees for squared error, grown by MLlib.
 
-Boosting is a chain: across machines it needs a Spark job for every level of every tree, 2,400 of
-them by default. That pays only for large training sets, which go to MLlib. While the measured
-size of every split is within one task's bound, the splits are the unit of parallel work instead.
+Boosting is a chain with one Spark job for every level of every tree, 2,400 of them by default, so
+the splits of a cross-validation are fitted side by side. MLlib draws the features anew for each node,
+and gives its first tree full weight.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.models.design import ALL_ROWS, Design
-from arearisk.models.regions import Regions
-from arearisk.models.subtree import LEAF, Subtree, grow
-from arearisk.models.tree_table import ROWS_PER_TASK, Sample, TreeTable, distinct_vectors
-from arearisk.runtime import concurrently, shared_folder
+from arearisk.runtime import concurrently, materialise, task_count
+
+_ROWS_PER_TASK = (20_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -55,49 +53,33 @@ def fit_boosted_trees(
     learning_rate: float = 0.05,
     row_share: float = 0.9,
     feature_share: float = 0.9,
+    bins: int = 128,
     seed: int = 42,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> Boosters | TreeTable:
+) -> Boosters:
     """Boost every split of the design."""
-    if max(map(design.size, design.splits)) > rows_per_task:
+    booster = GBTRegressor(
+        featuresCol="vector",
+        predictionCol="predicted",
+        maxIter=trees,
+        maxDepth=depth,
         # MLlib fits each tree to twice the residual, so its step is half the learning rate.
-        booster = GBTRegressor(
-            featuresCol="vector",
-            predictionCol="predicted",
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=learning_rate / 2,
-            subsamplingRate=row_share,
-            featureSubsetStrategy=str(float(feature_share)),
-            maxBins=256,
-            seed=seed,
+        stepSize=learning_rate / 2,
+        subsamplingRate=row_share,
+        # MLlib would round a share up, which for a few features means no sampling at all.
+        featureSubsetStrategy=str(max(1, int(feature_share * len(design.preparation.features)))),
+        maxBins=bins,
+        seed=seed,
+    )
+    spark, training = design.rows.sparkSession, design.training()
+
+    def fit(split: int) -> GBTRegressionModel:
+        # Rows are sampled by their place in a partition, so that place must not be left to chance.
+        tasks = task_count(spark, design.size(split), *_ROWS_PER_TASK)
+        rows = training.where(f"split = {split}").repartition(tasks, "row_hash")
+        vector = array_to_vector("features").alias("vector")
+        return booster.copy().fit(
+            materialise(rows.sortWithinPartitions("row_hash").select(vector, "label"))
         )
-        return _fit_across_tasks(design, booster)
-
-    def grower(sample: Sample, bundle: int, random: np.random.Generator) -> Iterator[Subtree]:
-        ranking = sample.columns.argsort(kind="stable")
-        varying = sample.varying_features()
-        start = np.average(sample.label, weights=sample.copies)
-        residual = sample.label - start
-        for no in range(trees):
-            drawn = random.binomial(sample.copies, row_share)
-            weight = (drawn if drawn.any() else sample.copies).astype(float)
-            features = random.permutation(varying)[: max(int(feature_share * len(varying)), 1)]
-            tree = grow(sample.columns, ranking, residual, weight, features, depth)
-            tree.value[tree.feature == LEAF] *= learning_rate
-            residual -= tree.predict(sample.columns)
-            if no == 0:
-                tree.value[tree.feature == LEAF] += start
-            yield tree
-
-    regions = dict.fromkeys(design.splits, Regions())
-    return TreeTable.grow(distinct_vectors(design), regions, grower, seed)
-
-
-def _fit_across_tasks(design: Design, booster: GBTRegressor) -> Boosters:
-    spark = design.rows.sparkSession
-    # With a checkpoint folder in place, MLlib cuts the growing lineage every few trees.
-    shared_folder(spark)
-    training = design.training().withColumn("vector", array_to_vector("features"))
-    fits = [partial(booster.copy().fit, training.where(f"split = {no}")) for no in design.splits]
-    return Boosters(dict(zip(design.splits, concurrently(spark, fits), strict=True)))
+
+    fits = concurrently(spark, [partial(fit, split) for split in design.splits])
+    return Boosters(dict(zip(design.splits, fits, strict=True)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from arearisk.functions.values import sql_doubles, sql_map
 from arearisk.operators.quantiles import exact_quantiles
 from arearisk.runtime import concurrently
-from arearisk.schema import FEATURES, require_columns
+from arearisk.schema import FEATURES, ROW_KEYS, quoted, require_columns
 
 ALL_ROWS = 0
 
@@ -143,9 +143,15 @@ class Design:
         return Design(self.rows, self.target, Preparation(self.preparation.features, scalings))
 
     def training(self) -> DataFrame:
-        """``split``, ``features`` and ``label`` of the training rows of all splits."""
-        prepared = self.preparation.apply(_per_split(self.rows, self.splits))
-        return prepared.selectExpr("split", "features", f"double(`{self.target}`) AS label")
+        """``split``, ``features``, ``label`` and ``row_hash`` of the training rows of all splits.
+
+        The hash covers a row's keys and values, and lets learners sample rows in a repeatable way.
+        """
+        names = (*ROW_KEYS, "grid_id", *self.preparation.features, self.target)
+        hashed = F.xxhash64(*(quoted(name) for name in names if name in self.rows.columns))
+        rows = _per_split(self.rows.withColumn("row_hash", hashed), self.splits)
+        label = f"double(`{self.target}`) AS label"
+        return self.preparation.apply(rows).selectExpr("split", "features", label, "row_hash")
 
     def held_out(self) -> DataFrame:
         """Each row with its ``actual`` target, prepared by the one split that did not see it."""

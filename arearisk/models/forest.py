@@ -1,47 +1,125 @@
 """The random forest: fully grown trees on bootstrap samples, with every feature at every split.
 
-Nodes too large for one task are split by distributed aggregation and the rest are finished where
-their rows are, as in PLANET (Panda et al., VLDB 2009). With that many rows and no feature
-sampling, bootstrap samples hardly differ in their top splits, so all trees share one trunk.
+All trees of all splits grow together, one level per pass. A pass sums the sampled rows by node,
+feature and bin, finds each node's best cut from running totals, and joins the cuts back to move the
+rows one level down. Only sums are ever grouped by node, at most one per feature and bin, and the
+nodes stay in tables.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from functools import reduce
+from itertools import accumulate
 
-import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from arearisk.functions.values import sql_doubles
 from arearisk.models.design import Design
-from arearisk.models.regions import Regions
-from arearisk.models.subtree import Subtree, grow
-from arearisk.models.tree_table import ROWS_PER_TASK, Sample, TreeTable, distinct_vectors
-from arearisk.runtime import concurrently, materialise
+from arearisk.models.tree_table import Bins, TreeTable
+from arearisk.operators.skew import Lookup
+from arearisk.runtime import as_table, materialise, measure, task_count
 
-# Trees that are grown from one shuffled copy of a region's rows.
-_TREES_PER_BUNDLE = 40
+_SAMPLES_PER_TASK = (30_000, 2_000_000)
+_CUT_BYTES = 64
+_LEVELS_PER_CHECKPOINT = 3
+
+# A ``node`` is its place in the tree, where the children of n are 2n and 2n + 1, plus the tree's
+# number times this.
+_PLACES = 1 << 32
+
+
+def _bootstrap(rows: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Each row at the root ``node`` of every tree that drew it, with its draws as ``weight``.
+
+    The draws are Poisson numbers with mean 1, taken from a hash so that a retry repeats them.
+    """
+    chances = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
+    weight = " + ".join(f"int(draw >= {sql_doubles(chance)})" for chance in chances)
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
+        .selectExpr("*", f"xxhash64({seed}, row_hash, tree) / pow(2, 64) + 0.5 AS draw")
+        .selectExpr(
+            f"(split * {trees} + tree) * {_PLACES} + 1 AS node", f"{weight} AS weight", "label", "bins"
+        )
+        .where("weight > 0")
+    )
+
+
+def best_cuts(samples: DataFrame, features: list[int], seed: int) -> DataFrame:
+    """Per ``node``: its mean ``value`` and, unless it is a leaf, its ``feature``, ``cut`` and ``gain``.
+
+    Bins up to the cut go left; it lies halfway between two bins that occur. The gain is the squared
+    error removed. Gains are compared in single precision, so that rounding does not settle a tie
+    between features; a hash does.
+    """
+    listed = ", ".join(f"struct({no} AS feature, bins[{no}] AS bin)" for no in features)
+    sums = (
+        samples.selectExpr("node", "weight", "label", f"inline(array({listed}))")
+        .groupBy("node", "feature", "bin")
+        .agg(F.expr("sum(weight) AS rows"), F.expr("sum(weight * label) AS total"))
+    )
+    in_order = "PARTITION BY node, feature ORDER BY bin"
+    left = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    running = sums.repartition("node").selectExpr(
+        "node",
+        "feature",
+        f"int((bin + lead(bin) OVER ({in_order})) DIV 2) AS cut",
+        *(f"sum({name}) OVER ({left}) AS left_{name}" for name in ("rows", "total")),
+        *(f"sum({name}) OVER ({whole}) AS {name}" for name in ("rows", "total")),
+    )
+    excess = "(left_total - total / rows * left_rows)"
+    gain = f"""IF(cut IS NOT NULL AND abs({excess}) > 1e-12 * abs(total),
+                  float({excess} * {excess} * rows / left_rows / (rows - left_rows)), NULL)"""
+    merit = f"gain * (1 + hash({seed}, node, feature, cut) / pow(2, 57))"
+    return (
+        running.selectExpr("node", "feature", "cut", "total / rows AS value", f"{gain} AS gain")
+        .groupBy("node")
+        .agg(
+            F.expr("min(value) AS value"),
+            F.expr(f"max_by(feature, {merit}) AS feature"),
+            F.expr(f"max_by(cut, {merit}) AS cut"),
+            F.expr("max(gain) AS gain"),
+        )
+    )
+
+
+def grow(samples: DataFrame, features: list[int], depth: int, seed: int) -> DataFrame:
+    """The ``best_cuts`` of all nodes under those that the samples start at, with their ``level``."""
+    levels = []
+    for level in range(depth + 1):
+        if level and level % _LEVELS_PER_CHECKPOINT == 0:
+            samples = as_table(samples)
+        nodes = best_cuts(samples, features, seed).withColumn("level", F.lit(level))
+        if level == depth:
+            unset = {name: F.when(F.lit(False), F.col(name)) for name in ("feature", "cut", "gain")}
+            nodes = nodes.withColumns(unset)
+        nodes, seen = measure(nodes, cuts="count(cut)")
+        levels.append(nodes)
+        if not seen["cuts"]:
+            break
+        cuts = nodes.where("cut IS NOT NULL").select("node", "feature", "cut")
+        moving = Lookup(cuts, ["node"], most_bytes=seen["cuts"] * _CUT_BYTES).onto(samples)
+        child = f"node + node % {_PLACES} + int(bins[feature] > cut) AS node"
+        samples = moving.selectExpr(child, "weight", "label", "bins")
+    return reduce(DataFrame.union, levels)
 
 
 def fit_forest(
-    design: Design, trees: int = 300, seed: int = 42, rows_per_task: int = ROWS_PER_TASK
+    design: Design, trees: int = 300, depth: int = 30, bins: int = 1024, seed: int = 42
 ) -> TreeTable:
-    """Grow a forest for every split of the design."""
-    bundles = math.ceil(trees / _TREES_PER_BUNDLE)
-
-    def grower(sample: Sample, bundle: int, random: np.random.Generator) -> Iterator[Subtree]:
-        ranking, rows = sample.columns.argsort(kind="stable"), sample.copies.sum()
-        varying = sample.varying_features()
-        for _ in range(bundle, trees, bundles):
-            drawn = random.multinomial(rows, sample.copies / rows).astype(float)
-            yield grow(sample.columns, ranking, sample.label, drawn, random.permutation(varying))
-
-    vectors = distinct_vectors(design)
-    regions = dict.fromkeys(design.splits, Regions())
-    large = [split for split in design.splits if design.size(split) > rows_per_task]
-    if large:
-        vectors = materialise(vectors)
-        fits = [
-            partial(Regions.fit, vectors.where(f"split = {split}"), rows_per_task, seed)
-            for split in large
-        ]
-        regions.update(zip(large, concurrently(vectors.sparkSession, fits), strict=True))
-    return TreeTable.grow(vectors, regions, grower, seed, bundles, divisor=trees)
+    """Grow a forest for every split of the design, on ``bins`` quantile bins of each feature."""
+    if 2 << depth > _PLACES:
+        raise ValueError(f"A depth of {depth} is more than the nodes' numbers allow")
+    spark, training = design.rows.sparkSession, design.training()
+    tasks = task_count(spark, trees * sum(map(design.size, design.splits)), *_SAMPLES_PER_TASK)
+    binning = Bins.fit(training, bins)
+    rows = materialise(binning.apply(training.repartition(tasks, "row_hash")).drop("features"))
+    nodes = grow(_bootstrap(rows, trees, seed), binning.varying() or [0], depth, seed)
+    named = nodes.selectExpr(
+        f"int(node DIV {_PLACES} DIV {trees}) AS split",
+        f"int(node DIV {_PLACES} % {trees}) AS tree",
+        f"node % {_PLACES} AS place",
+        "* EXCEPT (node)",
+    )
+    return TreeTable.of(named, binning, trees)

@@ -1,184 +1,134 @@
-"""Tree ensembles kept as a table with one row per tree and region.
+"""A fitted forest, kept as a table.
 
-A fully grown forest has hundreds of nodes for every training row, so it can be neither collected
-nor broadcast. Training shuffles the rows to groups of (split, region, bundle of trees), and each
-group writes its subtrees to the table. Scoring brings rows and subtrees together by the same keys.
+A fully grown forest has hundreds of nodes for every training row, so it can be neither collected nor
+broadcast. Each tree is stored as pages of five levels. Scoring joins a row to the page that it has
+reached, walks that page, and so goes on until every row is at a leaf.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arearisk.models.design import ALL_ROWS, Design
-from arearisk.models.regions import Regions
-from arearisk.models.subtree import Subtree
+from arearisk.functions.values import sql_doubles
+from arearisk.models.design import ALL_ROWS
 from arearisk.operators.skew import Lookup
-from arearisk.runtime import materialise, measure, task_count
+from arearisk.runtime import materialise, measure, small_frame, task_count
 
-# The most distinct feature vectors that a group is meant to hold, in training and in scoring.
-ROWS_PER_TASK = 100_000
+_PAGE_LEVELS = 5
+_WALKS_PER_TASK = (30_000, 2_000_000)
 
-_KEYS = ("split", "region", "bundle")
-_SCHEMA = """split int, region int, bundle int, tree int,
-    feature array<smallint>, child array<int>, value array<double>, gains array<double>"""
 
+@dataclass(frozen=True)
+class Bins:
+    """For each split and feature, the ascending training values at which its bins begin."""
 
-class Sample(NamedTuple):
-    """A group's distinct feature vectors as a features-by-rows matrix, with labels and counts."""
-
-    columns: np.ndarray
-    label: np.ndarray
-    copies: np.ndarray
-
-    def varying_features(self) -> list[int]:
-        """The features that could split these rows; the first one if none could."""
-        return np.flatnonzero(np.ptp(self.columns, axis=1)).tolist() or [0]
-
-
-Grower = Callable[[Sample, int, np.random.Generator], Iterable[Subtree]]
-
-
-def distinct_vectors(design: Design) -> DataFrame:
-    """Each split's distinct ``features`` with their mean ``label`` and number of ``copies``.
-
-    No tree can tell equal vectors apart, so merging them loses nothing and keeps regions small.
-    """
-    grouped = design.training().groupBy("split", "features")
-    return grouped.agg(F.expr("avg(label) AS label"), F.expr("count(*) AS copies"))
-
-
-def _columns(rows: pa.Table) -> np.ndarray:
-    values = rows["features"].combine_chunks().flatten().to_numpy()
-    return np.ascontiguousarray(values.reshape(rows.num_rows, -1).T)
-
-
-def _with_regions(rows: DataFrame, regions: Mapping[int, Regions]) -> DataFrame:
-    if all(division.count == 1 for division in regions.values()):
-        return Regions().assign(rows)
-    parts = [regions[split].assign(rows.where(f"split = {split}")) for split in regions]
-    return reduce(DataFrame.union, parts)
-
+    starts: Mapping[int, Sequence[Sequence[float]]]
 
-def _score_bundle(rows: pa.Table, trees: pa.Table) -> pa.Table:
-    total = np.zeros(rows.num_rows)
-    if rows.num_rows:
-        columns = _columns(rows)
-        for no in trees["tree"].to_numpy().argsort():
-            arrays = (trees[name][no].values.to_numpy() for name in Subtree._fields)
-            total += Subtree(*arrays).predict(columns)
-    features = rows["features"].cast(pa.list_(pa.float64()))
-    return pa.table({"split": rows["split"], "features": features, "part": total})
+    @classmethod
+    def fit(cls, training: DataFrame, bins: int) -> "Bins":
+        """Bins of about equal frequency. Only their fixed number of bounds is collected."""
+        shares = sql_doubles([no / (bins - 1) for no in range(bins)])
+        sketched = (
+            training.selectExpr("split", "posexplode(features)")
+            .groupBy("split", "pos")
+            .agg(F.expr(f"array_distinct(percentile_approx(col, {shares}, {16 * bins}))"))
+        )
+        starts: dict[int, list] = {}
+        for split, _, values in sorted(sketched.collect()):
+            starts.setdefault(split, []).append(values)
+        return cls(starts)
+
+    def varying(self) -> list[int]:
+        """The features that have more than one bin in some split."""
+        by_feature = zip(*self.starts.values(), strict=True)
+        return [no for no, splits in enumerate(by_feature) if max(map(len, splits)) > 1]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bins`` of each row's ``features``, found by binary search."""
+        longest = max(len(values) for features in self.starts.values() for values in features)
+        steps = ", ".join(str(1 << power) for power in reversed(range(longest.bit_length())))
+        search = f"""transform(features, (x, no) -> smallint(aggregate(array({steps}), 0,
+            (at, step) -> IF(get(starts[no], at + step) <= x, at + step, at))))"""
+        schema = "split int, starts array<array<double>>"
+        table = F.broadcast(small_frame(rows.sparkSession, self.starts.items(), schema))
+        return rows.join(table, "split").selectExpr("* EXCEPT (starts)", f"{search} AS bins")
 
 
 @dataclass(frozen=True)
 class TreeTable:
-    """A fitted ensemble. It predicts the sum of a row's leaf values, divided by ``divisor``."""
+    """A forest for each split. It predicts the mean of a row's leaf values.
 
-    trees: DataFrame
-    regions: Mapping[int, Regions]
-    bundles: int
-    divisor: int
-
-    @classmethod
-    def grow(
-        cls,
-        vectors: DataFrame,
-        regions: Mapping[int, Regions],
-        grower: Grower,
-        seed: int,
-        bundles: int = 1,
-        divisor: int = 1,
-    ) -> "TreeTable":
-        """Run ``grower(sample, bundle, random)`` for every split, region and bundle.
-
-        A group sorts its rows and seeds itself from its keys, so a retried task grows the same
-        trees, whatever order the rows arrive in.
-        """
+    A row of ``pages`` has a ``split``, a ``tree``, the ``place`` of the page's top node, and its
+    ``nodes`` by their places within the page.
+    """
 
-        def grow_bundle(rows: pa.Table) -> pa.Table:
-            keys = {name: rows[name][0].as_py() for name in _KEYS}
-            columns = _columns(rows)
-            order = np.lexsort(columns)
-            label, copies = (rows[name].to_numpy()[order] for name in ("label", "copies"))
-            sample = Sample(columns.take(order, axis=1), label, copies)
-            random = np.random.default_rng([seed, *keys.values()])
-            trees = list(grower(sample, keys["bundle"], random))
-            return pa.table(
-                {name: np.full(len(trees), key, np.int32) for name, key in keys.items()}
-                | {"tree": np.arange(len(trees), dtype=np.int32)}
-                | {name: [getattr(tree, name) for tree in trees] for name in Subtree._fields}
-            )
+    pages: DataFrame
+    bins: Bins
+    trees: int
+    depth: int
+    gains: Sequence[float]
 
-        widest = max(division.count for division in regions.values())
-        split_no = f"int(array_position(array({', '.join(map(str, regions))}), split)) - 1"
-        trees = (
-            _with_regions(vectors, regions)
-            .selectExpr("*", f"explode(sequence(0, {bundles - 1})) AS bundle")
-            .selectExpr("*", f"(({split_no}) * {widest} + region) * {bundles} + bundle AS task")
-            .repartitionById(len(regions) * widest * bundles, "task")
-            .groupBy("task")
-            .applyInArrow(grow_bundle, _SCHEMA)
+    @classmethod
+    def of(cls, nodes: DataFrame, bins: Bins, trees: int) -> "TreeTable":
+        """Page nodes that have a ``level``, a ``place``, a ``value`` and perhaps a cut."""
+        features = range(len(next(iter(bins.starts.values()))))
+        gains = [f"sum(IF(split = {ALL_ROWS} AND feature = {no}, gain, 0))" for no in features]
+        depth, *gains = nodes.selectExpr("max(level)", *gains).first()
+        width = f"shiftleft(1, level % {_PAGE_LEVELS})"
+        entry = f"struct(int({width} + place % {width}), struct(feature, nvl(cut, value) AS value))"
+        pages = nodes.groupBy("split", "tree", F.expr(f"place DIV {width} AS place")).agg(
+            F.expr(f"map_from_entries(collect_list({entry})) AS nodes")
         )
-        return cls(materialise(trees), regions, bundles, divisor)
+        return cls(materialise(pages), bins, trees, depth, gains)
+
+    def _walk_page(self, walks: DataFrame, number: int) -> DataFrame:
+        """Move each walk to the ``place`` of its next page, or give it the value of its ``leaf``."""
+        top = 1 << number * _PAGE_LEVELS
+        pages = self.pages.where(f"place BETWEEN {top} AND {2 * top - 1}")
+        walks = walks.join(pages, ["split", "tree", "place"], "left").withColumn("at", F.lit(1))
+        for _ in range(_PAGE_LEVELS):
+            walks = walks.selectExpr("*", "nodes[at] AS node").selectExpr(
+                "* EXCEPT (node, leaf, at)",
+                "coalesce(leaf, IF(node.feature IS NULL, node.value, NULL)) AS leaf",
+                "2 * at + int(bins[node.feature] > node.value) AS at",
+            )
+        below = f"coalesce((place - 1) * {1 << _PAGE_LEVELS} + at, place)"
+        return walks.withColumn("place", F.expr(below)).drop("nodes", "at")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``.
 
-        Each distinct vector is scored once. A region that attracts many is scored in chunks, with
-        a copy of its subtrees for each.
+        Rows that fall into the same bins are scored once.
         """
-        distinct = _with_regions(rows.select("split", "features").distinct(), self.regions)
-        vectors, seen = measure(distinct, rows="count(*)")
-        needed = F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS chunks")
-        chunks = Lookup(vectors.groupBy("split", "region").agg(needed), ["split", "region"])
-        questions = chunks.onto(vectors).selectExpr(
-            "* EXCEPT (chunks)",
-            "pmod(xxhash64(features), chunks) AS chunk",
-            f"explode(sequence(0, {self.bundles - 1})) AS bundle",
-        )
-        subtrees = chunks.onto(self.trees).selectExpr(
-            "* EXCEPT (chunks)", "explode(sequence(0, chunks - 1)) AS chunk"
+        binned = self.bins.apply(rows)
+        distinct, seen = measure(binned.select("split", "bins").distinct(), rows="count(*)")
+        tasks = task_count(rows.sparkSession, seen["rows"] * self.trees, *_WALKS_PER_TASK)
+        walks = distinct.repartition(tasks, "bins").selectExpr(
+            "*", f"explode(sequence(0, {self.trees - 1})) AS tree", "1L AS place", "double(NULL) AS leaf"
         )
-        tasks = task_count(rows.sparkSession, seen["rows"] * self.bundles, 1000, ROWS_PER_TASK)
-        left, right = (
-            side.repartition(tasks, *_KEYS, "chunk").groupBy(*_KEYS, "chunk")
-            for side in (questions, subtrees)
-        )
-        # Adding trees and then bundles in a fixed order makes predictions repeatable to the bit.
-        total = "aggregate(sort_array(collect_list(part)), 0D, (sum, part) -> sum + part)"
-        answers = (
-            left.cogroup(right)
-            .applyInArrow(_score_bundle, "split int, features array<double>, part double")
-            .groupBy("split", "features")
-            .agg(F.expr(f"{total} / {self.divisor} AS predicted"))
-        )
-        return Lookup(answers, ["split", "features"]).onto(rows, "left")
-
-    def _final_trees(self) -> DataFrame:
-        return self.trees.where(f"split = {ALL_ROWS}")
+        for number in range(self.depth // _PAGE_LEVELS + 1):
+            walks = self._walk_page(walks, number)
+        # Adding the leaves in a fixed order makes predictions repeatable to the bit.
+        total = "aggregate(sort_array(collect_list(leaf)), 0D, (sum, leaf) -> sum + leaf)"
+        mean = f"least(greatest({total} / count(leaf), min(leaf)), max(leaf))"
+        answers = walks.groupBy("split", "bins").agg(F.expr(f"{mean} AS predicted"))
+        scored = Lookup(answers, ["split", "bins"]).onto(binned, "left")
+        return scored.select(*rows.columns, "predicted")
 
     def importances(self) -> list[float]:
         """Each feature's share of the squared error removed in the fit on all rows."""
-        by_feature = self._final_trees().selectExpr("posexplode(gains)").groupBy("pos").sum("col")
-        gains = np.array([gain for _, gain in sorted(by_feature.collect())])
-        gains = gains / self.divisor + self.regions[ALL_ROWS].gains()
-        return (gains / (gains.sum() or 1)).tolist()
+        return [gain / (sum(self.gains) or 1) for gain in self.gains]
 
     def save(self, folder: str) -> dict:
         """Write the fit on all rows into the folder and return its settings as JSON."""
-        self._final_trees().hint("rebalance").write.parquet(f"{folder}/trees")
-        regions = self.regions[ALL_ROWS].save(folder)
-        return {"regions": regions, "bundles": self.bundles, "divisor": self.divisor}
+        self.pages.where(f"split = {ALL_ROWS}").write.parquet(f"{folder}/pages")
+        bins = self.bins.starts[ALL_ROWS]
+        return {"trees": self.trees, "depth": self.depth, "gains": self.gains, "bins": bins}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "TreeTable":
         """Undo ``save``."""
-        regions = {ALL_ROWS: Regions.load(spark, folder, saved["regions"])}
-        trees = spark.read.schema(_SCHEMA).parquet(f"{folder}/trees")
-        return cls(trees, regions, saved["bundles"], saved["divisor"])
+        pages, bins = spark.read.parquet(f"{folder}/pages"), Bins({ALL_ROWS: saved["bins"]})
+        return cls(pages, bins, saved["trees"], saved["depth"], saved["gains"])

@@ -1,10 +1,13 @@
 """One local session for all tests, and the folders of the sample tables."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
+from arearisk.models.risk_model import LEARNERS, TREE_MODELS
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,3 +39,13 @@ def tables():
 def small_tables():
     """About a hundred units and three thousand incidents."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def short_ensembles(monkeypatch):
+    """Fewer trees for tests of whole jobs, which take minutes each if FULL_ENSEMBLES is set."""
+    if not os.environ.get("FULL_ENSEMBLES"):
+        sizes = {"random_forest": {"trees": 10}, "gbt": {"trees": 12, "learning_rate": 0.4}}
+        for learners in (LEARNERS, TREE_MODELS):
+            for name, settings in sizes.items():
+                monkeypatch.setitem(learners, name, partial(learners[name], **settings))

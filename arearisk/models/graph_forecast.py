@@ -1,15 +1,14 @@
 """Forecasts each unit's monthly incidents with a graph-convolutional model.
 
 The model is of the SIGN kind (Frasca et al., 2020): signals are propagated over the neighbour
-graph before training, one join per hop, and a Poisson read-out learns how much each hop and each
-time lag matters. Training then needs no neighbourhood sampling and scales like any regression.
+graph before training, one join per hop, and a Poisson read-out learns how much each hop matters.
+Training then needs no neighbourhood sampling and scales like any regression.
 
-The read-out predicts a month relative to a baseline: the unit's usual month, moved with the season
-of the whole area. Months are named by their *age*, counted back from the last observed one.
+The read-out predicts a month relative to a baseline: the unit's usual month so far, moved with the
+season of the whole area. There is one example for every unit and month of the given range.
 """
 
-import datetime
-from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,119 +16,121 @@ from pyspark.sql import functions as F
 from arearisk.functions.values import sql_doubles
 from arearisk.models.design import Design
 from arearisk.models.regression import fit_poisson
-from arearisk.operators.features import attach_totals
 from arearisk.operators.graph import neighbour_means
+from arearisk.operators.skew import Lookup
 from arearisk.runtime import materialise
 from arearisk.schema import LAYER_COUNTS
 
 _FORECAST_FOLD, _TRAINING_FOLD = 1, 2
 _HOPS = 2
 _PENALTY = 1e-3
+_SIGNALS = ("previous", "usual", *LAYER_COUNTS)
 
 
-@dataclass(frozen=True)
-class _History:
-    """The ``last`` month in which reports really come in, and the area's ``totals`` by age."""
-
-    last: datetime.date
-    totals: list[int]
-
-    @classmethod
-    def of(cls, monthly: DataFrame) -> "_History":
-        """A month with under a tenth of the busiest one's reports holds only stray dates."""
-        totals = dict(monthly.groupBy("year_month").sum("monthly_count").collect())
-        busiest = max(totals.values(), default=0)
-        real = sorted(month for month, total in totals.items() if 10 * total >= busiest)
-        if len(real) < 3:
-            raise ValueError("A forecast needs at least three months of incidents")
-        first, last = (12 * month.year + month.month for month in (real[0], real[-1]))
-        numbered = {12 * month.year + month.month: total for month, total in totals.items()}
-        return cls(real[-1], [numbered.get(number, 1) for number in range(last, first - 1, -1)])
-
-    def level(self, age: int, memory: int) -> float:
-        """A month's total relative to the months before it.
-
-        A training month's total is known. Any other is taken to change from the month before as
-        it did a year earlier.
-        """
-        before = self.totals[age + 1 :]
-        season = before[11] / before[12] if len(before) > 12 else 1
-        total = self.totals[age] if age > 0 else before[0] * season
-        return total * memory / sum(before[:memory])
-
-
-def _signals(features: DataFrame, monthly: DataFrame, last: datetime.date, ages: int) -> DataFrame:
-    """Each unit's census figures, and as ``hop0_`` columns the counts to spread over the graph."""
-    by_age = {
-        f"age{age}": f"sum(IF(year_month = add_months('{last}', {-age}), monthly_count, 0))"
-        for age in range(ages)
-    }
-    series = monthly.groupBy("grid_id").agg(*(F.expr(f"{s} AS {n}") for n, s in by_age.items()))
-    own = [f"coalesce({name}, 0) AS hop0_{name}" for name in (*by_age, *LAYER_COUNTS)]
-    census = ("fid", "grid_id", "population", "median_income")
-    return materialise(attach_totals(features, series).selectExpr(*census, *own))
+def seasonal_levels(totals: list[int]) -> list[float]:
+    """Each month's total relative to the mean of the active months before it, and the next month's.
+
+    ``totals`` ends with the held-out month. A training month's total is known. The two others are
+    taken to differ from the month before as they did a year earlier, if both months had incidents
+    then. Where there is nothing to go by, the level is 1.
+    """
+    levels = []
+    for month in range(len(totals) + 1):
+        active = [total for total in totals[:month] if total]
+        is_known = month < len(totals) - 1
+        if not active or not (is_known or totals[month - 1]):
+            levels.append(1.0)
+            continue
+        last_year = totals[month - 13 : month - 11] if month > 12 else [0]
+        season = last_year[1] / last_year[0] if all(last_year) else 1
+        expected = totals[month] if is_known else totals[month - 1] * season
+        levels.append(expected * len(active) / sum(active))
+    return levels
+
+
+def _series(features: DataFrame, counts: DataFrame, totals: list[int]) -> DataFrame:
+    """Per unit and ``month``: its ``incidents``, and as ``hop0_`` columns what was known before.
+
+    The usual month is the mean over the months in which the area had any incidents, with one added
+    to keep it above zero. The first such month has no past and so gives no row.
+    """
+    active_before = [sum(map(bool, totals[:month])) for month in range(len(totals) + 1)]
+    months = features.drop("shape").selectExpr(
+        "*", f"posexplode({sql_doubles(active_before)}) AS (month, active)"
+    )
+    earlier = "PARTITION BY fid ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        Lookup(counts, ["grid_id", "month"])
+        .onto(months, "left")
+        .fillna(0, ["incidents"])
+        .selectExpr(
+            *("fid", "grid_id", "population", "median_income", "month", "incidents"),
+            f"last(incidents) OVER ({earlier}) AS hop0_previous",
+            f"try_divide(1 + sum(incidents) OVER ({earlier}), active) AS hop0_usual",
+            *(f"{name} AS hop0_{name}" for name in LAYER_COUNTS),
+        )
+        .where("hop0_usual IS NOT NULL")
+    )
 
 
 def _propagate(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each signal's mean over the neighbours, hop by hop. An isolated unit keeps its own."""
-    signals = [name.removeprefix("hop0_") for name in nodes.columns if name.startswith("hop0_")]
     for hop in range(1, _HOPS + 1):
-        means = {f"hop{hop}_{name}": f"hop{hop - 1}_{name}" for name in signals}
+        means = {f"hop{hop}_{name}": f"hop{hop - 1}_{name}" for name in _SIGNALS}
         filled = [f"coalesce({far}, {near}) AS {far}" for far, near in means.items()]
-        reached = neighbour_means(nodes, links, means)
-        nodes = materialise(reached.selectExpr(*nodes.columns, *filled))
+        reached = neighbour_means(materialise(nodes), links, means, by=["month"])
+        nodes = reached.selectExpr(*nodes.columns, *filled)
     return nodes
 
 
-def _usual(hop: int, age: int, memory: int) -> str:
-    """SQL for the mean of the months before, with one incident added to keep it above zero."""
-    past = " + ".join(f"hop{hop}_age{age + lag}" for lag in range(1, memory + 1))
-    return f"((1 + {past}) / {memory})"
-
-
-def _inputs(age: int, memory: int) -> dict[str, str]:
+def _inputs() -> dict[str, str]:
     """SQL for what is known about a unit and its surroundings before a month."""
     inputs = {"population": "ln(population)", "median_income": "median_income"}
     for hop in range(_HOPS + 1):
-        inputs[f"hop{hop}_previous"] = f"log1p(hop{hop}_age{age + 1})"
-        inputs[f"hop{hop}_usual"] = f"ln({_usual(hop, age, memory)})"
-        inputs |= {f"hop{hop}_{name}": f"log1p(hop{hop}_{name})" for name in LAYER_COUNTS}
+        for signal in _SIGNALS:
+            name = f"hop{hop}_{signal}"
+            inputs[name] = f"ln({name})" if signal == "usual" else f"log1p({name})"
     return inputs
 
 
-def _example(history: _History, age: int, memory: int) -> str:
-    """SQL for one unit's inputs and outcome in one month. Age -1 is the coming month."""
-    inputs = ", ".join(f"{sql} AS {name}" for name, sql in _inputs(age, memory).items())
-    outcome = f"hop0_age{age}" if age >= 0 else "bigint(NULL)"
-    baseline = f"({_usual(0, age, memory)} * {sql_doubles(history.level(age, memory))})"
-    return f"""struct(
-        add_months('{history.last}', {-age}) AS year_month,
-        {_TRAINING_FOLD if age > 0 else _FORECAST_FOLD} AS fold,
-        hop0_age{age + 1} AS previous_count, {outcome} AS incidents,
-        {baseline} AS baseline, {outcome} / {baseline} AS ratio, {inputs})"""
-
-
 def forecast_incidents(
     features: DataFrame,
     monthly: DataFrame,
     links: DataFrame,
-    memory: int = 12,
-    training_months: int = 6,
+    first_month: date,
+    held_out_month: date,
 ) -> DataFrame:
-    """Two rows per unit: the last observed month, held out of training, and the month after it.
+    """Two rows per unit: the ``predicted`` incidents in the held-out month and in the month after.
 
-    ``predicted`` uses the ``memory`` months before. ``previous_count`` is the naive forecast to
-    compare with, and ``actual`` is null for the coming month. The model is fitted on the
-    ``training_months`` before the held-out one. Both spans shrink to fit a short history.
+    The model learns from all months from the first to the one before the held-out month; dates
+    outside that range, such as placeholders, play no part. ``previous_count`` is the naive forecast
+    to compare with, and ``actual`` is null for the coming month.
     """
-    monthly = materialise(monthly)
-    history = _History.of(monthly)
-    memory = min(memory, (len(history.totals) - 1) // 2)
-    training_months = min(training_months, len(history.totals) - 1 - memory)
-    own = _signals(features, monthly, history.last, 1 + training_months + memory)
-    listed = ", ".join(_example(history, age, memory) for age in range(-1, training_months + 1))
-    examples = _propagate(own, links).selectExpr("fid", "grid_id", f"inline(array({listed}))")
-    design = Design.fit(materialise(examples), [_FORECAST_FOLD], list(_inputs(0, memory)), "ratio")
+    start = first_month.replace(day=1)
+    last = 12 * (held_out_month.year - start.year) + held_out_month.month - start.month
+    month = f"int(months_between(year_month, DATE '{start}')) AS month"
+    counts = monthly.selectExpr("grid_id", month, "monthly_count AS incidents")
+    counts = materialise(counts.where(f"month BETWEEN 0 AND {last}"))
+    observed = dict(counts.groupBy("month").sum("incidents").collect())
+    totals = [observed.get(number, 0) for number in range(last + 1)]
+    if sum(map(bool, totals[:-1])) < 2:
+        raise ValueError("A forecast needs two months with incidents before the held-out one")
+    nodes = _propagate(_series(features, counts, totals), links)
+    baseline = f"hop0_usual * {sql_doubles(seasonal_levels(totals))}[month]"
+    examples = nodes.selectExpr(
+        "fid",
+        "grid_id",
+        f"add_months(DATE '{start}', month) AS year_month",
+        "hop0_previous AS previous_count",
+        f"IF(month > {last}, NULL, incidents) AS incidents",
+        f"IF(month < {last}, {_TRAINING_FOLD}, {_FORECAST_FOLD}) AS fold",
+        f"{baseline} AS baseline",
+        f"try_divide(incidents, {baseline}) AS ratio",
+        *(f"{sql} AS {name}" for name, sql in _inputs().items()),
+    )
+    # A month without a single incident in the area says nothing about how they are spread.
+    examples = materialise(examples.where("ratio IS NOT NULL"))
+    design = Design.fit(examples, [_FORECAST_FOLD], list(_inputs()), "ratio")
     unseen = design.held_out().where(f"fold = {_FORECAST_FOLD}")
     forecast = fit_poisson(design, _PENALTY).predict(unseen)
     return forecast.selectExpr(

@@ -1,6 +1,6 @@
 """Forecasts that use only earlier incidents, so that the target cannot leak into the features."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -39,12 +39,13 @@ def forecast_next_period(
     return forecast.select(*past.drop("shape").columns, "fold", "next_rate", "predicted")
 
 
-def forecast_next_month(area: Area) -> DataFrame:
-    """Each unit's incidents in the last observed month and the next, by the graph model."""
+def forecast_next_month(area: Area, first_month: date, held_out_month: date) -> DataFrame:
+    """Each unit's incidents in the held-out month and the next, by the graph model."""
     index, links = concurrently(
         area.units.sparkSession,
         [lambda: UnitIndex.build(area.units), lambda: materialise(adjacency(area.units))],
     )
     no_incidents = area.incidents.where("false")
     surroundings = build_feature_table(area.units, no_incidents, area.layer_points, index=index)
-    return forecast_incidents(surroundings, count_by_month(area.incidents, index), links)
+    monthly = count_by_month(area.incidents, index)
+    return forecast_incidents(surroundings, monthly, links, first_month, held_out_month)

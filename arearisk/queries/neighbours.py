@@ -1,6 +1,7 @@
 """Features, diagnostics and forecasts that use the graph of neighbouring units."""
 
 from collections.abc import Callable
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from arearisk.sources.tables import read_city
 
 T = TypeVar("T")
 
+# The period that the incident register covers.
+FIRST_MONTH, LAST_MONTH = date(2023, 1, 1), date(2024, 12, 1)
+
 
 def _beside_links(spark: SparkSession, sf_dir: str, work: Callable[[], T]) -> tuple[T, DataFrame]:
     """Do some work while the neighbour graph is being built."""
@@ -67,5 +71,5 @@ def smoothed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_network_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each unit's forecast incidents for the last observed month, held out, and for the next."""
-    return forecast_next_month(read_city(spark, sf_dir))
+    """Each unit's forecast incidents for the register's last month, held out, and for the next."""
+    return forecast_next_month(read_city(spark, sf_dir), FIRST_MONTH, LAST_MONTH)

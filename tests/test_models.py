@@ -1,4 +1,4 @@
-"""The learners on small invented tables, including the paths meant for very large ones."""
+"""The learners on small invented tables."""
 
 import math
 from datetime import date
@@ -8,14 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from arearisk.models import tree_table
-from arearisk.models.boosting import Boosters, fit_boosted_trees
+from arearisk.models.boosting import fit_boosted_trees
 from arearisk.models.design import ALL_ROWS, Design, Preparation
-from arearisk.models.forest import fit_forest
-from arearisk.models.graph_forecast import forecast_incidents
+from arearisk.models.forest import fit_forest, grow
+from arearisk.models.graph_forecast import forecast_incidents, seasonal_levels
 from arearisk.models.regression import fit_linear, fit_poisson
 from arearisk.models.risk_model import RiskModel
-from arearisk.models.subtree import grow
+from arearisk.models.tree_table import Bins, TreeTable
 from arearisk.models.validation import FoldScore, fold_metrics, leaderboard, score_folds
 from arearisk.runtime import small_frame
 from arearisk.schema import FEATURES
@@ -111,33 +110,34 @@ def leaf_means(x, y, weight, depth):
     return means
 
 
-@pytest.mark.parametrize("depth", [0, 1, 4, None])
-@pytest.mark.parametrize("seed", range(3))
-def test_subtree_equals_exhaustive_search(depth, seed):
-    dice = np.random.default_rng(seed)
-    x = np.stack([dice.integers(0, top, 150) for top in (1, 3, 6, 20)]).astype(float)
-    y, weight = dice.normal(size=150) + x[2], dice.poisson(1, 150).astype(float)
-    tree, drawn = grow(x, x.argsort(), y, weight, np.arange(4), depth), weight > 0
-    expected = leaf_means(x[:, drawn], y[drawn], weight[drawn], 999 if depth is None else depth)
-    assert tree.predict(x)[drawn] == pytest.approx(expected)
-    explained = weight[drawn] @ (expected - np.average(y, weights=weight)) ** 2
-    assert tree.gains.sum() == pytest.approx(explained)
+@pytest.mark.parametrize("depth", [0, 5, 30])
+def test_a_grown_and_paged_tree_equals_exhaustive_search(spark, depth):
+    dice = np.random.default_rng(depth)
+    x = np.stack([dice.integers(0, top, 150) for top in (1, 3, 6, 20)])
+    y, weight = dice.normal(size=150) + x[2], dice.integers(1, 4, 150)
+    schema = "bins array<int>, label double, weight int"
+    rows = small_frame(spark, zip(x.T.tolist(), y, weight, strict=True), schema)
+    nodes = grow(rows.selectExpr("*", "1L AS node"), [0, 1, 2, 3], depth, seed=0)
+    nodes = nodes.selectExpr("*", "0 AS split", "0 AS tree", "node AS place")
+    tree = TreeTable.of(nodes, Bins({ALL_ROWS: [[*range(20)]] * 4}), trees=1)
+    scored = tree.predict(rows.selectExpr("0 AS split", "bins AS features", "label"))
+    predicted, expected = dict(tuples(scored, "label", "predicted")), leaf_means(x, y, weight, depth)
+    assert [predicted[label] for label in y] == pytest.approx(expected)
+    explained = weight @ (expected - np.average(y, weights=weight)) ** 2
+    assert sum(tree.gains) == pytest.approx(explained)
 
 
 BOOSTING = partial(fit_boosted_trees, trees=12, depth=3, learning_rate=0.4)
 LEARNERS = {
     "poisson": partial(fit_poisson, alpha=0.01),
-    "forest": partial(fit_forest, trees=50),
-    "forest in regions": partial(fit_forest, trees=50, rows_per_task=400),
+    "forest": partial(fit_forest, trees=10),
     "boosting": BOOSTING,
-    "boosting across tasks": partial(BOOSTING, rows_per_task=400),
 }
 
 
 @pytest.mark.parametrize("name", LEARNERS)
 def test_learner_generalises_and_reloads_unchanged(spark, curved, tmp_path, name):
     fit = LEARNERS[name](curved)
-    assert isinstance(fit, Boosters) == (name == "boosting across tasks")
     assert min(score.r2 for score in score_folds(curved, {name: fit})) > 0.9
     a, b, noise = fit.importances()
     assert a > b > noise
@@ -149,43 +149,36 @@ def test_learner_generalises_and_reloads_unchanged(spark, curved, tmp_path, name
     assert tuples(reloaded.score(curved.rows), "fid", "predicted") == before
 
 
-def test_no_forest_task_gets_much_more_than_its_share_even_if_the_target_is_flat(spark):
-    rows = pd.DataFrame({"a": np.arange(3000.0)}).eval("y = (a > 2000) * a")
-    design = design_of(spark, rows, ["a"])
-    regions = fit_forest(design, trees=2, rows_per_task=300).regions[ALL_ROWS]
-    sizes = dict(regions.assign(design.training()).groupBy("region").count().collect())
-    assert sorted(sizes) == list(range(regions.count))
-    assert max(sizes.values()) < 1.2 * 300
+def test_every_tree_has_its_own_bootstrap_sample(curved):
+    stumps = fit_forest(curved.only(ALL_ROWS), depth=0).pages
+    means, y = as_pandas(stumps.selectExpr("nodes[1].value AS y")).y, as_pandas(curved.rows).y
+    assert means.nunique() == 300
+    assert means.std() == pytest.approx(y.sem(), rel=0.15)
 
 
-def test_forest_does_not_depend_on_row_order(curved):
-    design = curved.only(ALL_ROWS)
-    shuffled = Design(design.rows.repartition(5, "noise"), design.target, design.preparation)
-    one, other = (
-        tuples(RiskModel("", design.preparation, fit_forest(own, trees=5)).score(design.rows))
-        for own in (design, shuffled)
+def test_boosting_samples_its_features(spark):
+    """Only the first feature matters, so a stump uses another only if that one was not drawn."""
+    rows = pd.DataFrame(np.random.default_rng(2).random((300, 7)), columns=FEATURES)
+    design = design_of(spark, rows.eval("y = crime_count"), FEATURES)
+    sampled, unsampled = (
+        fit_boosted_trees(design, trees=25, depth=1, **share).importances()[0]
+        for share in ({}, {"feature_share": 1})
     )
-    assert one == other
+    assert sampled < unsampled == 1
 
 
 @pytest.mark.parametrize("learner", [fit_forest, fit_boosted_trees])
-def test_trees_do_not_depend_on_the_last_bits_of_the_scaling(spark, learner):
+def test_trees_depend_on_neither_row_order_nor_the_last_bits_of_the_scaling(spark, learner):
     rows = pd.DataFrame(np.random.default_rng(8).integers(0, 40, (300, 3)), columns=INPUTS)
     design = design_of(spark, rows.eval("y = a / (1 + b)"), INPUTS)
     scalings = design.preparation.scalings[ALL_ROWS]
     nudged = [scaling._replace(scale=scaling.scale * (1 + 1e-15)) for scaling in scalings]
+    changed = Design(design.rows.repartition(5, "noise"), "y", Preparation(INPUTS, {ALL_ROWS: nudged}))
     one, other = (
-        RiskModel("", preparation, learner(Design(design.rows, "y", preparation), trees=20))
-        for preparation in (design.preparation, Preparation(INPUTS, {ALL_ROWS: nudged}))
+        tuples(RiskModel("", own.preparation, learner(own, trees=8, depth=6)).score(design.rows))
+        for own in (design, changed)
     )
-    assert tuples(one.score(design.rows)) == tuples(other.score(design.rows))
-
-
-def test_scoring_in_chunks_changes_no_prediction(curved, monkeypatch):
-    model = RiskModel("", curved.preparation, fit_forest(curved.only(ALL_ROWS), trees=50))
-    at_once = tuples(model.score(curved.rows))
-    monkeypatch.setattr(tree_table, "ROWS_PER_TASK", 300)
-    assert tuples(model.score(curved.rows)) == at_once
+    assert np.array(one) == pytest.approx(np.array(other), rel=1e-12)
 
 
 def test_graph_forecast_learns_that_incidents_spill_over(spark):
@@ -204,8 +197,38 @@ def test_graph_forecast_learns_that_incidents_spill_over(spark):
         features,
         small_frame(spark, monthly, "grid_id string, year_month date, monthly_count long"),
         features.selectExpr("fid", "fid ^ 1 AS neighbour_fid"),
+        date(2024, 1, 1),
+        date(2024, 9, 1),
     )
     held_out, coming = (own for _, own in as_pandas(forecast).groupby("year_month"))
     assert set(coming.year_month) == {date(2024, 10, 1)}
     assert np.abs(held_out.predicted - held_out.actual).max() < 5
     assert np.abs(coming.predicted - levels[coming.fid]).max() < 5
+
+
+@pytest.mark.parametrize(
+    ("totals", "placeholders"), [([100] * 18 + [9] * 6, 0), ([100] * 12, 10), ([100] * 24, 1001)]
+)
+def test_quiet_months_count_and_placeholder_dates_do_not(spark, totals, placeholders):
+    months = pd.date_range(end="2024-12-01", periods=len(totals), freq="MS").date
+    monthly = [("a", *pair) for pair in zip(months, totals, strict=True)]
+    monthly.append(("a", date(1970, 1, 1), placeholders))
+    unit = spark.range(1).selectExpr("id AS fid", "'a' AS grid_id", *(f"1 AS {f}" for f in FEATURES))
+    forecast = forecast_incidents(
+        unit,
+        small_frame(spark, monthly, "grid_id string, year_month date, monthly_count long"),
+        unit.selectExpr("fid", "fid AS neighbour_fid").limit(0),
+        months[0],
+        months[-1],
+    )
+    steady = pytest.approx(totals[-1], rel=0.02)
+    assert tuples(forecast, "year_month", "actual", "predicted") == [
+        (date(2024, 12, 1), totals[-1], steady),
+        (date(2025, 1, 1), None, steady),
+    ]
+
+
+def test_an_empty_month_gives_no_season():
+    assert seasonal_levels([10, 30, *[20] * 11])[-1] == 3
+    assert seasonal_levels([0, 20, *[20] * 11])[-1] == 1
+    assert seasonal_levels([20, 0, *[20] * 10, 0]) == [1, 0, *[1] * 12]

@@ -53,7 +53,7 @@ class IncidentStore:
         latest = revisions.groupBy("crime_id").agg(
             F.expr(f"max_by(struct({', '.join(_REVISION_COLUMNS)}), {recency}) AS revision")
         )
-        applied = self._table.read().where("revision_id IS NOT NULL")
+        applied = self._table.read(near=revisions).where("revision_id IS NOT NULL")
         compared = latest.select("revision.*").join(
             applied.selectExpr("crime_id", f"{recency} AS applied"), "crime_id", "left"
         )
@@ -67,7 +67,7 @@ class IncidentStore:
         """The rows that a merge brought, with ``weight`` 1, and those it removed, with -1."""
         new = self._table.written_by(change)
         revised = Lookup(new.select("crime_id"), ["crime_id"])
-        old = revised.onto(self._table.read(before=change), "left_semi")
+        old = revised.onto(self._table.read(before=change, near=new), "left_semi")
         both = new.selectExpr("*", "1 AS weight").unionByName(old.selectExpr("*", "-1 AS weight"))
         return both.where("NOT withdrawn")
 
@@ -89,7 +89,7 @@ class SeriesStore:
         rows = counts.selectExpr("*", "monthly_count AS added", "bigint(NULL) AS stored_lag")
         if self._table.exists:
             rows = materialise(rows)
-            stored = _ids(rows).onto(self._table.read(), "left_semi").selectExpr(
+            stored = _ids(rows).onto(self._table.read(near=rows), "left_semi").selectExpr(
                 *counts.columns, "bigint(NULL) AS added", "lag1 AS stored_lag"
             )
             totals = [F.expr(f"sum({name}) AS {name}") for name in (*summed, "added", "stored_lag")]
@@ -97,18 +97,21 @@ class SeriesStore:
         changed = with_lag(rows).where("added IS NOT NULL OR NOT lag1 <=> stored_lag")
         self._table.write(change, changed.drop("stored_lag").withColumn("change", F.lit(change)))
 
-    def read(self, added_by: str | None = None) -> DataFrame:
-        """The months that have incidents. Naming the latest change adds what it ``added``."""
-        rows = self._table.read().where("monthly_count > 0")
+    def read(self, added_by: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The months that have incidents. Naming the latest change adds what it ``added``.
+
+        With ``near``, only the part of the table that holds those rows' grid_ids is read.
+        """
+        rows = self._table.read(near=near).where("monthly_count > 0")
         series = rows.drop("added", "change")
         if added_by is None:
             return series
         added = F.when(F.col("change") == added_by, F.coalesce("added", F.lit(0))).otherwise(0)
         return rows.select(*series.columns, added.alias("added"))
 
-    def ids_changed_by(self, change: str) -> Lookup:
-        """The grid_ids whose series a change touched."""
-        return _ids(self._table.written_by(change))
+    def written_by(self, change: str) -> DataFrame:
+        """The months that a change touched."""
+        return self._table.written_by(change)
 
 
 class FeatureStore:
@@ -118,7 +121,7 @@ class FeatureStore:
         """The indexed units must be the same every time the folder is opened."""
         self._spark, self._index = spark, index
         self._series = SeriesStore(spark, f"{folder}/monthly_counts")
-        self.table = UpsertTable(spark, f"{folder}/features", ["fid"])
+        self.table = UpsertTable(spark, f"{folder}/features", ["fid"], bucket_by="grid_id")
 
     def create(self, area: Area) -> None:
         """Store the area's features, unless the table exists. Incidents are read only once."""
@@ -142,9 +145,10 @@ class FeatureStore:
             return
         counts = count_by_month(clean_incidents(incidents), self._index, monthly_count=weight)
         self._series.add(change, counts)
-        ids = self._series.ids_changed_by(change)
-        units = ids.onto(self.table.read(), "left_semi")
-        series = ids.onto(self._series.read(), "left_semi")
+        touched = self._series.written_by(change)
+        ids = _ids(touched)
+        units = ids.onto(self.table.read(near=touched), "left_semi")
+        series = ids.onto(self._series.read(near=touched), "left_semi")
         self.table.write(change, _with_incident_features(units, series))
 
     def apply_revisions(self, change: str, incidents: IncidentStore, revisions: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Streams that keep monthly counts, features and risk scores current.
 
 A report counts in the month of its date however late it comes, so there is no watermark. The
-stored tables are the state: a batch is summed per unit and month, and only the rows that it
-changes are written.
+stored tables are the state: a batch is summed per unit and month, only the buckets of the units that
+it touches are read, and only the rows that it changes are written.
 """
 
 from pyspark.sql import DataFrame
@@ -65,7 +65,7 @@ class LiveRiskScores(LiveFeatures):
     def __init__(self, folder: str, area: Area, model_name: str = "linear_regression"):
         super().__init__(folder, area)
         self._spark = area.units.sparkSession
-        self.scores = UpsertTable(self._spark, f"{folder}/scores", ["fid"])
+        self.scores = UpsertTable(self._spark, f"{folder}/scores", ["fid"], bucket_by="grid_id")
         if not self.scores.exists:
             self._freeze(model_name)
         self._model = RiskModel.load(self._spark, f"{folder}/model")
@@ -86,7 +86,7 @@ class LiveRiskScores(LiveFeatures):
         super().apply(batch, incidents)
         scored = _scores(self._model, modelling_rows(self.features.table.written_by(batch)))
         flagged = scored.withColumn("high_risk", flag("predicted_risk", self._threshold))
-        earlier = self.scores.read().select("fid", "was_high_risk")
+        earlier = self.scores.read(near=scored).select("fid", "was_high_risk")
         self.scores.write(batch, flagged.join(earlier, "fid"))
 
 

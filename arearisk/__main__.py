@@ -6,28 +6,58 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from arearisk.models.risk_model import LEARNERS
-from arearisk.plans.report import report
+from arearisk.plans.report import dashboard
 from arearisk.plans.training import TrainingSettings, train
 from arearisk.runtime import build_session
-from arearisk.schema import FEATURES, TARGETS
-from arearisk.sources.delivery import read_paths
-from arearisk.sources.exports import write_geojson
+from arearisk.schema import FEATURES, POINT_COLUMNS, TARGETS
+from arearisk.sources.delivery import Conventions, list_rejected, read_delivery_paths, read_paths
 
 
 def _train(spark: SparkSession, given: argparse.Namespace) -> None:
     learners = {name: LEARNERS[name] for name in given.models}
     settings = TrainingSettings(given.target, given.lag, given.folds, given.features, learners)
-    area = read_paths(
-        spark, given.incidents, given.bars, given.streetlights, given.vacant_buildings, given.units
+    conventions = Conventions(
+        date_formats=given.date_format,
+        coordinate_names=[POINT_COLUMNS, *given.coordinates],
+        csv_crs=given.csv_crs,
+        multi_line=not given.single_line,
     )
+    paths = (given.incidents, given.bars, given.streetlights, given.vacant_buildings, given.units)
+    if given.skip_bad_files:
+        area, rejected = read_delivery_paths(spark, *paths, conventions)
+        print(f"rejected files: {list_rejected(rejected, given.output)}")
+    else:
+        area = read_paths(spark, *paths, conventions)
     train(area, given.output, settings, resume=not given.afresh).leaderboard.show(truncate=False)
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
-    flagged = report(spark, given.run, given.output, given.min_population, given.threshold)
-    if given.map_layer:
-        write_geojson(flagged.map_layer(), given.map_layer)
-    flagged.summary().show()
+    board = dashboard(spark, given.run, given.output, given.min_population, given.threshold)
+    for name, value in (board.headline | board.folders).items():
+        print(f"{name}: {value}")
+
+
+def _add_input_options(training: argparse.ArgumentParser) -> None:
+    option = training.add_argument_group("inputs").add_argument
+    for points in ("incidents", "bars", "streetlights", "vacant-buildings"):
+        option(f"--{points}", required=True, help="CSV, or a .parquet table")
+    option("--units", required=True, help="boundary files, or a .parquet table")
+    option("--date-format", action="append", default=[], help="a further one, such as MM/dd/yyyy")
+    option(
+        "--coordinates",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("LAT", "LON"),
+        help="further names of the coordinate columns",
+    )
+    option("--csv-crs", default=Conventions.csv_crs, help="the system of polygons in CSV files")
+    option("--single-line", action="store_true", help="no field has a line break: split large CSV")
+    option(
+        "--skip-bad-files",
+        action="store_true",
+        help="read each file by its own header, and list bad files instead of stopping",
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,9 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     training = jobs.add_parser("train", help="compare the models and save the best")
     training.set_defaults(job=_train)
-    for points in ("incidents", "bars", "streetlights", "vacant-buildings"):
-        training.add_argument(f"--{points}", required=True, help="CSV, or a .parquet table")
-    training.add_argument("--units", required=True, help="boundary files, or a .parquet table")
+    _add_input_options(training)
     training.add_argument("--output", required=True, help="folder for the run")
     training.add_argument("--target", choices=TARGETS, default=TrainingSettings.target)
     training.add_argument("--lag", action="store_true", help="use the mean lagged monthly count")
@@ -50,8 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting = jobs.add_parser("report", help="score and flag the units of a saved run")
     reporting.set_defaults(job=_report)
     reporting.add_argument("--run", required=True, help="folder of a finished run")
-    reporting.add_argument("--output", required=True, help="folder for the flagged rows as CSV")
-    reporting.add_argument("--map-layer", help="folder for the flagged polygons as GeoJSON")
+    reporting.add_argument("--output", required=True, help="folder for the tables and map layer")
     reporting.add_argument("--min-population", type=float, default=0)
     reporting.add_argument("--threshold", type=float, help="default: the 0.8 quantile")
     return parser

@@ -47,8 +47,8 @@ class RiskModel:
         scored = self.fit.predict(prepared)
         return scored.select(*rows.columns, scored["predicted"].alias(column))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, replacing an earlier one at the path."""
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the model as the next version at the path, and return that version's folder."""
         form = next(form for form, kind in _SAVED_FORMS.items() if isinstance(self.fit, kind))
         with storage.next_version(spark, path) as folder:
             description = {
@@ -59,11 +59,12 @@ class RiskModel:
                 "fit": self.fit.save(folder),
             }
             storage.write_json(spark, f"{folder}/model.json", description)
+        return folder
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        """Read the model that ``save`` last wrote to a path."""
-        folder = storage.latest_version(spark, path)
+    def load(cls, spark: SparkSession, path: str, version: str | None = None) -> "RiskModel":
+        """Read a version that ``save`` wrote to a path, by default the latest."""
+        folder = f"{path}/{version}" if version else storage.latest_version(spark, path)
         saved = storage.read_json(spark, f"{folder}/model.json")
         if saved is None:
             raise FileNotFoundError(f"There is no saved model in {folder}")

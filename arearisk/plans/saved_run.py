@@ -1,10 +1,11 @@
 """A saved run: the folder through which training hands its result to reporting.
 
 It holds ``best_model/``, the modelling rows as GeoJSON in ``feature_table/``, and
-``metadata.json``. The metadata is withdrawn before anything is replaced and written last, so a
-folder that is only partly written can never be loaded.
+``metadata.json``. The metadata is written last and names the version of each part that belongs to
+the run. Until then a reader gets the run before, whatever a retraining has written or left undone.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,15 +21,10 @@ METADATA, MODEL, FEATURE_TABLE = "metadata.json", "best_model", "feature_table"
 
 
 def read_metadata(spark: SparkSession, folder: str) -> dict:
-    """The folder's metadata, finished or not; empty if there is none."""
+    """The metadata of the folder's last finished run; empty if there is none."""
     return storage.read_json(spark, f"{folder}/{METADATA}") or {}
 
 
-def mark_unfinished(spark: SparkSession, folder: str, **notes) -> None:
-    """Replace the folder's metadata by notes on work in progress."""
-    storage.write_json(spark, f"{folder}/{METADATA}", {"finished": False, **notes})
-
-
 @dataclass(frozen=True)
 class SavedRun:
     """A model, the name of its target, and its modelling rows with their shapes."""
@@ -37,23 +33,21 @@ class SavedRun:
     target: str
     rows: DataFrame
 
-    def save(self, folder: str) -> None:
-        """Write the run, replacing an earlier one."""
+    def save(self, folder: str, other_parts: Sequence[str] = ()) -> None:
+        """Write the run, replacing an earlier one. ``other_parts`` are versions to list with it."""
         spark = self.rows.sparkSession
-        if read_metadata(spark, folder).get("finished"):
-            mark_unfinished(spark, folder)
         writes = [
             partial(self.model.save, spark, f"{folder}/{MODEL}"),
             partial(write_geojson, self.rows, f"{folder}/{FEATURE_TABLE}"),
         ]
-        concurrently(spark, writes)
+        parts = [*concurrently(spark, writes), *other_parts]
         metadata = {
-            "finished": True,
             "best_model": self.model.name,
             "target": self.target,
             "feature_cols": self.model.preparation.features,
             "booster_available": True,
             "property_types": dict(self.rows.drop("shape").dtypes),
+            "versions": dict(part.split("/")[-2:] for part in parts),
         }
         storage.write_json(spark, f"{folder}/{METADATA}", metadata)
 
@@ -65,12 +59,13 @@ class SavedRun:
         if absent:
             raise FileNotFoundError(f"The run in {folder} lacks {', '.join(absent)}")
         metadata = read_metadata(spark, folder)
-        if not metadata.get("finished"):
+        if not (versions := metadata.get("versions")):
             raise FileNotFoundError(f"The run in {folder} is unfinished; train again to finish it")
-        model = RiskModel.load(spark, f"{folder}/{MODEL}")
+        model = RiskModel.load(spark, f"{folder}/{MODEL}", versions[MODEL])
         described = (metadata["best_model"], tuple(metadata["feature_cols"]))
         if (model.name, model.preparation.features) != described:
             raise ValueError(f"The model in {folder} is not the one that the metadata describes")
         types = ", ".join(f"`{name}` {kind}" for name, kind in metadata["property_types"].items())
-        rows = read_geojson(spark, f"{folder}/{FEATURE_TABLE}", StructType.fromDDL(types))
+        table = f"{folder}/{FEATURE_TABLE}/{versions[FEATURE_TABLE]}"
+        rows = read_geojson(spark, table, StructType.fromDDL(types))
         return cls(model, metadata["target"], rows)

@@ -9,8 +9,7 @@ from arearisk.operators.cleaning import clean_incidents, parse_units
 from arearisk.operators.features import build_feature_table
 from arearisk.plans.saved_run import SavedRun
 from arearisk.runtime import materialise
-from arearisk.sources.delivery import read_delivery
-from arearisk.sources.exports import write_csv
+from arearisk.sources.delivery import Conventions, read_delivery
 from arearisk.sources.tables import Area, read_city, read_table, read_tables
 
 
@@ -48,11 +47,7 @@ def linear_run(spark: SparkSession, folder: str, with_shapes: bool = False) -> S
     return SavedRun(RiskModel.train("linear_regression", design), design.target, design.rows)
 
 
-def list_rejected(rejected: DataFrame, output: str) -> None:
-    """Write the files that were not loaded, with their reasons, beside a job's output."""
-    write_csv(rejected.hint("rebalance"), f"{output}/rejected_files")
-
-
 def delivered_towns(spark: SparkSession, folder: str) -> tuple[Area, DataFrame]:
     """The area that the delivered files describe, and the rejected files."""
-    return read_delivery(*read_tables(spark, folder, "unit_files", "point_files"))
+    files = read_tables(spark, folder, "unit_files", "point_files")
+    return read_delivery(*files, Conventions(any_system=False))

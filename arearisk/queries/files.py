@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.functions.shapes import describe_shapes
-from arearisk.queries.common import delivered_towns, features_of, list_rejected
+from arearisk.queries.common import delivered_towns, features_of
 from arearisk.runtime import concurrently, scratch_folder
-from arearisk.sources import point_files
 from arearisk.sources.declared_systems import units_in_any_system
+from arearisk.sources.delivery import list_rejected
 from arearisk.sources.exports import write_table
+from arearisk.sources.point_files import INCIDENT_LAYER, PointFiles, check_point_files
 from arearisk.sources.tables import read_table
 from arearisk.sources.unit_files import FORMATS, UnitFiles
 
@@ -38,23 +39,22 @@ def _load_format(spark: SparkSession, sf_dir: str, *formats: str) -> DataFrame:
 
 def point_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which point files have their required columns, and how many records each holds."""
-    return point_files.check_point_files(read_table(spark, sf_dir, "point_files"))
+    return check_point_files(read_table(spark, sf_dir, "point_files"))
 
 
 def read_incident_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean, typed incidents of all accepted incident files, whatever their column order."""
     files = read_table(spark, sf_dir, "point_files")
-    files = files.where(files["layer"] == point_files.INCIDENT_LAYER)
-    rejected = point_files.rejected_point_files(files)
-    return _load(point_files.read_incidents(files), rejected, "incidents")
+    parsed = PointFiles.parse(files.where(files["layer"] == INCIDENT_LAYER))
+    return _load(parsed.incidents(), parsed.rejected(), "incidents")
 
 
 def read_layer_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the accepted bar, streetlight and vacant-building files, tagged by layer."""
     files = read_table(spark, sf_dir, "point_files")
-    files = files.where(files["layer"] != point_files.INCIDENT_LAYER)
-    list_rejected(point_files.rejected_point_files(files), scratch_folder(spark, "layers"))
-    return point_files.read_layer_points(files)
+    parsed = PointFiles.parse(files.where(files["layer"] != INCIDENT_LAYER))
+    list_rejected(parsed.rejected(), scratch_folder(spark, "layers"))
+    return parsed.layer_points()
 
 
 def unit_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.shapes import to_geojson
 from arearisk.operators.risk import flag, sweep_population
-from arearisk.plans.report import RiskReport, report
+from arearisk.plans.report import RiskReport, dashboard, report
 from arearisk.plans.saved_run import SavedRun
 from arearisk.queries.common import linear_run
 from arearisk.runtime import scratch_folder
@@ -46,6 +46,17 @@ def risk_report_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def risk_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All of a dashboard's files for the larger units. Returns the chart's series and headline."""
+    folder = _saved_linear_run(spark, sf_dir)
+    board = dashboard(spark, folder, f"{folder}/dashboard", ANALYST_MIN_POPULATION)
+    kinds = dict.fromkeys(("selected_units", "high_risk_units"), "long")
+    kinds |= dict.fromkeys(("threshold", "centre_lon", "centre_lat"), "double")
+    figures = [F.lit(board.headline[name]).cast(kind).alias(name) for name, kind in kinds.items()]
+    series = board.report.series("fid", "high_risk")
+    return series.select("fid", "grid_id", "series", "value", "high_risk", *figures)
+
+
 def risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report's headline figures in one row."""
     return RiskReport.build(linear_run(spark, sf_dir)).summary()

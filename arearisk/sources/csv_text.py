@@ -8,13 +8,13 @@ quotes. A backslash is plain text.
 Arguments are column names or SQL expressions.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The records of a file with more bytes than this are dealt to all tasks before they are parsed.
-LARGE_FILE = 4 << 20
+# A file's records are dealt to tasks in runs of this many before they are parsed.
+_RUN_RECORDS = 1024
 
 # All repetition is possessive: matching is linear and long fields cannot overflow the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -39,7 +39,8 @@ def is_whole(record: str) -> Column:
     return F.expr(rf"{record} RLIKE r'^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z'")
 
 
-def _raw_fields(record: str) -> str:
+def raw_fields(record: str) -> str:
+    """SQL for the record's fields, still quoted."""
     return f"""IF(contains({record}, '"'),
         regexp_extract_all(concat(',', {record}), r',({_FIELD})'), split({record}, ','))"""
 
@@ -52,7 +53,7 @@ def _unquoted(field: str) -> str:
 def header(text: str) -> Column:
     """The names in the text's first record."""
     first = f"regexp_extract({unmarked(text)}, r'{_RECORD}', 0)"
-    return F.expr(f"transform({_raw_fields(first)}, name -> {_unquoted('name')})")
+    return F.expr(f"transform({raw_fields(first)}, name -> {_unquoted('name')})")
 
 
 def absent_names(names: str, required: Iterable[str]) -> Column:
@@ -60,29 +61,12 @@ def absent_names(names: str, required: Iterable[str]) -> Column:
     return F.array_join(F.array_except(F.lit(sorted(required)), names), ",")
 
 
-def explode_records(
-    files: DataFrame, keep: Sequence[str], fields: Mapping[str, str], with_header: bool = False
-) -> DataFrame:
-    """One row per data record of files that have ``content``, ``records`` and ``header``.
-
-    ``fields`` maps each output column to the name under which the file's own header has it.
-    Empty and absent fields are null. ``record_no`` counts from 1; ``with_header`` adds a row 0
-    for every file, even an empty one.
-    """
-    places = F.array(*(F.array_position("header", name) for name in fields.values()))
-    files, is_large = files.withColumn("places", places), F.octet_length("content") > LARGE_FILE
-    small, large = (
-        sized.selectExpr(*keep, "places", "posexplode_outer(records) AS (record_no, record)")
-        for sized in (files.where(~is_large), files.where(is_large))
-    )
-    values = [
-        f"nullif({_unquoted(f'get(fields, int(places[{no}]) - 1)')}, '') AS {column}"
-        for no, column in enumerate(fields)
-    ]
-    return (
-        small.union(large.repartition("record_no"))
-        .fillna(0, ["record_no"])
-        .where(f"record_no >= {0 if with_header else 1}")
-        .selectExpr(*keep, "record_no", "places", f"{_raw_fields('record')} AS fields")
-        .selectExpr(*keep, "record_no", f"inline(array(struct({', '.join(values)})))")
-    )
+def field(fields: str, place: str) -> str:
+    """SQL for the value at a place among ``raw_fields``, from 1; null if it is empty or absent."""
+    return f"nullif({_unquoted(f'get({fields}, int({place}) - 1)')}, '')"
+
+
+def share_out(rows: DataFrame, number: str) -> DataFrame:
+    """Deal rows by ``file_path`` and their number in the file, so that no file overloads a task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "file_path", F.expr(f"{number} DIV {_RUN_RECORDS}"))

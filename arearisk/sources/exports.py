@@ -1,6 +1,7 @@
 """Writes results as CSV, Parquet and GeoJSON folders, and reads such GeoJSON back.
 
-Each writer replaces earlier output at its path with a new version, as ``storage`` describes.
+Each writer replaces earlier output at its path with a new version, as ``storage`` describes. The
+CSV and GeoJSON writers return that version's folder, which any other tool can read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from arearisk.functions import shapes
 from arearisk.runtime import measure, task_count
-from arearisk.sources.storage import latest_version, next_version
+from arearisk.sources.storage import next_version
 
 GEOJSON_FILE_BYTES = 32 << 20
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> str:
     """Write the rows without their shapes as UTF-8 CSV with a header."""
     with next_version(rows.sparkSession, path) as folder:
         rows.drop("shape").write.csv(
@@ -24,6 +25,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+    return folder
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -33,7 +35,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_geojson(rows: DataFrame, path: str, file_bytes: int = GEOJSON_FILE_BYTES) -> None:
+def write_geojson(rows: DataFrame, path: str, file_bytes: int = GEOJSON_FILE_BYTES) -> str:
     """Write one Feature per row: ``shape`` is its geometry and all other columns its properties.
 
     Each file is one FeatureCollection. The rows are measured first and dealt into as many files
@@ -59,16 +61,17 @@ def write_geojson(rows: DataFrame, path: str, file_bytes: int = GEOJSON_FILE_BYT
     writer = collections.selectExpr("'FeatureCollection' AS type", "features").write
     with next_version(rows.sparkSession, path) as folder:
         writer.option("maxRecordsPerFile", 1).json(folder, ignoreNullFields=False)
+    return folder
 
 
-def read_geojson(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
-    """What ``write_geojson`` last wrote to a path: the given properties and a ``shape``."""
+def read_geojson(spark: SparkSession, folder: str, properties: StructType) -> DataFrame:
+    """What ``write_geojson`` wrote to a folder: the given properties and a ``shape``."""
     geometry = StructType().add("type", "string").add("coordinates", "string")
     feature = StructType().add("properties", properties).add("geometry", geometry)
     schema = StructType().add("features", ArrayType(feature))
     # Each collection is one line. In multi-line mode, Spark would go back to the file system for
     # the raw coordinates of every feature.
-    collections = spark.read.json(latest_version(spark, path), schema, mode="FAILFAST")
+    collections = spark.read.json(folder, schema, mode="FAILFAST")
     return collections.selectExpr("inline(features)").select(
         "properties.*", shapes.from_geojson("geometry").alias("shape")
     )

@@ -1,5 +1,6 @@
 """The inputs of an area, and how to read them from a folder of Parquet tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,11 +13,7 @@ from arearisk.schema import LAYERS
 CITY_TABLES = ("incidents", *LAYERS, "spatial_units")
 
 # Tables that take far more work than their bytes suggest, and a key by which to share it out.
-_COSTLY_TO_PARSE = {
-    "spatial_units": "grid_id",
-    "unit_files": "file_path",
-    "point_files": "file_path",
-}
+_COSTLY_TO_PARSE = {"spatial_units": "grid_id", "point_files": "file_path"}
 
 
 @dataclass(frozen=True)
@@ -35,10 +32,11 @@ class Area:
         streetlights: DataFrame,
         vacant_buildings: DataFrame,
         units: DataFrame,
+        date_formats: Sequence[str] = (),
     ) -> "Area":
         """Check and clean the five inputs. Stops if one lacks a required column."""
         layers = dict(zip(LAYERS, (bars, streetlights, vacant_buildings), strict=True))
-        return cls(parse_units(units), clean_incidents(incidents), tag_layers(layers))
+        return cls(parse_units(units), clean_incidents(incidents, date_formats), tag_layers(layers))
 
 
 def table_path(folder: str, name: str) -> str:

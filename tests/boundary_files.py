@@ -1,4 +1,4 @@
-"""Writers of tiny, made-up boundary files. Every unit has the id 007 and a population of 0."""
+"""Writers of tiny, made-up boundary files. By default a unit has id 007 and no residents."""
 
 import json
 import sqlite3
@@ -11,6 +11,11 @@ DEGREE_PRJ = (
     'UNIT["Degree",0.0174532925199433]]'
 )
 LOCAL_PRJ = f'PROJCS["Local",{DEGREE_PRJ},PROJECTION["Plate_Carree"],UNIT["Meter",1.0]]'
+UTM_PRJ = (
+    f'PROJCS["WGS_1984_UTM_Zone_31N",{DEGREE_PRJ},PROJECTION["Transverse_Mercator"],'
+    'PARAMETER["False_Easting",500000.0],PARAMETER["Central_Meridian",3.0],'
+    'PARAMETER["Scale_Factor",0.9996],UNIT["Meter",1.0]]'
+)
 
 
 def geojson(*geometries, crs=None, **properties):
@@ -59,8 +64,10 @@ def shp(*ring_lists):
     return struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body
 
 
-def dbf(count):
+def dbf(count, numbered_record=None):
     names = (b"grid_id", b"population", b"median_inc")
     fields = b"".join(struct.pack("<11sc4xB15x", name, b"C", 6) for name in names)
     records = b" 007        0******" * count
+    if numbered_record:
+        records = b"".join(numbered_record % no for no in range(count))
     return struct.pack("<4xIHH20x", count, 129, 19) + fields + b"\r" + records

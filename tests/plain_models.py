@@ -16,6 +16,30 @@ def modelling_table(folder: str, use_lag: bool = True) -> pd.DataFrame:
     return rows if use_lag else rows.assign(crime_lag1_mean=np.nan)
 
 
+def _mercator_centroid(shape) -> tuple[float, float]:
+    area, moment = 0.0, np.zeros(2)
+    for rings in shape["polygons"] if shape else ():
+        for no, ring in enumerate(rings):
+            lon, lat = np.radians([(vertex["x"], vertex["y"]) for vertex in ring]).T
+            points = 6378137 * np.column_stack([lon, np.log(np.tan(np.pi / 4 + lat / 2))])
+            a, b = points[:-1] - points[0], points[1:] - points[0]
+            doubled = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
+            doubled *= np.sign(doubled.sum()) * (-1 if no else 1)
+            area, moment = area + doubled.sum(), moment + doubled @ (points[0] + (a + b) / 3)
+    return tuple(moment / area) if area else (np.nan, np.nan)
+
+
+def with_folds(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows with shapes, dealt into five folds by blocks of five quantile bins on each axis."""
+    centres = pd.DataFrame(map(_mercator_centroid, rows["shape"]), index=rows.index).round(3)
+    x, y = (pd.qcut(centres[axis], 5, labels=False, duplicates="drop") for axis in (0, 1))
+    groups, loads, fold_of = x.astype(str) + y.astype(str), [0] * 5, {}
+    for size, group in sorted(((n, g) for g, n in groups.value_counts().items()), reverse=True):
+        fold_of[group] = loads.index(min(loads)) + 1
+        loads[fold_of[group] - 1] += size
+    return rows.assign(fold=groups.map(fold_of))
+
+
 def prepare(train: pd.DataFrame, rows: pd.DataFrame, features=FEATURES) -> np.ndarray:
     """A column of ones, then the rows' features as filled and scaled by the training rows."""
     features = list(features)

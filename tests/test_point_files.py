@@ -14,6 +14,8 @@ from arearisk.queries import files
 from arearisk.runtime import small_frame
 from arearisk.schema import INCIDENT_COLUMNS, POINT_COLUMNS
 from arearisk.sources import point_files
+from arearisk.sources.delivery import Conventions, read_paths
+from arearisk.sources.point_files import PointFiles
 from tests.support import tuples
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -41,7 +43,7 @@ def test_what_pythons_csv_writer_wrote_is_read_back(spark):
             expected.append((f"{no}.csv", values[0], kind or None, 1.5, -2.0, place or None))
         text = dice.choice(["", MARK]) + out.getvalue()
         contents.append(text.removesuffix(dice.choice(["", ending])))
-    found = point_files.read_incidents(delivery(spark, *contents)).drop("date")
+    found = PointFiles.parse(delivery(spark, *contents)).incidents().drop("date")
     assert tuples(found) == sorted(expected)
 
 
@@ -49,20 +51,20 @@ def test_odd_layer_records(spark):
     long_field = '"' + 'x""\n' * 50_000 + '"'
     content = f'y,note,x,x\n1,5" pipe,2,9\n,,\n\n3\n \nn/a,{long_field},"4",9,9\r'
     odd = delivery(spark, content, "", "\n\n", "y, x\n1,2\n", "x,y", layer="bars")
-    assert tuples(point_files.check_point_files(odd, "y", "x").drop("layer")) == [
+    assert tuples(point_files.check_point_files(odd, [("y", "x")]).drop("layer")) == [
         ("0.csv", True, "", 5),
         ("1.csv", False, "x,y", 0),
         ("2.csv", False, "x,y", 0),
         ("3.csv", False, "x", 1),
         ("4.csv", True, "", 0),
     ]
-    found = tuples(point_files.read_layer_points(odd, "y", "x"), "lat", "lon")
+    found = tuples(PointFiles.parse(odd, [("y", "x")]).layer_points(), "lat", "lon")
     assert found == [(None, None), (None, None), (None, 4.0), (1.0, 2.0), (3.0, None)]
 
 
 def test_the_records_of_one_huge_file_are_shared_out(spark):
     content = "lat,lon\n" + "".join(f"{no},{no * 7919 % 104729}.5\n" for no in range(400_000))
-    points = point_files.read_layer_points(delivery(spark, content, "lon,lat\n0,-1", layer="bars"))
+    points = PointFiles.parse(delivery(spark, content, "lon,lat\n0,-1", layer="bars")).layer_points()
     per_task = points.groupBy(F.spark_partition_id()).agg(F.count("lon"), F.sum("lat")).collect()
     _, sizes, sums = zip(*per_task, strict=True)
     assert (sum(sizes), sum(sums)) == (400_001, sum(range(-1, 400_000)))
@@ -73,10 +75,41 @@ def test_files_on_disk_keep_their_own_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("lat,lon\n1,2\n")
     (tmp_path / "b.csv").write_text("lon,lat\n1,2\n")
     scanned = point_files.scan_point_files(spark, str(tmp_path), "bars")
-    found = point_files.read_layer_points(scanned)
+    found = PointFiles.parse(scanned).layer_points()
     assert tuples(found, "layer", "lat", "lon") == [("bars", 1, 2), ("bars", 2, 1)]
 
 
+def test_a_layer_is_read_by_the_first_whole_pair_of_names(spark):
+    contents = ("latitude,longitude,lat,lon\n1,2,3,4", "lat,longitude,latitude\n5,6,7", "Latitude,lon")
+    names = [POINT_COLUMNS, ("latitude", "longitude")]
+    parsed = PointFiles.parse(delivery(spark, *contents, layer="bars"), names)
+    assert tuples(parsed.layer_points(), "lat", "lon") == [(3, 4), (7, 6)]
+    assert tuples(parsed.rejected()) == [("2.csv", "missing_columns", "lat")]
+
+
+def test_further_date_formats_are_tried_in_order_after_the_standard_ones(spark):
+    expected = {
+        " 03/09/2024 ": datetime(2024, 3, 9),
+        "2024-03-10 02:30": datetime(2024, 3, 10, 2, 30),
+        "03/09/2024 09:15:00 PM": datetime(2024, 3, 9, 21, 15),
+        "13/09/2024 12:15:00 AM": datetime(2024, 9, 13, 0, 15),
+    }
+    refused = ["02/30/2024", "3/9/2024", "03/09/2024 x", "2024-03-09 24:00", "01/01/0000"]
+    records = [f"{text},,{text},1,1," for text in (*expected, *refused)]
+    files = delivery(spark, "\n".join([",".join(INCIDENT_COLUMNS), *records]))
+    formats = ("MM/dd/yyyy", "yyyy-MM-dd HH:mm", "dd/MM/yyyy hh:mm:ss a")
+    incidents = PointFiles.parse(files, date_formats=formats).incidents()
+    assert dict(tuples(incidents, "crime_id", "date")) == expected
+
+
+def test_a_large_csv_without_line_breaks_is_split(spark, small_tables, tmp_path):
+    (tmp_path / "all.csv").write_text(",".join(INCIDENT_COLUMNS) + "\n1,a,2024-01-05,1,2,b" * 500_000)
+    paths = [f"{tmp_path}/all.csv"] * 4 + [f"{small_tables}/spatial_units.parquet"]
+    incidents = read_paths(spark, *paths, Conventions(multi_line=False)).incidents
+    per_task = [row[1] for row in incidents.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) == 500_000
+
+
 def plain_timestamp(text):
     with suppress(ValueError):
         return datetime.fromisoformat(text.strip()).replace(tzinfo=None)

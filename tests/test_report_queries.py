@@ -1,11 +1,13 @@
 """Reports, graph diagnostics and estimates against plain NumPy."""
 
 import json
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from arearisk.plans.forecast import forecast_next_month
 from arearisk.queries import estimates, neighbours, reports, streams
 from arearisk.queries.counts_sql import CLEAN_INCIDENTS, LOCATED_INCIDENTS
 from arearisk.queries.geometry_sql import (
@@ -16,6 +18,7 @@ from arearisk.queries.geometry_sql import (
 )
 from arearisk.queries.streams_sql import LOCATED_ARRIVALS
 from arearisk.schema import FEATURES
+from arearisk.sources.tables import read_city
 from tests import plain_models as plain
 from tests.support import as_pandas, assert_same_rows, sql_result
 
@@ -37,6 +40,21 @@ def test_report(spark, tables, report):
     assert_same_rows(reports.risk_report(spark, tables), report, CLOSE)
 
 
+def test_dashboard(spark, tables, report):
+    kept = report[report.population >= 1000]
+    kept = kept.assign(high_risk=plain.flags(kept.predicted_risk))
+    centre = sql_result(tables, UNIT_CENTROIDS).merge(kept[["fid"]]).filter(regex="lon|lat").mean()
+    series = kept.melt(["fid", "grid_id", "high_risk"], ["crime_rate", "predicted_risk"], "series")
+    expected = series[["fid", "grid_id", "series", "value", "high_risk"]].assign(
+        selected_units=len(kept),
+        high_risk_units=kept.high_risk.sum(),
+        threshold=kept.predicted_risk.quantile(0.8),
+        centre_lon=centre.iloc[0],
+        centre_lat=centre.iloc[1],
+    )
+    assert_same_rows(reports.risk_dashboard(spark, tables), expected, CLOSE)
+
+
 def test_threshold_is_taken_after_the_population_filter(spark, tables, report):
     kept = report[report.population >= 1000]
     expected = kept[["fid", "grid_id", "population", "crime_rate", "predicted_risk"]].assign(
@@ -127,6 +145,14 @@ def test_graph_forecast_beats_simple_guesses_on_the_held_out_month(spark, tables
     assert error < np.abs(known.actual - known.actual.median()).mean()
 
 
+def test_graph_forecast_beats_the_month_before_on_rolling_origins(spark, tables):
+    for month in (3, 6, 9):
+        found = forecast_next_month(read_city(spark, tables), date(2023, 1, 1), date(2024, month, 1))
+        known = as_pandas(found).dropna()
+        error = np.abs(known.actual - known.predicted).mean()
+        assert error < np.abs(known.actual - known.previous_count).mean()
+
+
 def test_streamed_scores_use_the_frozen_model_and_threshold(spark, tables, report):
     early = sql_result(tables, LOCATED_ARRIVALS).query("received_at < '2024-07-01'")
     monthly = early.groupby(["grid_id", early.date.dt.to_period("M")]).size().groupby("grid_id")

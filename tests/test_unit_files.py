@@ -15,6 +15,7 @@ from arearisk.sources.declared_systems import units_in_any_system
 from arearisk.sources.delivery import read_units
 from arearisk.sources.exports import read_geojson, write_geojson
 from arearisk.sources.shapefile import read_shapefile
+from arearisk.sources.storage import latest_version
 from arearisk.sources.unit_files import UnitFiles
 from tests.boundary_files import DEGREE_PRJ, LOCAL_PRJ, dbf, geojson, geopackage, shp, wkb
 from tests.plain_geometry import position
@@ -105,13 +106,18 @@ def test_a_code_without_a_definition_borrows_it_from_another_file(spark):
         "borrowed.json": geojson(square, crs="EPSG:77"),
         "given.json": geojson(square, crs="EPSG:78"),
         "unknown.json": geojson(square, crs="EPSG:79"),
+        "private.gpkg": geopackage([wkb(square["coordinates"])], ("NONE", 990002, LOCAL_PRJ)),
+        "private.json": geojson(square, crs="EPSG:990002"),
+        "cut.gpkg": geopackage([wkb(square["coordinates"])], ("NONE", 80, LOCAL_PRJ[:-3])),
     }
     units, rejected = units_in_any_system(decode(spark, contents), {78: LOCAL_PRJ})
     assert tuples(units, "file_path", "source_crs", "shape.polygons[0][0][2].y") == [
         (path, "Local", pytest.approx(math.degrees(1)))
-        for path in ("borrowed.json", "given.json", "own.gpkg")
+        for path in ("borrowed.json", "given.json", "own.gpkg", "private.gpkg")
+    ]
+    assert tuples(rejected) == [
+        (path, "unsupported_crs", None) for path in ("cut.gpkg", "private.json", "unknown.json")
     ]
-    assert tuples(rejected) == [("unknown.json", "unsupported_crs", None)]
 
 
 def test_boundary_files_on_disk(spark, tmp_path):
@@ -128,6 +134,10 @@ def test_geojson_export_is_valid_file_by_file_and_replaces_earlier_output(spark,
     units = units_from(spark, [wkt([HOLED, ISLAND]), awkward, None] * 10)
     units = units.selectExpr("*", "double(NULL) AS gap")
     path, properties = tmp_path / "layer", units.drop("shape").schema
+
+    def read_back():
+        return read_geojson(spark, latest_version(spark, str(path)), properties)
+
     path.mkdir()
     (path / "notes.txt").write_text("not the library's")
     write_geojson(units, str(path), file_bytes=2000)
@@ -135,12 +145,12 @@ def test_geojson_export_is_valid_file_by_file_and_replaces_earlier_output(spark,
     assert len(collections) > 2
     assert {one["type"] for one in collections} == {"FeatureCollection"}
     assert all(f["properties"]["gap"] is None for one in collections for f in one["features"])
-    assert tuples(read_geojson(spark, str(path), properties), *units.columns) == tuples(units)
+    assert tuples(read_back(), *units.columns) == tuples(units)
     (path / "v0002").mkdir()
-    assert read_geojson(spark, str(path), properties).count() == 30
+    assert read_back().count() == 30
     write_geojson(units.limit(0), str(path))
     assert [json.loads(file.read_text())["features"] for file in path.glob("v0003/*.json")] == [[]]
-    assert read_geojson(spark, str(path), properties).isEmpty()
+    assert read_back().isEmpty()
     assert (path / "notes.txt").exists()
 
 

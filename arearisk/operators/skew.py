@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from arearisk.functions.values import sql_map
 from arearisk.runtime import measure
@@ -27,15 +28,26 @@ _MOST_BUCKETS = 1 << 16
 _BLOCK_ROWS = 128
 
 
+def _extra_bytes(value: str, kind: DataType) -> str:
+    """SQL for what a value takes beyond its slot of eight bytes."""
+    if isinstance(kind, StructType):
+        fields = [_extra_bytes(f"{value}.{quoted(one.name)}", one.dataType) for one in kind]
+        return " + ".join([str(8 + 8 * len(fields)), *fields])
+    if isinstance(kind, ArrayType):
+        item = _extra_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + 8 + {item}), 0)"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _extra_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(8L + octet_length({value}), 0)"
+    return "0"
+
+
 def row_bytes(rows: DataFrame) -> str:
     """SQL for a generous estimate of a row's size in a broadcast table."""
-    sizes = [str(32 + 8 * len(rows.columns))]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(8 + octet_length({quoted(name)}), 0)")
-        elif "<" in kind:
-            sizes.append(f"coalesce(2L * octet_length(to_json({quoted(name)})), 0)")
-    return " + ".join(sizes)
+    extras = [_extra_bytes(quoted(column.name), column.dataType) for column in rows.schema]
+    return " + ".join([str(32 + 8 * len(extras)), *extras])
 
 
 def salts(

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _PLAIN_BYTES = bytes(byte if PLAIN_WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 
+# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, and where the last one ends."""
@@ -23,6 +26,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits mixed, so that sums of them make good digests."""
+    for _ in range(3):
+        values = (values ^ values >> np.uint64(32)) * GOLDEN_RATIO + GOLDEN_RATIO
+    return values
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

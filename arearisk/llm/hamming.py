@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arearisk.llm.arrays import offsets_of, ranges
+from arearisk.llm.arrays import offsets_of, ranges, scrambled
 from arearisk.llm.joins import join_table
 
 PART_ROWS = 1024
@@ -98,10 +98,10 @@ def _clusters(rows: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
         close = left[np.bitwise_count(prints[left] ^ prints[left + gap]) <= max_bits]
         roots = _unite(roots, close, close + gap)
         gap += 1
-    linked = np.bincount(roots)[roots] > 1
-    return pa.record_batch(
-        {"tile": tiles[linked], "node": nodes[linked], "other": nodes[roots[linked]]}
-    )
+    names = np.zeros(len(nodes), np.int64)
+    np.add.at(names, roots, scrambled(nodes.view(np.uint64)).view(np.int64))
+    members = pa.record_batch({"cluster": names[roots], "node": nodes, "other": nodes[roots]})
+    return members.filter(np.bincount(roots)[roots] > 1)
 
 
 def close_clusters(
@@ -110,11 +110,13 @@ def close_clusters(
     """The rows that lie within ``max_bits`` of another row in one of their buckets.
 
     ``rows`` have a unique ``node`` and a ``fingerprint``, and ``buckets`` is SQL for the array of a
-    row's buckets, in which nulls are skipped. The result has a ``tile``, a ``node`` and an ``other``
-    node that stands for all those which chains of close pairs join to it within the tile.
+    row's buckets, in which nulls are skipped. Nodes that chains of close pairs join within a tile
+    form a ``cluster``, which is named by a digest of its members. Each comes with the ``other`` node
+    that stands for its cluster.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_clusters(batch, max_bits) for batch in whole_groups(batches, "tile"))
 
-    return _tiled(rows, buckets, part_rows).mapInArrow(search, "tile long, node long, other long")
+    tiles = _tiled(rows, buckets, part_rows)
+    return tiles.mapInArrow(search, "cluster long, node long, other long")

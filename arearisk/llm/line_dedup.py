@@ -20,11 +20,19 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from arearisk.llm.arrays import offsets_of, plain_words, ranges, run_starts, text_slices
+from arearisk.llm.arrays import (
+    GOLDEN_RATIO,
+    offsets_of,
+    plain_words,
+    ranges,
+    run_starts,
+    scrambled,
+    text_slices,
+)
 from arearisk.llm.edit_distance import alike
 from arearisk.llm.hamming import PART_ROWS, close_clusters, majority_bits, whole_groups
 from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
@@ -33,9 +41,6 @@ from arearisk.schema import unused_name
 
 _SLICE_BYTES = 1 << 20
 
-# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class LineRule:
@@ -56,10 +61,9 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
     hashes, codes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64), words.indices.to_numpy()
 
-    mixed = hashes[codes] + ranges(np.zeros_like(counts), counts).view(np.uint64) * _MIXER
-    for _ in range(2):
-        mixed = (mixed ^ mixed >> np.uint64(32)) * _MIXER
-    digests = np.diff(offsets_of(mixed.view(np.int64))[offsets_of(counts)])
+    places = ranges(np.zeros_like(counts), counts).view(np.uint64)
+    terms = scrambled(hashes[codes] + places * GOLDEN_RATIO).view(np.int64)
+    digests = np.diff(offsets_of(terms)[offsets_of(counts)])
 
     pairs = np.sort(np.repeat(np.arange(len(lines)) << 32, counts) | codes)
     pairs = pairs[run_starts(pairs)]
@@ -162,13 +166,9 @@ def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         variants="count(*)",
     )
     keys = pigeonhole_keys(rule.max_bits, seen["variants"])
-    # A cluster is named by its members, so one that is found under several keys is verified once.
-    name = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("tile", "other"))
-    clusters = materialise(
-        close_clusters(variants, keys, rule.max_bits, rule.part_rows)
-        .select(name.alias("cluster"), "node")
-        .distinct()
-    )
+    # A cluster that is found under several keys is verified once.
+    found = close_clusters(variants, keys, rule.max_bits, rule.part_rows)
+    clusters = materialise(found.select("cluster", "node").distinct())
     suspects = join_table(variants, clusters.select("node").distinct(), "node", "left_semi")
     links = _verified_links(clusters.join(_texts_of(suspects, docs), "node"), rule)
     variant = F.struct("digest", "fingerprint")

@@ -47,7 +47,8 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, max_bits, part_rows):
     links = fingerprint_links(rows, max_bits, part_rows).checkpoint()
     expected = [(bits, prints[own[0]]) for bits, own in zip(prints, members) if len(own) > 1]
     assert ordered(component_roots(links)) == ordered(expected)
-    assert max(row["count"] for row in links.groupBy("tile").count().collect()) <= 4 * part_rows
+    sizes = links.select("cluster", "node").distinct().groupBy("cluster").count().collect()
+    assert max(size for _, size in sizes) <= 4 * part_rows
 
 
 def test_odd_rows(odd, no_broadcasts):

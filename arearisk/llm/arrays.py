@@ -65,7 +65,7 @@ def as_texts(data, offsets: np.ndarray) -> pa.Array:
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All plain words of the texts in order, with A to Z lower-cased, and how many each text has."""
+    """The texts' plain words in order, with A to Z lower-cased, and how many each text has."""
     data, offsets = text_bytes(texts)
     pieces = pc.ascii_split_whitespace(as_texts(data.tobytes().translate(_PLAIN_BYTES), offsets))
     words = pieces.flatten()

@@ -50,8 +50,11 @@ class BloomLevel:
     def admits(self, key: Column) -> Column:
         """Whether all the key's bits are set."""
         words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        bits = [(F.shiftright(bit, 6).cast("int"), (bit % 64).cast("int")) for bit in self._bits(key)]
-        return reduce(and_, (F.getbit(words[word], bit) == 1 for word, bit in bits))
+
+        def is_set(bit: Column) -> Column:
+            return F.getbit(words[F.shiftright(bit, 6).cast("int")], (bit % 64).cast("int")) == 1
+
+        return reduce(and_, map(is_set, self._bits(key)))
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def encode(examples: Sequence[tuple[str, str, str]]) -> np.ndarray:
 
 
 def _traits() -> np.ndarray:
-    """Each symbol's own indicator and those of its classes, which let rare symbols share weights."""
+    """Each symbol's own indicator and those of its classes, so that rare ones share weights."""
     tests = (str.islower, str.isupper, str.isdigit, str.isspace)
     classes = [[test(chr(symbol)) for test in tests] for symbol in range(_SYMBOLS)]
     traits = np.hstack([np.eye(_SYMBOLS), classes]).astype(np.float32)

@@ -1,15 +1,15 @@
 """Finds passages of benchmark items in training documents, with one FM-index per shard.
 
 Each task cuts its documents into shards of a few megabytes and indexes their words. The benchmark's
-windows are searched backwards in each index, their occurrences are located, and overlapping ones are
-merged into spans to remove. The corpus is never shuffled. The benchmark is sent to the tasks in
+windows are searched backwards in each index, their occurrences are located, and overlapping ones
+are merged into spans to remove. The corpus is never shuffled. The benchmark is sent to the tasks in
 blocks of bounded size, with one pass over the corpus for each block.
 
 A to Z are lower-cased; words are runs of letters, digits and characters beyond ASCII. A window is a
 fixed number of consecutive words of an item, or all of a shorter item. Null and empty texts have no
-words, so such documents are clean and such items match nothing. Items that share an id count as one,
-and a null item id counts as the empty string. Every row of the corpus is judged alone, whatever its
-id. With no items all documents are clean, and no documents give no rows.
+words, so such documents are clean and such items match nothing. Items that share an id count as
+one, and a null item id counts as the empty string. Every row of the corpus is judged alone,
+whatever its id. With no items all documents are clean, and no documents give no rows.
 """
 
 import math

@@ -1,8 +1,8 @@
 """The Elias-Fano code for ascending integers, with a sampled select (Vigna, WSDM 2013).
 
-The low bits of each value are stored as they are. The high bits are stored as gaps in unary, so that
-the i-th set bit lies at i plus the i-th value's high part. That takes at most 2 + log2(last / count)
-bits a value, rounded up, and any value can be read without decoding the others.
+The low bits of each value are stored as they are. The high bits are stored as gaps in unary, so
+that the i-th set bit lies at i plus the i-th value's high part. That takes at most 2 + log2(last /
+count) bits a value, rounded up, and any value can be read without decoding the others.
 """
 
 import struct
@@ -30,7 +30,7 @@ def _low_words(count: int, width: int) -> int:
 
 @dataclass(frozen=True)
 class EliasFano:
-    """``count`` values with ``width`` low bits each. ``samples`` locate every 256th set high bit."""
+    """``count`` values of ``width`` low bits. ``samples`` locate every 256th set high bit."""
 
     count: int
     width: int

@@ -1,8 +1,8 @@
 """Turns batches of texts into token ids with a ``tokenizers`` vocabulary file.
 
-A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and only
-the pieces that a task has not met before are given to the tokenizer. The ids are the same as for
-whole texts, at a fraction of the cost. Any other kind of tokenizer is given whole texts.
+A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and
+only the pieces that a task has not met before are given to the tokenizer. The ids are the same as
+for whole texts, at a fraction of the cost. Any other kind of tokenizer is given whole texts.
 """
 
 from itertools import chain
@@ -30,7 +30,7 @@ def _works_by_piece(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.isascii() and not set(token.content) & set(" \n.,") for token in added)
+        and all(set(token.content).isdisjoint(" \n.,") for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
@@ -70,7 +70,7 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, without special tokens added, and the texts' offsets in them."""
+        """The ids of all the texts, with no special tokens added, and each text's offset."""
         if not self._by_piece:
             ids = [self._ids_of(text or "") for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])
@@ -97,7 +97,8 @@ class Encoder:
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces, new = numbered.dictionary, numbered.dictionary[known:]
         calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids_of(c.to_pylist()) for c in calls), np.uint32)
+        encoded = (self._ids_of(call.to_pylist()) for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(new)[1][1:])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])

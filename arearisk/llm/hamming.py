@@ -111,8 +111,8 @@ def close_clusters(
 
     ``rows`` have a unique ``node`` and a ``fingerprint``, and ``buckets`` is SQL for the array of a
     row's buckets, in which nulls are skipped. Nodes that chains of close pairs join within a tile
-    form a ``cluster``, which is named by a digest of its members. Each comes with the ``other`` node
-    that stands for its cluster.
+    form a ``cluster``, which is named by a digest of its members. Each comes with the ``other``
+    node that stands for its cluster.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

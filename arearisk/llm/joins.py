@@ -39,8 +39,8 @@ def document_key() -> Column:
 def group_leaders(variants: DataFrame, links: DataFrame) -> DataFrame:
     """The variants that occur more than once or are linked, each with its group's ``leader``.
 
-    A variant has a ``node``, its number of ``rows`` and the ``first`` of them. Links join a ``node``
-    and an ``other``. The leader is the smallest first row that a chain of links leads to.
+    A variant has a ``node``, its number of ``rows`` and the ``first`` of them. Links join a
+    ``node`` and an ``other``. The leader is the smallest first row that a chain of links leads to.
     """
     members = materialise(
         join_table(variants, component_roots(links, BROADCAST_BYTES), "node")

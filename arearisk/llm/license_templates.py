@@ -31,41 +31,50 @@ _LICENSES = {
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
+    "CC-BY-NC-4.0": (
+        "restricted",
+        "CC BY-NC 4.0",
+        "a Creative Commons Attribution-NonCommercial 4.0",
+    ),
+    "CC-BY-ND-4.0": (
+        "restricted",
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0",
+    ),
     "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
     "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "LicenseRef-Reserved": ("proprietary",),
 }
 
-_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the GNU
-    {} Public License as published by the Free Software Foundation, either version {} of the License,
-    or (at your option) any later version."""
+_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
+    GNU {} Public License as published by the Free Software Foundation, either version {} of the
+    License, or (at your option) any later version."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-    are permitted provided that the following conditions are met: Redistributions of source code must
-    retain the above copyright notice, this list of conditions and the following disclaimer.
-    Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-    and the following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met: Redistributions of
+    source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list
+    of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
 
 # The operative sentences of the licences' own texts and standard headers.
 _GRANTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
+        or without fee is hereby granted, provided that the above copyright notice and this
+        permission notice appear in all copies.""",
     "BSD-2-Clause": _BSD_CONDITIONS,
     "BSD-3-Clause": f"""{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of
-        its contributors may be used to endorse or promote products derived from this software without
-        specific prior written permission.""",
-    "Apache-2.0": """under the Apache License, Version 2.0 (the "License"); you may not use this file
-        except in compliance with the License.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        its contributors may be used to endorse or promote products derived from this software
+        without specific prior written permission.""",
+    "Apache-2.0": """under the Apache License, Version 2.0 (the "License"); you may not use this
+        file except in compliance with the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+        2.0.""",
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),

@@ -1,10 +1,11 @@
 """Recognises licence notices by how much a template helps to compress them.
 
-The text around words such as "license" or "copyright" forms candidate blocks. Each block is compressed
-alone and then with every template as a raw Zstandard dictionary. A template that is present saves
-about as many bytes as it does on its own text, so templates are ranked by the share of that saving
-which they reach. The winners are aligned with the block word by word. One is confirmed if few words
-differ and none of them is decisive, such as a version, a negation or part of a licence's name.
+The text around words such as "license" or "copyright" forms candidate blocks. Each block is
+compressed alone and then with every template as a raw Zstandard dictionary. A template that is
+present saves about as many bytes as it does on its own text, so templates are ranked by the share
+of that saving which they reach. The winners are aligned with the block word by word. One is
+confirmed if few words differ and none of them is decisive, such as a version, a negation or part of
+a licence's name.
 
 Every row is scanned alone, whatever its id, and nothing is shuffled. A null or empty text has no
 findings. Of overlapping findings the one with more agreeing words stays, then the higher ranked. No
@@ -161,7 +162,7 @@ class LicenseScanner:
 
 
 def license_findings(text: Column | str, rules: LicenseRules = LicenseRules()) -> Column:
-    """The notices in a text: licence, category, span in characters, saving and wording differences."""
+    """The notices in a text: licence, category, span, saving and differences in wording."""
     kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     @F.arrow_udf(_FINDINGS)
@@ -171,7 +172,8 @@ def license_findings(text: Column | str, rules: LicenseRules = LicenseRules()) -
             cued = zip(texts, pc.match_substring_regex(texts, _CUE).to_pylist(), strict=True)
             yield pa.array([scanner.scan(one.as_py()) if cue else [] for one, cue in cued], kind)
 
-    return scan(text)
+    # Marked so that the optimizer does not run the scan once more for a filter on its result.
+    return scan.asNondeterministic()(text)
 
 
 def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> DataFrame:
@@ -187,3 +189,13 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
         F.get(strictest_first, 0).alias("category"),
         "findings",
     )
+
+
+def drop_licensed(
+    docs: DataFrame,
+    categories: Sequence[str] = ("restricted", "proprietary"),
+    rules: LicenseRules = LicenseRules(),
+) -> DataFrame:
+    """The rows, unchanged, that state no licence of the given categories."""
+    findings = license_findings("text", rules)
+    return docs.where(~F.exists(findings, lambda finding: finding.category.isin(*categories)))

@@ -7,9 +7,9 @@ joined on every such choice of blocks. Only the variants that have a close finge
 text, to be verified by edit distance. Of each connected group the first occurrence stays, by doc_id
 and then by line number.
 
-Lines end at line feeds. A line without a word always stays, and a null text stays null. Rows with the
-same id and text are one document and get the same result; other rows that share an id are ordered by
-a hash of their texts, and null ids come last. No rows give no rows.
+Lines end at line feeds. A line without a word always stays, and a null text stays null. Rows with
+the same id and text are one document and get the same result; other rows that share an id are
+ordered by a hash of their texts, and null ids come last. No rows give no rows.
 """
 
 import math
@@ -59,7 +59,8 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's number of words, a digest of their sequence, and the SimHash of their set."""
     words, counts = plain_words(lines)
     spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes, codes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64), words.indices.to_numpy()
+    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64)
+    codes = words.indices.to_numpy()
 
     places = ranges(np.zeros_like(counts), counts).view(np.uint64)
     terms = scrambled(hashes[codes] + places * GOLDEN_RATIO).view(np.int64)

@@ -75,8 +75,8 @@ def word_count() -> Column:
 def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     """Per ``source``: its ``source_size``, ``weight``, ``target`` and ``rate``.
 
-    ``sizes`` has a ``source`` and a ``size`` per document. What a source cannot take is shared among
-    the others by weight, again and again until none is above its limit.
+    ``sizes`` has a ``source`` and a ``size`` per document. What a source cannot take is shared
+    among the others by weight, again and again until none is above its limit.
     """
     totals = materialise(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighed = mix.weights(totals).withColumn("weight", F.expr("greatest(double(weight), 0D)"))

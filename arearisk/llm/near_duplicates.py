@@ -77,13 +77,13 @@ def grid_cells(point: str, radius: int) -> str:
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
-    """Links of ``node`` and ``other`` that connect all rows whose ``fingerprint`` is close enough."""
+    """Links of ``node`` and ``other`` that connect all rows with a close ``fingerprint``."""
     points = prints.withColumn("point", F.expr(grid_point("fingerprint")))
     return close_clusters(points, grid_cells("point", (max_bits + 1) // 2), max_bits, part_rows)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Per row: its ``key``, ``fingerprint`` and the key of its group's ``leader``, if in a group."""
+    """Per row: its ``key``, ``fingerprint`` and the key of its group's ``leader``, if any."""
     prints = materialise(
         docs.select(
             document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
@@ -113,14 +113,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Of several rows with that id and text, the one whose JSON sorts first stays.
     """
     grouped = _with_leaders(docs, shingle_words, max_bits).where("leader IS NOT NULL")
-    surplus, seen = measure(
-        grouped.groupBy("key", F.expr("key = leader AS leads")).count().where("count > 1 OR !leads"),
-        repeated_leaders="count_if(leads)",
-    )
+    rows = grouped.groupBy("key", F.expr("key = leader AS leads")).count()
+    surplus, seen = measure(rows.where("count > 1 OR NOT leads"), leaders="count_if(leads)")
     marked, leads = look_up(docs, document_key(), surplus.select("key", "leads"))
     kept = marked.where(F.isnull(leads)).drop(leads)
-    if not seen["repeated_leaders"]:
+    if not seen["leaders"]:
         return kept
-    repeats = marked.where(leads).drop(leads).select(document_key(), F.struct("*")).toDF("key", "row")
-    once = repeats.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    repeats = marked.where(leads).drop(leads).select(document_key(), F.struct("*"))
+    once = repeats.toDF("key", "row").groupBy("key").agg(F.expr("min_by(row, to_json(row)) AS row"))
     return kept.union(once.select("row.*"))

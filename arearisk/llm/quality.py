@@ -155,8 +155,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         usual = F.try_divide(signal.count, signal.per).between(own.low, own.high)
         return F.when(~usual, signal.name)
 
+    grouped = measures.withColumn("peers", F.struct("key.lang", "key.source"))
     return (
-        join_table(measures.withColumn("peers", F.struct("key.lang", "key.source")), limits, "peers")
+        join_table(grouped, limits, "peers")
         .withColumn("outliers", F.array_compact(F.array(*map(outlier, rules.signals))))
         .withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0"))
     )

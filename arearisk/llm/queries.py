@@ -78,7 +78,7 @@ def token_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    """Each document without the lines that repeat or nearly repeat an earlier one anywhere."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return drop_duplicate_lines(docs, removed="removed").selectExpr(
         "doc_id",
@@ -104,7 +104,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licences that each document states, their strictest category, and the findings as JSON."""
+    """The licences that each document states, their strictest category, and the findings."""
     return scan_licenses(read_table(spark, sf_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(size(findings)) AS n_findings",

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.llm.arrays import offsets_of
 from arearisk.llm.char_network import CONTEXT_CHARS, VALUE_CHARS, CharNetwork, encode, sigmoid
 from arearisk.runtime import measure
+from arearisk.sources import storage
 
 _CALIBRATION_EVERY = 4
 _PIECES_PER_CALL = 4096
@@ -45,7 +46,7 @@ def _sample(findings: DataFrame, most_per_class: int) -> dict[str, list]:
 
 
 def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn logits into probabilities (Platt, 1999), by Newton's method."""
+    """The slope and offset that turn logits into probabilities (Platt, 1999)."""
     secrets, others = labels.sum(), (~labels).sum()
     targets = np.where(labels, (secrets + 1) / (secrets + 2), 1 / (others + 2))
     design, fitted = np.stack([logits, np.ones(len(logits))], axis=1), np.zeros(2)
@@ -59,8 +60,8 @@ def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 def recall_threshold(chances: np.ndarray, recall: float) -> float | None:
     """One half, or less if a new secret would otherwise pass with a chance below ``recall``.
 
-    ``chances`` are those of held-out secrets. A new one falls below the k-th lowest of n with chance
-    k / (n + 1) at most. None if there are too few to promise the recall.
+    ``chances`` are those of held-out secrets. A new one falls below the k-th lowest of n with
+    chance k / (n + 1) at most. None if there are too few to promise the recall.
     """
     rank = math.floor((1 - recall) * (len(chances) + 1))
     return min(0.5, float(np.sort(chances)[rank - 1])) if rank else None
@@ -103,6 +104,20 @@ class SecretModel:
         thresholds = {kind: value for kind, value in by_kind.items() if value is not None}
         return cls(network, slope, offset, thresholds, recall_threshold(chances, recall) or 0.0)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        weights = {name: values.tolist() for name, values in self.network.weights.items()}
+        storage.write_json(spark, path, vars(self) | {"network": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretModel":
+        """Undo ``save``."""
+        saved = storage.read_json(spark, path)
+        if saved is None:
+            raise FileNotFoundError(f"There is no secret model at {path}")
+        weights = {name: np.array(values, np.float32) for name, values in saved["network"].items()}
+        return cls(**saved | {"network": CharNetwork(weights)})
+
     def threshold(self, kind: str) -> float:
         """The least probability at which a candidate of this kind is flagged."""
         return self.thresholds.get(kind, self.default_threshold)
@@ -110,7 +125,8 @@ class SecretModel:
     def probabilities(self, spans: Sequence[tuple[str, int, int]]) -> np.ndarray:
         """The chance that each (text, start, end) is a secret.
 
-        A long value is read in pieces, each with its own surroundings, and the highest score counts.
+        A long value is read in pieces, each with its own surroundings, and the highest score
+        counts.
         """
         cuts = [range(start, end, VALUE_CHARS) for _, start, end in spans]
         pieces = (
@@ -119,7 +135,8 @@ class SecretModel:
             for at in own
         )
         logits = [self.network.logits(encode(some)) for some in batched(pieces, _PIECES_PER_CALL)]
-        best = np.maximum.reduceat(np.concatenate([[], *logits]), offsets_of([*map(len, cuts)])[:-1])
+        firsts = offsets_of([*map(len, cuts)])[:-1]
+        best = np.maximum.reduceat(np.concatenate([[], *logits]), firsts)
         return sigmoid(self.slope * best + self.offset)
 
 

@@ -3,15 +3,15 @@
 A corpus is a list of shards in ascending order of doc_id, and a shard is two files:
 
 - ``.bin`` holds the ids of its documents end to end, each document closed by the end id, as
-  little-endian integers of two bytes, or four if the vocabulary needs them. It can be memory-mapped.
+  little-endian integers of two bytes, or four if the vocabulary needs them.
 - ``.idx`` holds a header and two Elias-Fano sequences: the documents' offsets in the ids, and their
   doc_ids less the first. That is about two bytes a document, where two 64-bit tables take sixteen.
 
 A Parquet ``manifest`` lists the shards with the number of ids before each.
 
 A null or empty text is just the end id. Every row is a document, so repeated rows are written each
-time. Rows that share an id are ordered by text, and rows without an id come first. No rows give an
-empty manifest.
+time. Rows that share an id are ordered by a hash of their texts, and rows without an id come first.
+No rows give an empty manifest.
 """
 
 import io
@@ -129,9 +129,13 @@ def write_tokens(
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    ordered = texts.repartitionByRange(
-        task_count(spark, size, *_TEXT_BYTES_PER_TASK), "doc_id"
-    ).sortWithinPartitions("doc_id", "text")
+    # The further keys let even a flood of one id, or of one row, be cut into several ranges.
+    keys = ("doc_id", "text_hash", "origin")
+    ordered = (
+        texts.selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
+        .repartitionByRange(task_count(spark, size, *_TEXT_BYTES_PER_TASK), *keys)
+        .sortWithinPartitions(*keys)
+    )
     with next_version(spark, path) as folder:
         root = qualified(spark, folder)
         shards = materialise(ordered.mapInArrow(write, "shard string, documents long, tokens long"))

@@ -1,10 +1,10 @@
 """Allow and block rules for URLs, matched through Bloom filter cascades instead of joins.
 
 A rule has a host, a path and a verdict. It fits a URL of that host or of a subdomain whose path
-starts with the rule's. A URL therefore has a few keys, each a suffix of its host and a prefix of its
-path, and a rule fits if it equals one of them. One cascade, built over the keys of all the URLs,
-tells which keys are rules; a second, built over the rules, tells which of them block. Only built-in
-Spark functions are used.
+starts with the rule's. A URL therefore has a few keys, each a suffix of its host and a prefix of
+its path, and a rule fits if it equals one of them. One cascade, built over the keys of all the
+URLs, tells which keys are rules; a second, built over the rules, tells which of them block. Only
+built-in Spark functions are used.
 
 The longest rule wins, then that with the longer host; a rule listed both ways blocks. A URL that is
 null or lacks ``://`` has an empty host and path, which no rule fits. A rule without a host is
@@ -68,8 +68,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the winning ``rule`` and the ``verdict`` to rows with a ``url``.
 
-    ``rules`` has a ``host``, a ``path`` and a ``verdict``, which allows unless it is ``block``. Where
-    none fits, the verdict is the default. Columns with the four new names are replaced.
+    ``rules`` has a ``host``, a ``path`` and a ``verdict``, which allows unless it is ``block``.
+    Where none fits, the verdict is the default. Columns with the four new names are replaced.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

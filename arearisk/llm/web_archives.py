@@ -6,11 +6,12 @@ index into rows that say where every record lies. Those rows can be filtered lik
 ``read_records`` then fetches just their byte ranges, with a large package shared among many tasks.
 
 A null html is an empty payload, and a null or empty URL is written as ``about:blank``. Every row
-gives one record. If the largest page_id of a payload is repeated, all those rows are responses. A row
-without an id may revisit a page but is never referred to. No rows give no packages and no records. A
-damaged package stops the job and is named.
+gives one record. If the largest page_id of a payload is repeated, all those rows are responses. A
+row without an id may revisit a page but is never referred to. No rows give no packages and no
+records. A damaged package stops the job and is named.
 """
 
+import hashlib
 import json
 import math
 import zipfile
@@ -51,9 +52,14 @@ def _index_line(uri: str, stamp: str, offset: int, length: int) -> str:
     return f"{','.join(reversed(host.split('.')))})/{path} {stamp} {json.dumps(place)}\n"
 
 
+def _resource(member: zipfile.ZipInfo, sha256: str) -> dict:
+    path, size = member.filename, member.file_size
+    return {"name": path.split("/")[-1], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+
+
 def _write_package(uri: str, pages: Iterator[dict], date: datetime, package_bytes: int) -> int:
     """Write pages until the package is full or they run out, and return how many."""
-    index, offset = [], 0
+    index, offset, warc_hash = [], 0, hashlib.sha256()
     warc_date, stamp = f"{date:%Y-%m-%dT%H:%M:%SZ}", f"{date:%Y%m%d%H%M%S}"
     with task_files.create(uri) as file, zipfile.ZipFile(file, "w") as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
@@ -64,17 +70,20 @@ def _write_package(uri: str, pages: Iterator[dict], date: datetime, package_byte
                 )
                 index.append(_index_line(target, stamp, offset, len(record)))
                 offset += warc.write(record)
+                warc_hash.update(record)
                 if offset >= package_bytes or len(index) >= _PACKAGE_RECORDS:
                     break
-        package.writestr("indexes/index.cdxj", "".join(sorted(index)))
-        resources = [{"path": one.filename, "bytes": one.file_size} for one in package.infolist()]
-        description = {"profile": "data-package", "resources": resources}
+        lines = "".join(sorted(index)).encode()
+        package.writestr("indexes/index.cdxj", lines)
+        digests = (warc_hash.hexdigest(), hashlib.sha256(lines).hexdigest())
+        resources = [*map(_resource, package.infolist(), digests)]
+        description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(description))
     return len(index)
 
 
 def _with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Each page's ``payload``, and the page with a larger id and the same one that it ``refers_to``."""
+    """Each page's ``payload``, and the page with the same one that it ``refers_to``, if any."""
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload"
     )
@@ -99,7 +108,8 @@ def write_packages(
     """Archive rows of ``page_id``, ``url`` and ``html`` as the next version at ``path``.
 
     A large enough payload is stored once, for the page with the largest id; the other pages that
-    have it get revisit records. ``date`` is the time of capture, by default now. Returns the folder.
+    have it get revisit records. ``date`` is the time of capture, by default now. Returns the
+    folder.
     """
     spark, date = pages.sparkSession, (date or datetime.now(UTC)).astimezone(UTC)
 
@@ -179,7 +189,7 @@ def _package_index(uri: str) -> Iterator[pa.RecordBatch]:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """Per record in each ``package``: its ``url``, and its ``offset`` and ``length`` in that file."""
+    """Per record in each ``package``: its ``url``, and its ``offset`` and ``length`` there."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns they were given. Nulls, empty texts, repeated rows and empty
-tables are treated as the module of the stage's operator describes.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+tables. All but the last return the columns they were given. Nulls, empty texts, repeated rows and
+empty tables are treated as the module of the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from arearisk.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unusual for their language and source."""
+    """Drop documents that are short, repetitive, or unusual for their language and source."""
     return keep_good_documents(docs)
 
 

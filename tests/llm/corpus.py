@@ -22,7 +22,7 @@ def prose(seed: int, words: int, per_line: int = 20) -> str:
 
 def documents(spark, rows) -> DataFrame:
     """Rows are texts, which are numbered from 0, or tuples of id, text, language and source."""
-    full = [row if isinstance(row, tuple) else (no, row, "en", "web") for no, row in enumerate(rows)]
+    full = [r if isinstance(r, tuple) else (no, r, "en", "web") for no, r in enumerate(rows)]
     return small_frame(spark, [(*row, row[1] and len(row[1]) or 0) for row in full], SCHEMA)
 
 

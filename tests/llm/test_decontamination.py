@@ -56,7 +56,8 @@ def test_small_shards_and_blocks_change_nothing(spark):
     texts = [text(60) for _ in range(80)]
     docs, listed = documents(spark, texts).coalesce(2), benchmark(spark, items)
     whole = find_contamination(docs, listed, ContaminationRule(4))
-    assert ordered(whole.drop("spans")) == ordered(plain.contamination([*enumerate(texts)], items, 4))
+    expected = plain.contamination([*enumerate(texts)], items, 4)
+    assert ordered(whole.drop("spans")) == ordered(expected)
     split = find_contamination(docs, listed, ContaminationRule(4, shard_bytes=300, block_bytes=300))
     assert ordered(split) == ordered(whole)
 
@@ -67,14 +68,14 @@ def test_heavy_quotes_go_and_light_ones_are_cut(spark):
     texts = [f"{prose(1, 247)} {item}", f"😀 {prose(2, 246)} «x» {item}!", f"x {first}", second]
     kept = decontaminate(documents(spark, texts).coalesce(1), benchmark(spark, [(0, item)]))
     expected = [(1, texts[1].replace(item, "")), (2, texts[2]), (3, texts[3])]
-    assert ordered(kept.select("doc_id", "text", "n_chars")) == [(n, t, len(t)) for n, t in expected]
+    assert ordered(kept.drop("lang", "source")) == [(n, t, len(t)) for n, t in expected]
 
 
 def test_odd_rows(spark, odd, empty):
     rows, items = [row[:2] for row in ODD_ROWS], [(1, prose(1, 20)), (2, ""), (None, None)]
-    expected = plain.contamination(rows, items)
-    assert ordered(find_contamination(odd, benchmark(spark, items)).drop("spans")) == ordered(expected)
+    expected, listed = plain.contamination(rows, items), benchmark(spark, items)
+    assert ordered(find_contamination(odd, listed).drop("spans")) == ordered(expected)
     clean = [row for row, result in zip(rows, expected, strict=True) if not result[3]]
-    assert assert_columns_survive(decontaminate(odd, benchmark(spark, items)), odd) == ordered(clean)
+    assert assert_columns_survive(decontaminate(odd, listed), odd) == ordered(clean)
     assert decontaminate(odd, benchmark(spark, [])).count() == len(rows)
     assert find_contamination(empty, benchmark(spark, items)).collect() == []

@@ -81,7 +81,7 @@ def test_near_copies_go_and_shuffled_lines_stay(spark, rule):
     expected = by_brute_force(list(enumerate(texts)), rule)
     assert 20 < sum(len(text.split()) for _, text in expected) / 60 < 150
     found = drop_duplicate_lines(documents(spark, texts), rule)
-    assert ordered(found.select("doc_id", "text", "n_chars")) == [(n, t, len(t)) for n, t in expected]
+    assert ordered(found.drop("lang", "source")) == [(n, t, len(t)) for n, t in expected]
 
 
 def test_odd_rows(odd, no_broadcasts):

@@ -15,7 +15,7 @@ from arearisk.llm.near_duplicates import (
 from arearisk.operators.components import component_roots
 from arearisk.runtime import small_frame
 from tests.llm import plain
-from tests.llm.corpus import ODD_ROWS, assert_columns_survive, ordered, table_rows
+from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordered, prose, table_rows
 
 
 @pytest.mark.parametrize("counts", [[], [0], [0, 1, 2, 0, 255, 256, 1000, 0]])
@@ -28,7 +28,7 @@ def test_majority_bits(counts):
 
 def test_the_sample_corpus(spark, tables):
     expected = plain.near_duplicates(table_rows(tables, "documents", "doc_id", "text"))
-    assert len({bits for _, bits, _ in expected}) > len({group for *_, group in expected})
+    assert len(expected) > len({group for *_, group in expected})
     found = ordered(queries.simhash_groups(spark, tables))
     assert found == ordered((no, f"{bits:016x}", group) for no, bits, group in expected)
 
@@ -51,6 +51,18 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, max_bits, part_rows):
     assert max(size for _, size in sizes) <= 4 * part_rows
 
 
+def test_a_chain_of_small_edits_is_one_group(spark):
+    words, texts = prose(0, 3000).split(), []
+    for no in range(40):
+        words[70 * no] = "edited"
+        texts += [" ".join(words), prose(no + 1, 30)]
+    rows = [(100 - no, text, "en", "web") for no, text in enumerate(texts)]
+    expected = plain.near_duplicates([row[:2] for row in rows])
+    assert len({bits for _, bits, _ in expected}) > len({group for *_, group in expected}) + 5
+    found = near_duplicate_groups(documents(spark, rows)).drop("fingerprint")
+    assert ordered(found) == ordered((no, group) for no, _, group in expected)
+
+
 def test_odd_rows(odd, no_broadcasts):
     rows = [row[:2] for row in ODD_ROWS]
     found = [(no, bits % 2**64, group) for no, bits, group in near_duplicate_groups(odd).collect()]

@@ -1,4 +1,4 @@
-"""Quality counts, quantile sketches and adaptive limits. The junk texts are made up for the tests."""
+"""Quality counts, sketches and adaptive limits. The junk texts are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -49,7 +49,8 @@ def test_limits_follow_the_group(spark):
 
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), [0.0] * 1000)
-    rows = small_frame(spark, [(0, no % 7, v) for no, v in enumerate(values)], "k int, p int, v double")
+    numbered = [(0, no % 7, value) for no, value in enumerate(values)]
+    rows = small_frame(spark, numbered, "k int, p int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "p"], "v"), ["k"])
     assert ordered(merged) == ordered(quantile_sketch.sketch(rows, ["k"], "v"))
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}

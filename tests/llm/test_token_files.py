@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from arearisk.llm import queries
 from arearisk.llm.elias_fano import EliasFano
@@ -70,27 +71,32 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
 def test_the_sample_corpus(spark, tables, tokenizer_file):
     numbers, texts = zip(*sorted(table_rows(tables, "documents", "doc_id", "text")), strict=True)
     ids = encoded(tokenizer_file, texts)
-    expected = zip(numbers, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(numbers, starts, map(len, ids), map(zlib.crc32, ids))
     assert ordered(queries.token_offsets(spark, tables)) == ordered(expected)
 
 
 def test_the_files_hold_the_ids_end_to_end_and_strays_are_ignored(spark, tokenizer_file, tmp_path):
     texts = [prose(no, no % 40) for no in range(300)]
     docs = documents(spark, texts).repartition(3)
-    folder = Path(write_tokens(docs, f"{tmp_path}/with space", tokenizer_file, 7, shard_tokens=4000))
+    folder = Path(write_tokens(docs, f"{tmp_path}/a b", tokenizer_file, 7, shard_tokens=4000))
     files, ids = sorted(folder.glob("*.bin")), encoded(tokenizer_file, texts, 7)
     assert len(files) > 3
     assert (np.concatenate([np.fromfile(f, "<u2") for f in files]) == np.concatenate(ids)).all()
     shard = TokenShard(files[0].with_suffix("").as_uri())
     assert (shard.doc_ids(5, 6).to_pylist(), shard.tokens(5, 6).tolist()) == ([5], ids[5].tolist())
     (folder / "part-0000000-lost-000000.bin").write_bytes(b"left by a lost attempt")
-    found = read_tokens(spark, f"{tmp_path}/with space").orderBy("start").collect()
+    found = read_tokens(spark, f"{tmp_path}/a b").orderBy("start").collect()
     assert [row.ids for row in found] == [own.tobytes() for own in ids]
     assert [row.start for row in found] == [*accumulate(map(len, ids), initial=0)][:-1]
 
 
 def test_odd_rows_and_wide_ids(spark, odd, empty, tokenizer_file, tmp_path):
-    rows = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    def place(row):
+        text_hash = np.uint64(xxh64_intdigest((row[1] or "").encode(), 42)).astype(np.int64)
+        return row[0] is not None, row[0], text_hash
+
+    rows = sorted(ODD_ROWS, key=place)
     ids = encoded(tokenizer_file, [row[1] for row in rows], 70_000)
     write_tokens(odd, str(tmp_path), tokenizer_file, 70_000)
     found = read_tokens(spark, str(tmp_path)).orderBy("start").select("doc_id", "ids").collect()

@@ -48,8 +48,8 @@ def test_the_sample_pages_are_judged_without_a_join(spark, tables, capsys):
 def test_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "http://com", "http://com/", "x://a.com?u=b://c/"]
     urls += ["HTTP://WWW.Example.COM/en/", "http://example.com/EN/", "http://notexample.com/en/"]
-    urls += ["http://example.com:80/en/", "http://a.net/es#/", "http://É.net/fr/\n?", "://..net/es/"]
-    urls += [f"http://{'a.' * 20_000}example.com/en/{'x' * 100_000}"]
+    urls += ["http://example.com:80/en/", "http://a.net/es#/", "http://É.net/fr/\n?"]
+    urls += ["://..net/es/", f"http://{'a.' * 20_000}example.com/en/{'x' * 100_000}"]
     rows = [*enumerate(urls), (None, urls[5]), (5, urls[5])]
     pages = with_clashing_columns(small_frame(spark, rows, "page_id long, url string"))
     rules = spark.sql(queries.URL_RULES)
@@ -57,7 +57,7 @@ def test_odd_urls(spark):
     assert ordered(judged.select(*RESULT)) == ordered(by_brute_force(rows, rules.collect()))
     assert judged.first()[2 : 2 + len(CLASHING)] == CLASHING
     assert judge_urls(pages.limit(0), rules).collect() == []
-    assert {row.verdict for row in judge_urls(pages, rules.limit(0), "block").collect()} == {"block"}
+    assert judge_urls(pages, rules.limit(0), "block").where("verdict <> 'block'").isEmpty()
 
 
 def test_a_long_list_in_several_passes(spark):

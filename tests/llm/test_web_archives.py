@@ -22,6 +22,7 @@ from arearisk.llm.web_archives import (
 from arearisk.runtime import small_frame
 from tests.llm.corpus import ordered, prose, table_rows, with_clashing_columns
 
+PAGE_SCHEMA = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
 PAGES = [
     *((no, f"http://example.org/{no}", LARGE) for no in (3, 9, 9, -1, None)),
@@ -37,7 +38,8 @@ def by_brute_force(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
         keeper = max(no for no, _, other in pages if other == html and no is not None)
-        kind = ("revisit", keeper) if len(payload) >= 1000 and keeper != page_id else ("response", None)
+        is_revisit = len(payload) >= 1000 and keeper != page_id
+        kind = ("revisit", keeper) if is_revisit else ("response", None)
         yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
 
@@ -51,7 +53,7 @@ def test_the_sample_pages(spark, tables):
 
 
 def test_odd_pages_come_back_and_other_tools_can_read_them(spark, tmp_path, no_broadcasts):
-    pages = with_clashing_columns(small_frame(spark, PAGES, "page_id long, url string, html string"))
+    pages = with_clashing_columns(small_frame(spark, PAGES, PAGE_SCHEMA))
     folder = Path(write_packages(pages, str(tmp_path), package_bytes=1000))
     index = read_index(written_packages(spark, str(tmp_path)))
     records = read_records(index).checkpoint()
@@ -59,7 +61,8 @@ def test_odd_pages_come_back_and_other_tools_can_read_them(spark, tmp_path, no_b
     assert ordered(records.select(*described)) == ordered(by_brute_force(PAGES))
     payloads = with_revisited_payloads(records).select("page_id", "payload")
     assert ordered(payloads) == ordered((no, (html or "").encode()) for no, _, html in PAGES)
-    assert ordered(read_records(index.where("url LIKE '%small'")).select("page_id")) == [(10,), (11,)]
+    chosen = read_records(index.where("url LIKE '%small'"))
+    assert ordered(chosen.select("page_id")) == [(10,), (11,)]
 
     archives = [zipfile.ZipFile(path) for path in folder.glob("*.wacz")]
     assert len(archives) > 2

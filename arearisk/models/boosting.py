@@ -1,8 +1,8 @@
 """Gradient-boosted trees for squared error, grown by MLlib.
 
 Boosting is a chain with one Spark job for every level of every tree, 2,400 of them by default, so
-the splits of a cross-validation are fitted side by side. MLlib draws the features anew for each node,
-and gives its first tree full weight.
+the splits of a cross-validation are fitted side by side. MLlib draws the features anew for each
+node, and gives its first tree full weight.
 """
 
 from collections.abc import Mapping

@@ -39,14 +39,17 @@ def _bootstrap(rows: DataFrame, trees: int, seed: int) -> DataFrame:
         rows.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
         .selectExpr("*", f"xxhash64({seed}, row_hash, tree) / pow(2, 64) + 0.5 AS draw")
         .selectExpr(
-            f"(split * {trees} + tree) * {_PLACES} + 1 AS node", f"{weight} AS weight", "label", "bins"
+            f"(split * {trees} + tree) * {_PLACES} + 1 AS node",
+            f"{weight} AS weight",
+            "label",
+            "bins",
         )
         .where("weight > 0")
     )
 
 
 def best_cuts(samples: DataFrame, features: list[int], seed: int) -> DataFrame:
-    """Per ``node``: its mean ``value`` and, unless it is a leaf, its ``feature``, ``cut`` and ``gain``.
+    """Per ``node``: its mean ``value``, and ``feature``, ``cut`` and ``gain`` unless a leaf.
 
     Bins up to the cut go left; it lies halfway between two bins that occur. The gain is the squared
     error removed. Gains are compared in single precision, so that rounding does not settle a tie
@@ -85,7 +88,7 @@ def best_cuts(samples: DataFrame, features: list[int], seed: int) -> DataFrame:
 
 
 def grow(samples: DataFrame, features: list[int], depth: int, seed: int) -> DataFrame:
-    """The ``best_cuts`` of all nodes under those that the samples start at, with their ``level``."""
+    """The ``best_cuts`` of the samples' nodes and all below them, with their ``level``."""
     levels = []
     for level in range(depth + 1):
         if level and level % _LEVELS_PER_CHECKPOINT == 0:

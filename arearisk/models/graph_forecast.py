@@ -11,7 +11,6 @@ season of the whole area. There is one example for every unit and month of the g
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
 from arearisk.models.design import Design

@@ -1,8 +1,8 @@
 """A fitted forest, kept as a table.
 
-A fully grown forest has hundreds of nodes for every training row, so it can be neither collected nor
-broadcast. Each tree is stored as pages of five levels. Scoring joins a row to the page that it has
-reached, walks that page, and so goes on until every row is at a leaf.
+A fully grown forest has hundreds of nodes for every training row, so it can be neither collected
+nor broadcast. Each tree is stored as pages of five levels. Scoring joins a row to the page that it
+has reached, walks that page, and so goes on until every row is at a leaf.
 """
 
 from collections.abc import Mapping, Sequence
@@ -84,7 +84,7 @@ class TreeTable:
         return cls(materialise(pages), bins, trees, depth, gains)
 
     def _walk_page(self, walks: DataFrame, number: int) -> DataFrame:
-        """Move each walk to the ``place`` of its next page, or give it the value of its ``leaf``."""
+        """Move each walk to the ``place`` of its next page, or give it its ``leaf`` value."""
         top = 1 << number * _PAGE_LEVELS
         pages = self.pages.where(f"place BETWEEN {top} AND {2 * top - 1}")
         walks = walks.join(pages, ["split", "tree", "place"], "left").withColumn("at", F.lit(1))
@@ -106,7 +106,10 @@ class TreeTable:
         distinct, seen = measure(binned.select("split", "bins").distinct(), rows="count(*)")
         tasks = task_count(rows.sparkSession, seen["rows"] * self.trees, *_WALKS_PER_TASK)
         walks = distinct.repartition(tasks, "bins").selectExpr(
-            "*", f"explode(sequence(0, {self.trees - 1})) AS tree", "1L AS place", "double(NULL) AS leaf"
+            "*",
+            f"explode(sequence(0, {self.trees - 1})) AS tree",
+            "1L AS place",
+            "double(NULL) AS leaf",
         )
         for number in range(self.depth // _PAGE_LEVELS + 1):
             walks = self._walk_page(walks, number)

@@ -36,7 +36,8 @@ def neighbour_means(
 ) -> DataFrame:
     """Add the number of ``neighbours`` among the rows, and the named means of their columns.
 
-    If a unit has several rows, such as one per month, ``by`` names the columns that tell them apart.
+    If a unit has several rows, such as one per month, ``by`` names the columns that tell them
+    apart.
     """
     theirs = rows.selectExpr(
         "fid AS neighbour_fid", *by, *(f"{column} AS {name}" for name, column in means.items())

@@ -81,11 +81,14 @@ def salts(
     )
 
 
-def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], member: str
+) -> DataFrame:
     """An inner join for keys that may be crowded on both sides, whose output dwarfs its input.
 
-    Adaptive skew handling sees only the input, so such a key would fall to one task. Its rows on the
-    right are dealt into blocks by their ``member`` column, and each block gets a copy of the left's.
+    Adaptive skew handling sees only the input, so such a key would fall to one task. Its rows on
+    the right are dealt into blocks by their ``member`` column, and each block gets a copy of the
+    left's.
     """
     sizes = right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {_BLOCK_ROWS})) AS blocks"))
     crowded, seen = measure(sizes.where("blocks > 1"), keys="count(*)")

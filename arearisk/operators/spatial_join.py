@@ -20,7 +20,7 @@ from arearisk.operators.tiles import (
     cut_tiles,
     position_sql,
 )
-from arearisk.runtime import materialise, measure
+from arearisk.runtime import measure
 from arearisk.schema import POINT_COLUMNS, quoted, require_columns
 
 # The positions of a point relative to a shape that satisfy each predicate.
@@ -129,9 +129,10 @@ class ShapeIndex:
     ) -> DataFrame:
         """Every match, and one row with null shape columns for each point without any.
 
-        The points flow through once. A point's row on the main grid stands for it if nothing matches,
-        so it first asks whether any of the sparse grids has a match. Busy cells of a shuffled grid
-        are found from ``positions``: any cheaper table with about the same coordinates.
+        The points flow through once. A point's row on the main grid stands for it if nothing
+        matches, so it first asks whether any of the sparse grids has a match. Busy cells of a
+        shuffled grid are found from ``positions``: any cheaper table with about the same
+        coordinates.
         """
         test = satisfies(predicate, f"coalesce({_PLAIN_POSITION}, {_GENERAL_POSITION})")
         points = rows = self._own_names(points)

@@ -50,9 +50,9 @@ class UnitIndex:
     ) -> DataFrame:
         """Per grid_id and keys, each named SQL weight summed over the pairs of point and unit row.
 
-        ``sketches`` names HyperLogLog aggregates to take over the same points. A key may also be the
-        point's ``position`` in the unit. If the join has to shuffle, equal points are summed first,
-        which reads them once and leaves one row of a hot location.
+        ``sketches`` names HyperLogLog aggregates to take over the same points. A key may also be
+        the point's ``position`` in the unit. If the join has to shuffle, equal points are summed
+        first, which reads them once and leaves one row of a hot location.
         """
         sketches = sketches or {}
         summed = {name: name for name in weights}, {n: f"hll_union_agg({n})" for n in sketches}

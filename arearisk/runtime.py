@@ -35,7 +35,7 @@ def build_session(app_name: str = "arearisk") -> SparkSession:
 
 
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose streams keep their state in RocksDB. The original is untouched."""
+    """A copy of the session whose streams keep their state in RocksDB."""
     copy = spark.newSession()
     for name, value in (spark.conf.getAll | _STATE_ON_DISK).items():
         if copy.conf.isModifiable(name):
@@ -78,8 +78,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, but as Parquet in the shared folder, which suits the state of a loop.
 
-    A checkpoint inherits its plan's size estimate, and every join multiplies it; after a dozen passes
-    the optimizer would spend minutes on that number. A table starts from its true size.
+    A checkpoint inherits its plan's size estimate, and every join multiplies it; after a dozen
+    passes the optimizer would spend minutes on that number. A table starts from its true size.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)

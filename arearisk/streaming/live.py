@@ -1,8 +1,8 @@
 """Streams that keep monthly counts, features and risk scores current.
 
-A report counts in the month of its date however late it comes, so there is no watermark. The
-stored tables are the state: a batch is summed per unit and month, only the buckets of the units that
-it touches are read, and only the rows that it changes are written.
+A report counts in the month of its date however late it comes, so there is no watermark. The stored
+tables are the state: a batch is summed per unit and month, only the buckets of the units that it
+touches are read, and only the rows that it changes are written.
 """
 
 from pyspark.sql import DataFrame

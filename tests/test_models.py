@@ -121,7 +121,8 @@ def test_a_grown_and_paged_tree_equals_exhaustive_search(spark, depth):
     nodes = nodes.selectExpr("*", "0 AS split", "0 AS tree", "node AS place")
     tree = TreeTable.of(nodes, Bins({ALL_ROWS: [[*range(20)]] * 4}), trees=1)
     scored = tree.predict(rows.selectExpr("0 AS split", "bins AS features", "label"))
-    predicted, expected = dict(tuples(scored, "label", "predicted")), leaf_means(x, y, weight, depth)
+    predicted = dict(tuples(scored, "label", "predicted"))
+    expected = leaf_means(x, y, weight, depth)
     assert [predicted[label] for label in y] == pytest.approx(expected)
     explained = weight @ (expected - np.average(y, weights=weight)) ** 2
     assert sum(tree.gains) == pytest.approx(explained)
@@ -173,7 +174,8 @@ def test_trees_depend_on_neither_row_order_nor_the_last_bits_of_the_scaling(spar
     design = design_of(spark, rows.eval("y = a / (1 + b)"), INPUTS)
     scalings = design.preparation.scalings[ALL_ROWS]
     nudged = [scaling._replace(scale=scaling.scale * (1 + 1e-15)) for scaling in scalings]
-    changed = Design(design.rows.repartition(5, "noise"), "y", Preparation(INPUTS, {ALL_ROWS: nudged}))
+    shuffled = design.rows.repartition(5, "noise")
+    changed = Design(shuffled, "y", Preparation(INPUTS, {ALL_ROWS: nudged}))
     one, other = (
         tuples(RiskModel("", own.preparation, learner(own, trees=8, depth=6)).score(design.rows))
         for own in (design, changed)
@@ -213,7 +215,8 @@ def test_quiet_months_count_and_placeholder_dates_do_not(spark, totals, placehol
     months = pd.date_range(end="2024-12-01", periods=len(totals), freq="MS").date
     monthly = [("a", *pair) for pair in zip(months, totals, strict=True)]
     monthly.append(("a", date(1970, 1, 1), placeholders))
-    unit = spark.range(1).selectExpr("id AS fid", "'a' AS grid_id", *(f"1 AS {f}" for f in FEATURES))
+    ones = [f"1 AS {name}" for name in FEATURES]
+    unit = spark.range(1).selectExpr("id AS fid", "'a' AS grid_id", *ones)
     forecast = forecast_incidents(
         unit,
         small_frame(spark, monthly, "grid_id string, year_month date, monthly_count long"),

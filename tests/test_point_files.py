@@ -64,7 +64,8 @@ def test_odd_layer_records(spark):
 
 def test_the_records_of_one_huge_file_are_shared_out(spark):
     content = "lat,lon\n" + "".join(f"{no},{no * 7919 % 104729}.5\n" for no in range(400_000))
-    points = PointFiles.parse(delivery(spark, content, "lon,lat\n0,-1", layer="bars")).layer_points()
+    both = delivery(spark, content, "lon,lat\n0,-1", layer="bars")
+    points = PointFiles.parse(both).layer_points()
     per_task = points.groupBy(F.spark_partition_id()).agg(F.count("lon"), F.sum("lat")).collect()
     _, sizes, sums = zip(*per_task, strict=True)
     assert (sum(sizes), sum(sums)) == (400_001, sum(range(-1, 400_000)))
@@ -80,7 +81,7 @@ def test_files_on_disk_keep_their_own_column_order(spark, tmp_path):
 
 
 def test_a_layer_is_read_by_the_first_whole_pair_of_names(spark):
-    contents = ("latitude,longitude,lat,lon\n1,2,3,4", "lat,longitude,latitude\n5,6,7", "Latitude,lon")
+    contents = ("latitude,longitude,lat,lon\n1,2,3,4", "lat,longitude,latitude\n5,6,7", "Lat,lon")
     names = [POINT_COLUMNS, ("latitude", "longitude")]
     parsed = PointFiles.parse(delivery(spark, *contents, layer="bars"), names)
     assert tuples(parsed.layer_points(), "lat", "lon") == [(3, 4), (7, 6)]
@@ -103,7 +104,8 @@ def test_further_date_formats_are_tried_in_order_after_the_standard_ones(spark):
 
 
 def test_a_large_csv_without_line_breaks_is_split(spark, small_tables, tmp_path):
-    (tmp_path / "all.csv").write_text(",".join(INCIDENT_COLUMNS) + "\n1,a,2024-01-05,1,2,b" * 500_000)
+    records = "\n1,a,2024-01-05,1,2,b" * 500_000
+    (tmp_path / "all.csv").write_text(",".join(INCIDENT_COLUMNS) + records)
     paths = [f"{tmp_path}/all.csv"] * 4 + [f"{small_tables}/spatial_units.parquet"]
     incidents = read_paths(spark, *paths, Conventions(multi_line=False)).incidents
     per_task = [row[1] for row in incidents.groupBy(F.spark_partition_id()).count().collect()]

@@ -146,8 +146,9 @@ def test_graph_forecast_beats_simple_guesses_on_the_held_out_month(spark, tables
 
 
 def test_graph_forecast_beats_the_month_before_on_rolling_origins(spark, tables):
+    city = read_city(spark, tables)
     for month in (3, 6, 9):
-        found = forecast_next_month(read_city(spark, tables), date(2023, 1, 1), date(2024, month, 1))
+        found = forecast_next_month(city, date(2023, 1, 1), date(2024, month, 1))
         known = as_pandas(found).dropna()
         error = np.abs(known.actual - known.predicted).mean()
         assert error < np.abs(known.actual - known.previous_count).mean()

@@ -40,7 +40,8 @@ def test_points_are_read_once_with_two_grids(spark, broadcast_bytes):
 
 
 def test_a_deliverys_contents_are_scanned_once(spark, small_tables):
-    tables = [spark.read.parquet(f"{small_tables}/{kind}_files.parquet") for kind in ("unit", "point")]
+    names = ("unit_files", "point_files")
+    tables = [spark.read.parquet(f"{small_tables}/{name}.parquet") for name in names]
     counted, reads = zip(*map(counting_reads, tables), strict=True)
     towns, rejected = read_delivery(*counted)
     assert features_of(towns).collect()

@@ -68,6 +68,7 @@ def fit_boosted_trees(
         # MLlib would round a share up, which for a few features means no sampling at all.
         featureSubsetStrategy=str(max(1, int(feature_share * len(design.preparation.features)))),
         maxBins=bins,
+        checkpointInterval=5,
         seed=seed,
     )
     spark, training = design.rows.sparkSession, design.training()

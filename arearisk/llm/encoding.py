@@ -95,6 +95,8 @@ class Encoder:
             self._ids = self._ids[: self._offsets[-1]]
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        # Arrow would hold on to the hash table's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         self._pieces, new = numbered.dictionary, numbered.dictionary[known:]
         calls = (new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL))
         encoded = (self._ids_of(call.to_pylist()) for call in calls)

@@ -40,7 +40,7 @@ _MARK = b"EFT1"
 
 _SHARD_DOCUMENTS = 1 << 18
 _TEXT_BYTES_PER_TASK = (2 << 20, 160 << 20)
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _IDS_PER_READ = 1 << 21
 
 

@@ -18,6 +18,7 @@ import io
 import os
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain, count
 from pathlib import Path
 
@@ -99,6 +100,21 @@ def _write_shard(uri: str, encoded: Iterator[tuple], id_bytes: int, shard_tokens
     return {"documents": documents, "tokens": tokens}
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand texts to Python a slice at a time. No job's result depends on the batch size.
+
+    A batch is held several times over outside the heap, beside the tokenizer and the sorted texts.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, _SLICE_BYTES * 15 // 16)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 26
 ) -> str:
@@ -136,7 +152,7 @@ def write_tokens(
         .repartitionByRange(task_count(spark, size, *_TEXT_BYTES_PER_TASK), *keys)
         .sortWithinPartitions(*keys)
     )
-    with next_version(spark, path) as folder:
+    with next_version(spark, path) as folder, _small_batches(spark):
         root = qualified(spark, folder)
         shards = materialise(ordered.mapInArrow(write, "shard string, documents long, tokens long"))
         start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")

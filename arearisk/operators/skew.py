@@ -123,15 +123,21 @@ class Lookup:
         if most_bytes > broadcast_bytes:
             table, size = measure(table, bytes=f"coalesce(sum({row_bytes(table)}), 0)")
             most_bytes = size["bytes"]
-        self._table, self._keys, self._small = table, list(keys), most_bytes <= broadcast_bytes
+        self._table, self._keys = table, list(keys)
+        self.is_broadcast = most_bytes <= broadcast_bytes
 
-    def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
-        if self._small:
+    def onto(
+        self, rows: DataFrame, how: str = "inner", weighed: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
+
+        A shuffled join looks for hot keys first: in ``weighed`` if given, else in the rows.
+        """
+        if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
         types = dict(rows.dtypes)
         keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in self._keys)
-        dealt, listed = salts(rows, keys, keys)
+        dealt, listed = salts(rows, keys, keys, weighed)
         salt = unused_name([*rows.columns, *self._table.columns], "salt")
         table = self._table.selectExpr("*", f"{listed} AS {salt}").hint("merge")
         joined = rows.selectExpr("*", f"{dealt} AS {salt}").join(table, [*self._keys, salt], how)

@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -34,15 +34,31 @@ def build_session(app_name: str = "arearisk") -> SparkSession:
     )
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose streams keep their state in RocksDB."""
+def _session_copy(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     copy = spark.newSession()
-    for name, value in (spark.conf.getAll | _STATE_ON_DISK).items():
+    for name, value in (spark.conf.getAll | settings).items():
         if copy.conf.isModifiable(name):
             copy.conf.set(name, value)
     return copy
 
 
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in RocksDB."""
+    return _session_copy(spark, _STATE_ON_DISK)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The same rows under other SQL settings, which the session's other jobs do not see."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    shared_folder(spark)
+    rows.createGlobalTempView(view)
+    try:
+        return _session_copy(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs inside one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,10 +1,11 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and whose settings a job changes."""
 
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
-from arearisk.runtime import materialise, scratch_folder, shared_folder
+from arearisk.runtime import materialise, scratch_folder, shared_folder, with_settings
 
 
 def session_without_a_shared_folder(master):
@@ -32,3 +33,19 @@ def test_a_local_session_gets_a_temporary_folder():
     spark = session_without_a_shared_folder("local[2]")
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_jobs_own_settings_reach_its_tasks_and_no_others(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    def largest_batch(rows):
+        return max(materialise(rows.mapInArrow(sizes, "n long")).collect()).n
+
+    rows = spark.range(0, 1000, 1, 1).selectExpr("repeat('x', 1000) AS text")
+    bounded = with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": 10_000})
+    assert largest_batch(bounded) <= 11
+    assert largest_batch(rows) == 1000
+    zone = "spark.sql.session.timeZone"
+    assert bounded.sparkSession.conf.get(zone) == spark.conf.get(zone)
+    assert not spark.catalog.listTables("global_temp", "rows_*")

@@ -13,20 +13,31 @@ from arearisk.schema import unused_name
 BROADCAST_BYTES = 48 << 20
 
 
+def lookup_of(table: DataFrame, key: str) -> Lookup:
+    """Measure a table that is to be joined by its key."""
+    return Lookup(table, [key], BROADCAST_BYTES)
+
+
 def join_table(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a table onto rows of which many may share one key."""
-    return Lookup(table, [key], BROADCAST_BYTES).onto(rows, how)
+    return lookup_of(table, key).onto(rows, how)
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
+def look_up(
+    rows: DataFrame, key: Column, table: DataFrame, known_keys: DataFrame | None = None
+) -> tuple[DataFrame, str]:
     """The rows with one more column, and its name, which clashes with none of theirs.
 
     ``table`` has two columns, unique keys and their values. The new column holds the value for the
     row's key, or null. Keys that are structs match even where their fields are null.
+
+    ``known_keys`` is one column in which an earlier pass noted the rows' keys. Hot keys are then
+    found there, which spares a scan of the texts.
     """
-    key_name, value_name = (unused_name(rows.columns, stem) for stem in ("key", "value"))
-    joined = join_table(rows.withColumn(key_name, key), table.toDF(key_name, value_name), key_name)
-    return joined.drop(key_name), value_name
+    name, value_name = (unused_name(rows.columns, stem) for stem in ("key", "value"))
+    weighed = None if known_keys is None else known_keys.toDF(name)
+    lookup = lookup_of(table.toDF(name, value_name), name)
+    return lookup.onto(rows.withColumn(name, key), "left", weighed).drop(name), value_name
 
 
 def document_key() -> Column:

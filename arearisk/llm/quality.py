@@ -1,6 +1,6 @@
 """Quality rules whose thresholds are learnt for each language and source.
 
-Every document is measured once. The measures are summed into quantile sketches, each group's limits
+Every document is measured. The measures are summed into quantile sketches, each group's limits
 are read from its sketches, and the limits are joined back. What is usual for a source of code or a
 language of long words is thus not held against it. Only built-in Spark functions are used.
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.llm import quantile_sketch
-from arearisk.llm.joins import document_key, join_table, look_up
+from arearisk.llm.joins import document_key, join_table, lookup_of
 from arearisk.runtime import materialise
+from arearisk.schema import unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -69,8 +70,8 @@ def _row_key() -> Column:
     return F.struct(document_key().alias("document"), "lang", "source")
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """Per row, its ``key`` and the counts that the rules are made of.
+def measure_documents(docs: DataFrame, key: Column) -> DataFrame:
+    """Per row, the counts that the rules are made of, and a ``key`` with its language and source.
 
     Repeated three-word windows are found inside the row by sorting. Sorting integers, each a
     window's hash and position, leaves a few suspects; only those are sorted by their words.
@@ -83,7 +84,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     covered = f"""transform({_beside_equal("windows", "{}.phrase")},
                             x -> array(x.at, x.at + 1, x.at + 2))"""
     return (
-        docs.select(_row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+        docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
         .withColumn("hashes", F.expr(f"sort_array({hashes})"))
@@ -139,17 +140,23 @@ def thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _measures(docs: DataFrame, key: Column, rules: QualityRules) -> DataFrame:
     failed = f"""n_words < {rules.least_words}
                  OR 100 * n_repeat_words > {rules.most_repeated_percent} * n_words"""
-    measures = materialise(measure_documents(docs).withColumn("base_failed", F.expr(failed)))
+    return measure_documents(docs, key).withColumn("base_failed", F.expr(failed))
+
+
+def _limits(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row for each group of ``peers``, with its ``limits`` by signal."""
     sketches = materialise(signal_sketches(measures.where("NOT base_failed"), rules))
-    limits = (
+    return (
         thresholds(sketches, rules)
         .groupBy(F.struct("lang", "source").alias("peers"))
         .agg(F.expr("map_from_entries(collect_list(struct(signal, struct(low, high)))) AS limits"))
     )
 
+
+def _verdicts(measures: DataFrame, limits: DataFrame, rules: QualityRules) -> DataFrame:
     def outlier(signal: Signal) -> Column:
         own = F.col("limits")[signal.name]
         usual = F.try_divide(signal.count, signal.per).between(own.low, own.high)
@@ -165,13 +172,24 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: ``doc_id``, its counts, ``base_failed``, ``kept`` and the signals out of limits."""
-    return _verdicts(docs, rules).select(
+    measures = materialise(_measures(docs, _row_key(), rules))
+    return _verdicts(measures, _limits(measures, rules), rules).select(
         "key.document.doc_id", *COUNTS, "base_failed", "kept", "outliers"
     )
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that the rules keep, unchanged."""
-    rejected = _verdicts(docs, rules).where("NOT kept").select("key", "kept").distinct()
-    judged, verdict = look_up(docs, _row_key(), rejected)
-    return judged.where(F.isnull(verdict)).drop(verdict)
+    """The rows that the rules keep, unchanged.
+
+    A verdict depends only on the row and its group's limits. So where the rejected keys are too
+    many to broadcast, the rows are measured again where they lie rather than shuffled to the keys.
+    """
+    measures = materialise(_measures(docs, _row_key(), rules))
+    limits, key = _limits(measures, rules), unused_name(docs.columns, "key")
+    keys = _verdicts(measures, limits, rules).where("NOT kept").select(F.col("key").alias(key))
+    rejected = lookup_of(keys.distinct(), key)
+    if rejected.is_broadcast:
+        return rejected.onto(docs.withColumn(key, _row_key()), "left_anti").drop(key)
+    # The generator keeps the optimizer from copying the measuring into each term of the filter.
+    again = _measures(docs, F.struct("*"), rules).select(F.inline_outer(F.array(F.struct("*"))))
+    return _verdicts(again, limits, rules).where("kept").select("key.*")

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from arearisk.llm import quantile_sketch, queries
+from arearisk.llm import quality, quantile_sketch, queries
 from arearisk.llm.quality import COUNTS, judge_quality, keep_good_documents
+from arearisk.operators.skew import Lookup
 from arearisk.runtime import small_frame
+from arearisk.sources.tables import read_table
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordered, prose, table_rows
 
@@ -66,5 +68,16 @@ def test_odd_rows(odd, no_broadcasts):
     assert assert_columns_survive(keep_good_documents(odd), odd) == ordered(long_enough)
 
 
+def test_many_rejections_change_no_verdict_and_shuffle_no_text(spark, tables, monkeypatch, capsys):
+    docs = read_table(spark, tables, "documents")
+    expected = ordered(docs.join(judge_quality(docs).where("kept"), "doc_id", "left_semi"))
+    assert ordered(keep_good_documents(docs)) == expected
+    monkeypatch.setattr(quality, "lookup_of", lambda table, key: Lookup(table, [key], 0))
+    kept = keep_good_documents(docs)
+    assert ordered(kept) == expected
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_no_rows(empty):
     assert judge_quality(empty).collect() == []

@@ -2,8 +2,9 @@
 
 Each task cuts its documents into shards of a few megabytes and indexes their words. The benchmark's
 windows are searched backwards in each index, their occurrences are located, and overlapping ones
-are merged into spans to remove. The corpus is never shuffled. The benchmark is sent to the tasks in
-blocks of bounded size, with one pass over the corpus for each block.
+are merged into spans to remove. The benchmark is sent to the tasks in blocks of bounded size, with
+one pass over the corpus for each. One block needs no shuffle. With more, each earlier pass stores
+only its hits, never the texts, and those are joined to the last pass.
 
 A to Z are lower-cased; words are runs of letters, digits and characters beyond ASCII. A window is a
 fixed number of consecutive words of an item, or all of a shorter item. Null and empty texts have no
@@ -15,6 +16,7 @@ whatever its id. With no items all documents are clean, and no documents give no
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from arearisk.llm.arrays import PLAIN_WORD, offsets_of, plain_words, ranges, text_slices
 from arearisk.llm.fm_index import FMIndex
+from arearisk.llm.joins import document_key, look_up
 from arearisk.runtime import materialise, measure
 from arearisk.schema import unused_name
 
@@ -89,7 +92,7 @@ class _Windows:
 def _merged_hits(text: pa.Scalar, covered: np.ndarray, items: set[str], known: dict | None) -> dict:
     """What one block found in a document, joined with what earlier blocks found."""
     known = known or {"n_words": len(covered), "items": [], "spans": []}
-    if not items:
+    if not items and not known["items"]:
         return known
     for span in known["spans"]:
         covered[span["first_word"] : span["end_word"]] = True
@@ -102,7 +105,7 @@ def _merged_hits(text: pa.Scalar, covered: np.ndarray, items: set[str], known: d
     return known | {"items": sorted(items.union(known["items"])), "spans": spans}
 
 
-def _search_block(block: Broadcast, rule: ContaminationRule, earlier: str) -> Column:
+def _search_block(block: Broadcast, rule: ContaminationRule, earlier: Column) -> Column:
     @F.arrow_udf(_HITS)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         windows = _Windows(block.value, rule.window_words)
@@ -123,14 +126,25 @@ def _with_hits(
         benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text"),
         bytes="coalesce(sum(16 + octet_length(item_id) + coalesce(octet_length(text), 0)), 1)",
     )
-    blocks, hits = math.ceil(size["bytes"] / rule.block_bytes), unused_name(docs.columns, "hits")
-    docs = docs.withColumn(hits, F.lit(None).cast(_HITS))
-    for number in range(blocks):
+    blocks, nothing = math.ceil(size["bytes"] / rule.block_bytes), F.lit(None).cast(_HITS)
+
+    def search(number: int, earlier: Column) -> Column:
         block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").distinct()
         sent = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-        docs = materialise(docs) if number else docs
-        docs = docs.withColumn(hits, _search_block(sent, rule, hits))
-    return docs, hits
+        return _search_block(sent, rule, earlier)
+
+    def stored_hits(number: int) -> DataFrame:
+        found = docs.select(document_key().alias("key"), search(number, nothing).alias("hits"))
+        return materialise(found.where("size(hits.items) > 0").select("key", "hits.*").distinct())
+
+    if blocks == 1:
+        hits = unused_name(docs.columns, "hits")
+        return docs.withColumn(hits, search(0, nothing)), hits
+    together = """struct(max(n_words) AS n_words, flatten(collect_list(items)) AS items,
+                         flatten(collect_list(spans)) AS spans)"""
+    stored = reduce(DataFrame.union, map(stored_hits, range(1, blocks)))
+    marked, hits = look_up(docs, document_key(), stored.groupBy("key").agg(F.expr(together)))
+    return marked.withColumn(hits, search(0, F.col(hits).cast(_HITS))), hits
 
 
 def _hit_words(hits: str) -> Column:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from arearisk.llm import queries
+from arearisk.llm import decontamination, queries
 from arearisk.llm.decontamination import ContaminationRule, decontaminate, find_contamination
 from arearisk.llm.fm_index import FMIndex, suffix_array
 from arearisk.runtime import small_frame
@@ -62,6 +62,21 @@ def test_small_shards_and_blocks_change_nothing(spark):
     assert ordered(split) == ordered(whole)
 
 
+def test_several_blocks_store_hits_and_no_texts(spark, odd, empty, no_broadcasts, monkeypatch):
+    def noting_columns(rows):
+        stored.update(rows.columns)
+        return rows.checkpoint()
+
+    words, stored = prose(1, 80).split(), set()
+    items = [(no, " ".join(words[9 * no : 9 * no + 15])) for no in range(6)]
+    listed, rule = benchmark(spark, [*items, (9, prose(4, 30))]), ContaminationRule(block_bytes=300)
+    monkeypatch.setattr(decontamination, "materialise", noting_columns)
+    split = assert_columns_survive(decontaminate(odd, listed, rule), odd)
+    assert split == assert_columns_survive(decontaminate(odd, listed), odd)
+    assert stored == {"key", "n_words", "items", "spans"}
+    assert find_contamination(empty, listed, rule).collect() == []
+
+
 def test_heavy_quotes_go_and_light_ones_are_cut(spark):
     item = prose(0, 13)
     first, second = item.rsplit(" ", 1)

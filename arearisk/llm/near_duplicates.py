@@ -5,7 +5,8 @@ segments. A differing bit moves one coordinate by one, so the Manhattan distance
 lower bound of their fingerprints' Hamming distance. For the range join each point visits the cells
 within half the allowed distance, rounded up, and two points in range always meet in a cell halfway.
 Those that meet are verified bit by bit. Equal fingerprints take part once, however many copies
-there are.
+there are. In a very large corpus unrelated points would meet too often, so it gets a finer grid, of
+32 segments of 2 bits. Both grids find the same links.
 
 A null or empty text has fingerprint zero, which links like any other. Repeated rows are copies like
 any others, and rows that share an id are grouped each by its own text. A null id names a group only
@@ -26,9 +27,12 @@ from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
 from arearisk.runtime import materialise, measure
 
 _SEED = 42
-_SEGMENT_BITS = 4
 _SLICE_BYTES = 1 << 20
 
+# Two unrelated points share a cell once in 2**30 times on the coarse grid and once in 2**45 on the
+# fine one, where a point visits half as many cells again. Beyond this many points, that pays.
+_COARSE_GRID_POINTS = 1 << 28
+
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     words = text.lower().split()
@@ -55,44 +59,56 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def grid_point(bits: str) -> str:
+def grid_point(bits: str, segment_bits: int) -> str:
     """SQL for a fingerprint's point, with each coordinate held in the bits of its own segment."""
-    lowest = sum(1 << shift for shift in range(0, 64, _SEGMENT_BITS))
-    return " + ".join(f"(shiftright({bits}, {bit}) & {lowest})" for bit in range(_SEGMENT_BITS))
+    lowest = sum(1 << shift for shift in range(0, 64, segment_bits))
+    first, *others = (f"(shiftright({bits}, {bit}) & {lowest})" for bit in range(segment_bits))
+    # The sum is unsigned. With the sign bit flipped meanwhile, it cannot overflow.
+    sign = "shiftleft(1L, 63)"
+    return f"(({first} ^ {sign}) + {' + '.join(others)}) ^ {sign}"
 
 
-def grid_cells(point: str, radius: int) -> str:
+def grid_cells(point: str, radius: int, segment_bits: int) -> str:
     """SQL for the cells within a Manhattan distance of the point; null for those off the grid."""
     if radius == 0:
         return f"array({point})"
     if radius > 1:
-        inner = f"array_compact({grid_cells(point, radius - 1)})"
-        return f"array_distinct(flatten(transform({inner}, cell -> {grid_cells('cell', 1)})))"
+        inner = f"array_compact({grid_cells(point, radius - 1, segment_bits)})"
+        around = grid_cells("cell", 1, segment_bits)
+        return f"array_distinct(flatten(transform({inner}, cell -> {around})))"
     cells = [point]
-    for shift in range(0, 64, _SEGMENT_BITS):
-        count = f"(shiftright({point}, {shift}) & {(1 << _SEGMENT_BITS) - 1})"
-        cells.append(f"IF({count} > 0, {point} - {1 << shift}L, NULL)")
-        cells.append(f"IF({count} < {_SEGMENT_BITS}, {point} + {1 << shift}L, NULL)")
+    for shift in range(0, 64, segment_bits):
+        count = f"(shiftright({point}, {shift}) & {(1 << segment_bits) - 1})"
+        for edge, step in ((0, -1), (segment_bits, 1)):
+            moved = f"{point} ^ shiftleft({count} ^ ({count} + {step}), {shift})"
+            cells.append(f"IF({count} = {edge}, NULL, {moved})")
     return f"array({', '.join(cells)})"
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
+def fingerprint_links(
+    prints: DataFrame, max_bits: int, part_rows: int = PART_ROWS, segment_bits: int = 4
+) -> DataFrame:
     """Links of ``node`` and ``other`` that connect all rows with a close ``fingerprint``."""
-    points = prints.withColumn("point", F.expr(grid_point("fingerprint")))
-    return close_clusters(points, grid_cells("point", (max_bits + 1) // 2), max_bits, part_rows)
+    points = prints.withColumn("point", F.expr(grid_point("fingerprint", segment_bits)))
+    cells = grid_cells("point", (max_bits + 1) // 2, segment_bits)
+    return close_clusters(points, cells, max_bits, part_rows)
+
+
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    bits = fingerprint("text", shingle_words)
+    return materialise(docs.select(document_key().alias("key"), bits.alias("fingerprint")))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+def _with_leaders(prints: DataFrame, max_bits: int) -> DataFrame:
     """Per row: its ``key``, ``fingerprint`` and the key of its group's ``leader``, if any."""
-    prints = materialise(
-        docs.select(
-            document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
-        )
+    variants, seen = measure(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows")),
+        points="count(*)",
     )
-    variants = materialise(
-        prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
-    ).withColumn("node", F.col("fingerprint"))
-    leaders = group_leaders(variants, fingerprint_links(variants, max_bits))
+    variants = variants.withColumn("node", F.col("fingerprint"))
+    segment_bits = 4 if seen["points"] <= _COARSE_GRID_POINTS else 2
+    links = fingerprint_links(variants, max_bits, segment_bits=segment_bits)
+    leaders = group_leaders(variants, links)
     return join_table(prints, leaders.select("fingerprint", "leader"), "fingerprint")
 
 
@@ -102,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Fingerprints that differ in ``max_bits`` bits or fewer are linked, and the component's id is the
     smallest doc_id that a chain of links leads to.
     """
-    return _with_leaders(docs, shingle_words, max_bits).selectExpr(
+    return _with_leaders(_fingerprints(docs, shingle_words), max_bits).selectExpr(
         "key.doc_id", "fingerprint", "coalesce(leader, key).doc_id AS component_id"
     )
 
@@ -112,10 +128,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Of several rows with that id and text, the one whose JSON sorts first stays.
     """
-    grouped = _with_leaders(docs, shingle_words, max_bits).where("leader IS NOT NULL")
+    prints = _fingerprints(docs, shingle_words)
+    grouped = _with_leaders(prints, max_bits).where("leader IS NOT NULL")
     rows = grouped.groupBy("key", F.expr("key = leader AS leads")).count()
     surplus, seen = measure(rows.where("count > 1 OR NOT leads"), leaders="count_if(leads)")
-    marked, leads = look_up(docs, document_key(), surplus.select("key", "leads"))
+    marked, leads = look_up(docs, document_key(), surplus.drop("count"), prints.select("key"))
     kept = marked.where(F.isnull(leads)).drop(leads)
     if not seen["leaders"]:
         return kept

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from arearisk.llm import queries
+from arearisk.llm import near_duplicates, queries
 from arearisk.llm.hamming import majority_bits
 from arearisk.llm.near_duplicates import (
     drop_near_duplicates,
     fingerprint_links,
+    grid_cells,
+    grid_point,
     near_duplicate_groups,
 )
 from arearisk.operators.components import component_roots
@@ -33,8 +35,11 @@ def test_the_sample_corpus(spark, tables):
     assert found == ordered((no, f"{bits:016x}", group) for no, bits, group in expected)
 
 
-@pytest.mark.parametrize(("max_bits", "part_rows"), [(1, 1024), (2, 1024), (2, 8), (3, 1024)])
-def test_no_link_is_lost_in_chains_or_crowds(spark, max_bits, part_rows):
+@pytest.mark.parametrize(
+    ("max_bits", "part_rows", "segment_bits"),
+    [(1, 1024, 4), (2, 1024, 4), (2, 8, 4), (3, 1024, 4), (2, 1024, 2), (2, 8, 2)],
+)
+def test_no_link_is_lost_in_chains_or_crowds(spark, max_bits, part_rows, segment_bits):
     dice = random.Random(2)
     prints = [0, -1, -(2**63), *(dice.getrandbits(64) - 2**63 for _ in range(20))]
     for _ in range(500):
@@ -44,14 +49,25 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, max_bits, part_rows):
     prints = sorted(set(prints))
     members = plain.groups(prints, lambda a, b: ((a ^ b) % 2**64).bit_count() <= max_bits)
     rows = small_frame(spark, [(bits, bits) for bits in prints], "node long, fingerprint long")
-    links = fingerprint_links(rows, max_bits, part_rows).checkpoint()
+    links = fingerprint_links(rows, max_bits, part_rows, segment_bits).checkpoint()
     expected = [(bits, prints[own[0]]) for bits, own in zip(prints, members) if len(own) > 1]
     assert ordered(component_roots(links)) == ordered(expected)
     sizes = links.select("cluster", "node").distinct().groupBy("cluster").count().collect()
     assert max(size for _, size in sizes) <= 4 * part_rows
 
 
-def test_a_chain_of_small_edits_is_one_group(spark):
+def test_unrelated_fingerprints_hardly_ever_meet_on_the_fine_grid(spark):
+    def shared_cells(segment_bits):
+        points = spark.range(20_000).selectExpr(f"{grid_point('xxhash64(id)', segment_bits)} AS p")
+        cells = points.selectExpr(f"explode_outer({grid_cells('p', 1, segment_bits)}) AS cell")
+        return cells.dropna().groupBy("cell").count().where("count > 1").count()
+
+    assert shared_cells(2) < 5 < 50 < shared_cells(4)
+
+
+@pytest.mark.parametrize("coarse_grid_points", [1000, 0])
+def test_a_chain_of_small_edits_is_one_group(spark, monkeypatch, coarse_grid_points):
+    monkeypatch.setattr(near_duplicates, "_COARSE_GRID_POINTS", coarse_grid_points)
     words, texts = prose(0, 3000).split(), []
     for no in range(40):
         words[70 * no] = "edited"

@@ -18,7 +18,6 @@ import io
 import os
 import struct
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import chain, count
 from pathlib import Path
 
@@ -32,7 +31,7 @@ from arearisk.llm import task_files
 from arearisk.llm.arrays import offsets_of, text_slices
 from arearisk.llm.elias_fano import EliasFano
 from arearisk.llm.encoding import Encoder
-from arearisk.runtime import materialise, task_count
+from arearisk.runtime import materialise, task_count, with_settings
 from arearisk.sources.storage import latest_version, next_version, qualified
 
 # The format's mark, the bytes of an id, the documents without a doc_id, and the first doc_id.
@@ -44,6 +43,9 @@ _TEXT_BYTES_PER_TASK = (2 << 20, 160 << 20)
 _SLICE_BYTES = 4 << 20
 _IDS_PER_READ = 1 << 21
 
+# A batch is held several times over outside the heap, beside the tokenizer and the sorted texts.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES * 15 // 16}
+
 
 class TokenShard:
     """Random access to the documents of one shard, given its URI without the suffix."""
@@ -100,21 +102,6 @@ def _write_shard(uri: str, encoded: Iterator[tuple], id_bytes: int, shard_tokens
     return {"documents": documents, "tokens": tokens}
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have Spark hand texts to Python a slice at a time. No job's result depends on the batch size.
-
-    A batch is held several times over outside the heap, beside the tokenizer and the sorted texts.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, _SLICE_BYTES * 15 // 16)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 26
 ) -> str:
@@ -148,11 +135,12 @@ def write_tokens(
     # The further keys let even a flood of one id, or of one row, be cut into several ranges.
     keys = ("doc_id", "text_hash", "origin")
     ordered = (
-        texts.selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
+        with_settings(texts, _SMALL_BATCHES)
+        .selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
         .repartitionByRange(task_count(spark, size, *_TEXT_BYTES_PER_TASK), *keys)
         .sortWithinPartitions(*keys)
     )
-    with next_version(spark, path) as folder, _small_batches(spark):
+    with next_version(spark, path) as folder:
         root = qualified(spark, folder)
         shards = materialise(ordered.mapInArrow(write, "shard string, documents long, tokens long"))
         start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")

@@ -5,6 +5,7 @@ Two extension fields carry page ids: ``WARC-Page-ID`` and ``WARC-Refers-To-Page-
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -12,6 +13,7 @@ from urllib.parse import quote
 
 GZIP = 16 + zlib.MAX_WBITS
 _BREAK = b"\r\n\r\n"
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -70,6 +72,20 @@ def _declared_sha1(fields: dict[str, str]) -> str | None:
     return digest.lower() if len(digest) == 40 else base64.b32decode(digest, casefold=True).hex()
 
 
+def _without_chunking(body: bytes) -> bytes:
+    """The content of a chunked HTTP body. Some crawlers store it joined; it then stays as it is."""
+    chunks, at = [], 0
+    while head := _CHUNK_HEAD.match(body, at):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[head.end() : end])
+        at = end + 2
+    return body
+
+
 def unpack(data: bytes) -> dict:
     """The fields of one record, gzipped or not.
 
@@ -83,6 +99,8 @@ def unpack(data: bytes) -> dict:
     http, payload = {}, rest[:length]
     if fields.get("content-type", "").startswith("application/http"):
         http, payload = _head_and_rest(payload)
+    if http.get("transfer-encoding", "").lower().endswith("chunked"):
+        payload = _without_chunking(payload)
     revisit = fields.get("warc-type") == "revisit"
     return {
         "page_id": _number(fields, "warc-page-id"),

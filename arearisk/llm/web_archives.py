@@ -14,6 +14,7 @@ records. A damaged package stops the job and is named.
 import hashlib
 import json
 import math
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -135,13 +136,22 @@ def written_packages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest").select(uri.alias("package"))
 
 
+def found_packages(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of each ``package`` named ``*.wacz`` under a path, such as a crawler's output.
+
+    Spark lists the files and reads none of them.
+    """
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("package"))
+
+
 @contextmanager
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
     with task_files.open_file(uri) as file:
         try:
             yield file
-        except (ValueError, zlib.error) as error:
-            raise ValueError(f"Cannot read {uri}: {error}") from error
+        except (ValueError, KeyError, struct.error, zlib.error) as error:
+            raise ValueError(f"Cannot read {uri}: {error!r}") from error
 
 
 def _inflated(chunks: Iterator[bytes], form: int) -> Iterator[bytes]:
@@ -225,9 +235,15 @@ def read_records(index: DataFrame) -> DataFrame:
 
 
 def with_revisited_payloads(records: DataFrame) -> DataFrame:
-    """Fill each revisit's ``payload`` from its response, if that is among the records."""
-    referred = records.selectExpr("refers_to_record AS record_id").dropna().distinct()
-    responses = join_table(records.where("payload IS NOT NULL"), referred, "record_id", "left_semi")
-    payloads = responses.select("record_id", "payload").dropDuplicates(["record_id"])
-    filled, payload = look_up(records, F.col("refers_to_record"), payloads)
+    """Fill each revisit's ``payload`` from its response, if that is among the records.
+
+    A revisit that names no record, as those of many crawlers do not, is matched by its digest.
+    """
+    wanted = F.expr("IF(record_type = 'revisit', nvl(refers_to_record, payload_digest), NULL)")
+    referred = records.select(wanted.alias("name")).dropna().distinct()
+    offered = records.where("payload IS NOT NULL").selectExpr(
+        "explode(array(record_id, payload_digest)) AS name", "payload"
+    )
+    payloads = join_table(offered, referred, "name", "left_semi").dropDuplicates(["name"])
+    filled, payload = look_up(records, wanted, payloads)
     return filled.withColumn("payload", F.coalesce("payload", payload)).drop(payload)

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
-from arearisk.llm.task_files import read_fields
-
 STORED = 0
 
 # Signatures and layouts of the format's records. Fields that are not needed are skipped.
@@ -27,9 +25,15 @@ class Member:
     size: int
 
 
-def _record(file: pa.NativeFile, offset: int, signature: bytes, layout: str) -> list[int]:
+def _stretch(file: pa.NativeFile, offset: int, size: int) -> bytes:
+    if offset + size > file.size():
+        raise ValueError("The ZIP directory points beyond the end of the file")
     file.seek(offset)
-    found, *fields = read_fields(file, layout)
+    return file.read(size)
+
+
+def _record(file: pa.NativeFile, offset: int, signature: bytes, layout: str) -> list[int]:
+    found, *fields = struct.unpack(layout, _stretch(file, offset, struct.calcsize(layout)))
     if found != signature:
         raise ValueError("The ZIP directory is damaged")
     return fields
@@ -58,7 +62,10 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
     while len(extra) >= 4:
         tag, size = struct.unpack_from("<HH", extra)
         if tag == _ZIP64_EXTRA:
-            wide = iter(struct.unpack_from(f"<{size // 8}Q", extra, 4))
+            wanted = values.count(_IN_ZIP64_EXTRA)
+            if 8 * wanted > min(size, len(extra) - 4):
+                raise ValueError("A ZIP64 field is cut off")
+            wide = iter(struct.unpack_from(f"<{wanted}Q", extra, 4))
             return [next(wide) if value == _IN_ZIP64_EXTRA else value for value in values]
         extra = extra[4 + size :]
     return values
@@ -67,7 +74,7 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
 def members(file: pa.NativeFile) -> dict[str, Member]:
     """The archive's members by name."""
     entries, directory_bytes, directory_offset = _central_directory(file)
-    directory = pa.BufferReader(file.read_at(directory_bytes, directory_offset))
+    directory = pa.BufferReader(_stretch(file, directory_offset, directory_bytes))
     found = {}
     for _ in range(entries):
         method, packed, plain, *lengths, header = _record(

@@ -5,14 +5,16 @@ import hashlib
 import io
 import json
 import zipfile
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from arearisk.llm import queries, zip_directory
+from arearisk.llm import queries, warc_records, zip_directory
 from arearisk.llm.web_archives import (
+    found_packages,
     read_index,
     read_records,
     with_revisited_payloads,
@@ -102,3 +104,54 @@ def test_a_package_of_another_writer_and_a_damaged_one(spark, tmp_path):
     (tmp_path / "cut.wacz").write_bytes((tmp_path / "other.wacz").read_bytes()[:-30])
     with pytest.raises(PythonException, match="Cannot read .*cut.wacz"):
         read_index(packages(spark, tmp_path / "cut.wacz")).collect()
+
+
+def crawled(kind: str, body: bytes, payload: bytes = b"") -> bytes:
+    """A record of a chunked HTTP response that names no other record."""
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body
+    fields = [
+        f"WARC-Type: {kind}",
+        f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
+        "Content-Type: application/http; msgtype=response",
+        f"Content-Length: {len(block)}",
+    ]
+    return "\r\n".join(["WARC/1.0", *fields, "", ""]).encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"2;note\r\nhe\r\nA\r\nllo\r\n0\r\nyo\r\n0\r\nLate: 1\r\n\r\n", b"hello\r\n0\r\nyo"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined</p>", b"<p>joined</p>"),
+        (b"face\r\nvalue", b"face\r\nvalue"),
+    ],
+)
+def test_chunks_are_joined_once(body, payload):
+    assert warc_records.unpack(crawled("response", body))["payload"] == payload
+
+
+def test_a_crawlers_folder_with_a_revisit_in_another_package(spark, tmp_path):
+    for kind, body in {"response": b"5\r\nhello\r\n0\r\n\r\n", "revisit": b""}.items():
+        record, folder = crawled(kind, body, b"hello"), tmp_path / f"a {kind}"
+        entry = {"url": "urn:x", "filename": "a.warc", "offset": 0, "length": len(record)}
+        folder.mkdir()
+        (folder / "crawl.log").write_text("not a package")
+        with zipfile.ZipFile(folder / "crawl.wacz", "w") as archive:
+            archive.writestr("archive/a.warc", record)
+            archive.writestr("indexes/index.cdxj", f"urn:x 20240101000000 {json.dumps(entry)}")
+    records = read_records(read_index(found_packages(spark, str(tmp_path))))
+    filled = with_revisited_payloads(records).select("record_type", "payload")
+    assert ordered(filled) == [("response", b"hello"), ("revisit", b"hello")]
+
+
+def test_a_damaged_directory_raises_only_the_error_that_names_its_package(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
+    with zipfile.ZipFile(stream := io.BytesIO(), "w") as archive:
+        archive.writestr("a", b"first" * 9)
+        archive.writestr("b", b"second" * 9)
+    data = stream.getvalue()
+    for at in range(len(data)):
+        for byte in (b"\x00", b"\xff"):
+            with suppress(ValueError):
+                zip_directory.members(pa.BufferReader(data[:at] + byte + data[at + 1 :]))

@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, and what each licence allows."""
 
+from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -23,26 +25,12 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0",
-    ),
-    "CC-BY-ND-4.0": (
-        "restricted",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0",
-    ),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "LicenseRef-Reserved": ("proprietary",),
 }
 
@@ -83,13 +71,43 @@ _GRANTS = {
     "LicenseRef-Reserved": "All rights reserved.",
 }
 
-TEMPLATES = tuple(
-    Template(spdx_id, category, text)
-    for spdx_id, (category, *names) in _LICENSES.items()
-    for text in (
-        *(f"Licensed under {name}" for name in names),
-        f"SPDX-License-Identifier: {spdx_id}",
-        _GRANTS.get(spdx_id),
-    )
-    if text
-)
+# The headings of the licences' full texts, and the addresses by which pages link to them.
+_TITLES = {
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+}
+
+# The six Creative Commons licences with their categories and long names, and their versions.
+_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _notices(spdx_id: str, names: Iterable[str]) -> list[str]:
+    return [*(f"Licensed under {name}" for name in names), f"SPDX-License-Identifier: {spdx_id}"]
+
+
+def _templates() -> Iterator[Template]:
+    for spdx_id, (category, *names) in _LICENSES.items():
+        texts = [*_notices(spdx_id, names), _GRANTS.get(spdx_id), _TITLES.get(spdx_id)]
+        yield from (Template(spdx_id, category, text) for text in texts if text)
+    for (terms, (category, name)), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
+        name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+        spdx_id, title = f"CC-{terms}-{version}", f"Creative Commons {name} {version}"
+        notices = _notices(spdx_id, [f"CC {terms} {version}", f"a {title}", f"the {title}"])
+        address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+        yield from (Template(spdx_id, category, text) for text in [*notices, address])
+
+
+TEMPLATES = tuple(_templates())

@@ -30,10 +30,13 @@ from arearisk.llm.license_templates import CATEGORIES, TEMPLATES, Template
 _FINDINGS = """array<struct<license: string, category: string, start: long, end: long,
                             saving: double, differences: array<string>>>"""
 
-_CUE = "(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|creative commons"
+_CUE = "(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|creative ?commons"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_NEW_SENTENCE = re.compile(r"[.!?;]|\n\r?\n|[a-z][^\w\n]*\n\W*[A-Z]")
 _NEGATIONS = frozenset({"not", "no", "non", "never", "neither"})
-_QUALIFIERS = frozenset({"lesser", "affero", "noncommercial", "noderivatives", "sharealike"})
+_QUALIFIERS = frozenset(
+    {"lesser", "affero", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+)
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,16 @@ def _words(text: str) -> list[str]:
     return [*map(_normal, _WORD.findall(text))]
 
 
+def _negates(word: re.Match, following: re.Match) -> bool:
+    """Whether a word is a negation in the same sentence as the word after it."""
+    apart = _NEW_SENTENCE.search(word.string, word.start(), following.start() + 1)
+    return word[0].lower() in _NEGATIONS and not apart
+
+
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=raw)
+    # Lower levels keep one candidate for each hash, and so overlook some short notices.
+    return zstandard.ZstdCompressor(level=6, dict_data=raw)
 
 
 def align(wording: list[str], block: list[str]) -> tuple[int, int, list[tuple[str, str]]]:
@@ -130,8 +140,7 @@ class LicenseScanner:
             start, end, edits = align(wording, block)
             if len(edits) > allowed:
                 return
-            negated = start > 0 and block[start - 1] in _NEGATIONS
-            if not negated and not any(word in decisive for edit in edits for word in edit):
+            if not any(word in decisive for edit in edits for word in edit):
                 yield start, end, edits
             block[start:end] = ["-"] * (end - start)
 
@@ -144,6 +153,8 @@ class LicenseScanner:
             for number, saving in self.rank(block):
                 template, wording = self._rules.templates[number], self._wordings[number]
                 for start, end, edits in self._confirm(wording, block):
+                    if start and _negates(matches[start - 1], matches[start]):
+                        continue
                     finding = {
                         "license": template.license,
                         "category": template.category,

@@ -106,12 +106,12 @@ def pigeonhole_keys(max_bits: int, variants: int) -> str:
     return f"array({', '.join(keys)})"
 
 
-def _texts_of(variants: DataFrame, docs: DataFrame) -> DataFrame:
+def _texts_of(variants: DataFrame, docs: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Each variant's ``node``, ``fingerprint`` and the ``text`` of its first occurrence."""
     wanted = variants.groupBy("first.key").agg(
         F.collect_list(F.struct("node", "fingerprint", "first.line"))
     )
-    asked, lines = look_up(docs.select("doc_id", "text"), document_key(), wanted)
+    asked, lines = look_up(docs.select("doc_id", "text"), document_key(), wanted, known_keys)
     picked = f"transform({lines}, v -> struct(v.node, v.fingerprint, all_lines[v.line] AS text))"
     return (
         asked.where(F.isnotnull(lines))
@@ -157,9 +157,8 @@ def _verified_links(candidates: DataFrame, rule: LineRule) -> DataFrame:
     return clusters.mapInArrow(verify, "node long, other long")
 
 
-def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
+def _surplus_lines(docs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers from 0 as ``removed``."""
-    lines = materialise(_occurrences(docs))
     variants, seen = measure(
         lines.groupBy("digest", "fingerprint")
         .agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("rows"))
@@ -171,7 +170,8 @@ def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     found = close_clusters(variants, keys, rule.max_bits, rule.part_rows)
     clusters = materialise(found.select("cluster", "node").distinct())
     suspects = join_table(variants, clusters.select("node").distinct(), "node", "left_semi")
-    links = _verified_links(clusters.join(_texts_of(suspects, docs), "node"), rule)
+    texts = _texts_of(suspects, docs, lines.select("key"))
+    links = _verified_links(clusters.join(texts, "node"), rule)
     variant = F.struct("digest", "fingerprint")
     led, leader = look_up(lines, variant, group_leaders(variants, links).select(variant, "leader"))
     surplus = led.where(F.struct("key", "line") != F.col(leader))
@@ -195,7 +195,9 @@ def drop_duplicate_lines(
 
     If ``removed`` is given, a column of that name lists the numbers of the lines that went.
     """
-    marked, numbers = look_up(docs, document_key(), surplus_lines(docs, rule))
+    lines = materialise(_occurrences(docs))
+    surplus = _surplus_lines(docs, lines, rule)
+    marked, numbers = look_up(docs, document_key(), surplus, lines.select("key"))
     marked = marked.withColumn("text", _without_lines(numbers))
     if "n_chars" in docs.columns:
         length = F.when(F.isnull(numbers), F.col("n_chars")).otherwise(F.length("text"))

@@ -7,12 +7,16 @@ are thus never read, and nothing has to be renamed or deleted.
 
 import struct
 import uuid
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
+# On an object store, reading over a gap this long costs less than another request.
+_GAP_BYTES = 256 << 10
+
 
 def attempt_name() -> str:
     """A stem for file names that sorts by partition and that no other attempt uses."""
@@ -32,6 +36,32 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def read_ranges(
+    file: pa.NativeFile, ranges: Iterable[tuple[int, int]], most_bytes: int
+) -> Iterator[bytes]:
+    """The bytes at each offset and length, given by ascending offset.
+
+    Ranges that lie close together are fetched by one read, of up to ``most_bytes``. They may
+    overlap or repeat, and a longer range is read alone.
+    """
+
+    def fetched(run: list[tuple[int, int]], end: int) -> Iterator[bytes]:
+        start = run[0][0]
+        data = file.read_at(end - start, start)
+        return (data[offset - start : offset - start + length] for offset, length in run)
+
+    run, size, end = [], 0, 0
+    for offset, length in ranges:
+        gap = max(0, offset - end) if run else 0
+        if run and (gap > _GAP_BYTES or size + gap + length > most_bytes):
+            yield from fetched(run, end)
+            run, size, end, gap = [], 0, 0, 0
+        run.append((offset, length))
+        size, end = size + gap + length, max(end, offset + length)
+    if run:
+        yield from fetched(run, end)
+
+
 def read_fields(stream: BinaryIO, layout: str) -> tuple:
     """The next fields of a stream, as a ``struct`` layout describes them."""
     return struct.unpack(layout, stream.read(struct.calcsize(layout)))

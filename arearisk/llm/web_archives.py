@@ -4,6 +4,7 @@ A package holds WARC files under ``archive/``, stored rather than deflated, and
 ``indexes/``. Reading takes two steps. ``read_index`` parses each package's directory and turns its
 index into rows that say where every record lies. Those rows can be filtered like any table, and
 ``read_records`` then fetches just their byte ranges, with a large package shared among many tasks.
+Records that lie close together come in one request.
 
 A null html is an empty payload, and a null or empty URL is written as ``about:blank``. Every row
 gives one record. If the largest page_id of a payload is repeated, all those rows are responses. A
@@ -219,8 +220,8 @@ def read_records(index: DataFrame) -> DataFrame:
         places, records, size = (row for batch in batches for row in batch.to_pylist()), [], 0
         for uri, own in groupby(places, itemgetter("package")):
             with _opened(uri) as file:
-                for place in own:
-                    data = file.read_at(place["length"], place["offset"])
+                ranges = map(itemgetter("offset", "length"), own)
+                for data in task_files.read_ranges(file, ranges, _BATCH_BYTES):
                     records.append(warc_records.unpack(data))
                     size += len(data) + len(records[-1]["payload"] or b"")
                     if size >= _BATCH_BYTES:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.llm.arrays import PLAIN_WORD, offsets_of, plain_words, ranges, text_slices
+from arearisk.llm.edits import with_edited_text
 from arearisk.llm.fm_index import FMIndex
 from arearisk.llm.joins import document_key, look_up
 from arearisk.runtime import materialise, measure
@@ -188,13 +189,5 @@ def decontaminate(
         F.array_append(spans["start"], F.length("text").cast("long")),
         lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int")),
     )
-
-    def where_cut(column: str, value: Column) -> Column:
-        kind = docs.schema[column].dataType
-        return F.when(F.size(spans) > 0, value.cast(kind)).otherwise(F.col(column))
-
     kept = searched.where(~_contaminated(hits, rule))
-    kept = kept.withColumn("text", where_cut("text", F.array_join(between, "")))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", where_cut("n_chars", F.length("text")))
-    return kept.drop(hits)
+    return with_edited_text(kept, F.size(spans) > 0, F.array_join(between, "")).drop(hits)

@@ -34,6 +34,7 @@ from arearisk.llm.arrays import (
     text_slices,
 )
 from arearisk.llm.edit_distance import alike
+from arearisk.llm.edits import with_edited_text
 from arearisk.llm.hamming import PART_ROWS, close_clusters, majority_bits, whole_groups
 from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
 from arearisk.runtime import materialise, measure
@@ -184,8 +185,7 @@ def _without_lines(numbers: str) -> Column:
         return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
     # Passing the lines as a lambda's argument splits the text once rather than once for each line.
-    rewritten = F.transform(F.array(F.split("text", "\n")), kept)[0]
-    return F.when(F.isnull(numbers), F.col("text")).otherwise(rewritten)
+    return F.transform(F.array(F.split("text", "\n")), kept)[0]
 
 
 def drop_duplicate_lines(
@@ -198,10 +198,7 @@ def drop_duplicate_lines(
     lines = materialise(_occurrences(docs))
     surplus = _surplus_lines(docs, lines, rule)
     marked, numbers = look_up(docs, document_key(), surplus, lines.select("key"))
-    marked = marked.withColumn("text", _without_lines(numbers))
-    if "n_chars" in docs.columns:
-        length = F.when(F.isnull(numbers), F.col("n_chars")).otherwise(F.length("text"))
-        marked = marked.withColumn("n_chars", length)
+    marked = with_edited_text(marked, F.isnotnull(numbers), _without_lines(numbers))
     if removed is None:
         return marked.drop(numbers)
     listed = unused_name([*marked.columns, removed], "listed")

@@ -62,11 +62,17 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def store_tokens(docs: DataFrame, path: str) -> str:
+    """Write token files with the tokenizer in ``TOKENIZER_DIR``, and return their folder."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return write_tokens(docs, path, tokenizer_file, END_ID)
+
+
 def written_tokens(docs: DataFrame) -> DataFrame:
     """Write token files to the shared folder, and describe each document as read back from them."""
     spark = docs.sparkSession
     path = scratch_folder(spark, "tokens")
-    write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    store_tokens(docs, path)
     return read_tokens(spark, path).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )

@@ -3,16 +3,22 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns they were given. Nulls, empty texts, repeated rows and
 empty tables are treated as the module of the stage's operator describes.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import sys
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.llm.decontamination import decontaminate
 from arearisk.llm.mixing import mix_documents
 from arearisk.llm.near_duplicates import drop_near_duplicates
 from arearisk.llm.quality import keep_good_documents
-from arearisk.llm.queries import MAX_BITS, MIX, SHINGLE_WORDS, written_tokens
-from arearisk.runtime import scratch_folder
+from arearisk.llm.queries import MAX_BITS, MIX, SHINGLE_WORDS, store_tokens, written_tokens
+from arearisk.runtime import build_session, scratch_folder
+from arearisk.sources.storage import latest_version, next_version
 from arearisk.sources.tables import read_table
 
 
@@ -57,3 +63,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the input files' paths, sizes and times. No text is read for it."""
+    facts = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    tables = [read_table(spark, sf_dir, name) for name in ("documents", "benchmark")]
+    files = reduce(DataFrame.union, (table.selectExpr(f"{facts} AS file") for table in tables))
+    return files.distinct().selectExpr("hex(coalesce(bit_xor(file), 0))").first()[0]
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Take ``documents`` to token files under ``output``, and return the folder of those files.
+
+    A run that was stopped carries on after its last finished stage, unless an input file has
+    changed meanwhile. After a change to the stages themselves, name a new output.
+    """
+    docs, progress = read_table(spark, sf_dir, "documents"), f"{output}/progress"
+    stamp = _input_stamp(spark, sf_dir)
+    for name, stage in STAGES[:-1]:
+        try:
+            folder = latest_version(spark, f"{progress}/{stamp}/{name}")
+        except FileNotFoundError:
+            with next_version(spark, f"{progress}/{stamp}/{name}") as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    return store_tokens(docs, f"{output}/tokens")
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py TABLES OUTPUT")
+    print(prepare(build_session("corpus_pipeline"), *sys.argv[1:]))

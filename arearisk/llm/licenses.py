@@ -1,6 +1,6 @@
 """Recognises licence notices by how much a template helps to compress them.
 
-The text around words such as "license" or "copyright" forms candidate blocks. Each block is
+The text around any intact piece of a template's wording forms candidate blocks. Each block is
 compressed alone and then with every template as a raw Zstandard dictionary. A template that is
 present saves about as many bytes as it does on its own text, so templates are ranked by the share
 of that saving which they reach. The winners are aligned with the block word by word. One is
@@ -15,6 +15,7 @@ rows give no rows.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ from arearisk.llm.license_templates import CATEGORIES, TEMPLATES, Template
 _FINDINGS = """array<struct<license: string, category: string, start: long, end: long,
                             saving: double, differences: array<string>>>"""
 
-_CUE = "(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|creative ?commons"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _NEW_SENTENCE = re.compile(r"[.!?;]|\n\r?\n|[a-z][^\w\n]*\n\W*[A-Z]")
 _NEGATIONS = frozenset({"not", "no", "non", "never", "neither"})
@@ -56,6 +56,27 @@ def _words(text: str) -> list[str]:
     return [*map(_normal, _WORD.findall(text))]
 
 
+def _spelling(word: str) -> str:
+    """A pattern for all that ``_normal`` turns into the word, but for case."""
+    return word.replace(".", r"\.").replace("licens", "licen[cs]") + r"(?:\.0)?" * word[0].isdigit()
+
+
+def _cue_pattern(rules: LicenseRules) -> str:
+    """A pattern that is found in every wording that can be confirmed.
+
+    Each template is cut into one piece more than it may have edits, so one piece stays intact.
+    """
+    pieces = set()
+    for template in rules.templates:
+        words = [*map(_spelling, _words(template.text))]
+        count = min(int(rules.most_differing * len(words)) + 1, len(words))
+        cuts = [len(words) * number // count for number in range(count + 1)]
+        pieces |= {"[^a-z0-9]*".join(words[start:end]) for start, end in pairwise(cuts)}
+    # Grouped by their first character, most pieces are never tried at a position.
+    groups = groupby(sorted(pieces), lambda piece: piece[0])
+    return "(?i)" + "|".join(f"{head}(?:{'|'.join(p[1:] for p in own)})" for head, own in groups)
+
+
 def _negates(word: re.Match, following: re.Match) -> bool:
     """Whether a word is a negation in the same sentence as the word after it."""
     apart = _NEW_SENTENCE.search(word.string, word.start(), following.start() + 1)
@@ -111,12 +132,12 @@ class LicenseScanner:
         ).clip(1, [len(text) / 2 for text in texts])
         names = (word for template in rules.templates for word in _words(template.license))
         self._decisive = _NEGATIONS | _QUALIFIERS | set(filter(str.isalpha, names))
-        self._reach = max(map(len, texts))
+        self._reach, self._cue = max(map(len, texts)), re.compile(_cue_pattern(rules))
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """Stretches of bounded length, such that each cue lies in one with all its surroundings."""
         first = last = None
-        for cue in re.finditer(_CUE, text):
+        for cue in self._cue.finditer(text):
             if first is not None and cue.start() - first > self._reach:
                 yield max(0, first - self._reach), last + self._reach
                 first = None
@@ -174,13 +195,13 @@ class LicenseScanner:
 
 def license_findings(text: Column | str, rules: LicenseRules = LicenseRules()) -> Column:
     """The notices in a text: licence, category, span, saving and differences in wording."""
-    kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
+    kind, cues = to_arrow_type(DataType.fromDDL(_FINDINGS)), _cue_pattern(rules)
 
     @F.arrow_udf(_FINDINGS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = LicenseScanner(rules)
         for texts in batches:
-            cued = zip(texts, pc.match_substring_regex(texts, _CUE).to_pylist(), strict=True)
+            cued = zip(texts, pc.match_substring_regex(texts, cues).to_pylist(), strict=True)
             yield pa.array([scanner.scan(one.as_py()) if cue else [] for one, cue in cued], kind)
 
     # Marked so that the optimizer does not run the scan once more for a filter on its result.

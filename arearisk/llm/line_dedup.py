@@ -3,9 +3,10 @@
 A line is normalised to its plain words, lower-cased and joined by spaces, and its SimHash is taken
 over its distinct words. Equal lines are counted first and go on as one variant. The fingerprint is
 cut into blocks; two that differ in few bits must agree on all but that many blocks, so variants are
-joined on every such choice of blocks. Only the variants that have a close fingerprint fetch their
-text, to be verified by edit distance. Of each connected group the first occurrence stays, by doc_id
-and then by line number.
+joined on every such choice of blocks. One changed word often moves a fingerprint further than that,
+so variants are also joined on the keys of ``line_keys``, which says what is sure to be found. The
+variants that meet another fetch their text, and edit distance alone decides whether they link. Of
+each connected group the first occurrence stays, by doc_id and then by line number.
 
 Lines end at line feeds. A line without a word always stays, and a null text stays null. Rows with
 the same id and text are one document and get the same result; other rows that share an id are
@@ -31,24 +32,28 @@ from arearisk.llm.arrays import (
     ranges,
     run_starts,
     scrambled,
+    text_bytes,
     text_slices,
 )
 from arearisk.llm.edit_distance import alike
 from arearisk.llm.edits import with_edited_text
 from arearisk.llm.hamming import PART_ROWS, close_clusters, majority_bits, whole_groups
 from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
+from arearisk.llm.line_keys import meeting_keys
 from arearisk.runtime import materialise, measure
 from arearisk.schema import unused_name
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
+_PAIR_BINS = 509
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines link if their fingerprints are within ``max_bits`` and they are similar enough.
+    """Lines that meet link if they are similar enough.
 
-    Similarity is one less the edit distance over the longer length. ``part_rows`` bounds the work
-    of a task and does not change the result.
+    Similarity is one less the edit distance over the longer length. Fingerprints within
+    ``max_bits`` are one way to meet, and no condition for a link. ``part_rows`` bounds the work of
+    a task.
     """
 
     max_bits: int = 3
@@ -73,8 +78,14 @@ def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return counts, digests, majority_bits(hashes[pairs & 0xFFFFFFFF], distinct)
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line that has a word: its document's ``key``, its number and its two hashes."""
+def _normalised(lines: pa.Array) -> pa.Array:
+    words, counts = plain_words(lines)
+    by_line = pa.LargeListArray.from_arrays(offsets_of(counts), words.dictionary_decode())
+    return pc.binary_join(by_line, pa.scalar(" ", pa.large_string()))
+
+
+def _occurrences(docs: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line that has a word: its document's ``key``, its number, hashes and ``buckets``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +95,15 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 numbers = np.arange(len(owners), dtype=np.int32) - lines.offsets.to_numpy()[owners]
                 counts, digests, prints = hash_lines(lines.flatten())
                 columns = [batch["key"][rows].take(owners), numbers, digests, prints]
-                yield pa.record_batch(columns, schema.names).filter(counts > 0)
+                worded = pa.record_batch(columns, schema.names[:-1]).filter(counts > 0)
+                plain = _normalised(lines.flatten()).filter(counts > 0)
+                buckets = meeting_keys(plain, rule.least_similarity_percent)
+                yield worded.append_column("buckets", buckets)
 
     texts = docs.select(document_key().alias("key"), "text")
-    schema = texts.selectExpr("key", "0 AS line", "0L AS digest", "0L AS fingerprint").schema
+    schema = texts.selectExpr(
+        "key", "0 AS line", "0L AS digest", "0L AS fingerprint", "array(0L) AS buckets"
+    ).schema
     return texts.mapInArrow(split, schema.toNullable())
 
 
@@ -108,30 +124,46 @@ def pigeonhole_keys(max_bits: int, variants: int) -> str:
 
 
 def _texts_of(variants: DataFrame, docs: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """Each variant's ``node``, ``fingerprint`` and the ``text`` of its first occurrence."""
-    wanted = variants.groupBy("first.key").agg(
-        F.collect_list(F.struct("node", "fingerprint", "first.line"))
-    )
+    """Each variant's ``node`` and the ``text`` of its first occurrence."""
+    wanted = variants.groupBy("first.key").agg(F.collect_list(F.struct("node", "first.line")))
     asked, lines = look_up(docs.select("doc_id", "text"), document_key(), wanted, known_keys)
-    picked = f"transform({lines}, v -> struct(v.node, v.fingerprint, all_lines[v.line] AS text))"
+    picked = f"transform({lines}, v -> struct(v.node, all_lines[v.line] AS text))"
     return (
         asked.where(F.isnotnull(lines))
         .select(lines, F.explode_outer(F.array(F.split("text", "\n"))).alias("all_lines"))
-        .selectExpr(f"inline_outer({picked}) AS (node, fingerprint, text)")
+        .selectExpr(f"inline_outer({picked}) AS (node, text)")
         .distinct()
     )
 
 
-def _spanning_links(texts: list[str], prints: np.ndarray, rule: LineRule) -> Iterator[tuple]:
-    """A spanning forest of the lines' links. A line that was reached is never verified again."""
+def _pair_counts(lines: pa.Array) -> np.ndarray:
+    """How often each line has each pair of adjacent characters, hashed by their last bytes."""
+    data, _ = text_bytes(lines)
+    codes = data[np.roll(data, -1) & 0xC0 != 0x80].astype(np.int32)
+    owners = np.repeat(np.arange(len(lines), dtype=np.int32), pc.utf8_length(lines).to_numpy())
+    cells = owners[1:] * _PAIR_BINS + (codes[:-1] * 97 + codes[1:]) % _PAIR_BINS
+    counts = np.bincount(cells[owners[:-1] == owners[1:]], minlength=len(lines) * _PAIR_BINS)
+    return counts.astype(np.int32).reshape(-1, _PAIR_BINS)
+
+
+def _spanning_links(texts: list[str], pairs: np.ndarray, rule: LineRule) -> Iterator[tuple]:
+    """A spanning forest of the lines' links. A line that was reached is never verified again.
+
+    An edit changes the length by at most one and the counts of ``pairs`` by at most four, which
+    rules out most unlike lines and never a similar one.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64)
+    edits = lengths * (100 - rule.least_similarity_percent) // 100
     unreached = np.ones(len(texts), bool)
-    for seed in range(len(texts)):
+    for seed in range(len(texts) - 1):
         frontier = [seed] if unreached[seed] else []
         unreached[seed] = False
-        while frontier:
+        while frontier and unreached.any():
             own = frontier.pop()
-            close = np.bitwise_count(prints ^ prints[own]) <= rule.max_bits
-            for other in np.flatnonzero(close & unreached).tolist():
+            allowed = np.maximum(edits, edits[own])
+            others = np.flatnonzero(unreached & (abs(lengths - lengths[own]) <= allowed))
+            possible = abs(pairs[others] - pairs[own]).sum(axis=1) <= 4 * allowed[others]
+            for other in others[possible].tolist():
                 if alike(texts[own], texts[other], rule.least_similarity_percent):
                     unreached[other] = False
                     frontier.append(other)
@@ -141,15 +173,14 @@ def _spanning_links(texts: list[str], prints: np.ndarray, rule: LineRule) -> Ite
 def _verified_links(candidates: DataFrame, rule: LineRule) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cluster"):
-            words, counts = plain_words(batch["text"])
-            by_line = pa.LargeListArray.from_arrays(offsets_of(counts), words.dictionary_decode())
-            texts = pc.binary_join(by_line, pa.scalar(" ", pa.large_string())).to_pylist()
-            prints = batch["fingerprint"].to_numpy().view(np.uint64)
+            lines = _normalised(batch["text"])
+            texts, slices = lines.to_pylist(), text_slices(lines, _SLICE_BYTES)
+            pairs = np.concatenate([_pair_counts(lines[rows]) for rows in slices])
             starts = np.flatnonzero(run_starts(batch["cluster"].to_numpy()))
             links = [
                 (start + own, start + other)
                 for start, end in pairwise([*starts, len(texts)])
-                for own, other in _spanning_links(texts[start:end], prints[start:end], rule)
+                for own, other in _spanning_links(texts[start:end], pairs[start:end], rule)
             ]
             ends = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch(list(ends), ["node", "other"])
@@ -161,19 +192,27 @@ def _verified_links(candidates: DataFrame, rule: LineRule) -> DataFrame:
 def _surplus_lines(docs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers from 0 as ``removed``."""
     variants, seen = measure(
-        lines.groupBy("digest", "fingerprint")
-        .agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("rows"))
-        .withColumn("node", F.monotonically_increasing_id()),
+        lines.groupBy("digest", "fingerprint").agg(
+            F.min(F.struct("key", "line")).alias("first"),
+            F.count("*").alias("rows"),
+            F.min("node").alias("node"),
+        ),
         variants="count(*)",
     )
     keys = pigeonhole_keys(rule.max_bits, seen["variants"])
+    variant = F.struct("digest", "fingerprint")
+    marked, chosen = look_up(lines, variant, variants.where("rows > 1").select(variant, "node"))
+    once = marked.where(F.col("node") == F.coalesce(chosen, "node"))
+    # With equal fingerprints, all the lines of a bucket go on to be verified.
+    keyed = once.selectExpr("node", "0L AS fingerprint", "buckets")
+    found = close_clusters(variants, keys, rule.max_bits, rule.part_rows).union(
+        close_clusters(keyed, "buckets", 0, rule.part_rows)
+    )
     # A cluster that is found under several keys is verified once.
-    found = close_clusters(variants, keys, rule.max_bits, rule.part_rows)
     clusters = materialise(found.select("cluster", "node").distinct())
     suspects = join_table(variants, clusters.select("node").distinct(), "node", "left_semi")
     texts = _texts_of(suspects, docs, lines.select("key"))
     links = _verified_links(clusters.join(texts, "node"), rule)
-    variant = F.struct("digest", "fingerprint")
     led, leader = look_up(lines, variant, group_leaders(variants, links).select(variant, "leader"))
     surplus = led.where(F.struct("key", "line") != F.col(leader))
     return surplus.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -195,7 +234,8 @@ def drop_duplicate_lines(
 
     If ``removed`` is given, a column of that name lists the numbers of the lines that went.
     """
-    lines = materialise(_occurrences(docs))
+    occurrences = _occurrences(docs, rule)
+    lines = materialise(occurrences.withColumn("node", F.monotonically_increasing_id()))
     surplus = _surplus_lines(docs, lines, rule)
     marked, numbers = look_up(docs, document_key(), surplus, lines.select("key"))
     marked = with_edited_text(marked, F.isnotnull(numbers), _without_lines(numbers))

@@ -1,0 +1,82 @@
+"""Keys under which normalised lines meet their near copies, however far apart their SimHashes lie.
+
+Two similar lines are sure to share a key if neither has over ``SHORT_LINE`` characters, or if they
+have several words and differ by one that is replaced, added or left out. Lines with more edits meet
+in bands of MinHash values, with a chance that falls as the edits break up more of their text.
+"""
+
+from functools import cache
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
+
+from arearisk.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, scrambled, text_bytes
+
+SHORT_LINE = 32
+
+_BANDS = 32
+# A few edits break most wide shingles of a line up to this length, so it gets narrow ones too.
+_NARROW_LINE = 96
+
+
+@cache
+def _pieces(length: int, least_percent: int) -> list[tuple[int, int, int]]:
+    """A seed for each piece of a short line no shorter than this one, and where it may lie here.
+
+    A line is cut into one piece more than it may have edits. One piece is then intact, with no more
+    edits than pieces on either side of it (Li et al., VLDB 2011).
+    """
+    places = []
+    for longer in range(length, SHORT_LINE + 1):
+        edits, lost = longer * (100 - least_percent) // 100, longer - length
+        cuts = [longer * number // (edits + 1) for number in range(edits + 2)]
+        for before, (start, end) in enumerate(pairwise(cuts)):
+            after = edits - before
+            places += [
+                (longer << 16 | before, start + shift, end + shift)
+                for shift in range(max(-before, -lost - after), min(before, after - lost) + 1)
+                if start + shift >= 0 and end + shift <= length
+            ]
+    return places
+
+
+def _intact_parts(line: str, least_percent: int) -> set[int]:
+    """Keys for the halves of a line's words, and for the pieces of a short line."""
+    words = line.split(" ")
+    parts = [(line[start:end], seed) for seed, start, end in _pieces(len(line), least_percent)]
+    for half in {len(words) // 2, (len(words) - 1) // 2} - {0}:
+        parts += [(" ".join(words[:half]), 0), (" ".join(words[-half:]), 1)]
+    return {xxh64_intdigest(part.encode(), seed) for part, seed in parts}
+
+
+def _bands(lines: pa.Array, width: int, per_band: int) -> np.ndarray:
+    """A row of keys for each line, from the least hashes of its shingles of ``width`` bytes."""
+    data, offsets = text_bytes(lines)
+    places = ranges(offsets[:-1] + 8 * np.arange(len(lines)), np.diff(offsets))
+    padded = np.zeros(len(data) + 8 * len(lines) + 8, np.uint8)
+    padded[places + width // 2] = data
+    windows = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[places]
+    hashes = (scrambled(windows << np.uint64(64 - 8 * width)) >> np.uint64(32)).astype(np.uint32)
+    factors = scrambled(np.arange(_BANDS * per_band, dtype=np.uint64)).astype(np.uint32) | 1
+    least = np.array([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in factors])
+    terms = scrambled(least + factors[:, None] * GOLDEN_RATIO)
+    return terms.reshape(_BANDS, per_band, len(lines)).sum(axis=1).T
+
+
+def meeting_keys(lines: pa.Array, least_percent: int) -> pa.Array:
+    """The list of keys of each line. No line may be empty."""
+    parts = [_intact_parts(line, least_percent) for line in lines.to_pylist()]
+    numbers = np.arange(len(lines))
+    narrow = numbers[pc.utf8_length(lines).to_numpy() <= _NARROW_LINE]
+    keys = [
+        np.fromiter((key for own in parts for key in own), np.uint64),
+        _bands(lines, width=8, per_band=3).ravel(),
+        _bands(lines.take(narrow), width=4, per_band=4).ravel(),
+    ]
+    counts = np.fromiter(map(len, parts), np.int64)
+    owners = np.concatenate([numbers.repeat(counts), numbers.repeat(_BANDS), narrow.repeat(_BANDS)])
+    by_line = np.concatenate(keys)[np.argsort(owners, kind="stable")].view(np.int64)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)).astype(np.int32), by_line)

@@ -1,15 +1,17 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from xxhash import xxh64_intdigest
 
 from arearisk.llm import queries
 from arearisk.llm.edit_distance import alike, edit_distance
 from arearisk.llm.line_dedup import LineRule, drop_duplicate_lines, pigeonhole_keys
+from arearisk.llm.line_keys import SHORT_LINE, meeting_keys
 from arearisk.runtime import small_frame
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordered, prose, table_rows
@@ -17,16 +19,20 @@ from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordere
 
 def by_brute_force(rows, rule=LineRule()):
     lines = [
-        (no, at, " ".join(own), plain.majority([xxh64_intdigest(w.encode()) for w in set(own)]))
+        (no, at, " ".join(own), Counter(plain.windows(" ".join(own), 3)))
         for no, text in sorted(rows)
         for at, line in enumerate(text.split("\n"))
         if (own := plain.plain_words(line))
     ]
 
     def linked(one, other):
-        if (one[3] ^ other[3]).bit_count() > rule.max_bits:
+        longer = max(len(one[2]), len(other[2]))
+        spare = (100 - rule.least_similarity_percent) * longer
+        # An edit changes the length by at most one and breaks at most three windows.
+        if 100 * abs(len(one[2]) - len(other[2])) > spare:
+            return False
+        if 100 * (longer - 2 - (one[3] & other[3]).total()) > 3 * spare:
             return False
-        spare = (100 - rule.least_similarity_percent) * max(len(one[2]), len(other[2]))
         return 100 * edit_distance(one[2], other[2]) <= spare
 
     surplus = {lines[at][:2] for at, own in enumerate(plain.groups(lines, linked)) if at != own[0]}
@@ -84,6 +90,36 @@ def test_near_copies_go_and_shuffled_lines_stay(spark, rule):
     assert ordered(found.drop("lang", "source")) == [(n, t, len(t)) for n, t in expected]
 
 
+def test_edited_lines_of_any_length_go(spark):
+    """The lines are made up, and so are their copies with other words or with typing errors."""
+    dice, texts = random.Random(2), []
+    for no in range(150):
+        line = prose(no, 2 + no % 50, 60)
+        words, typed = line.split(), list(line)
+        for at in dice.sample(range(len(words)), 1 + len(words) // 20):
+            words[at] = "new"
+        for at in dice.sample(range(len(line)), 1 + len(line) // 50):
+            typed[at] = "z"
+        texts += [line, " ".join(words) if no % 3 else "".join(typed)]
+    expected = by_brute_force(list(enumerate(texts)))
+    assert sum(not text for _, text in expected) > 135
+    assert ordered(drop_duplicate_lines(documents(spark, texts))["doc_id", "text"]) == expected
+
+
+@pytest.mark.parametrize("percent", [60, 80, 95])
+def test_similar_short_lines_always_share_a_key(percent):
+    dice, lines = random.Random(3), []
+    while len(lines) < 4000:
+        line = copy = "".join(dice.choices("abcdefé", k=dice.randint(1, SHORT_LINE)))
+        for _ in range(dice.randint(1, 12)):
+            at = dice.randint(0, len(copy))
+            copy = copy[:at] + dice.choice(["", "z"]) + copy[at + dice.randint(0, 1) :]
+        if len(copy) <= SHORT_LINE and alike(line, copy, percent):
+            lines += [line, copy]
+    keys = meeting_keys(pa.array(lines), percent).to_pylist()
+    assert all(set(one) & set(other) for one, other in zip(keys[::2], keys[1::2], strict=True))
+
+
 def test_odd_rows(odd, no_broadcasts):
     expected = [(None, "") if at == 4 else row[:2] for at, row in enumerate(ODD_ROWS)]
     assert assert_columns_survive(drop_duplicate_lines(odd), odd) == ordered(expected)

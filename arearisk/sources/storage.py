@@ -1,12 +1,13 @@
 """Output folders and small control files, on any file system that Spark can reach.
 
-Nothing is ever deleted. An output is replaced by writing its next version, ``v0001``, ``v0002`` and
+No output is ever deleted. It is replaced by writing its next version, ``v0001``, ``v0002`` and
 so on, and the latest complete version is the one that counts. A reader thus never meets a
 half-replaced output, and a mistyped path cannot wipe a folder.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -14,57 +15,104 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_SUCCESS"
+_WHOLE_UPLOADS = "fs.capability.outputstream.abortable"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI that Spark takes a path to mean."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
-    files, location = _resolve(spark, path)
+    """The sorted names in a folder, hidden ones aside; none if the folder is absent."""
+    files, location = resolve(spark, path)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    names = (status.getPath().getName() for status in files.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON document, replacing an earlier one."""
-    files, location = _resolve(spark, path)
+def _without_checksums(spark: SparkSession, path: str):
+    """Like ``resolve``. A local checksum file could not change in the same instant as its file."""
+    files, location = resolve(spark, path)
+    is_local = files.getUri().getScheme() == "file"
+    return files.getRawFileSystem() if is_local else files, files.makeQualified(location)
+
+
+def _put(files, location, content: bytes) -> None:
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
+        stream.flush()
+        if stream.hasCapability("hsync"):
+            stream.hsync()
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one JSON document; None if it is absent or its writer was stopped halfway."""
-    files, location = _resolve(spark, path)
+def _switch(spark: SparkSession, files, draft, location) -> None:
+    """Rename over an existing file. HDFS does that only if asked through its other interface."""
+    if not files.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(location.toUri(), files.getConf())
+        context.rename(draft, location, options)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file in one step: whenever the writer stops, the old or new one is whole.
+
+    The content goes into a hidden draft, which is then renamed. A store whose uploads appear only
+    once they are complete, such as S3, has no such rename and needs none.
+    """
+    files, location = _without_checksums(spark, path)
+    if files.hasPathCapability(location, _WHOLE_UPLOADS):
+        _put(files, location, content)
+    else:
+        draft = location.getParent().suffix(f"/.{location.getName()}.{uuid.uuid4().hex}")
+        _put(files, draft, content)
+        _switch(spark, files, draft, location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; None if it is absent."""
+    files, location = _without_checksums(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one JSON document, replacing an earlier one in one step."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one JSON document; None if it is absent or damaged."""
+    try:
+        return json.loads(read_bytes(spark, path) or b"")
+    except ValueError:
+        return None
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name[1:]) for name in children(spark, path) if re.fullmatch(r"v\d{4,}", name))
 

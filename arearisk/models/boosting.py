@@ -1,86 +1,297 @@
-"""Gradient-boosted trees for squared error, grown by MLlib.
+"""Gradient-boosted trees for squared error, grown from aggregated histograms.
 
-Boosting is a chain with one Spark job for every level of every tree, 2,400 of them by default, so
-the splits of a cross-validation are fitted side by side. MLlib draws the features anew for each
-node, and gives its first tree full weight.
+Rows never move. A pass over them is one Spark job, in which every task sums its rows' residuals by
+node, feature and bin, for all splits of a cross-validation at once.
+
+A tree takes one pass for each level, but the next tree need not wait for it. By default a new tree
+starts in every pass, so 400 trees of depth 6 take 405 passes rather than 2,400. The price is that
+a tree's upper cuts see residuals from which the few trees just ahead are not yet taken. Its last
+cuts and its leaf values always see the exact residuals of all earlier trees.
+
+After each block of passes the residuals are brought up to date and the trees are stored, so that a
+stopped fit carries on from there.
 """
 
-from collections.abc import Mapping
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arearisk.models.binning import BLOCK_SCHEMA, Coding, bin_matrix, row_type
+from arearisk.models.cuts import (
+    CELL,
+    HISTOGRAM_SCHEMA,
+    MOST_BINS,
+    aggregated_cuts,
+    cell_keys,
+    mixed,
+    pairs_of,
+)
 from arearisk.models.design import ALL_ROWS, Design
-from arearisk.runtime import concurrently, materialise, task_count
+from arearisk.models.progress import Progress
+from arearisk.runtime import LoopState, task_count
+from arearisk.sources import storage
 
-_ROWS_PER_TASK = (20_000, 500_000)
+_ROWS_PER_TASK = (10_000, 1_000_000)
+_BLOCK_PASSES = 27
+_MOST_DEPTH = 12
+# Partial histograms are collected as they are while even full ones would take less than this.
+_COLLECTED_BYTES = 64 << 20
+_TREES_FILE = "trees.npz"
 
 
-@dataclass(frozen=True)
+def _tree_type(depth: int, features: int) -> np.dtype:
+    """A full binary tree: the root has place 1, and the children of place n are 2n and 2n + 1.
+
+    A node that is not cut sends all rows left. ``value`` is by leaf and ``gain`` by feature.
+    """
+    places = (1 << depth,)
+    nodes = [("feature", "i1", places), ("cut", "i2", places), ("value", "i8", places)]
+    return np.dtype([*nodes, ("gain", "f8", (features,))])
+
+
+def _places(tree: np.void, bins: np.ndarray, level: int) -> np.ndarray:
+    """The place that each line of bins has reached after that many cuts."""
+    features, cuts = tree["feature"].astype(np.int64), tree["cut"].copy()
+    places, starts = np.ones(len(bins), np.int64), np.arange(0, bins.size, bins.shape[1])
+    for _ in range(level):
+        places = 2 * places + (bins.take(starts + features[places]) > cuts[places])
+    return places
+
+
+def _leaf_sums(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    sums, leaves = np.zeros(len(bins), np.int64), trees["value"].shape[1]
+    for tree in trees:
+        sums += tree["value"].copy()[_places(tree, bins, leaves.bit_length() - 1) - leaves]
+    return sums
+
+
+def _residuals(batches: Iterator[pa.RecordBatch], finished: dict) -> Iterator[tuple]:
+    """Each block's split, rows and bins, with the split's ``finished`` trees taken off."""
+    for split, packed in pairs_of(batches):
+        rows = np.frombuffer(bytearray(packed), row_type(finished[split]["gain"].shape[1]))
+        bins = np.ascontiguousarray(rows["bins"])
+        rows["label"] -= _leaf_sums(finished[split], bins)
+        yield split, rows, bins
+
+
+def _updated(batches: Iterator[pa.RecordBatch], finished: dict) -> Iterator[pa.RecordBatch]:
+    for split, rows, _ in _residuals(batches, finished):
+        yield pa.record_batch({"split": [split], "rows": [rows.tobytes()]})
+
+
+def _histograms(
+    batches: Iterator[pa.RecordBatch], finished: dict, growing: dict, share: float
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the histograms of the level that each growing tree has come to.
+
+    No two trees of a split are on the same level, so a split and a place name a node.
+    """
+    for split, rows, bins in _residuals(batches, finished):
+        width, parts = int(bins.max()) + 1, []
+        for tree, level, lot, features in growing[split]:
+            drawn = np.flatnonzero(mixed(rows["hash"], lot) >> np.uint64(11) < share * 2.0**53)
+            own, first = bins.take(drawn, axis=0), 1 << level
+            starts = (_places(tree, own, level) - first) * (len(features) * width)
+            slots = (own.T[features] + starts + width * np.arange(len(features))[:, None]).ravel()
+            weights = np.bincount(slots)
+            totals = np.bincount(slots, np.tile(rows["label"][drawn].astype(float), len(features)))
+            filled = np.flatnonzero(weights > 0)
+            node, feature, bin_no = np.unravel_index(filled, (first, len(features), width))
+            keys = cell_keys(split * len(tree["cut"]) + first + node, features[feature], bin_no)
+            parts.append(np.rec.fromarrays([keys, weights[filled], totals[filled]], CELL).tobytes())
+        if cells := b"".join(parts):
+            yield pa.record_batch({"bundle": [split], "cells": [cells]})
+
+
+def _write_trees(spark: SparkSession, folder: str, **arrays: np.ndarray | int) -> None:
+    np.savez_compressed(content := io.BytesIO(), **arrays)
+    storage.write_bytes(spark, f"{folder}/{_TREES_FILE}", content.getvalue())
+
+
+def _read_trees(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    content = storage.read_bytes(spark, f"{folder}/{_TREES_FILE}")
+    return dict(np.load(io.BytesIO(content))) if content else {}
+
+
+@dataclass(frozen=True, eq=False)
 class Boosters:
-    """One MLlib booster per split. Its size is fixed by the tree count and depth."""
+    """The ``trees`` by split and round. Their size is fixed by their number and depth.
 
-    models: Mapping[int, GBTRegressionModel]
+    The leaves of the first tree include the mean target, from which boosting starts.
+    """
+
+    coding: Coding
+    trees: np.ndarray
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``."""
-        rows = rows.withColumn("vector", array_to_vector("features"))
-        parts = [model.transform(rows.where(f"split = {no}")) for no, model in self.models.items()]
-        return reduce(DataFrame.union, parts).drop("vector")
+        steps = [own.step for own in self.coding.splits.values()]
+        boosters = list(zip(self.coding.splits, self.trees, steps, strict=True))
+        features = self.coding.features
+
+        @F.arrow_udf("double")
+        def predicted(splits: pa.Array, bins: pa.Array) -> pa.Array:
+            bins, values = bin_matrix(bins, features), np.zeros(len(splits))
+            for split, trees, step in boosters:
+                if (own := splits.to_numpy() == split).any():
+                    values[own] = _leaf_sums(trees, bins[own]) * step
+            return pa.array(values)
+
+        binned = self.coding.with_bins(rows)
+        return binned.withColumn("predicted", predicted("split", "bins")).drop("bins")
 
     def importances(self) -> list[float]:
         """Each feature's share of the splits' gain in the fit on all rows."""
-        return self.models[ALL_ROWS].featureImportances.toArray().tolist()
+        gains = self._on_all_rows()["gain"].sum(axis=0)
+        return (gains / (gains.sum() or 1)).tolist()
 
-    def save(self, folder: str) -> dict:
-        """Write the fit on all rows into the folder."""
-        self.models[ALL_ROWS].save(f"{folder}/booster")
-        return {}
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the fit on all rows into the folder and return its coding as JSON."""
+        _write_trees(spark, folder, trees=self._on_all_rows()[None])
+        return {"coding": {ALL_ROWS: self.coding.splits[ALL_ROWS]}}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Boosters":
         """Undo ``save``."""
-        return cls({ALL_ROWS: GBTRegressionModel.read().session(spark).load(f"{folder}/booster")})
-
-
-def fit_boosted_trees(
-    design: Design,
-    trees: int = 400,
-    depth: int = 6,
-    learning_rate: float = 0.05,
-    row_share: float = 0.9,
-    feature_share: float = 0.9,
-    bins: int = 128,
-    seed: int = 42,
-) -> Boosters:
-    """Boost every split of the design."""
-    booster = GBTRegressor(
-        featuresCol="vector",
-        predictionCol="predicted",
-        maxIter=trees,
-        maxDepth=depth,
-        # MLlib fits each tree to twice the residual, so its step is half the learning rate.
-        stepSize=learning_rate / 2,
-        subsamplingRate=row_share,
-        # MLlib would round a share up, which for a few features means no sampling at all.
-        featureSubsetStrategy=str(max(1, int(feature_share * len(design.preparation.features)))),
-        maxBins=bins,
-        checkpointInterval=5,
-        seed=seed,
-    )
-    spark, training = design.rows.sparkSession, design.training()
-
-    def fit(split: int) -> GBTRegressionModel:
-        # Rows are sampled by their place in a partition, so that place must not be left to chance.
-        tasks = task_count(spark, design.size(split), *_ROWS_PER_TASK)
-        rows = training.where(f"split = {split}").repartition(tasks, "row_hash")
-        vector = array_to_vector("features").alias("vector")
-        return booster.copy().fit(
-            materialise(rows.sortWithinPartitions("row_hash").select(vector, "label"))
+        if not (stored := _read_trees(spark, folder)):
+            raise FileNotFoundError(f"The model in {folder} lacks {_TREES_FILE}")
+        return cls(Coding.from_json(saved["coding"]), stored["trees"])
+
+    def _on_all_rows(self) -> np.ndarray:
+        return self.trees[list(self.coding.splits).index(ALL_ROWS)]
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How to boost.
+
+    Each tree draws ``row_share`` of the rows and ``feature_share`` of the features that vary,
+    rounded down. ``leaf_penalty`` is added to the rows of a leaf when its mean residual is taken.
+    A tree starts ``stagger`` passes after the one before; with ``depth`` passes none overlap.
+    """
+
+    trees: int = 400
+    depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.9
+    feature_share: float = 0.9
+    leaf_penalty: float = 1.0
+    bins: int = 256
+    seed: int = 42
+    stagger: int = 1
+
+    def __post_init__(self):
+        if self.trees < 1 or not 1 <= self.stagger <= self.depth <= _MOST_DEPTH:
+            raise ValueError(f"Boosting needs a tree, and 1 <= stagger <= depth <= {_MOST_DEPTH}")
+
+    @property
+    def passes(self) -> int:
+        """How many passes the whole fit takes, whatever the number of splits."""
+        return (self.trees - 1) * self.stagger + self.depth
+
+    def finished(self, passes: int) -> int:
+        """How many trees are whole after that many passes."""
+        return max(0, (passes - self.depth) // self.stagger + 1)
+
+    def levels(self, passes: int) -> dict[int, int]:
+        """The tree that grows each level in the pass after that many."""
+        growing = range(self.finished(passes), min(self.trees, passes // self.stagger + 1))
+        return {passes - tree * self.stagger: tree for tree in reversed(growing)}
+
+
+class _Chain:
+    """The trees of all splits while they grow."""
+
+    def __init__(self, settings: Boosting, coding: Coding, stored: dict[str, np.ndarray]):
+        self._settings, self._splits = settings, list(coding.splits)
+        self._varying = [np.array(own.varying()) for own in coding.splits.values()]
+        self._lots = mixed(np.arange(settings.trees), settings.seed)
+        self.passes, self.trees = int(stored.get("passes", 0)), stored.get("trees")
+        if self.trees is None:
+            shape = (len(self._splits), 1 + settings.trees)
+            self.trees = np.zeros(shape, _tree_type(settings.depth, coding.features))
+            self.trees["cut"] = MOST_BINS
+            # Round 0 is no tree, but the constant that the first residuals are taken from.
+            self.trees["value"][:, 0, 0] = [own.mean for own in coding.splits.values()]
+
+    def finished(self, since: int | None = None) -> dict[int, np.ndarray]:
+        """Each split's whole rounds: all of them, or those that ended ``since`` an earlier pass."""
+        start = 0 if since is None else 1 + self._settings.finished(since)
+        whole = self.trees[:, start : 1 + self._settings.finished(self.passes)]
+        return dict(zip(self._splits, whole, strict=True))
+
+    def grow(self, rows: DataFrame, since: int, reducers: int) -> None:
+        """Make the next pass over rows whose residuals date from an earlier one."""
+        settings, levels = self._settings, self._settings.levels(self.passes)
+        growing = {
+            split: [
+                (trees[1 + no], level, self._lots[no], self._drawn(varying, no))
+                for level, no in levels.items()
+            ]
+            for split, trees, varying in zip(self._splits, self.trees, self._varying, strict=True)
+        }
+        pending = self.finished(since)
+        count = partial(_histograms, finished=pending, growing=growing, share=settings.row_share)
+        places = np.arange(1 << settings.depth)
+        lots = np.tile(mixed(places, settings.seed + self.passes), max(self._splits) + 1)
+        histograms = rows.mapInArrow(count, HISTOGRAM_SCHEMA)
+        self._record(aggregated_cuts(histograms, lots, settings.leaf_penalty, reducers), levels)
+        self.passes += 1
+
+    def boosters(self) -> np.ndarray:
+        """The finished trees, with the starting constant moved into the leaves of the first."""
+        trees = self.trees[:, 1:].copy()
+        trees["value"][:, 0] += self.trees["value"][:, 0, :1]
+        return trees
+
+    def _drawn(self, features: np.ndarray, tree: int) -> np.ndarray:
+        count = max(1, int(self._settings.feature_share * len(features)))
+        return np.sort(features[np.argsort(mixed(features, self._lots[tree]))[:count]])
+
+    def _record(self, cuts: np.ndarray, levels: dict[int, int]) -> None:
+        settings, trees = self._settings, self.trees
+        splits, places = np.divmod(cuts["node"], 1 << settings.depth)
+        splits, level = np.searchsorted(self._splits, splits), np.frexp(places)[1] - 1
+        rounds = np.array([1 + levels.get(no, 0) for no in range(settings.depth)])[level]
+        made = cuts["feature"] >= 0
+        trees["feature"][splits, rounds, places] = np.where(made, cuts["feature"], 0)
+        trees["cut"][splits, rounds, places] = np.where(made, cuts["cut"], MOST_BINS)
+        np.add.at(trees["gain"], (splits, rounds, cuts["feature"]), cuts["gain"])
+
+        totals, weights = (
+            np.where(made[:, None], cuts[name], cuts[name].sum(axis=1, keepdims=True))
+            for name in ("totals", "weights")
         )
+        values = np.rint(settings.learning_rate * totals / (weights + settings.leaf_penalty))
+        last = level == settings.depth - 1
+        leaves = 2 * places[last, None] + [0, 1] - (1 << settings.depth)
+        trees["value"][splits[last, None], rounds[last, None], leaves] = values[last]
+
+
+def fit_boosted_trees(design: Design, **options: float) -> Boosters:
+    """Boost every split of the design. The options are the fields of ``Boosting``."""
+    spark, training, settings = design.rows.sparkSession, design.training(), Boosting(**options)
+    progress = Progress.of(design, "boosting", vars(settings))
+    fitted = progress.document("coding", lambda: Coding.fit(training, settings.bins).splits)
+    coding = Coding.from_json(fitted)
+    chain = _Chain(settings, coding, _read_trees(spark, progress.folder))
 
-    fits = concurrently(spark, [partial(fit, split) for split in design.splits])
-    return Boosters(dict(zip(design.splits, fits, strict=True)))
+    tasks = task_count(spark, sum(map(design.size, coding.splits)), *_ROWS_PER_TASK)
+    block_bytes = (coding.features * settings.bins << settings.depth) * CELL.itemsize
+    few = (2 * tasks + len(coding.splits)) * block_bytes <= _COLLECTED_BYTES
+    with LoopState(spark, cached=True) as state:
+        since = None
+        while chain.passes < settings.passes:
+            rows = state.rows or coding.blocks(training, tasks)
+            update = partial(_updated, finished=chain.finished(since))
+            rows, since = state.replace(rows.mapInArrow(update, BLOCK_SCHEMA)), chain.passes
+            for _ in range(min(_BLOCK_PASSES, settings.passes - since)):
+                chain.grow(rows, since, reducers=0 if few else 4 * len(coding.splits))
+            _write_trees(spark, progress.folder, trees=chain.trees, passes=chain.passes)
+    return Boosters(coding, chain.boosters())

@@ -6,7 +6,7 @@ often than a single fit. Split k trains on all folds but k, and split ``ALL_ROWS
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -89,6 +89,16 @@ class Preparation:
         }
         return cls(tuple(features), scalings)
 
+    def to_json(self) -> dict:
+        """The constants as a document from which ``from_json`` restores them to the bit."""
+        return {"features": self.features, "scalings": self.scalings}
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> "Preparation":
+        """Undo ``to_json``."""
+        scalings = {int(no): [Scaling(*s) for s in own] for no, own in saved["scalings"].items()}
+        return cls(tuple(saved["features"]), scalings)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features``, prepared with the constants of each row's ``split``.
 
@@ -110,11 +120,16 @@ class Preparation:
 
 @dataclass(frozen=True)
 class Design:
-    """Materialised modelling rows with their target and their fitted preparation."""
+    """Materialised modelling rows with their target and their fitted preparation.
+
+    Long fits keep their finished work under ``progress``, and resume from what they find there.
+    The folder must therefore belong to these rows alone.
+    """
 
     rows: DataFrame
     target: str
     preparation: Preparation
+    progress: str | None = None
 
     @classmethod
     def fit(
@@ -140,7 +155,7 @@ class Design:
     def only(self, split: int) -> "Design":
         """The same design with a single split."""
         scalings = {split: self.preparation.scalings[split]}
-        return Design(self.rows, self.target, Preparation(self.preparation.features, scalings))
+        return replace(self, preparation=Preparation(self.preparation.features, scalings))
 
     def training(self) -> DataFrame:
         """``split``, ``features``, ``label`` and ``row_hash`` of the training rows of all splits.

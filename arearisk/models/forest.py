@@ -1,128 +1,265 @@
 """The random forest: fully grown trees on bootstrap samples, with every feature at every split.
 
-All trees of all splits grow together, one level per pass. A pass sums the sampled rows by node,
-feature and bin, finds each node's best cut from running totals, and joins the cuts back to move the
-rows one level down. Only sums are ever grouped by node, at most one per feature and bin, and the
-nodes stay in tables.
+The trees of all splits grow together, a block of trees at a time. While a node has more samples
+than a task should hold, its rows stay where they are and only their histograms are shuffled. The
+samples are then placed once, by tree and node, and all deeper levels grow with no further exchange.
+Both steps choose cuts by one rule from the same exact sums, so the trees do not depend on where one
+hands over to the other.
+
+Each block is stored as it ends, and a stopped fit carries on with the next.
 """
 
 import math
-from functools import reduce
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from arearisk.functions.values import sql_doubles
+from arearisk.models.binning import Coding, row_type
+from arearisk.models.cuts import (
+    HISTOGRAM_SCHEMA,
+    MOST_BINS,
+    aggregated_cuts,
+    best_cuts,
+    cell_keys,
+    mixed,
+    node_of,
+    pairs_of,
+    run_ends,
+    summed_cells,
+)
 from arearisk.models.design import Design
-from arearisk.models.tree_table import Bins, TreeTable
-from arearisk.operators.skew import Lookup
-from arearisk.runtime import as_table, materialise, measure, task_count
+from arearisk.models.progress import Progress
+from arearisk.models.tree_table import BRANCHES, NODE, TreeTable, descend, write_branches
+from arearisk.runtime import LoopState, in_batches, small_frame, task_count
 
-_SAMPLES_PER_TASK = (30_000, 2_000_000)
-_CUT_BYTES = 64
-_LEVELS_PER_CHECKPOINT = 3
+# The most samples that a task grows as one node, and the bits that number them while sorting.
+BRANCH_SAMPLES, _SAMPLE_BITS = 200_000, 20
+# Smaller nodes are grown side by side up to about this many samples, which fit a core's cache.
+_BUNDLE_SAMPLES = 8_000
+_SAMPLES_PER_TASK = (20_000, 20_000_000)
+# These bound a block's shuffle, its trunk, and the work that a stop can lose.
+_BLOCK_TREES, _BLOCK_SAMPLES = 100, 4_000_000_000
 
-# A ``node`` is its place in the tree, where the children of n are 2n and 2n + 1, plus the tree's
-# number times this.
-_PLACES = 1 << 32
+# A bootstrap draws a row a Poisson number of times, with mean 1.
+_CHANCES = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+_DRAW_BOUNDS = (_CHANCES * 2.0**64).astype(np.uint64)
 
 
-def _bootstrap(rows: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Each row at the root ``node`` of every tree that drew it, with its draws as ``weight``.
+def _sample_type(features: int) -> np.dtype:
+    return np.dtype([("label", "i8"), ("weight", "i1"), ("bins", "i2", (features,))])
 
-    The draws are Poisson numbers with mean 1, taken from a hash so that a retry repeats them.
-    """
-    chances = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
-    weight = " + ".join(f"int(draw >= {sql_doubles(chance)})" for chance in chances)
-    return (
-        rows.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
-        .selectExpr("*", f"xxhash64({seed}, row_hash, tree) / pow(2, 64) + 0.5 AS draw")
-        .selectExpr(
-            f"(split * {trees} + tree) * {_PLACES} + 1 AS node",
-            f"{weight} AS weight",
-            "label",
-            "bins",
-        )
-        .where("weight > 0")
-    )
+
+def bootstrap_weights(hashes: np.ndarray, lot: np.uint64) -> np.ndarray:
+    """How often a tree draws each row. Draws come from hashes, so a retry repeats them."""
+    return np.searchsorted(_DRAW_BOUNDS, mixed(hashes, lot))
 
 
-def best_cuts(samples: DataFrame, features: list[int], seed: int) -> DataFrame:
-    """Per ``node``: its mean ``value``, and ``feature``, ``cut`` and ``gain`` unless a leaf.
+def _roots(sizes: Mapping[int, int], trees: range, features: int, seed: int) -> np.ndarray:
+    """A trunk of only roots.
 
-    Bins up to the cut go left; it lies halfway between two bins that occur. The gain is the squared
-    error removed. Gains are compared in single precision, so that rounding does not settle a tie
-    between features; a hash does.
+    The trunk lists the nodes near the top of a block's trees, each with the box of bins that it
+    covers. An ``open`` one is still to be cut. Only a node too large for a task has its children
+    here, so a level has at most two entries for each task's worth of samples.
     """
-    listed = ", ".join(f"struct({no} AS feature, bins[{no}] AS bin)" for no in features)
-    sums = (
-        samples.selectExpr("node", "weight", "label", f"inline(array({listed}))")
-        .groupBy("node", "feature", "bin")
-        .agg(F.expr("sum(weight) AS rows"), F.expr("sum(weight * label) AS total"))
-    )
-    in_order = "PARTITION BY node, feature ORDER BY bin"
-    left = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    running = sums.repartition("node").selectExpr(
-        "node",
-        "feature",
-        f"int((bin + lead(bin) OVER ({in_order})) DIV 2) AS cut",
-        *(f"sum({name}) OVER ({left}) AS left_{name}" for name in ("rows", "total")),
-        *(f"sum({name}) OVER ({whole}) AS {name}" for name in ("rows", "total")),
-    )
-    excess = "(left_total - total / rows * left_rows)"
-    gain = f"""IF(cut IS NOT NULL AND abs({excess}) > 1e-12 * abs(total),
-                  float({excess} * {excess} * rows / left_rows / (rows - left_rows)), NULL)"""
-    merit = f"gain * (1 + hash({seed}, node, feature, cut) / pow(2, 57))"
-    return (
-        running.selectExpr("node", "feature", "cut", "total / rows AS value", f"{gain} AS gain")
-        .groupBy("node")
-        .agg(
-            F.expr("min(value) AS value"),
-            F.expr(f"max_by(feature, {merit}) AS feature"),
-            F.expr(f"max_by(cut, {merit}) AS cut"),
-            F.expr("max(gain) AS gain"),
-        )
-    )
+    facts = [("split", "i4"), ("tree", "i4"), ("level", "i4"), ("weight", "i8"), ("lot", "u8")]
+    box = [(name, "i2", (features,)) for name in ("low", "high")]
+    trunk = np.zeros(len(sizes) * len(trees), [*NODE.descr, *facts, *box, ("open", "?")])
+    trunk["split"], trunk["weight"] = np.array([*sizes.items()]).repeat(len(trees), axis=0).T
+    trunk["tree"] = np.tile(trees, len(sizes))
+    trunk["lot"] = mixed(trunk["tree"], seed)
+    trunk["feature"], trunk["high"], trunk["open"] = -1, MOST_BINS, True
+    return trunk
+
+
+def _child_lots(lots: np.ndarray) -> np.ndarray:
+    return mixed(lots[:, None], np.arange(1, 3)).ravel()
+
+
+def _extended(trunk: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The trunk with the cuts made and their children added."""
+    parents, lefts = cuts["node"], 2 * np.arange(len(cuts))
+    children = trunk[parents].repeat(2)
+    children["level"] += 1
+    children["lot"], children["weight"] = _child_lots(trunk["lot"][parents]), cuts["weights"].flat
+    children["high"][lefts, cuts["feature"]] = cuts["cut"]
+    children["low"][lefts + 1, cuts["feature"]] = cuts["cut"] + 1
+    children["open"] = True
+    extended = np.concatenate([trunk, children])
+    extended["feature"][parents], extended["cut"][parents] = cuts["feature"], cuts["cut"]
+    extended["link"][parents] = len(trunk) + lefts
+    return extended
+
+
+def _samples(
+    batches: Iterator[pa.RecordBatch], trunk: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block of rows and each tree: the drawn rows in wanted nodes, sorted by node."""
+    features = trunk["low"].shape[1]
+    for split, packed in pairs_of(batches):
+        rows, own = np.frombuffer(packed, row_type(features)), trunk["split"] == split
+        busy = own & (trunk["level"] == 0) & np.isin(trunk["tree"], trunk["tree"][own & wanted])
+        for root in np.flatnonzero(busy):
+            weights = bootstrap_weights(rows["hash"], trunk["lot"][root])
+            drawn = np.flatnonzero(weights)
+            nodes = descend(trunk, rows["bins"].take(drawn, axis=0), root)
+            order = np.argsort(nodes, kind="stable")
+            order = order[wanted[nodes[order]]]
+            samples, drawn = np.empty(len(order), _sample_type(features)), drawn[order]
+            samples["label"], samples["weight"] = rows["label"][drawn], weights[drawn]
+            samples["bins"] = rows["bins"].take(drawn, axis=0)
+            if len(samples):
+                yield nodes[order], samples
+
+
+def _by_node(nodes: np.ndarray, values: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
+    ends = run_ends(nodes)
+    packed = [values[start:end].tobytes() for start, end in pairwise([0, *ends + 1])]
+    return pa.record_batch([pa.array(nodes[ends]), pa.array(packed)], names)
+
+
+def _sorted_cells(nodes: np.ndarray, samples: np.ndarray, features: np.ndarray) -> tuple:
+    """A key, a weight and a total for each sample and feature, in the order of the keys."""
+    keys = cell_keys(nodes, features[:, None], samples["bins"].T[features])
+    keys = (keys << _SAMPLE_BITS | np.arange(len(samples))).ravel()
+    keys.sort()
+    order, weights = keys & (1 << _SAMPLE_BITS) - 1, samples["weight"].astype(np.int64)
+    return keys >> _SAMPLE_BITS, weights[order], (weights * samples["label"])[order]
+
 
+def _histograms(
+    batches: Iterator[pa.RecordBatch], trunk: np.ndarray, large: np.ndarray, features: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the histograms of the large nodes, which are numbered among themselves."""
+    numbers = np.cumsum(large) - 1
+    for nodes, samples in _samples(batches, trunk, large):
+        cells = summed_cells(*_sorted_cells(numbers[nodes], samples, features))
+        yield _by_node(node_of(cells["key"]), cells, ["bundle", "cells"])
 
-def grow(samples: DataFrame, features: list[int], depth: int, seed: int) -> DataFrame:
-    """The ``best_cuts`` of the samples' nodes and all below them, with their ``level``."""
-    levels = []
-    for level in range(depth + 1):
-        if level and level % _LEVELS_PER_CHECKPOINT == 0:
-            samples = as_table(samples)
-        nodes = best_cuts(samples, features, seed).withColumn("level", F.lit(level))
-        if level == depth:
-            unset = {name: F.when(F.lit(False), F.col(name)) for name in ("feature", "cut", "gain")}
-            nodes = nodes.withColumns(unset)
-        nodes, seen = measure(nodes, cuts="count(cut)")
+
+def _placed(batches: Iterator[pa.RecordBatch], trunk: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for nodes, samples in _samples(batches, trunk, trunk["open"]):
+        yield _by_node(nodes.astype(np.int32), samples, ["node", "samples"])
+
+
+def _branch(top: np.void, nodes: np.ndarray | None, gains: np.ndarray) -> tuple:
+    """A row of ``BRANCHES``. One without nodes only accounts for the gain of a cut in the trunk."""
+    facts = [top[name].tolist() for name in ("split", "tree", "low", "high")]
+    return (*facts, None if nodes is None else nodes.tobytes(), gains.tolist())
+
+
+def _grown(tops: np.ndarray, parts: Sequence[np.ndarray], features: np.ndarray, depth: int) -> list:
+    """The branches below some open nodes, given all the samples of each."""
+    samples, branch = np.concatenate(parts), np.arange(len(tops))
+    at, lots = branch.repeat([*map(len, parts)]), tops["lot"]
+    levels, owners, count, gains = [], [], 0, np.zeros(tops["low"].shape)
+    while len(branch):
+        cuts = best_cuts(*_sorted_cells(at, samples, features), lots)
+        parted = (cuts["feature"] >= 0) & (tops["level"][branch] + len(levels) < depth)
+        lefts, count = 2 * np.cumsum(parted) - 2, count + len(cuts)
+        nodes = _leaves(cuts)
+        nodes["feature"][parted], nodes["cut"] = cuts["feature"][parted], cuts["cut"] * parted
+        nodes["link"][parted] = count + lefts[parted]
+        np.add.at(gains, (branch[parted], cuts["feature"][parted]), cuts["gain"][parted])
         levels.append(nodes)
-        if not seen["cuts"]:
-            break
-        cuts = nodes.where("cut IS NOT NULL").select("node", "feature", "cut")
-        moving = Lookup(cuts, ["node"], most_bytes=seen["cuts"] * _CUT_BYTES).onto(samples)
-        child = f"node + node % {_PLACES} + int(bins[feature] > cut) AS node"
-        samples = moving.selectExpr(child, "weight", "label", "bins")
-    return reduce(DataFrame.union, levels)
+        owners.append(branch)
+
+        moving = np.flatnonzero(parted[at])
+        at = at[moving]
+        at = lefts[at] + (samples["bins"][moving, nodes["feature"][at]] > nodes["cut"][at])
+        samples = samples.take(moving)
+        branch, lots = branch[parted].repeat(2), _child_lots(lots[parted])
+
+    nodes, owners = np.concatenate(levels), np.concatenate(owners)
+    order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
+    starts, places = np.cumsum(sizes) - sizes, np.empty(count, np.int64)
+    places[order] = np.arange(count) - starts.repeat(sizes)
+    inner = nodes["feature"] >= 0
+    nodes["link"][inner] = places[nodes["link"][inner]]
+    return [*map(_branch, tops, np.split(nodes.take(order), starts[1:]), gains)]
+
+
+def _leaves(cuts: np.ndarray) -> np.ndarray:
+    """The nodes of the cuts as leaves, each with the mean target of its samples."""
+    leaves = np.zeros(len(cuts), NODE)
+    means = np.add(*cuts["totals"].T) / np.add(*cuts["weights"].T)
+    leaves["feature"], leaves["link"] = -1, np.rint(means)
+    return leaves
+
+
+def _grow_block(
+    rows: DataFrame, trunk: np.ndarray, features: np.ndarray, depth: int, branch_samples: int
+) -> DataFrame:
+    """The branches of the trees whose roots are given."""
+    spark, width, settled = rows.sparkSession, trunk["low"].shape[1], []
+    tasks = task_count(spark, trunk["weight"].sum(), *_SAMPLES_PER_TASK)
+    while (large := trunk["open"] & (trunk["weight"] > branch_samples)).any():
+        count = partial(_histograms, trunk=trunk, large=large, features=features)
+        histograms = rows.mapInArrow(count, HISTOGRAM_SCHEMA)
+        cuts = aggregated_cuts(histograms, trunk["lot"][large], reducers=tasks)
+        cuts["node"] = np.flatnonzero(large)[cuts["node"]]
+        tops = trunk[cuts["node"]]
+        parted = (cuts["feature"] >= 0) & (tops["level"] < depth)
+        gains = np.eye(width)[cuts["feature"]] * (cuts["gain"] * parted)[:, None]
+        leaves = [None if cut else leaf for cut, leaf in zip(parted, _leaves(cuts), strict=True)]
+        settled += map(_branch, tops, leaves, gains)
+        trunk["open"] &= ~large
+        trunk = _extended(trunk, cuts[parted])
+
+    schema = to_arrow_schema(BRANCHES)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = (
+            (node, np.frombuffer(b"".join(packed for _, packed in own), _sample_type(width)))
+            for node, own in groupby(pairs_of(batches), lambda part: part[0])
+        )
+        for bundle in in_batches(whole, _BUNDLE_SAMPLES, lambda node: len(node[1])):
+            nodes, parts = zip(*bundle, strict=True)
+            branches = _grown(trunk[list(nodes)], parts, features, depth)
+            yield pa.record_batch([*zip(*branches, strict=True)], schema=schema)
+
+    return (
+        rows.mapInArrow(partial(_placed, trunk=trunk), "node int, samples binary")
+        .repartitionById(tasks, "node")
+        .sortWithinPartitions("node")
+        .mapInArrow(grow, BRANCHES)
+        .union(small_frame(spark, settled, BRANCHES.toDDL()))
+    )
 
 
 def fit_forest(
-    design: Design, trees: int = 300, depth: int = 30, bins: int = 1024, seed: int = 42
+    design: Design,
+    trees: int = 300,
+    depth: int = 64,
+    bins: int = 1024,
+    seed: int = 42,
+    branch_samples: int = BRANCH_SAMPLES,
 ) -> TreeTable:
-    """Grow a forest for every split of the design, on ``bins`` quantile bins of each feature."""
-    if 2 << depth > _PLACES:
-        raise ValueError(f"A depth of {depth} is more than the nodes' numbers allow")
+    """Grow a forest for every split of the design, on ``bins`` quantile bins of each feature.
+
+    ``branch_samples`` bounds the memory of a task, and has no effect on the trees.
+    """
+    if trees < 1 or not 1 <= branch_samples <= BRANCH_SAMPLES:
+        raise ValueError(f"A forest needs a tree, and branches of 1 to {BRANCH_SAMPLES} samples")
     spark, training = design.rows.sparkSession, design.training()
-    tasks = task_count(spark, trees * sum(map(design.size, design.splits)), *_SAMPLES_PER_TASK)
-    binning = Bins.fit(training, bins)
-    rows = materialise(binning.apply(training.repartition(tasks, "row_hash")).drop("features"))
-    nodes = grow(_bootstrap(rows, trees, seed), binning.varying() or [0], depth, seed)
-    named = nodes.selectExpr(
-        f"int(node DIV {_PLACES} DIV {trees}) AS split",
-        f"int(node DIV {_PLACES} % {trees}) AS tree",
-        f"node % {_PLACES} AS place",
-        "* EXCEPT (node)",
-    )
-    return TreeTable.of(named, binning, trees)
+    progress = Progress.of(design, "forest", trees, depth, bins, seed)
+    fitted = progress.document("coding", lambda: Coding.fit(training, bins).splits)
+    coding = Coding.from_json(fitted)
+    features = np.unique([no for own in coding.splits.values() for no in own.varying()])
+    sizes = {split: design.size(split) for split in coding.splits}
+    at_once = min(trees, _BLOCK_TREES, math.ceil(_BLOCK_SAMPLES / sum(sizes.values())))
+    tasks = task_count(spark, at_once * sum(sizes.values()), *_SAMPLES_PER_TASK)
+
+    def write(block: range, folder: str) -> None:
+        rows = state.rows or state.replace(coding.blocks(training, tasks))
+        roots = _roots(sizes, block, coding.features, seed)
+        write_branches(_grow_block(rows, roots, features, depth, branch_samples), folder)
+
+    with LoopState(spark) as state:
+        blocks = [range(trees)[first : first + at_once] for first in range(0, trees, at_once)]
+        folders = [progress.output(f"trees_{b.start}_{b.stop}", partial(write, b)) for b in blocks]
+    return TreeTable.of(spark.read.schema(BRANCHES).parquet(*folders), coding)

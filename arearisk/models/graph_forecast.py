@@ -5,10 +5,11 @@ graph before training, one join per hop, and a Poisson read-out learns how much
 Training then needs no neighbourhood sampling and scales like any regression.
 
 The read-out predicts a month relative to a baseline: the unit's usual month so far, moved with the
-season of the whole area. There is one example for every unit and month of the given range.
+season of the whole area. There is one example for every unit and every month with incidents.
 """
 
 from datetime import date
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -34,8 +35,8 @@ def seasonal_levels(totals: list[int]) -> list[float]:
     then. Where there is nothing to go by, the level is 1.
     """
     levels = []
-    for month in range(len(totals) + 1):
-        active = [total for total in totals[:month] if total]
+    before = zip(_active_before(totals), accumulate(totals, initial=0), strict=True)
+    for month, (active, incidents) in enumerate(before):
         is_known = month < len(totals) - 1
         if not active or not (is_known or totals[month - 1]):
             levels.append(1.0)
@@ -43,32 +44,46 @@ def seasonal_levels(totals: list[int]) -> list[float]:
         last_year = totals[month - 13 : month - 11] if month > 12 else [0]
         season = last_year[1] / last_year[0] if all(last_year) else 1
         expected = totals[month] if is_known else totals[month - 1] * season
-        levels.append(expected * len(active) / sum(active))
+        levels.append(expected * active / incidents)
     return levels
 
 
+def _active_before(totals: list[int]) -> list[int]:
+    return list(accumulate(map(bool, totals), initial=0))
+
+
 def _series(features: DataFrame, counts: DataFrame, totals: list[int]) -> DataFrame:
     """Per unit and ``month``: its ``incidents``, and as ``hop0_`` columns what was known before.
 
     The usual month is the mean over the months in which the area had any incidents, with one added
-    to keep it above zero. The first such month has no past and so gives no row.
+    to keep it above zero. A training month gives no row if it is empty, which says nothing about
+    how incidents are spread, or if the year before it is, which leaves nothing to predict it from.
     """
-    active_before = [sum(map(bool, totals[:month])) for month in range(len(totals) + 1)]
+    active, levels = _active_before(totals), seasonal_levels(totals)
+    observed = [month for month, total in enumerate(totals[:-1]) if total]
+    forecast = [len(totals) - 1, len(totals)]
+    learnt = [month for before, month in pairwise(observed) if month - before <= 12]
+    if not learnt:
+        raise ValueError("A forecast needs two months with incidents before the held-out one")
+    facts = ", ".join(
+        f"({month}, {active[month]}, {sql_doubles(levels[month])})" for month in observed + forecast
+    )
     months = features.drop("shape").selectExpr(
-        "*", f"posexplode({sql_doubles(active_before)}) AS (month, active)"
+        "*", f"inline(array({facts})) AS (month, active, level)"
     )
-    earlier = "PARTITION BY fid ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY fid ORDER BY month RANGE BETWEEN {} PRECEDING AND 1 PRECEDING"
+    previous, so_far = (f"sum(incidents) OVER ({earlier.format(far)})" for far in (1, "UNBOUNDED"))
     return (
         Lookup(counts, ["grid_id", "month"])
         .onto(months, "left")
         .fillna(0, ["incidents"])
         .selectExpr(
-            *("fid", "grid_id", "population", "median_income", "month", "incidents"),
-            f"last(incidents) OVER ({earlier}) AS hop0_previous",
-            f"try_divide(1 + sum(incidents) OVER ({earlier}), active) AS hop0_usual",
+            *("fid", "grid_id", "population", "median_income", "month", "level", "incidents"),
+            f"coalesce({previous}, 0) AS hop0_previous",
+            f"try_divide(1 + {so_far}, active) AS hop0_usual",
             *(f"{name} AS hop0_{name}" for name in LAYER_COUNTS),
         )
-        .where("hop0_usual IS NOT NULL")
+        .where(f"month IN {(*learnt, *forecast)}")
     )
 
 
@@ -96,26 +111,29 @@ def forecast_incidents(
     features: DataFrame,
     monthly: DataFrame,
     links: DataFrame,
-    first_month: date,
-    held_out_month: date,
+    first_month: date | None = None,
+    held_out_month: date | None = None,
 ) -> DataFrame:
     """Two rows per unit: the ``predicted`` incidents in the held-out month and in the month after.
 
-    The model learns from all months from the first to the one before the held-out month; dates
-    outside that range, such as placeholders, play no part. ``previous_count`` is the naive forecast
-    to compare with, and ``actual`` is null for the coming month.
+    By default the latest month with incidents is held out, and the model learns from all before it.
+    Name the months to leave out dates that are known to be wrong. ``previous_count`` is the naive
+    forecast to compare with, and ``actual`` is null for the coming month.
     """
+    monthly = materialise(monthly.where("monthly_count > 0"))
+    earliest, latest = monthly.selectExpr("min(year_month)", "max(year_month)").first()
+    if earliest is None:
+        raise ValueError("A forecast needs incidents that lie in a unit")
+    first_month, held_out_month = first_month or earliest, held_out_month or latest
     start = first_month.replace(day=1)
     last = 12 * (held_out_month.year - start.year) + held_out_month.month - start.month
     month = f"int(months_between(year_month, DATE '{start}')) AS month"
     counts = monthly.selectExpr("grid_id", month, "monthly_count AS incidents")
-    counts = materialise(counts.where(f"month BETWEEN 0 AND {last}"))
+    counts = counts.where(f"month BETWEEN 0 AND {last}")
     observed = dict(counts.groupBy("month").sum("incidents").collect())
     totals = [observed.get(number, 0) for number in range(last + 1)]
-    if sum(map(bool, totals[:-1])) < 2:
-        raise ValueError("A forecast needs two months with incidents before the held-out one")
     nodes = _propagate(_series(features, counts, totals), links)
-    baseline = f"hop0_usual * {sql_doubles(seasonal_levels(totals))}[month]"
+    baseline = "hop0_usual * level"
     examples = nodes.selectExpr(
         "fid",
         "grid_id",
@@ -127,9 +145,7 @@ def forecast_incidents(
         f"try_divide(incidents, {baseline}) AS ratio",
         *(f"{sql} AS {name}" for name, sql in _inputs().items()),
     )
-    # A month without a single incident in the area says nothing about how they are spread.
-    examples = materialise(examples.where("ratio IS NOT NULL"))
-    design = Design.fit(examples, [_FORECAST_FOLD], list(_inputs()), "ratio")
+    design = Design.fit(materialise(examples), [_FORECAST_FOLD], list(_inputs()), "ratio")
     unseen = design.held_out().where(f"fold = {_FORECAST_FOLD}")
     forecast = fit_poisson(design, _PENALTY).predict(unseen)
     return forecast.selectExpr(

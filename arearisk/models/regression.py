@@ -75,7 +75,7 @@ class LinearFit:
         """The absolute weights of the prepared features in the fit on all rows."""
         return [abs(weight) for weight in self.weights[ALL_ROWS][1:]]
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """The fit on all rows as JSON. It needs no files in ``folder``."""
         return {"weights": list(self.weights[ALL_ROWS]), "log_link": self.log_link}
 

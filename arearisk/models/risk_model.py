@@ -24,7 +24,7 @@ REGRESSIONS: Mapping[str, Learner] = {
 TREE_MODELS: Mapping[str, Learner] = {"random_forest": fit_forest, "gbt": fit_boosted_trees}
 LEARNERS: Mapping[str, Learner] = {**REGRESSIONS, **TREE_MODELS}
 
-_SAVED_FORMS = {"weights": LinearFit, "tree_table": TreeTable, "mllib_booster": Boosters}
+_SAVED_FORMS = {"weights": LinearFit, "branches": TreeTable, "boosted_trees": Boosters}
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class RiskModel:
                 "features": self.preparation.features,
                 "scalings": [scaling._asdict() for scaling in self.preparation.scalings[ALL_ROWS]],
                 "form": form,
-                "fit": self.fit.save(folder),
+                "fit": self.fit.save(spark, folder),
             }
             storage.write_json(spark, f"{folder}/model.json", description)
         return folder
@@ -68,6 +68,8 @@ class RiskModel:
         saved = storage.read_json(spark, f"{folder}/model.json")
         if saved is None:
             raise FileNotFoundError(f"There is no saved model in {folder}")
+        if saved["form"] not in _SAVED_FORMS:
+            raise ValueError(f"The model in {folder} has an unknown form; train it again")
         scalings = {ALL_ROWS: [Scaling(**scaling) for scaling in saved["scalings"]]}
         fit = _SAVED_FORMS[saved["form"]].load(spark, folder, saved["fit"])
         return cls(saved["name"], Preparation(tuple(saved["features"]), scalings), fit)

@@ -1,122 +1,159 @@
 """A fitted forest, kept as a table.
 
-A fully grown forest has hundreds of nodes for every training row, so it can be neither collected
-nor broadcast. Each tree is stored as pages of five levels. Scoring joins a row to the page that it
-has reached, walks that page, and so goes on until every row is at a leaf.
+A fully grown forest has hundreds of nodes for every training row, so it is neither collected nor
+broadcast. It is stored as branches: subtrees of bounded size, each with the box of bins it covers.
+
+Scoring brings the trees to the rows. Rows that lie close together form a region, and a region is
+sent the branches whose boxes it touches. Its task takes these in batches of bounded bytes and keeps
+one running sum for each row, so no row is ever copied for a tree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, ShortType, StructType
 
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import sql_doubles, sql_map
+from arearisk.models.binning import Coding, bin_matrix
 from arearisk.models.design import ALL_ROWS
 from arearisk.operators.skew import Lookup
-from arearisk.runtime import materialise, measure, small_frame, task_count
-
-_PAGE_LEVELS = 5
-_WALKS_PER_TASK = (30_000, 2_000_000)
-
-
-@dataclass(frozen=True)
-class Bins:
-    """For each split and feature, the ascending training values at which its bins begin."""
-
-    starts: Mapping[int, Sequence[Sequence[float]]]
-
-    @classmethod
-    def fit(cls, training: DataFrame, bins: int) -> "Bins":
-        """Bins of about equal frequency. Only their fixed number of bounds is collected."""
-        shares = sql_doubles([no / (bins - 1) for no in range(bins)])
-        sketched = (
-            training.selectExpr("split", "posexplode(features)")
-            .groupBy("split", "pos")
-            .agg(F.expr(f"array_distinct(percentile_approx(col, {shares}, {16 * bins}))"))
-        )
-        starts: dict[int, list] = {}
-        for split, _, values in sorted(sketched.collect()):
-            starts.setdefault(split, []).append(values)
-        return cls(starts)
-
-    def varying(self) -> list[int]:
-        """The features that have more than one bin in some split."""
-        by_feature = zip(*self.starts.values(), strict=True)
-        return [no for no, splits in enumerate(by_feature) if max(map(len, splits)) > 1]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``bins`` of each row's ``features``, found by binary search."""
-        longest = max(len(values) for features in self.starts.values() for values in features)
-        steps = ", ".join(str(1 << power) for power in reversed(range(longest.bit_length())))
-        search = f"""transform(features, (x, no) -> smallint(aggregate(array({steps}), 0,
-            (at, step) -> IF(get(starts[no], at + step) <= x, at + step, at))))"""
-        schema = "split int, starts array<array<double>>"
-        table = F.broadcast(small_frame(rows.sparkSession, self.starts.items(), schema))
-        return rows.join(table, "split").selectExpr("* EXCEPT (starts)", f"{search} AS bins")
+from arearisk.runtime import LARGE_ROWS, materialise, measure, task_count
+
+_ROWS_PER_REGION = (10_000, 500_000)
+_CURVE_BITS = 24
+
+# A leaf has the feature -1 and its value as ``link``. Any other node links to its left child, which
+# takes the bins up to ``cut`` and is followed by the right one.
+NODE = np.dtype([("feature", "i1"), ("cut", "<i2"), ("link", "<i8")])
+
+BRANCHES = (
+    StructType()
+    .add("split", "integer")
+    .add("tree", "integer")
+    .add("low", ArrayType(ShortType()))
+    .add("high", ArrayType(ShortType()))
+    .add("nodes", "binary")
+    .add("gains", ArrayType(DoubleType()))
+)
+
+
+def write_branches(branches: DataFrame, folder: str) -> None:
+    """Store rows of ``BRANCHES``."""
+    branches.write.options(**LARGE_ROWS).parquet(folder)
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray, root: int = 0) -> np.ndarray:
+    """The position among the nodes of the leaf that each line of bins leads to."""
+    feature, cut, link = (nodes[name] for name in NODE.names)
+    at, moving = np.full(len(bins), root), np.arange(len(bins))
+    while len(moving := moving[feature[at[moving]] >= 0]):
+        here = at[moving]
+        at[moving] = link[here] + (bins[moving, feature[here]] > cut[here])
+    return at
+
+
+def _mean_leaves(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[pa.RecordBatch]:
+    """One region's rows, which come first, with their mean leaf in the branches that follow."""
+    held, rows = [], None
+    for batch in batches:
+        row_count = batch["nodes"].null_count
+        if row_count:
+            held.append(batch.select(["split", "bins"])[:row_count])
+        for branch in batch[row_count:].to_pylist():
+            if rows is None:
+                rows = pa.concat_batches(held)
+                bins = bin_matrix(rows["bins"], features)
+                sums, trees = np.zeros((2, len(rows)), np.int64)
+            inside = np.flatnonzero(((branch["low"] <= bins) & (bins <= branch["high"])).all(1))
+            nodes = np.frombuffer(branch["nodes"], NODE)
+            sums[inside] += nodes["link"][descend(nodes, bins[inside])]
+            trees[inside] += 1
+    if rows is not None:
+        yield rows.append_column("steps", pa.array(sums / trees))
 
 
 @dataclass(frozen=True)
 class TreeTable:
     """A forest for each split. It predicts the mean of a row's leaf values.
 
-    A row of ``pages`` has a ``split``, a ``tree``, the ``place`` of the page's top node, and its
-    ``nodes`` by their places within the page.
+    ``gains`` is the squared error that each feature removed in the forest of the lowest split.
     """
 
-    pages: DataFrame
-    bins: Bins
-    trees: int
-    depth: int
+    branches: DataFrame
+    coding: Coding
     gains: Sequence[float]
 
     @classmethod
-    def of(cls, nodes: DataFrame, bins: Bins, trees: int) -> "TreeTable":
-        """Page nodes that have a ``level``, a ``place``, a ``value`` and perhaps a cut."""
-        features = range(len(next(iter(bins.starts.values()))))
-        gains = [f"sum(IF(split = {ALL_ROWS} AND feature = {no}, gain, 0))" for no in features]
-        depth, *gains = nodes.selectExpr("max(level)", *gains).first()
-        width = f"shiftleft(1, level % {_PAGE_LEVELS})"
-        entry = f"struct(int({width} + place % {width}), struct(feature, nvl(cut, value) AS value))"
-        pages = nodes.groupBy("split", "tree", F.expr(f"place DIV {width} AS place")).agg(
-            F.expr(f"map_from_entries(collect_list({entry})) AS nodes")
+    def of(cls, branches: DataFrame, coding: Coding) -> "TreeTable":
+        """The forest of stored branches."""
+        split = min(coding.splits)
+        sums = [f"coalesce(sum(gains[{no}]), 0)" for no in range(coding.features)]
+        gains = branches.where(f"split = {split}").selectExpr(*sums).first()
+        return cls(branches, coding, [gain * coding.splits[split].step ** 2 for gain in gains])
+
+    def _curve(self) -> str:
+        """SQL for a row's place on a Z-order curve that halves the features as the trees do.
+
+        Halving a feature removes about three quarters of the error that is due to it.
+        """
+        widths = [len(starts) for starts in self.coding.splits[min(self.coding.splits)].starts]
+        halvings, bits = [0] * len(widths), []
+        for power in reversed(range(_CURVE_BITS)):
+            no = max(range(len(widths)), key=lambda no: self.gains[no] / 4 ** halvings[no])
+            halvings[no] += 1
+            bits.append(f"(bins[{no}] * {1 << halvings[no]}L DIV {widths[no]} % 2) * {1 << power}")
+        return " + ".join(bits)
+
+    def _branches_by_region(self, placed: DataFrame, regions: int) -> DataFrame:
+        """Each branch once for every ``region`` that may have rows in it."""
+        features = range(self.coding.features)
+        least, most = (
+            F.expr(f"array({', '.join(f'{end}(bins[{no}])' for no in features)})")
+            for end in ("min", "max")
         )
-        return cls(materialise(pages), bins, trees, depth, gains)
-
-    def _walk_page(self, walks: DataFrame, number: int) -> DataFrame:
-        """Move each walk to the ``place`` of its next page, or give it its ``leaf`` value."""
-        top = 1 << number * _PAGE_LEVELS
-        pages = self.pages.where(f"place BETWEEN {top} AND {2 * top - 1}")
-        walks = walks.join(pages, ["split", "tree", "place"], "left").withColumn("at", F.lit(1))
-        for _ in range(_PAGE_LEVELS):
-            walks = walks.selectExpr("*", "nodes[at] AS node").selectExpr(
-                "* EXCEPT (node, leaf, at)",
-                "coalesce(leaf, IF(node.feature IS NULL, node.value, NULL)) AS leaf",
-                "2 * at + int(bins[node.feature] > node.value) AS at",
-            )
-        below = f"coalesce((place - 1) * {1 << _PAGE_LEVELS} + at, place)"
-        return walks.withColumn("place", F.expr(below)).drop("nodes", "at")
+        boxes = placed.groupBy("split", "region").agg(least.alias("least"), most.alias("most"))
+        lookup = Lookup(boxes, ["split"], most_bytes=regions * (128 + 16 * len(features)))
+        touch = (f"low[{no}] <= most[{no}] AND least[{no}] <= high[{no}]" for no in features)
+        met = lookup.onto(self.branches.where("nodes IS NOT NULL")).where(" AND ".join(touch))
+        return met.select("region", "low", "high", "nodes")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have a ``split`` and prepared ``features``.
 
-        Rows that fall into the same bins are scored once.
+        Rows that fall into the same bins are scored once. The sums are integers, so a prediction
+        is the same to the bit whichever rows it is made with.
         """
-        binned = self.bins.apply(rows)
+        binned, splits = self.coding.with_bins(rows), self.coding.splits
         distinct, seen = measure(binned.select("split", "bins").distinct(), rows="count(*)")
-        tasks = task_count(rows.sparkSession, seen["rows"] * self.trees, *_WALKS_PER_TASK)
-        walks = distinct.repartition(tasks, "bins").selectExpr(
-            "*",
-            f"explode(sequence(0, {self.trees - 1})) AS tree",
-            "1L AS place",
-            "double(NULL) AS leaf",
+        ranges = task_count(rows.sparkSession, seen["rows"], *_ROWS_PER_REGION)
+        # Along the ranges neither term ever falls, so each pair of them has a sum of its own.
+        placed = materialise(
+            distinct.repartitionByRange(ranges, "split", F.expr(self._curve()), "bins").selectExpr(
+                "spark_partition_id() + split AS region", "*"
+            )
+        )
+        regions = ranges + max(splits)
+        means = (
+            placed.unionByName(self._branches_by_region(placed, regions), allowMissingColumns=True)
+            .repartitionById(regions, "region")
+            .sortWithinPartitions(F.isnotnull("nodes"))
+            .mapInArrow(
+                partial(_mean_leaves, features=self.coding.features),
+                "split int, bins array<smallint>, steps double",
+            )
+        )
+        step, lowest, highest = (
+            f"{sql_map({no: sql_doubles(getattr(own, name)) for no, own in splits.items()})}[split]"
+            for name in ("step", "lowest", "highest")
+        )
+        answers = means.selectExpr(
+            "split", "bins", f"least(greatest(steps * {step}, {lowest}), {highest}) AS predicted"
         )
-        for number in range(self.depth // _PAGE_LEVELS + 1):
-            walks = self._walk_page(walks, number)
-        # Adding the leaves in a fixed order makes predictions repeatable to the bit.
-        total = "aggregate(sort_array(collect_list(leaf)), 0D, (sum, leaf) -> sum + leaf)"
-        mean = f"least(greatest({total} / count(leaf), min(leaf)), max(leaf))"
-        answers = walks.groupBy("split", "bins").agg(F.expr(f"{mean} AS predicted"))
         scored = Lookup(answers, ["split", "bins"]).onto(binned, "left")
         return scored.select(*rows.columns, "predicted")
 
@@ -124,14 +161,13 @@ class TreeTable:
         """Each feature's share of the squared error removed in the fit on all rows."""
         return [gain / (sum(self.gains) or 1) for gain in self.gains]
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the fit on all rows into the folder and return its settings as JSON."""
-        self.pages.where(f"split = {ALL_ROWS}").write.parquet(f"{folder}/pages")
-        bins = self.bins.starts[ALL_ROWS]
-        return {"trees": self.trees, "depth": self.depth, "gains": self.gains, "bins": bins}
+        write_branches(self.branches.where(f"split = {ALL_ROWS}"), f"{folder}/branches")
+        return {"gains": self.gains, "coding": {ALL_ROWS: self.coding.splits[ALL_ROWS]}}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "TreeTable":
         """Undo ``save``."""
-        pages, bins = spark.read.parquet(f"{folder}/pages"), Bins({ALL_ROWS: saved["bins"]})
-        return cls(pages, bins, saved["trees"], saved["depth"], saved["gains"])
+        branches = spark.read.schema(BRANCHES).parquet(f"{folder}/branches")
+        return cls(branches, Coding.from_json(saved["coding"]), saved["gains"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearisk.operators.skew import BROADCAST_BYTES, Lookup
-from arearisk.runtime import as_table, measure, task_count
+from arearisk.runtime import LoopState, measure, task_count
 
 _EDGE_BYTES = 48
 _EDGES_PER_TASK = (20_000, 2_000_000)
@@ -44,9 +44,9 @@ def component_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
     edges, now = measure(downward.distinct(), **totals)
-    before = None
+    before, state = None, LoopState(links.sparkSession)
     while now["edges"] and now != before:
-        before = now
-        edges, now = measure(_star_steps(edges, now["edges"], broadcast_bytes), as_table, **totals)
+        before, stars = now, _star_steps(edges, now["edges"], broadcast_bytes)
+        edges, now = measure(stars, state.replace, **totals)
     roots = edges.selectExpr("other AS node", "other AS root").distinct()
     return edges.selectExpr("node", "other AS root").union(roots)

@@ -39,8 +39,10 @@ def forecast_next_period(
     return forecast.select(*past.drop("shape").columns, "fold", "next_rate", "predicted")
 
 
-def forecast_next_month(area: Area, first_month: date, held_out_month: date) -> DataFrame:
-    """Each unit's incidents in the held-out month and the next, by the graph model."""
+def forecast_next_month(
+    area: Area, first_month: date | None = None, held_out_month: date | None = None
+) -> DataFrame:
+    """Each unit's incidents in the held-out month, by default the latest, and in the next."""
     index, links = concurrently(
         area.units.sparkSession,
         [lambda: UnitIndex.build(area.units), lambda: materialise(adjacency(area.units))],

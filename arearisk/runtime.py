@@ -3,9 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from arearisk.sources.storage import resolve
+
 # Lets the state of a stream outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +23,9 @@ _STATE_ON_DISK = {
     )
 }
 
+# For tables whose rows can take megabytes: Parquet weighs its row groups from the first row on.
+LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def build_session(app_name: str = "arearisk") -> SparkSession:
     """A session for the jobs. Master, memory and shared folder come from spark-submit."""
@@ -91,15 +96,40 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, but as Parquet in the shared folder, which suits the state of a loop.
+class LoopState:
+    """The table that a loop carries from pass to pass, kept as Parquet in the shared folder.
 
     A checkpoint inherits its plan's size estimate, and every join multiplies it; after a dozen
     passes the optimizer would spend minutes on that number. A table starts from its true size.
+
+    Each table is removed once its successor is stored, and the last on leaving a ``with`` block.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession, cached: bool = False):
+        self._spark, self._cached, self._folder = spark, cached, None
+        self.rows: DataFrame | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may derive from the present ones, and return the stored table."""
+        folder = scratch_folder(self._spark, "step")
+        rows.write.options(**LARGE_ROWS).parquet(folder)
+        self._release()
+        stored = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folder, self.rows = folder, stored.cache() if self._cached else stored
+        return self.rows
+
+    def _release(self) -> None:
+        if self._folder:
+            self.rows.unpersist()
+            files, location = resolve(self._spark, self._folder)
+            files.delete(location, True)
+            self._folder = self.rows = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
 
 
 def measure(
@@ -120,6 +150,19 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
     return max(1, busy_cores, math.ceil(work / most))
 
 
+def in_batches(items: Iterable, enough: int, size: Callable[[Any], int] = len) -> Iterator[list]:
+    """The items in order, in lists that end as soon as their sizes add up to ``enough``."""
+    batch, total = [], 0
+    for item in items:
+        batch.append(item)
+        total += size(item)
+        if total >= enough:
+            yield batch
+            batch, total = [], 0
+    if batch:
+        yield batch
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger scans are untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

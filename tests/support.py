@@ -1,11 +1,15 @@
 """Helpers that build small inputs and compare tables."""
 
+import uuid
+from contextlib import contextmanager
 from functools import cache
+from types import SimpleNamespace
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from arearisk.models.design import ALL_ROWS, Design
 from arearisk.operators.cleaning import parse_units
 from arearisk.runtime import small_frame
 from arearisk.sources.tables import CITY_TABLES
@@ -65,3 +69,39 @@ def units_from(spark, geometries, grid_ids=None) -> DataFrame:
     grid_ids = grid_ids or [f"{fid:03d}" for fid in range(len(geometries))]
     rows = [(fid, grid_ids[fid], 1000.0, 50000.0, text) for fid, text in enumerate(geometries)]
     return parse_units(small_frame(spark, rows, UNIT_SCHEMA))
+
+
+def design_of(spark, rows: pd.DataFrame, features, splits=(ALL_ROWS,)) -> Design:
+    """The design of a small table whose target is ``y``."""
+    return Design.fit(spark.createDataFrame(rows).coalesce(2).checkpoint(), splits, features, "y")
+
+
+@contextmanager
+def watching_work(spark):
+    """Yields an object that afterwards has the block's ``jobs`` and what they shuffled."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    numbers = {no for job in jobs for no in context.statusTracker().getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(no) for no in numbers]
+    work.jobs = len(jobs)
+    work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def stopping_at(call: int, function):
+    """The function, except that the numbered call stops the job. Its ``calls`` are counted."""
+
+    def counted(*arguments, **options):
+        counted.calls += 1
+        if counted.calls == call:
+            raise InterruptedError
+        return function(*arguments, **options)
+
+    counted.calls = 0
+    return counted

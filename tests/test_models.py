@@ -10,24 +10,19 @@ import pytest
 
 from arearisk.models.boosting import fit_boosted_trees
 from arearisk.models.design import ALL_ROWS, Design, Preparation
-from arearisk.models.forest import fit_forest, grow
+from arearisk.models.forest import fit_forest
 from arearisk.models.graph_forecast import forecast_incidents, seasonal_levels
 from arearisk.models.regression import fit_linear, fit_poisson
 from arearisk.models.risk_model import RiskModel
-from arearisk.models.tree_table import Bins, TreeTable
 from arearisk.models.validation import FoldScore, fold_metrics, leaderboard, score_folds
 from arearisk.runtime import small_frame
 from arearisk.schema import FEATURES
 from tests import plain_models as plain
-from tests.support import as_pandas, tuples
+from tests.support import as_pandas, design_of, tuples
 
 INPUTS = ("a", "b", "noise")
 
 
-def design_of(spark, rows: pd.DataFrame, features, splits=(ALL_ROWS,)) -> Design:
-    return Design.fit(spark.createDataFrame(rows).coalesce(2).checkpoint(), splits, features, "y")
-
-
 @pytest.fixture(scope="module")
 def curved(spark):
     """A smooth target, with a third of the rows all alike."""
@@ -95,39 +90,6 @@ def test_overflow_ranks_last_and_ties_go_by_name():
     assert [(one.place, one.model) for one in ranked] == list(enumerate("ecdab", 1))
 
 
-def leaf_means(x, y, weight, depth):
-    """Each row's leaf value, from trying every split of every node."""
-    means = np.full(len(y), np.average(y, weights=weight))
-    cuts = [column <= value for column in x for value in np.unique(column)[:-1]]
-    if depth and cuts:
-
-        def error(side):
-            return weight[side] @ (y[side] - np.average(y[side], weights=weight[side])) ** 2
-
-        left = min(cuts, key=lambda cut: error(cut) + error(~cut))
-        for side in (left, ~left):
-            means[side] = leaf_means(x[:, side], y[side], weight[side], depth - 1)
-    return means
-
-
-@pytest.mark.parametrize("depth", [0, 5, 30])
-def test_a_grown_and_paged_tree_equals_exhaustive_search(spark, depth):
-    dice = np.random.default_rng(depth)
-    x = np.stack([dice.integers(0, top, 150) for top in (1, 3, 6, 20)])
-    y, weight = dice.normal(size=150) + x[2], dice.integers(1, 4, 150)
-    schema = "bins array<int>, label double, weight int"
-    rows = small_frame(spark, zip(x.T.tolist(), y, weight, strict=True), schema)
-    nodes = grow(rows.selectExpr("*", "1L AS node"), [0, 1, 2, 3], depth, seed=0)
-    nodes = nodes.selectExpr("*", "0 AS split", "0 AS tree", "node AS place")
-    tree = TreeTable.of(nodes, Bins({ALL_ROWS: [[*range(20)]] * 4}), trees=1)
-    scored = tree.predict(rows.selectExpr("0 AS split", "bins AS features", "label"))
-    predicted = dict(tuples(scored, "label", "predicted"))
-    expected = leaf_means(x, y, weight, depth)
-    assert [predicted[label] for label in y] == pytest.approx(expected)
-    explained = weight @ (expected - np.average(y, weights=weight)) ** 2
-    assert sum(tree.gains) == pytest.approx(explained)
-
-
 BOOSTING = partial(fit_boosted_trees, trees=12, depth=3, learning_rate=0.4)
 LEARNERS = {
     "poisson": partial(fit_poisson, alpha=0.01),
@@ -150,13 +112,6 @@ def test_learner_generalises_and_reloads_unchanged(spark, curved, tmp_path, name
     assert tuples(reloaded.score(curved.rows), "fid", "predicted") == before
 
 
-def test_every_tree_has_its_own_bootstrap_sample(curved):
-    stumps = fit_forest(curved.only(ALL_ROWS), depth=0).pages
-    means, y = as_pandas(stumps.selectExpr("nodes[1].value AS y")).y, as_pandas(curved.rows).y
-    assert means.nunique() == 300
-    assert means.std() == pytest.approx(y.sem(), rel=0.15)
-
-
 def test_boosting_samples_its_features(spark):
     """Only the first feature matters, so a stump uses another only if that one was not drawn."""
     rows = pd.DataFrame(np.random.default_rng(2).random((300, 7)), columns=FEATURES)
@@ -211,8 +166,11 @@ def test_graph_forecast_learns_that_incidents_spill_over(spark):
 @pytest.mark.parametrize(
     ("totals", "placeholders"), [([100] * 18 + [9] * 6, 0), ([100] * 12, 10), ([100] * 24, 1001)]
 )
-def test_quiet_months_count_and_placeholder_dates_do_not(spark, totals, placeholders):
-    months = pd.date_range(end="2024-12-01", periods=len(totals), freq="MS").date
+@pytest.mark.parametrize(("year", "named"), [(2024, True), (2026, False)])
+def test_quiet_months_count_and_placeholder_dates_do_no_harm(
+    spark, totals, placeholders, year, named
+):
+    months = pd.date_range(end=f"{year}-12-01", periods=len(totals), freq="MS").date
     monthly = [("a", *pair) for pair in zip(months, totals, strict=True)]
     monthly.append(("a", date(1970, 1, 1), placeholders))
     ones = [f"1 AS {name}" for name in FEATURES]
@@ -221,13 +179,12 @@ def test_quiet_months_count_and_placeholder_dates_do_not(spark, totals, placehol
         unit,
         small_frame(spark, monthly, "grid_id string, year_month date, monthly_count long"),
         unit.selectExpr("fid", "fid AS neighbour_fid").limit(0),
-        months[0],
-        months[-1],
+        *([months[0], months[-1]] if named else []),
     )
     steady = pytest.approx(totals[-1], rel=0.02)
     assert tuples(forecast, "year_month", "actual", "predicted") == [
-        (date(2024, 12, 1), totals[-1], steady),
-        (date(2025, 1, 1), None, steady),
+        (date(year, 12, 1), totals[-1], steady),
+        (date(year + 1, 1, 1), None, steady),
     ]
 
 

@@ -1,6 +1,6 @@
 """The corpus operators at their production settings, on a folder of Parquet tables.
 
-The folder holds ``documents``, ``benchmark`` and ``pages``. Each function returns one row per
+The folder holds ``documents``, ``benchmark`` and ``pages``. Most functions return one row per
 document or page, with counts and digests by which two runs can be compared.
 """
 
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arearisk.llm.decontamination import find_contamination
+from arearisk.llm.exact_dedup import CopyRule, exact_duplicate_groups
 from arearisk.llm.licenses import scan_licenses
 from arearisk.llm.line_dedup import drop_duplicate_lines
 from arearisk.llm.mixing import Mix, cyclic_weights, plan_mix
 from arearisk.llm.near_duplicates import near_duplicate_groups
 from arearisk.llm.quality import judge_quality
+from arearisk.llm.source_divergence import audit_sources
 from arearisk.llm.token_files import read_tokens, write_tokens
 from arearisk.llm.url_filter import judge_urls
 from arearisk.llm.web_archives import read_index, read_records, write_packages, written_packages
@@ -123,3 +125,14 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     return plan_mix(read_table(spark, sf_dir, "documents"), MIX)
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which that with the largest doc_id stays."""
+    docs = read_table(spark, sf_dir, "documents")
+    return exact_duplicate_groups(docs, CopyRule(keep_largest=True))
+
+
+def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each source of a language: its distance from the others, and the terms it overuses."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))

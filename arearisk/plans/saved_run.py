@@ -1,8 +1,9 @@
 """A saved run: the folder through which training hands its result to reporting.
 
 It holds ``best_model/``, the modelling rows as GeoJSON in ``feature_table/``, and
-``metadata.json``. The metadata is written last and names the version of each part that belongs to
-the run. Until then a reader gets the run before, whatever a retraining has written or left undone.
+``metadata.json``. The metadata names the version of each part that belongs to the run, and is
+replaced last and in one step. Until then a reader gets the run before, whatever a retraining has
+written or left undone.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,23 @@ def read_metadata(spark: SparkSession, folder: str) -> dict:
     return storage.read_json(spark, f"{folder}/{METADATA}") or {}
 
 
+def finished_metadata(spark: SparkSession, folder: str) -> dict:
+    """Like ``read_metadata``, but stops if there is no finished run or it lacks a part."""
+    parts = (METADATA, MODEL, FEATURE_TABLE)
+    absent = [part for part in parts if not storage.exists(spark, f"{folder}/{part}")]
+    if absent:
+        raise FileNotFoundError(f"The run in {folder} lacks {', '.join(absent)}")
+    metadata = read_metadata(spark, folder)
+    if not metadata.get("versions"):
+        raise FileNotFoundError(f"The run in {folder} is unfinished; train again to finish it")
+    return metadata
+
+
+def commit(spark: SparkSession, folder: str, metadata: dict) -> None:
+    """Make a staged run the folder's current one. An earlier run's metadata brings that back."""
+    storage.write_json(spark, f"{folder}/{METADATA}", metadata)
+
+
 @dataclass(frozen=True)
 class SavedRun:
     """A model, the name of its target, and its modelling rows with their shapes."""
@@ -32,35 +50,35 @@ class SavedRun:
     model: RiskModel
     target: str
     rows: DataFrame
+    use_lag: bool = True
 
     def save(self, folder: str, other_parts: Sequence[str] = ()) -> None:
         """Write the run, replacing an earlier one. ``other_parts`` are versions to list with it."""
+        commit(self.rows.sparkSession, folder, self.stage(folder, other_parts))
+
+    def stage(self, folder: str, other_parts: Sequence[str] = ()) -> dict:
+        """Write the parts without making them current, and return the metadata to ``commit``."""
         spark = self.rows.sparkSession
         writes = [
             partial(self.model.save, spark, f"{folder}/{MODEL}"),
             partial(write_geojson, self.rows, f"{folder}/{FEATURE_TABLE}"),
         ]
         parts = [*concurrently(spark, writes), *other_parts]
-        metadata = {
+        return {
             "best_model": self.model.name,
             "target": self.target,
             "feature_cols": self.model.preparation.features,
+            "use_lag": self.use_lag,
             "booster_available": True,
             "property_types": dict(self.rows.drop("shape").dtypes),
             "versions": dict(part.split("/")[-2:] for part in parts),
         }
-        storage.write_json(spark, f"{folder}/{METADATA}", metadata)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SavedRun":
         """Read a finished run from its folder alone. Stops if any of its parts is missing."""
-        parts = (METADATA, MODEL, FEATURE_TABLE)
-        absent = [part for part in parts if not storage.exists(spark, f"{folder}/{part}")]
-        if absent:
-            raise FileNotFoundError(f"The run in {folder} lacks {', '.join(absent)}")
-        metadata = read_metadata(spark, folder)
-        if not (versions := metadata.get("versions")):
-            raise FileNotFoundError(f"The run in {folder} is unfinished; train again to finish it")
+        metadata = finished_metadata(spark, folder)
+        versions = metadata["versions"]
         model = RiskModel.load(spark, f"{folder}/{MODEL}", versions[MODEL])
         described = (metadata["best_model"], tuple(metadata["feature_cols"]))
         if (model.name, model.preparation.features) != described:
@@ -68,4 +86,4 @@ class SavedRun:
         types = ", ".join(f"`{name}` {kind}" for name, kind in metadata["property_types"].items())
         table = f"{folder}/{FEATURE_TABLE}/{versions[FEATURE_TABLE]}"
         rows = read_geojson(spark, table, StructType.fromDDL(types))
-        return cls(model, metadata["target"], rows)
+        return cls(model, metadata["target"], rows, metadata.get("use_lag", True))

@@ -1,5 +1,7 @@
 """Steps that several queries start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.models.design import Design
@@ -7,10 +9,12 @@ from arearisk.models.risk_model import RiskModel
 from arearisk.models.validation import modelling_rows
 from arearisk.operators.cleaning import clean_incidents, parse_units
 from arearisk.operators.features import build_feature_table
+from arearisk.operators.unit_index import UnitIndex
 from arearisk.plans.saved_run import SavedRun
-from arearisk.runtime import materialise
+from arearisk.plans.upkeep import FeatureStore, IncidentStore
+from arearisk.runtime import concurrently, materialise, scratch_folder
 from arearisk.sources.delivery import Conventions, read_delivery
-from arearisk.sources.tables import Area, read_city, read_table, read_tables
+from arearisk.sources.tables import CITY_TABLES, Area, read_city, read_table, read_tables
 
 
 def city_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +51,24 @@ def linear_run(spark: SparkSession, folder: str, with_shapes: bool = False) -> S
     return SavedRun(RiskModel.train("linear_regression", design), design.target, design.rows)
 
 
+def saved_linear_run(spark: SparkSession, folder: str) -> str:
+    """The new folder in which ``linear_run`` is saved."""
+    run_folder = scratch_folder(spark, "run")
+    linear_run(spark, folder, with_shapes=True).save(run_folder)
+    return run_folder
+
+
+def revised_features(spark: SparkSession, folder: str) -> FeatureStore:
+    """The city's stored feature table, after the change named 'revisions' was carried into it."""
+    *raw, revisions = read_tables(spark, folder, *CITY_TABLES, "incident_revisions")
+    city, stores = Area.from_raw(*raw), scratch_folder(spark, "features")
+    incidents = IncidentStore(spark, f"{stores}/incidents")
+    features = FeatureStore(spark, stores, UnitIndex.build(city.units))
+    concurrently(spark, [partial(incidents.create, raw[0]), partial(features.create, city)])
+    features.apply_revisions("revisions", incidents, revisions)
+    return features
+
+
 def delivered_towns(spark: SparkSession, folder: str) -> tuple[Area, DataFrame]:
     """The area that the delivered files describe, and the rejected files."""
     files = read_tables(spark, folder, "unit_files", "point_files")

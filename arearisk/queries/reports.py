@@ -7,7 +7,7 @@ from arearisk.functions.shapes import to_geojson
 from arearisk.operators.risk import flag, sweep_population
 from arearisk.plans.report import RiskReport, dashboard, report
 from arearisk.plans.saved_run import SavedRun
-from arearisk.queries.common import linear_run
+from arearisk.queries.common import linear_run, saved_linear_run
 from arearisk.runtime import scratch_folder
 from arearisk.sources.exports import write_csv, write_geojson
 
@@ -16,21 +16,15 @@ ANALYST_THRESHOLD = 30
 SWEPT_MINIMUMS = (0, 500, 1000, 2000, 5000, 10000)
 
 
-def _saved_linear_run(spark: SparkSession, sf_dir: str) -> str:
-    folder = scratch_folder(spark, "run")
-    linear_run(spark, sf_dir, with_shapes=True).save(folder)
-    return folder
-
-
 def risk_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The units of a saved run, scored, with the riskiest fifth flagged; also written as CSV."""
-    folder = _saved_linear_run(spark, sf_dir)
+    folder = saved_linear_run(spark, sf_dir)
     return report(spark, folder, f"{folder}/report").units.drop("shape")
 
 
 def risk_report_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for larger units, flagged by their own default threshold and by a fixed one."""
-    folder = _saved_linear_run(spark, sf_dir)
+    folder = saved_linear_run(spark, sf_dir)
     selected = RiskReport.build(SavedRun.load(spark, folder), ANALYST_MIN_POPULATION)
     rows = selected.units.select(
         "fid",
@@ -48,7 +42,7 @@ def risk_report_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def risk_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All of a dashboard's files for the larger units. Returns the chart's series and headline."""
-    folder = _saved_linear_run(spark, sf_dir)
+    folder = saved_linear_run(spark, sf_dir)
     board = dashboard(spark, folder, f"{folder}/dashboard", ANALYST_MIN_POPULATION)
     kinds = dict.fromkeys(("selected_units", "high_risk_units"), "long")
     kinds |= dict.fromkeys(("threshold", "centre_lon", "centre_lat"), "double")

@@ -1,15 +1,13 @@
 """Corrections and late loads merged into stored tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from arearisk.operators.features import count_by_month
 from arearisk.operators.unit_index import UnitIndex
-from arearisk.plans.upkeep import FeatureStore, IncidentStore, SeriesStore
-from arearisk.queries.common import incidents_and_units
-from arearisk.runtime import concurrently, scratch_folder
-from arearisk.sources.tables import CITY_TABLES, Area, read_tables
+from arearisk.plans.upkeep import IncidentStore, SeriesStore
+from arearisk.queries.common import incidents_and_units, revised_features
+from arearisk.runtime import scratch_folder
+from arearisk.sources.tables import read_tables
 
 LATE_LOAD_START = "2024-12-01 00:00:00"
 
@@ -25,12 +23,7 @@ def merge_incident_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feature table after the revisions, with each unit's change in incidents."""
-    *raw, revisions = read_tables(spark, sf_dir, *CITY_TABLES, "incident_revisions")
-    city, folder = Area.from_raw(*raw), scratch_folder(spark, "features")
-    incidents = IncidentStore(spark, f"{folder}/incidents")
-    features = FeatureStore(spark, folder, UnitIndex.build(city.units))
-    concurrently(spark, [partial(incidents.create, raw[0]), partial(features.create, city)])
-    features.apply_revisions("revisions", incidents, revisions)
+    features = revised_features(spark, sf_dir)
     before = features.table.read(before="revisions").selectExpr("fid", "crime_count AS old_count")
     compared = features.table.read().join(before, "fid")
     return compared.selectExpr("* EXCEPT (old_count)", "crime_count - old_count AS count_change")

@@ -1,4 +1,4 @@
-"""The command line: ``train`` on five inputs, and ``report`` on a saved run."""
+"""The command line: ``features``, ``train`` and ``refit`` on five inputs, ``report`` on a run."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,43 +6,78 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from arearisk.models.risk_model import LEARNERS
+from arearisk.operators.features import build_feature_table
+from arearisk.plans.ingest import store_features
+from arearisk.plans.refit import refit, risk_changes
 from arearisk.plans.report import dashboard
+from arearisk.plans.saved_run import SavedRun
 from arearisk.plans.training import TrainingSettings, train
 from arearisk.runtime import build_session
 from arearisk.schema import FEATURES, POINT_COLUMNS, TARGETS
-from arearisk.sources.delivery import Conventions, list_rejected, read_delivery_paths, read_paths
-
-
-def _train(spark: SparkSession, given: argparse.Namespace) -> None:
-    learners = {name: LEARNERS[name] for name in given.models}
-    settings = TrainingSettings(given.target, given.lag, given.folds, given.features, learners)
+from arearisk.sources.delivery import (
+    Conventions,
+    list_date_orders,
+    list_rejected,
+    read_delivery_paths,
+    read_paths,
+)
+from arearisk.sources.exports import write_csv
+from arearisk.sources.storage import latest_version
+from arearisk.sources.tables import Area
+
+
+def _read_area(spark: SparkSession, given: argparse.Namespace, output: str) -> Area:
     conventions = Conventions(
         date_formats=given.date_format,
         coordinate_names=[POINT_COLUMNS, *given.coordinates],
         csv_crs=given.csv_crs,
         multi_line=not given.single_line,
+        infer_date_order=not (given.standard_dates or given.date_format),
     )
     paths = (given.incidents, given.bars, given.streetlights, given.vacant_buildings, given.units)
     if given.skip_bad_files:
         area, rejected = read_delivery_paths(spark, *paths, conventions)
-        print(f"rejected files: {list_rejected(rejected, given.output)}")
+        print(f"rejected files: {list_rejected(rejected, output)}")
     else:
         area = read_paths(spark, *paths, conventions)
+    if orders := area.date_orders:
+        doubts = orders.where("date_order = 'ambiguous'").count()
+        print(f"date orders, {doubts} ambiguous: {list_date_orders(orders, output)}")
+    return area
+
+
+def _features(spark: SparkSession, given: argparse.Namespace) -> None:
+    store_features(_read_area(spark, given, given.output), given.output, given.lag)
+    print("features:", latest_version(spark, f"{given.output}/features"))
+
+
+def _train(spark: SparkSession, given: argparse.Namespace) -> None:
+    learners = {name: LEARNERS[name] for name in given.models}
+    settings = TrainingSettings(given.target, given.lag, given.folds, given.features, learners)
+    area = _read_area(spark, given, given.output)
     train(area, given.output, settings, resume=not given.afresh).leaderboard.show(truncate=False)
 
 
+def _refit(spark: SparkSession, given: argparse.Namespace) -> None:
+    earlier, area = SavedRun.load(spark, given.run), _read_area(spark, given, given.run)
+    features = build_feature_table(area.units, area.incidents, area.layer_points, earlier.use_lag)
+    changes = risk_changes(earlier, refit(given.run, features))
+    print("changes:", write_csv(changes, f"{given.run}/risk_changes"))
+
+
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
     board = dashboard(spark, given.run, given.output, given.min_population, given.threshold)
     for name, value in (board.headline | board.folders).items():
         print(f"{name}: {value}")
 
 
-def _add_input_options(training: argparse.ArgumentParser) -> None:
-    option = training.add_argument_group("inputs").add_argument
+def _add_input_options(job: argparse.ArgumentParser) -> None:
+    option = job.add_argument_group("inputs").add_argument
     for points in ("incidents", "bars", "streetlights", "vacant-buildings"):
         option(f"--{points}", required=True, help="CSV, or a .parquet table")
     option("--units", required=True, help="boundary files, or a .parquet table")
     option("--date-format", action="append", default=[], help="a further one, such as MM/dd/yyyy")
+    option("--standard-dates", action="store_true", help="do not infer each file's date order")
     option(
         "--coordinates",
         action="append",
@@ -52,7 +87,7 @@ def _add_input_options(training: argparse.ArgumentParser) -> None:
         help="further names of the coordinate columns",
     )
     option("--csv-crs", default=Conventions.csv_crs, help="the system of polygons in CSV files")
-    option("--single-line", action="store_true", help="no field has a line break: split large CSV")
+    option("--single-line", action="store_true", help="no field has a line break: saves a pass")
     option(
         "--skip-bad-files",
         action="store_true",
@@ -64,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="arearisk")
     jobs = parser.add_subparsers(required=True)
 
+    building = jobs.add_parser("features", help="write the feature table")
+    building.set_defaults(job=_features)
+    _add_input_options(building)
+    building.add_argument("--output", required=True, help="folder for the table")
+    building.add_argument("--lag", action="store_true", help="add the mean lagged monthly count")
+
     training = jobs.add_parser("train", help="compare the models and save the best")
     training.set_defaults(job=_train)
     _add_input_options(training)
@@ -75,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--models", nargs="+", choices=list(LEARNERS), default=list(LEARNERS))
     training.add_argument("--afresh", action="store_true", help="do not resume a stopped run")
 
+    refitting = jobs.add_parser("refit", help="fit a saved run's model again on corrected inputs")
+    refitting.set_defaults(job=_refit)
+    _add_input_options(refitting)
+    refitting.add_argument("--run", required=True, help="folder of the run to replace")
+
     reporting = jobs.add_parser("report", help="score and flag the units of a saved run")
     reporting.set_defaults(job=_report)
     reporting.add_argument("--run", required=True, help="folder of a finished run")

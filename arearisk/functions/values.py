@@ -15,6 +15,10 @@ _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ISO_FORM = rf"^ *({_ISO_DAY}(?:{_ISO_CLOCK}|(?= *\z)))(?:Z|[+-]\d\d:\d\d)? *\z"
 _TWELVE_HOUR_FORM = r"^ *(\d\d)/(\d\d)/(?!0000)(\d{4}) ((?:0[1-9]|1[0-2]):\d\d:\d\d) [AP]M *\z"
+_SLASH_FORM = (
+    r"^ *(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+    r"(?: ((?:[01]\d|2[0-3])(?::[0-5]\d){1,2})| ((?:0[1-9]|1[0-2])(?::[0-5]\d){2}) [AP]M)? *\z"
+)
 
 
 def finite(value: str) -> Column:
@@ -58,6 +62,17 @@ def parse_timestamp(text: str, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in formats))
 
 
+def parse_slash_date(text: str, day_first: bool) -> Column:
+    """``a/b/yyyy`` in the given order, alone or with a time on the 24-hour or 12-hour clock."""
+    day = "$3-$2-$1" if day_first else "$3-$1-$2"
+    half_days = f"int(contains({text}, 'PM')) - int(contains({text}, ' 12:'))"
+    return F.expr(
+        f"""CASE WHEN contains({text}, '/') AND {text} RLIKE r'{_SLASH_FORM}' THEN
+            try_cast(regexp_replace({text}, r'{_SLASH_FORM}', '{day} $4$5') AS timestamp_ntz)
+            + INTERVAL 12 HOURS * IF(contains({text}, 'M'), {half_days}, 0) END"""
+    )
+
+
 def evaluated_once(value: Column) -> Column:
     """The value itself, shielded so that a later filter on it does not compute it again."""
     return F.explode(F.array(value))

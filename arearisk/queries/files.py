@@ -49,6 +49,14 @@ def read_incident_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _load(parsed.incidents(), parsed.rejected(), "incidents")
 
 
+def infer_date_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each incident file's date order by its own vote, and how many of its records then load."""
+    files = read_table(spark, sf_dir, "point_files")
+    parsed = PointFiles.parse(files.where(files["layer"] == INCIDENT_LAYER), infer_date_order=True)
+    _load(parsed.incidents(), parsed.rejected(), "incidents")
+    return parsed.date_summary()
+
+
 def read_layer_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the accepted bar, streetlight and vacant-building files, tagged by layer."""
     files = read_table(spark, sf_dir, "point_files")

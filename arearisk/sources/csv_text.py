@@ -67,6 +67,11 @@ def field(fields: str, place: str) -> str:
 
 
 def share_out(rows: DataFrame, number: str) -> DataFrame:
-    """Deal rows by ``file_path`` and their number in the file, so that no file overloads a task."""
+    """Deal rows by ``file_path`` and their number in the file, so that no file overloads a task.
+
+    Rows that come from pieces of files are shared out already, and stay where they are.
+    """
+    if "piece" in rows.columns:
+        return rows
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, "file_path", F.expr(f"{number} DIV {_RUN_RECORDS}"))

@@ -18,11 +18,15 @@ _COSTLY_TO_PARSE = {"spatial_units": "grid_id", "point_files": "file_path"}
 
 @dataclass(frozen=True)
 class Area:
-    """Checked inputs: units with shapes, clean incidents, and layer points tagged by layer."""
+    """Checked inputs: units with shapes, clean incidents, and layer points tagged by layer.
+
+    If the incident files voted on the order of their dates, ``date_orders`` has the outcome.
+    """
 
     units: DataFrame
     incidents: DataFrame
     layer_points: DataFrame
+    date_orders: DataFrame | None = None
 
     @classmethod
     def from_raw(

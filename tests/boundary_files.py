@@ -71,3 +71,12 @@ def dbf(count, numbered_record=None):
     if numbered_record:
         records = b"".join(numbered_record % no for no in range(count))
     return struct.pack("<4xIHH20x", count, 129, 19) + fields + b"\r" + records
+
+
+def shx(shapes):
+    """The index of a shapefile's bytes."""
+    entries, at = b"", 100
+    while at < len(shapes):
+        (words,) = struct.unpack_from(">i", shapes, at + 4)
+        entries, at = entries + struct.pack(">ii", at // 2, words), at + 8 + 2 * words
+    return struct.pack(">i20xi72x", 9994, 50 + len(entries) // 2) + entries

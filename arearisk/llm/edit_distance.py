@@ -1,7 +1,15 @@
-"""Whether two lines are alike by Levenshtein distance."""
+"""Whether two lines are alike by Levenshtein distance. Every shortcut gives the exact answer."""
 
+from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
+
+from arearisk.llm.arrays import offsets_of
+
+_ANCHOR_CHARS, _ANCHOR_EVERY, _LONGEST_STRETCH = 10, 100, 5000
+_CELLS = 1 << 19
+
 
 def edit_distance(left: str, right: str) -> int:
     """The least number of single-character edits, by bit vectors (Myers, JACM 1999)."""
@@ -19,10 +27,29 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _cost_between_anchors(left: str, right: str) -> int:
+    """An upper bound of the distance in linear time: the lines are cut where they plainly agree."""
+    cuts = [(0, 0)]
+    for at in range(_ANCHOR_EVERY, len(left), _ANCHOR_EVERY):
+        passed = at - cuts[-1][0]
+        expected, reach = cuts[-1][1] + passed, min(passed, _LONGEST_STRETCH) // 2
+        found = right.find(left[at : at + _ANCHOR_CHARS], expected - reach, expected + reach)
+        if found >= 0:
+            cuts.append((at, found))
+    cost = 0
+    for (start, other_start), (end, other_end) in pairwise([*cuts, (len(left), len(right))]):
+        one, other = left[start:end], right[other_start:other_end]
+        if one != other:
+            longer = max(len(one), len(other))
+            cost += longer if longer > _LONGEST_STRETCH else edit_distance(one, other)
+    return cost
+
+
 def alike(left: str, right: str, least_percent: int) -> bool:
     """Whether the distance leaves that percentage of the longer line's length, or more.
 
-    Most near copies are settled by an upper bound: the cost of replacing whole words.
+    Near copies are settled by upper bounds, in time linear in their length. Only what those leave
+    open takes the full distance, whose time is quadratic.
     """
     allowed = max(len(left), len(right)) * (100 - least_percent) // 100
     if abs(len(left) - len(right)) > allowed:
@@ -34,4 +61,56 @@ def alike(left: str, right: str, least_percent: int) -> bool:
     for _ in ("start", "end"):
         shared = len(commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
-    return max(len(left), len(right)) <= allowed or edit_distance(left, right) <= allowed
+    if max(len(left), len(right)) <= allowed:
+        return True
+    if len(left) > _LONGEST_STRETCH and _cost_between_anchors(left, right) <= allowed:
+        return True
+    return edit_distance(left, right) <= allowed
+
+
+class LineJudge:
+    """Says of many pairs among some lines whether each is ``alike``."""
+
+    def __init__(self, lines: list[str], least_percent: int):
+        self._lines, self._percent = lines, least_percent
+        self._lengths = np.fromiter(map(len, lines), np.int64)
+        self._starts = offsets_of(self._lengths)
+        points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+        self._points = points.astype(np.min_scalar_type(points.max(initial=0)))
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Pairs of the same lengths are worked out side by side, if there are enough of them."""
+        shapes = self._lengths[left] << 32 | self._lengths[right]
+        order, verdicts = np.argsort(shapes, kind="stable"), np.zeros(len(left), bool)
+        for own in np.split(order, np.flatnonzero(np.diff(shapes[order])) + 1):
+            sizes = divmod(int(shapes[own[0]]), 1 << 32)
+            allowed = max(sizes) * (100 - self._percent) // 100
+            if len(own) > 10 * allowed and abs(sizes[0] - sizes[1]) <= allowed:
+                for some in np.array_split(own, min(len(own), len(own) * max(sizes) // _CELLS + 1)):
+                    verdicts[some] = self._within(left[some], right[some], *sizes, allowed)
+            else:
+                pairs = zip(left[own].tolist(), right[own].tolist(), strict=True)
+                lines, percent = self._lines, self._percent
+                verdicts[own] = [alike(lines[one], lines[other], percent) for one, other in pairs]
+        return verdicts
+
+    def _within(
+        self, left: np.ndarray, right: np.ndarray, rows: int, columns: int, allowed: int
+    ) -> np.ndarray:
+        """Fills only the diagonals of the table that a cheap enough path can touch."""
+        down, across = (
+            self._points[self._starts[lines] + np.arange(length)[:, None]]
+            for lines, length in ((left, rows), (right, columns))
+        )
+        slack = (allowed - abs(columns - rows)) // 2
+        low, high = min(columns - rows, 0) - slack, max(columns - rows, 0) + slack
+        kind = np.min_scalar_type(rows + columns + 1)
+        costs = np.arange(columns + 1, dtype=kind).repeat(len(left)).reshape(-1, len(left))
+        for row in range(1, rows + 1):
+            first, last = max(1, row + low), min(columns, row + high)
+            replaced = costs[first - 1 : last] + (across[first - 1 : last] != down[row - 1])
+            np.minimum(replaced, costs[first : last + 1] + 1, out=costs[first : last + 1])
+            costs[first - 1] += 1
+            for column in range(first, last + 1):
+                np.minimum(costs[column], costs[column - 1] + 1, out=costs[column])
+        return costs[columns] <= allowed

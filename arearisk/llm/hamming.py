@@ -43,8 +43,8 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return result.view(np.int64).ravel()
 
 
-def _tiled(rows: DataFrame, buckets: str, part_rows: int) -> DataFrame:
-    """The rows in sorted tiles, such that any two rows of a bucket meet in one."""
+def in_tiles(rows: DataFrame, buckets: str, part_rows: int) -> DataFrame:
+    """The rows in tiles, such that any two rows of a bucket meet in one."""
 
     def bucketed(some: DataFrame) -> DataFrame:
         return some.selectExpr("node", "fingerprint", f"explode_outer({buckets}) AS bucket")
@@ -60,8 +60,6 @@ def _tiled(rows: DataFrame, buckets: str, part_rows: int) -> DataFrame:
         .selectExpr(
             "xxhash64(bucket, least(own, met), greatest(own, met)) AS tile", "node", "fingerprint"
         )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
     )
 
 
@@ -78,7 +76,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each row's root once the pairs of rows are linked too."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
@@ -96,7 +94,7 @@ def _clusters(rows: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
     roots, left, gap = np.arange(len(tiles)), np.arange(len(tiles)), 1
     while len(left := left[left + gap < ends[left]]):
         close = left[np.bitwise_count(prints[left] ^ prints[left + gap]) <= max_bits]
-        roots = _unite(roots, close, close + gap)
+        roots = unite(roots, close, close + gap)
         gap += 1
     names = np.zeros(len(nodes), np.int64)
     np.add.at(names, roots, scrambled(nodes.view(np.uint64)).view(np.int64))
@@ -118,5 +116,5 @@ def close_clusters(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_clusters(batch, max_bits) for batch in whole_groups(batches, "tile"))
 
-    tiles = _tiled(rows, buckets, part_rows)
+    tiles = in_tiles(rows, buckets, part_rows).repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(search, "cluster long, node long, other long")

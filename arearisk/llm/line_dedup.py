@@ -1,91 +1,63 @@
 """Removes lines that occur again, exactly or nearly, anywhere in the corpus.
 
-A line is normalised to its plain words, lower-cased and joined by spaces, and its SimHash is taken
-over its distinct words. Equal lines are counted first and go on as one variant. The fingerprint is
-cut into blocks; two that differ in few bits must agree on all but that many blocks, so variants are
-joined on every such choice of blocks. One changed word often moves a fingerprint further than that,
-so variants are also joined on the keys of ``line_keys``, which says what is sure to be found. The
-variants that meet another fetch their text, and edit distance alone decides whether they link. Of
-each connected group the first occurrence stays, by doc_id and then by line number.
-
-Lines end at line feeds. A line without a word always stays, and a null text stays null. Rows with
-the same id and text are one document and get the same result; other rows that share an id are
-ordered by a hash of their texts, and null ids come last. No rows give no rows.
+A line is normalised to its plain words, lower-cased and joined by spaces. Equal lines are counted
+first and go on as one variant. Each variant gets the SimHash fingerprints of ``line_prints``, which
+``block_search`` joins on blocks of their bits. Only the variants that meet one with a close
+fingerprint fetch their text, and edit distance decides whether they link. Of each connected group
+the first occurrence stays, by doc_id and then by line number.
+
+No unlike lines are ever linked. A similar pair can be missed: hardly ever with a tenth of its
+characters edited, and about one time in twenty with a fifth, at any length beyond a few words.
+
+Lines end at line feeds. A line without a word always stays, and a null text stays null. Very long
+texts and lines are read whole; see ``alike`` for what comparing such lines costs. Rows with the
+same id and text are one document and get the same result; other rows that share an id are ordered
+by a hash of their texts, and null ids come last. Other columns are kept, whatever their names, and
+no rows give no rows.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
-
-from arearisk.llm.arrays import (
-    GOLDEN_RATIO,
-    offsets_of,
-    plain_words,
-    ranges,
-    run_starts,
-    scrambled,
-    text_bytes,
-    text_slices,
-)
-from arearisk.llm.edit_distance import alike
+
+from arearisk.llm.arrays import offsets_of, plain_words, run_starts, text_slices
+from arearisk.llm.block_search import TILE_ROWS, BlockSearch
+from arearisk.llm.edit_distance import LineJudge
 from arearisk.llm.edits import with_edited_text
-from arearisk.llm.hamming import PART_ROWS, close_clusters, majority_bits, whole_groups
 from arearisk.llm.joins import document_key, group_leaders, join_table, look_up
-from arearisk.llm.line_keys import meeting_keys
-from arearisk.runtime import materialise, measure
+from arearisk.llm.line_prints import LinePrinter
+from arearisk.runtime import LoopState, materialise, measure
 from arearisk.schema import unused_name
 
 _SLICE_BYTES = 1 << 18
-_PAIR_BINS = 509
+_PRINTED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines that meet link if they are similar enough.
+    """Similarity is one less the edit distance over the longer length.
 
-    Similarity is one less the edit distance over the longer length. Fingerprints within
-    ``max_bits`` are one way to meet, and no condition for a link. ``part_rows`` bounds the work of
-    a task.
+    ``tile_rows`` bounds the lines that a task searches at once.
     """
 
-    max_bits: int = 3
     least_similarity_percent: int = 80
-    part_rows: int = PART_ROWS
-
-
-def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each line's number of words, a digest of their sequence, and the SimHash of their set."""
-    words, counts = plain_words(lines)
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64)
-    codes = words.indices.to_numpy()
-
-    places = ranges(np.zeros_like(counts), counts).view(np.uint64)
-    terms = scrambled(hashes[codes] + places * GOLDEN_RATIO).view(np.int64)
-    digests = np.diff(offsets_of(terms)[offsets_of(counts)])
-
-    pairs = np.sort(np.repeat(np.arange(len(lines)) << 32, counts) | codes)
-    pairs = pairs[run_starts(pairs)]
-    distinct = np.bincount(pairs >> 32, minlength=len(lines))
-    return counts, digests, majority_bits(hashes[pairs & 0xFFFFFFFF], distinct)
+    tile_rows: int = TILE_ROWS
 
 
 def _normalised(lines: pa.Array) -> pa.Array:
     words, counts = plain_words(lines)
     by_line = pa.LargeListArray.from_arrays(offsets_of(counts), words.dictionary_decode())
-    return pc.binary_join(by_line, pa.scalar(" ", pa.large_string()))
+    return pc.binary_join(by_line, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def _occurrences(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line that has a word: its document's ``key``, its number, hashes and ``buckets``."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each line that has a word: its document's ``key``, its number and its normalised ``text``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,127 +65,81 @@ def _occurrences(docs: DataFrame, rule: LineRule) -> DataFrame:
                 lines = pc.split_pattern(batch["text"][rows].fill_null(""), "\n")
                 owners = pc.list_parent_indices(lines).to_numpy()
                 numbers = np.arange(len(owners), dtype=np.int32) - lines.offsets.to_numpy()[owners]
-                counts, digests, prints = hash_lines(lines.flatten())
-                columns = [batch["key"][rows].take(owners), numbers, digests, prints]
-                worded = pa.record_batch(columns, schema.names[:-1]).filter(counts > 0)
-                plain = _normalised(lines.flatten()).filter(counts > 0)
-                buckets = meeting_keys(plain, rule.least_similarity_percent)
-                yield worded.append_column("buckets", buckets)
-
-    texts = docs.select(document_key().alias("key"), "text")
-    schema = texts.selectExpr(
-        "key", "0 AS line", "0L AS digest", "0L AS fingerprint", "array(0L) AS buckets"
-    ).schema
+                texts = _normalised(lines.flatten())
+                columns = [batch["key"][rows].take(owners), numbers, texts]
+                yield pa.record_batch(columns, schema.names).filter(pc.not_equal(texts, ""))
+
+    texts = docs.select(document_key().alias("key"), F.make_valid_utf8("text").alias("text"))
+    schema = texts.selectExpr("key", "0 AS line", "text").schema
     return texts.mapInArrow(split, schema.toNullable())
 
 
-def pigeonhole_keys(max_bits: int, variants: int) -> str:
-    """SQL for the keys of a ``fingerprint``, of which any two within ``max_bits`` share one.
+def _variants(occurrences: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its ``first`` occurrence, its ``rows`` and its ``prints``."""
 
-    More variants get more blocks and so longer keys, which keeps chance meetings rare.
-    """
-    blocks, wanted_bits = max_bits + 1, min(math.log2(variants + 1) + 2, 40)
-    while 64 * (blocks - max_bits) / blocks < wanted_bits:
-        blocks += 1
-    masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    keys = [
-        f"xxhash64({number}, fingerprint & {np.uint64(sum(chosen)).astype(np.int64)}L)"
-        for number, chosen in enumerate(combinations(masks, blocks - max_bits))
-    ]
-    return f"array({', '.join(keys)})"
-
-
-def _texts_of(variants: DataFrame, docs: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """Each variant's ``node`` and the ``text`` of its first occurrence."""
-    wanted = variants.groupBy("first.key").agg(F.collect_list(F.struct("node", "first.line")))
-    asked, lines = look_up(docs.select("doc_id", "text"), document_key(), wanted, known_keys)
-    picked = f"transform({lines}, v -> struct(v.node, all_lines[v.line] AS text))"
-    return (
-        asked.where(F.isnotnull(lines))
-        .select(lines, F.explode_outer(F.array(F.split("text", "\n"))).alias("all_lines"))
-        .selectExpr(f"inline_outer({picked}) AS (node, text)")
-        .distinct()
+    @F.arrow_udf("array<long>")
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        printer = LinePrinter()
+        for texts in batches:
+            starts = range(0, len(texts), _PRINTED_AT_ONCE)
+            parts = [printer.fingerprints(texts[at : at + _PRINTED_AT_ONCE]) for at in starts]
+            words = np.concatenate(parts)
+            ends = np.arange(0, words.size + 1, words[0].size, np.int32)
+            yield pa.ListArray.from_arrays(ends, words.ravel())
+
+    counted = occurrences.groupBy("text").agg(
+        F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("rows")
     )
+    described = counted.withColumns({"prints": prints("text"), "length": F.length("text")})
+    return described.withColumn("node", F.monotonically_increasing_id())
+
 
+def _by_tile(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """What ``work`` makes of each whole tile of the rows."""
 
-def _pair_counts(lines: pa.Array) -> np.ndarray:
-    """How often each line has each pair of adjacent characters, hashed by their last bytes."""
-    data, _ = text_bytes(lines)
-    codes = data[np.roll(data, -1) & 0xC0 != 0x80].astype(np.int32)
-    owners = np.repeat(np.arange(len(lines), dtype=np.int32), pc.utf8_length(lines).to_numpy())
-    cells = owners[1:] * _PAIR_BINS + (codes[:-1] * 97 + codes[1:]) % _PAIR_BINS
-    counts = np.bincount(cells[owners[:-1] == owners[1:]], minlength=len(lines) * _PAIR_BINS)
-    return counts.astype(np.int32).reshape(-1, _PAIR_BINS)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(run_starts(batch["tile"].to_numpy()))
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(pieces(batches), lambda piece: piece["tile"][0].as_py()):
+            yield work(pa.concat_batches(own))
 
-def _spanning_links(texts: list[str], pairs: np.ndarray, rule: LineRule) -> Iterator[tuple]:
-    """A spanning forest of the lines' links. A line that was reached is never verified again.
+    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 
-    An edit changes the length by at most one and the counts of ``pairs`` by at most four, which
-    rules out most unlike lines and never a similar one.
-    """
-    lengths = np.fromiter(map(len, texts), np.int64)
-    edits = lengths * (100 - rule.least_similarity_percent) // 100
-    unreached = np.ones(len(texts), bool)
-    for seed in range(len(texts) - 1):
-        frontier = [seed] if unreached[seed] else []
-        unreached[seed] = False
-        while frontier and unreached.any():
-            own = frontier.pop()
-            allowed = np.maximum(edits, edits[own])
-            others = np.flatnonzero(unreached & (abs(lengths - lengths[own]) <= allowed))
-            possible = abs(pairs[others] - pairs[own]).sum(axis=1) <= 4 * allowed[others]
-            for other in others[possible].tolist():
-                if alike(texts[own], texts[other], rule.least_similarity_percent):
-                    unreached[other] = False
-                    frontier.append(other)
-                    yield other, seed
-
-
-def _verified_links(candidates: DataFrame, rule: LineRule) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "cluster"):
-            lines = _normalised(batch["text"])
-            texts, slices = lines.to_pylist(), text_slices(lines, _SLICE_BYTES)
-            pairs = np.concatenate([_pair_counts(lines[rows]) for rows in slices])
-            starts = np.flatnonzero(run_starts(batch["cluster"].to_numpy()))
-            links = [
-                (start + own, start + other)
-                for start, end in pairwise([*starts, len(texts)])
-                for own, other in _spanning_links(texts[start:end], pairs[start:end], rule)
-            ]
-            ends = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch(list(ends), ["node", "other"])
-
-    clusters = candidates.repartition("cluster").sortWithinPartitions("cluster")
-    return clusters.mapInArrow(verify, "node long, other long")
-
-
-def _surplus_lines(docs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+
+def _links(variants: DataFrame, count: int, rule: LineRule) -> DataFrame:
+    """A spanning forest of each tile's verified links, as ``node`` and ``other``."""
+    search, percent = BlockSearch.among(count, rule.tile_rows), rule.least_similarity_percent
+
+    def close(tile: pa.RecordBatch) -> pa.RecordBatch:
+        roots = search.roots(tile, percent)
+        return tile.filter(np.bincount(roots)[roots] > 1)
+
+    def verified(tile: pa.RecordBatch) -> pa.RecordBatch:
+        roots = search.roots(tile, percent, LineJudge(tile["text"].to_pylist(), percent))
+        links = pa.record_batch({"node": tile["node"], "other": tile["node"].take(roots)})
+        return links.filter(roots != np.arange(len(tile)))
+
+    tiles = search.tiles(variants)
+    suspects = _by_tile(tiles, close, "tile long, node long, fingerprint array<long>")
+    wanted = suspects.groupBy("node").agg(F.expr("collect_list((tile, fingerprint)) AS tiles"))
+    texts = join_table(variants.select("node", "text"), wanted, "node", "inner")
+    again = texts.selectExpr("node", "text", "inline(tiles)")
+    return _by_tile(again, verified, "node long, other long")
+
+
+def _surplus_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers from 0 as ``removed``."""
-    variants, seen = measure(
-        lines.groupBy("digest", "fingerprint").agg(
-            F.min(F.struct("key", "line")).alias("first"),
-            F.count("*").alias("rows"),
-            F.min("node").alias("node"),
-        ),
-        variants="count(*)",
-    )
-    keys = pigeonhole_keys(rule.max_bits, seen["variants"])
-    variant = F.struct("digest", "fingerprint")
-    marked, chosen = look_up(lines, variant, variants.where("rows > 1").select(variant, "node"))
-    once = marked.where(F.col("node") == F.coalesce(chosen, "node"))
-    # With equal fingerprints, all the lines of a bucket go on to be verified.
-    keyed = once.selectExpr("node", "0L AS fingerprint", "buckets")
-    found = close_clusters(variants, keys, rule.max_bits, rule.part_rows).union(
-        close_clusters(keyed, "buckets", 0, rule.part_rows)
-    )
-    # A cluster that is found under several keys is verified once.
-    clusters = materialise(found.select("cluster", "node").distinct())
-    suspects = join_table(variants, clusters.select("node").distinct(), "node", "left_semi")
-    texts = _texts_of(suspects, docs, lines.select("key"))
-    links = _verified_links(clusters.join(texts, "node"), rule)
-    led, leader = look_up(lines, variant, group_leaders(variants, links).select(variant, "leader"))
+    with LoopState(docs.sparkSession) as state:
+        variants, seen = measure(_variants(_occurrences(docs)), state.replace, count="count(*)")
+        links, digest = _links(variants, seen["count"], rule), F.unhex(F.sha2("text", 256))
+        described = variants.select("node", "first", "rows", digest.alias("digest"))
+        leaders = group_leaders(described, links).select("digest", "leader")
+    lines = materialise(_occurrences(docs).select("key", "line", digest.alias("digest")))
+    led, leader = look_up(lines, F.col("digest"), leaders)
     surplus = led.where(F.struct("key", "line") != F.col(leader))
     return surplus.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
@@ -234,10 +160,7 @@ def drop_duplicate_lines(
 
     If ``removed`` is given, a column of that name lists the numbers of the lines that went.
     """
-    occurrences = _occurrences(docs, rule)
-    lines = materialise(occurrences.withColumn("node", F.monotonically_increasing_id()))
-    surplus = _surplus_lines(docs, lines, rule)
-    marked, numbers = look_up(docs, document_key(), surplus, lines.select("key"))
+    marked, numbers = look_up(docs, document_key(), _surplus_lines(docs, rule))
     marked = with_edited_text(marked, F.isnotnull(numbers), _without_lines(numbers))
     if removed is None:
         return marked.drop(numbers)

@@ -2,17 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import product
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arearisk.llm import queries
-from arearisk.llm.edit_distance import alike, edit_distance
-from arearisk.llm.line_dedup import LineRule, drop_duplicate_lines, pigeonhole_keys
-from arearisk.llm.line_keys import SHORT_LINE, meeting_keys
-from arearisk.runtime import small_frame
+from arearisk.llm import block_search, queries
+from arearisk.llm.block_search import TILE_ROWS
+from arearisk.llm.edit_distance import LineJudge, alike, edit_distance
+from arearisk.llm.line_dedup import LineRule, drop_duplicate_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordered, prose, table_rows
 
@@ -51,16 +51,21 @@ def test_edit_distance(left, right, percent):
     assert alike(left, right, percent) == (100 * distance <= spare)
 
 
-@pytest.mark.parametrize("variants", [10, 10**6, 10**12])
-def test_close_fingerprints_share_a_key_at_any_corpus_size(spark, variants):
-    dice, rows = random.Random(0), []
-    for no in range(200):
-        bits = dice.getrandbits(64)
-        flipped = bits ^ sum(1 << bit for bit in dice.sample(range(64), 3))
-        rows += [(no, bits - 2**63), (no, flipped - 2**63)]
-    prints = small_frame(spark, rows, "pair int, fingerprint long")
-    keys = [row[0] for row in prints.selectExpr(pigeonhole_keys(3, variants)).collect()]
-    assert all(set(one) & set(other) for one, other in zip(keys[::2], keys[1::2], strict=True))
+def with_typing_errors(dice, line, count):
+    typed = list(line)
+    for at in dice.sample(range(len(line)), count):
+        letter = dice.choice("abcdefghijklmnopqrstuvwxyz")
+        typed[at] = dice.choice([letter, letter, "", letter + line[at]])
+    return "".join(typed)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_pairs_judged_side_by_side_get_the_same_verdicts(percent):
+    dice = random.Random(0)
+    lines = [with_typing_errors(dice, "abéab" * 3, dice.randint(0, 5)) for _ in range(150)]
+    left, right = np.triu_indices(len(lines))
+    expected = [alike(lines[one], lines[other], percent) for one, other in zip(left, right)]
+    assert LineJudge(lines, percent)(left, right).tolist() == expected
 
 
 def test_the_sample_corpus(spark, small_tables):
@@ -72,7 +77,7 @@ def test_the_sample_corpus(spark, small_tables):
     }
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(5, 95, part_rows=8)])
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(95, tile_rows=16)])
 def test_near_copies_go_and_shuffled_lines_stay(spark, rule):
     """The lines are made-up variants of a few: edited, restyled, or with their words reordered."""
     dice, lines = random.Random(1), [prose(no, 60, 60) for no in range(4)]
@@ -106,18 +111,48 @@ def test_edited_lines_of_any_length_go(spark):
     assert ordered(drop_duplicate_lines(documents(spark, texts))["doc_id", "text"]) == expected
 
 
-@pytest.mark.parametrize("percent", [60, 80, 95])
-def test_similar_short_lines_always_share_a_key(percent):
-    dice, lines = random.Random(3), []
-    while len(lines) < 4000:
-        line = copy = "".join(dice.choices("abcdefé", k=dice.randint(1, SHORT_LINE)))
-        for _ in range(dice.randint(1, 12)):
-            at = dice.randint(0, len(copy))
-            copy = copy[:at] + dice.choice(["", "z"]) + copy[at + dice.randint(0, 1) :]
-        if len(copy) <= SHORT_LINE and alike(line, copy, percent):
-            lines += [line, copy]
-    keys = meeting_keys(pa.array(lines), percent).to_pylist()
-    assert all(set(one) & set(other) for one, other in zip(keys[::2], keys[1::2], strict=True))
+@pytest.mark.parametrize("tile_rows", [TILE_ROWS, 1000])
+def test_nine_in_ten_planted_pairs_are_found_at_every_length(spark, tables, tile_rows):
+    """Stretches of the sample's texts get made-up copies with typing errors."""
+    dice, texts, cases = random.Random(4), [], []
+    rows = table_rows(tables, "documents", "text")
+    words = list(dict.fromkeys(word for (text,) in rows for word in plain.plain_words(text)))
+    for case in product((32, 33, 96, 97, 400), (5, 10, 15, 20)):
+        while cases.count(case) < 200:
+            line = " ".join(dice.choices(words, k=100))[: case[0]].strip()
+            copy = " ".join(with_typing_errors(dice, line, case[0] * case[1] // 100).split())
+            if line != copy and alike(line, copy, 80):
+                texts, cases = [*texts, line, copy], [*cases, case]
+    found = drop_duplicate_lines(documents(spark, texts), LineRule(tile_rows=tile_rows))
+    gone = [row.doc_id for row in found.where("text = ''").collect()]
+    assert all(no % 2 for no in gone)
+    recall = {case: n / 200 for case, n in sorted(Counter(cases[no // 2] for no in gone).items())}
+    print(recall)
+    assert len(recall) == 20 and min(recall.values()) >= 0.9
+
+
+def test_near_copies_are_found_through_their_fingerprints_alone(spark, monkeypatch):
+    line = prose(0, 12)
+    docs = documents(spark, [line, line.upper().replace("É", "é"), f"new {line} end"])
+    assert ordered(drop_duplicate_lines(docs).where("text = ''").select("doc_id")) == [(1,), (2,)]
+    monkeypatch.setattr(block_search, "_LEAST_AGREEMENT", 1)
+    assert ordered(drop_duplicate_lines(docs).where("text = ''").select("doc_id")) == [(1,)]
+
+
+def test_twenty_thousand_lines_from_one_template(spark):
+    """The order numbers are made up. The last thousand differ from earlier ones in one digit."""
+    dice = random.Random(5)
+    lines = [f"order number {dice.randrange(10**12):012}" for _ in range(19_000)]
+    lines += [f"{line[:-1]}x" for line in lines[:1000]]
+    kept = drop_duplicate_lines(documents(spark, lines)).where("text <> ''").collect()
+    assert 1000 < len(kept) and max(row.doc_id for row in kept) < 19_000
+
+
+def test_two_near_equal_lines_of_a_megabyte(spark):
+    line = prose(0, 170_000).replace("\n", " ")
+    copy = with_typing_errors(random.Random(6), line, 5000)
+    found = drop_duplicate_lines(documents(spark, [line, copy, prose(1, 170_000, 170_000)]))
+    assert ordered(found.where("text = ''").select("doc_id")) == [(1,)]
 
 
 def test_odd_rows(odd, no_broadcasts):

@@ -6,7 +6,8 @@ language of long words is thus not held against it. Only built-in Spark function
 
 A null or empty text has no words and is rejected. A null language or source is a group like any
 other. Repeated rows count each time and get the same verdict, and rows that share an id, null or
-not, are judged each by its own content. A value exactly on a limit passes. No rows give no rows.
+not, are judged each by its own content. A value exactly on a limit passes. Very long texts are
+measured whole. Other columns are kept, whatever their names, and no rows give no rows.
 """
 
 from dataclasses import dataclass
@@ -27,34 +28,44 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Signal:
     """A ratio of two counts that should not lie far above its group's median, or far below.
 
-    ``least_spread`` stands in for the group's spread where that is smaller, as it is when most
-    documents score zero.
+    What is far follows from the group's spread. That is twice the distance from the median to the
+    nearer quartile, which stays put when a third of a group are copies of one bad document. A
+    ``rare`` signal is zero for most documents and harmless in small doses, so its spread reaches
+    up to the 99th percentile instead.
+
+    ``noise`` is the most that the count is taken to deviate for a single one of the ``per``. For a
+    share, where each counts 0 or 1, that is a half.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
+    rare: bool = False
+    noise: float = 0.5
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A document fails outright if it is too short or repetitive, else if a signal is an outlier.
 
-    A group with fewer than ``least_documents`` takes the limits of its whole language.
+    A limit lies that many ``spreads`` from the median. A short text may pass it by accident, so an
+    outlier must lie as many of its own standard errors beyond the limit.
+
+    Each group's sketch is merged with its language's, which counts as ``language_documents``; so a
+    small group leans on its language and a large one hardly does.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
     spreads: float = 4.0
-    least_documents: int = 30
+    language_documents: float = 20.0
     signals: tuple[Signal, ...] = (
-        Signal("word_length", "word_chars", "n_words", 0.45, two_sided=True),
-        Signal("symbols", "n_symbols", "n_words", 0.03),
-        Signal("capitals", "n_capitals", "word_chars", 0.075),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.125),
-        Signal("repeated_words", "n_repeat_words", "n_words", 0.12),
+        Signal("word_length", "word_chars", "n_words", two_sided=True, noise=2),
+        Signal("symbols", "n_symbols", "n_words"),
+        Signal("capitals", "n_capitals", "word_chars"),
+        Signal("duplicate_lines", "n_dup_lines", "n_lines", rare=True),
+        Signal("repeated_words", "n_repeat_words", "n_words", rare=True),
     )
 
 
@@ -112,31 +123,33 @@ def signal_sketches(measures: DataFrame, rules: QualityRules) -> DataFrame:
     return quantile_sketch.sketch(rows, ["lang", "source", "signal"], "value")
 
 
-def thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``low`` and ``high`` limit of each ``signal`` by ``lang`` and ``source``.
+def _blended(sketches: DataFrame, language_documents: float) -> DataFrame:
+    """Each group's sketch merged with that of its language, scaled to so many documents."""
+    keys, parent = ["lang", "source", "signal"], F.struct("lang", "signal").alias("parent")
+    languages = (
+        quantile_sketch.merge(sketches, ["lang", "signal"])
+        .groupBy(parent)
+        .agg(F.expr("collect_list((bucket, count)) AS buckets"), F.expr("sum(count) AS total"))
+    )
+    groups = sketches.select(*keys, parent).distinct()
+    borrowed = join_table(groups, languages, "parent").selectExpr("*", "inline(buckets)")
+    scaled = borrowed.withColumn("count", F.col("count") * language_documents / F.col("total"))
+    return quantile_sketch.merge(sketches.union(scaled.select(sketches.columns)), keys)
 
-    The spread is twice the distance from the median to the nearer quartile. Unlike the distance
-    between the quartiles, it stays put when a third of a group are copies of one bad document.
-    """
 
-    def summary(*keys: str) -> DataFrame:
-        merged = quantile_sketch.merge(sketches, keys)
-        return quantile_sketch.quantiles(merged, keys, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
-
-    fit = "struct(q2 AS median, 2 * least(q3 - q2, q2 - q1) AS spread)"
-    parent = "struct(lang, signal) AS parent"
-    groups = summary("lang", "source", "signal").selectExpr("*", parent, f"{fit} AS own")
-    languages = summary("lang", "signal").selectExpr(parent, f"{fit} AS pooled")
-    chosen = F.expr(f"IF(count >= {rules.least_documents}, own, pooled)")
-    floors = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
-    reach = rules.spreads * F.greatest(chosen.spread, floors[F.col("signal")])
+def thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``low`` and ``high`` limit of each ``signal`` by ``lang`` and ``source``."""
+    keys, shares = ["lang", "source", "signal"], {"q1": 0.25, "q2": 0.5, "q3": 0.75, "top": 0.99}
+    summary = quantile_sketch.quantiles(_blended(sketches, rules.language_documents), keys, shares)
+    rare = F.col("signal").isin([s.name for s in rules.signals if s.rare])
     two_sided = F.col("signal").isin([s.name for s in rules.signals if s.two_sided])
-    return join_table(groups, languages, "parent").select(
-        "lang",
-        "source",
-        "signal",
-        F.when(two_sided, chosen.median - reach).otherwise(0.0).alias("low"),
-        (chosen.median + reach).alias("high"),
+    spread = F.when(rare, F.expr("top - q2")).otherwise(F.expr("2 * least(q3 - q2, q2 - q1)"))
+    # The sketch cannot see a spread that is narrower than one of its buckets.
+    reach = rules.spreads * F.greatest(spread, 2 * quantile_sketch.RELATIVE_ERROR * F.col("q2"))
+    return summary.select(
+        *keys,
+        F.when(two_sided, F.col("q2") - reach).otherwise(0.0).alias("low"),
+        (F.col("q2") + reach).alias("high"),
     )
 
 
@@ -159,7 +172,8 @@ def _limits(measures: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(measures: DataFrame, limits: DataFrame, rules: QualityRules) -> DataFrame:
     def outlier(signal: Signal) -> Column:
         own = F.col("limits")[signal.name]
-        usual = F.try_divide(signal.count, signal.per).between(own.low, own.high)
+        leeway = F.try_divide(F.lit(rules.spreads * signal.noise), F.sqrt(signal.per))
+        usual = F.try_divide(signal.count, signal.per).between(own.low - leeway, own.high + leeway)
         return F.when(~usual, signal.name)
 
     grouped = measures.withColumn("peers", F.struct("key.lang", "key.source"))

@@ -1,6 +1,10 @@
 """Quality counts, sketches and adaptive limits. The junk texts are made up for the tests."""
 
+import math
+import re
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from arearisk.llm import quality, quantile_sketch, queries
@@ -49,6 +53,40 @@ def test_limits_follow_the_group(spark):
     assert all("symbols" in row.outliers for row in rejected)
 
 
+def test_groups_with_one_median_but_other_spreads_judge_differently(spark):
+    def marked(seed, symbols):
+        return re.sub(r"\b\w", "#", prose(seed, 400), count=symbols)
+
+    rows = [(no, marked(no, 196 + no % 9), "en", "steady") for no in range(200)]
+    rows += [(200 + no, marked(no, 120 + no % 9 * 20), "en", "varied") for no in range(200)]
+    rows += [(400, marked(0, 400), "en", "steady"), (401, marked(0, 400), "en", "varied")]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert ordered(rejected.select("doc_id", "outliers")) == [(400, ["symbols"])]
+
+
+def test_verdicts_equal_those_of_plainly_weighted_quantiles(spark, tables):
+    docs = pd.read_parquet(f"{tables}/documents.parquet")
+    docs[[*COUNTS, "failed"]] = [plain.quality_counts(text) for text in docs.text]
+    docs["n_capitals"] = [sum(map(str.isupper, text)) for text in docs.text]
+    docs["n_lines"] = [len([*filter(plain.words, text.split("\n"))]) for text in docs.text]
+    docs, growth, rejected = docs.query("failed == 0"), 1.01 / 0.99, set()
+    for signal in quality.QualityRules().signals:
+        for _, own in docs.groupby("lang"):
+            own = own.assign(ratio=own[signal.count] / own[signal.per]).sort_values("ratio")
+            rounded = [x and 0.99 * growth ** math.ceil(math.log(x, growth)) for x in own.ratio]
+            for source, group in own.groupby("source"):
+                weights = (own.source == source) + 20 / len(own)
+                q1, median, q3, top = np.quantile(
+                    rounded, [0.25, 0.5, 0.75, 0.99], method="inverted_cdf", weights=weights
+                )
+                spread = top - median if signal.rare else 2 * min(q3 - median, median - q1)
+                away = abs(group.ratio - median) if signal.two_sided else group.ratio - median
+                error = signal.noise / group[signal.per] ** 0.5
+                rejected |= set(group.doc_id[away > 4 * (max(spread, 0.02 * median) + error)])
+    kept = queries.quality_verdicts(spark, tables).where("kept").collect()
+    assert {row.doc_id for row in kept} == set(docs.doc_id) - rejected != set(docs.doc_id)
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), [0.0] * 1000)
     numbered = [(0, no % 7, value) for no, value in enumerate(values)]

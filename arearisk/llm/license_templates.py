@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+RESERVED = "LicenseRef-Reserved"
 
 
 class Template(NamedTuple):
@@ -25,13 +26,18 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "LicenseRef-Reserved": ("proprietary",),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, version 1.3"),
+    RESERVED: ("proprietary",),
 }
 
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
@@ -63,23 +69,30 @@ _GRANTS = {
         file except in compliance with the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
         2.0.""",
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
     "AGPL-3.0": _GNU_NOTICE.format("Affero General", "3"),
-    "LicenseRef-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
 }
 
 # The headings of the licences' full texts, and the addresses by which pages link to them.
 _TITLES = {
-    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
-    "Apache-2.0": "Apache License Version 2.0, January 2004",
-    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
-    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
-    "GPL-2.0": "GNU General Public License Version 2, June 1991",
-    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
-    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": ("CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+    "LGPL-2.0": ("GNU Library General Public License Version 2, June 1991",),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1, February 1999",),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3, 29 June 2007",),
+    "GPL-1.0": ("GNU General Public License Version 1, February 1989",),
+    "GPL-2.0": ("GNU General Public License Version 2, June 1991",),
+    "GPL-3.0": ("GNU General Public License Version 3, 29 June 2007",),
+    "AGPL-3.0": ("GNU Affero General Public License Version 3, 19 November 2007",),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008",),
 }
 
 # The six Creative Commons licences with their categories and long names, and their versions.
@@ -98,16 +111,26 @@ def _notices(spdx_id: str, names: Iterable[str]) -> list[str]:
     return [*(f"Licensed under {name}" for name in names), f"SPDX-License-Identifier: {spdx_id}"]
 
 
+def _short_notices(spdx_id: str) -> list[str]:
+    """Notices by the id alone, which for the GNU licences may be written GPLv3 or GPL v3."""
+    family, _, version = spdx_id.removesuffix(".0").partition("-")
+    names = [spdx_id, *[f"{family}v{version}", f"{family} v{version}"] * ("GPL" in family)]
+    leads = ("License:", "Licensed under", "Released under", "Licensed under the")
+    return [f"{lead} {name}" for lead, name in product(leads, names) if spdx_id != RESERVED]
+
+
 def _templates() -> Iterator[Template]:
     for spdx_id, (category, *names) in _LICENSES.items():
-        texts = [*_notices(spdx_id, names), _GRANTS.get(spdx_id), _TITLES.get(spdx_id)]
-        yield from (Template(spdx_id, category, text) for text in texts if text)
+        texts = [*_notices(spdx_id, names), *_short_notices(spdx_id)]
+        texts += [_GRANTS.get(spdx_id), *_TITLES.get(spdx_id, ())]
+        yield from (Template(spdx_id, category, text) for text in dict.fromkeys(texts) if text)
     for (terms, (category, name)), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
         name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
         spdx_id, title = f"CC-{terms}-{version}", f"Creative Commons {name} {version}"
         notices = _notices(spdx_id, [f"CC {terms} {version}", f"a {title}", f"the {title}"])
         address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
-        yield from (Template(spdx_id, category, text) for text in [*notices, address])
+        texts = [*notices, f"CC {terms} {version}", address]
+        yield from (Template(spdx_id, category, text) for text in texts)
 
 
 TEMPLATES = tuple(_templates())

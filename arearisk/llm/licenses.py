@@ -1,20 +1,21 @@
 """Recognises licence notices by how much a template helps to compress them.
 
-The text around any intact piece of a template's wording forms candidate blocks. Each block is
-compressed alone and then with every template as a raw Zstandard dictionary. A template that is
-present saves about as many bytes as it does on its own text, so templates are ranked by the share
-of that saving which they reach. The winners are aligned with the block word by word. One is
-confirmed if few words differ and none of them is decisive, such as a version, a negation or part of
-a licence's name.
-
-Every row is scanned alone, whatever its id, and nothing is shuffled. A null or empty text has no
-findings. Of overlapping findings the one with more agreeing words stays, then the higher ranked. No
-rows give no rows.
+The text around any intact piece of a template's wording forms candidate blocks, a few times as long
+as the template. Each block is compressed alone and then with every template of that length as a raw
+Zstandard dictionary. A template that is present saves about as many bytes as it does on its own
+text, so templates are ranked by the share of that saving which they reach. The winners are aligned
+with the block word by word. One is confirmed if few words differ and none of them is decisive, such
+as a version, a negation or part of a licence's name. ``license_terms`` says which findings bind.
+
+Every row is scanned alone and whole, however long and whatever its id, and nothing is shuffled. A
+null or empty text has no findings. Of overlapping findings the one with more agreeing words stays,
+then the higher ranked. Other columns are kept, whatever their names, and no rows give no rows.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -25,17 +26,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
+from xxhash import xxh64_digest
 
 from arearisk.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from arearisk.llm.license_terms import spdx_expressions, waive_reservations
 
 _FINDINGS = """array<struct<license: string, category: string, start: long, end: long,
-                            saving: double, differences: array<string>>>"""
+                            saving: double, differences: array<string>, binding: boolean>>"""
+
+# Room in a block for the punctuation and indentation between the words of a notice.
+_LAYOUT_CHARS = 30
+# A wording of fewer words, such as "License: MIT", does not count across the end of a sentence.
+_PHRASE_WORDS = 5
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _NEW_SENTENCE = re.compile(r"[.!?;]|\n\r?\n|[a-z][^\w\n]*\n\W*[A-Z]")
+_FULL_STOP = re.compile(r"\w\w[.!?]\s")
 _NEGATIONS = frozenset({"not", "no", "non", "never", "neither"})
 _QUALIFIERS = frozenset(
-    {"lesser", "affero", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+    {"lesser", "library", "affero", "mozilla", "documentation"}
+    | {"noncommercial", "noderivatives", "noderivs", "sharealike"}
 )
 
 
@@ -83,6 +93,15 @@ def _negates(word: re.Match, following: re.Match) -> bool:
     return word[0].lower() in _NEGATIONS and not apart
 
 
+def _packed(words: list[str]) -> bytes:
+    """Each word as eight bytes that look random.
+
+    Letters would also shrink by their frequencies, and by chance more than a short notice saves.
+    In this form nothing but repeated words saves a byte.
+    """
+    return b"".join(xxh64_digest(word.encode()) for word in words)
+
+
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     # Lower levels keep one candidate for each hash, and so overlook some short notices.
@@ -115,24 +134,19 @@ def align(wording: list[str], block: list[str]) -> tuple[int, int, list[tuple[st
     return at, end, edits[::-1]
 
 
-class LicenseScanner:
-    """One task's compressors, one for each template."""
+class _Shelf:
+    """Templates of about one length, each with its compressor."""
 
-    def __init__(self, rules: LicenseRules):
-        self._rules, self._alone = rules, _compressor()
+    def __init__(self, rules: LicenseRules, decisive: frozenset[str]):
+        self._rules, self._decisive, self._alone = rules, decisive, _compressor()
         self._wordings = [_words(template.text) for template in rules.templates]
-        texts = [" ".join(wording).encode() for wording in self._wordings]
+        texts = [*map(_packed, self._wordings)]
         # The padding lets the compressor index a dictionary up to its last word.
-        self._helped = [_compressor(b" " + text + b" " + bytes(8)) for text in texts]
-        self._full_savings = np.array(
-            [
-                len(self._alone.compress(text)) - len(helped.compress(text))
-                for text, helped in zip(texts, self._helped, strict=True)
-            ]
-        ).clip(1, [len(text) / 2 for text in texts])
-        names = (word for template in rules.templates for word in _words(template.license))
-        self._decisive = _NEGATIONS | _QUALIFIERS | set(filter(str.isalpha, names))
-        self._reach, self._cue = max(map(len, texts)), re.compile(_cue_pattern(rules))
+        self._helped = [_compressor(bytes(1) + text + bytes(8)) for text in texts]
+        pairs = zip(texts, self._helped, strict=True)
+        self._full_savings = np.array([max(1, *self._savings(text, [own])) for text, own in pairs])
+        self._reach = _LAYOUT_CHARS + 3 * max(map(len, texts)) // 2
+        self._cue = re.compile(_cue_pattern(rules))
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """Stretches of bounded length, such that each cue lies in one with all its surroundings."""
@@ -145,11 +159,15 @@ class LicenseScanner:
         if first is not None:
             yield max(0, first - self._reach), last + self._reach
 
+    def _savings(self, data: bytes, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+        # The compressor looks for no match in the last bytes, so those are made filler.
+        data += bytes(range(1, 13))
+        sizes = np.array([len(helped.compress(data)) for helped in compressors])
+        return len(self._alone.compress(data)) - sizes
+
     def rank(self, block: list[str]) -> list[tuple[int, float]]:
         """The numbers of the winning templates with their shares of the full saving, best first."""
-        data = " ".join(block).encode()
-        sizes = np.array([len(helped.compress(data)) for helped in self._helped])
-        shares = (len(self._alone.compress(data)) - sizes) / self._full_savings
+        shares = self._savings(_packed(block), self._helped) / self._full_savings
         order = np.argsort(-shares, kind="stable").tolist()
         return [(no, float(shares[no])) for no in order if shares[no] >= self._rules.least_saving]
 
@@ -165,36 +183,65 @@ class LicenseScanner:
                 yield start, end, edits
             block[start:end] = ["-"] * (end - start)
 
-    def scan(self, text: str) -> list[dict]:
-        """The confirmed notices of a text, in order of position."""
-        candidates = []
+    def candidates(self, text: str) -> Iterator[tuple[int, float, dict]]:
+        """Each confirmed notice's agreeing words, saving and finding. Negated ones do not bind."""
         for block_start, block_end in self._blocks(text):
-            matches = list(_WORD.finditer(text, block_start, block_end))
+            # A word that touches an end of the block may be cut in two.
+            words = _WORD.finditer(text, block_start, block_end)
+            matches = [m for m in words if m.start() != (block_start or -1) and m.end() < block_end]
             block = [_normal(match[0]) for match in matches]
             for number, saving in self.rank(block):
                 template, wording = self._rules.templates[number], self._wordings[number]
-                for start, end, edits in self._confirm(wording, block):
-                    if start and _negates(matches[start - 1], matches[start]):
+                for first, last, edits in self._confirm(wording, block):
+                    start, end = matches[first].start(), matches[last - 1].end()
+                    if _FULL_STOP.search(text, start, end) and len(wording) < _PHRASE_WORDS:
                         continue
                     finding = {
                         "license": template.license,
                         "category": template.category,
-                        "start": matches[start].start(),
-                        "end": matches[end - 1].end(),
+                        "start": start,
+                        "end": end,
                         "saving": saving,
                         "differences": [f"{expected}>{found}" for expected, found in edits],
+                        "binding": not (first and _negates(matches[first - 1], matches[first])),
                     }
-                    candidates.append((len(wording) - 2 * len(edits), saving, finding))
+                    yield len(wording) - 2 * len(edits), saving, finding
+
+
+class LicenseScanner:
+    """One task's compressors. A short template would save too little of a long block to be seen."""
+
+    def __init__(self, rules: LicenseRules):
+        names = (word for template in rules.templates for word in _words(template.license))
+        decisive = _NEGATIONS | _QUALIFIERS | set(filter(str.isalpha, names))
+        by_length = defaultdict(list)
+        for template in rules.templates:
+            by_length[len(_packed(_words(template.text))).bit_length() // 2].append(template)
+        self._shelves = [_Shelf(replace(rules, templates=t), decisive) for t in by_length.values()]
+
+    def _confirmed(self, text: str, settled: Sequence[dict] = ()) -> list[dict]:
+        candidates = [one for shelf in self._shelves for one in shelf.candidates(text)]
+        ranked = [finding for *_, finding in sorted(candidates, key=lambda one: one[:2])][::-1]
         taken, findings = np.zeros(len(text), bool), []
-        for *_, finding in sorted(candidates, key=lambda one: one[:2], reverse=True):
+        for no, finding in enumerate([*settled, *ranked]):
             if not (span := taken[finding["start"] : finding["end"]]).any():
                 span[:] = True
-                findings.append(finding)
+                findings += [finding] * (no < len(settled) or finding["binding"])
         return sorted(findings, key=lambda finding: finding["start"])
 
+    def _spdx_id(self, name: str) -> dict | None:
+        return next(iter(self._confirmed(f"SPDX-License-Identifier: {name}")), None)
+
+    def scan(self, text: str) -> list[dict]:
+        """The confirmed notices of a text, in order of position."""
+        tagged = [finding for own in spdx_expressions(text, self._spdx_id) for finding in own]
+        findings = self._confirmed(text, tagged)
+        waive_reservations(findings)
+        return findings
+
 
 def license_findings(text: Column | str, rules: LicenseRules = LicenseRules()) -> Column:
-    """The notices in a text: licence, category, span, saving and differences in wording."""
+    """The notices in a text: licence, category, span, saving, differences and whether it binds."""
     kind, cues = to_arrow_type(DataType.fromDDL(_FINDINGS)), _cue_pattern(rules)
 
     @F.arrow_udf(_FINDINGS)
@@ -211,10 +258,11 @@ def license_findings(text: Column | str, rules: LicenseRules = LicenseRules()) -
 def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> DataFrame:
     """Per row: ``doc_id``, its sorted ``licenses``, their strictest ``category``, and ``findings``.
 
-    The category is null if nothing was found.
+    Only binding findings count for the category, which is null if there are none.
     """
     found = docs.select("doc_id", license_findings("text", rules).alias("findings"))
-    strictest_first = F.array_intersect(F.lit(list(reversed(CATEGORIES))), "findings.category")
+    binding = F.filter("findings", lambda finding: finding.binding)
+    strictest_first = F.array_intersect(F.lit(list(reversed(CATEGORIES))), binding.category)
     return found.select(
         "doc_id",
         F.sort_array(F.array_distinct("findings.license")).alias("licenses"),
@@ -228,6 +276,6 @@ def drop_licensed(
     categories: Sequence[str] = ("restricted", "proprietary"),
     rules: LicenseRules = LicenseRules(),
 ) -> DataFrame:
-    """The rows, unchanged, that state no licence of the given categories."""
+    """The rows, unchanged, that no licence of the given categories binds."""
     findings = license_findings("text", rules)
-    return docs.where(~F.exists(findings, lambda finding: finding.category.isin(*categories)))
+    return docs.where(~F.exists(findings, lambda one: one.binding & one.category.isin(*categories)))

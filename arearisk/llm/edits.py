@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 def with_edited_text(docs: DataFrame, edited: Column, text: Column) -> DataFrame:
     """Give the ``edited`` rows the new text, and its length if there is an ``n_chars`` column.
 
-    The other rows are unchanged, and every column keeps its type. ``edited`` must not depend on
-    the text.
+    The other rows are unchanged, and every column keeps its type and the case of its name.
+    ``edited`` must not depend on the text.
     """
     for name, value in (("text", text), ("n_chars", F.length("text"))):
-        if name in docs.columns:
-            typed = value.cast(docs.schema[name].dataType)
-            docs = docs.withColumn(name, F.when(edited, typed).otherwise(F.col(name)))
+        spellings = [own for own in docs.columns if own.lower() == name]
+        for own in [name] if name in spellings else spellings:
+            typed = value.cast(docs.schema[own].dataType)
+            docs = docs.withColumn(own, F.when(edited, typed).otherwise(F.col(own)))
     return docs

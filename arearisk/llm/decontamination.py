@@ -10,7 +10,8 @@ A to Z are lower-cased; words are runs of letters, digits and characters beyond
 fixed number of consecutive words of an item, or all of a shorter item. Null and empty texts have no
 words, so such documents are clean and such items match nothing. Items that share an id count as
 one, and a null item id counts as the empty string. Every row of the corpus is judged alone,
-whatever its id. With no items all documents are clean, and no documents give no rows.
+whatever its id. With no items all documents are clean, and no documents give no rows. A very long
+text is a shard of its own and is searched whole. Other columns are kept, whatever their names.
 """
 
 import math

@@ -7,7 +7,8 @@ functions are used.
 
 A null text has size 0, and a null source is a source like any other. A source without words or
 without a positive weight gets nothing. Repeated rows count each time and are drawn alike; a row
-without an id is drawn by its text. No rows give no rows.
+without an id is drawn by its text. A very long text is counted and repeated whole. Other columns
+are kept, whatever their names, and no rows give no rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -10,7 +10,8 @@ there are. In a very large corpus unrelated points would meet too often, so it g
 
 A null or empty text has fingerprint zero, which links like any other. Repeated rows are copies like
 any others, and rows that share an id are grouped each by its own text. A null id names a group only
-if the group has no other. No rows give no rows.
+if the group has no other. Very long texts are hashed whole. Other columns are kept, whatever their
+names, and no rows give no rows.
 """
 
 from itertools import repeat

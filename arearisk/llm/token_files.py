@@ -11,7 +11,8 @@ A Parquet ``manifest`` lists the shards with the number of ids before each.
 
 A null or empty text is just the end id. Every row is a document, so repeated rows are written each
 time. Rows that share an id are ordered by a hash of their texts, and rows without an id come first.
-No rows give an empty manifest.
+A very long text is encoded whole and lies in one shard. Other columns are ignored, whatever their
+names, and no rows give an empty manifest.
 """
 
 import io

@@ -8,7 +8,8 @@ built-in Spark functions are used.
 
 The longest rule wins, then that with the longer host; a rule listed both ways blocks. A URL that is
 null or lacks ``://`` has an empty host and path, which no rule fits. A rule without a host is
-ignored, and one without a path fits every path. Repeated rows are judged alike.
+ignored, and one without a path fits every path. Repeated rows are judged alike, and very long URLs
+like any others. No rows give no rows, and without rules no URL is fitted by one.
 """
 
 import math

@@ -9,7 +9,8 @@ Records that lie close together come in one request.
 A null html is an empty payload, and a null or empty URL is written as ``about:blank``. Every row
 gives one record. If the largest page_id of a payload is repeated, all those rows are responses. A
 row without an id may revisit a page but is never referred to. No rows give no packages and no
-records. A damaged package stops the job and is named.
+records. A very long page is one record like any other. A damaged package stops the job and is
+named.
 """
 
 import hashlib

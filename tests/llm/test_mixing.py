@@ -1,6 +1,7 @@
 """Source targets and the repetition of documents."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -54,6 +55,25 @@ def test_the_sample_corpus(spark, tables):
     assert (plan.taken <= 2 * plan["size"]).all()
 
 
+def test_each_source_gets_the_target_of_plain_resharing(spark, tables):
+    sizes = Counter()
+    for source, text in table_rows(tables, "documents", "source", "text"):
+        sizes[source] += len(plain.words(text))
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while weights:
+        left = 1.5 * sizes.total() - sum(targets.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
+        targets |= full or shares
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    for source, own in as_pandas(queries.source_mix(spark, tables)).groupby("source"):
+        assert own.target.tolist() == pytest.approx([targets[source]] * len(own))
+        whole, chance = divmod(targets[source] / sizes[source], 1)
+        assert own.copies.isin([whole, whole + 1]).all()
+        deviation = (chance * (1 - chance) * (own["size"] ** 2).sum()) ** 0.5
+        assert abs(own.taken.sum() - targets[source]) <= 4 * deviation
+
+
 def test_odd_rows(odd, no_broadcasts):
     everything_twice = Mix(cyclic_weights([1]), budget=3, most_repeats=2)
     expected = ordered(row[:2] for row in ODD_ROWS * 2 if row[3] != "empty")

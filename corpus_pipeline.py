@@ -1,8 +1,10 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns they were given. Nulls, empty texts, repeated rows and
-empty tables are treated as the module of the stage's operator describes.
+tables. All but the last return the columns they were given. Extra columns pass through, whatever
+their names. Null and empty texts go at the first stage, and very long ones are processed whole. Of
+rows that tie as near duplicates, repeated ones included, one stays. An empty table gives an empty
+result. The module of each stage's operator has the details.
 
 As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """

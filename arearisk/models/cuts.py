@@ -135,7 +135,7 @@ def aggregated_cuts(
     """
     settle = partial(_settled, lots=lots, penalty=penalty)
     if not reducers:
-        return np.frombuffer(settle(sorted(histograms.collect(), key=lambda row: row[0])), CUT)
+        return np.frombuffer(settle(sorted(pairs_of(histograms.toArrow().to_batches()))), CUT)
 
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cuts": [settle(pairs_of(batches))]})

@@ -185,9 +185,9 @@ def _repaired(segments: DataFrame, repairer: Repairer) -> DataFrame:
         return pa.array(list(repairer.repairs(list(distinct))), kind).take(numbers)
 
     messages = """transform(repair.outline, o -> struct(
-        messages[o.original].turn AS turn,
-        coalesce(o.role, messages[o.original].role) AS role,
-        coalesce(messages[o.original].text, '') AS text,
+        get(messages, o.original).turn AS turn,
+        coalesce(o.role, get(messages, o.original).role) AS role,
+        coalesce(get(messages, o.original).text, '') AS text,
         CASE WHEN o.original IS NULL THEN 'I' WHEN o.role IS NULL THEN 'K' ELSE 'R' END AS edit))"""
     return segments.withColumn("repair", repair("symbols", "start", "end")).selectExpr(
         *("conversation", "segment", "symbols", "repair.cost", "repair.audit"),

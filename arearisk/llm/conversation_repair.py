@@ -71,8 +71,7 @@ def _segments(rows: DataFrame) -> DataFrame:
     message = f"""struct(turn, role, text, seen,
         substr('{SYMBOLS}', kind, 1) AS initial, {symbol} AS symbol)"""
     return (
-        rows.repartition("conversation", "segment")
-        .selectExpr("*", f"{last} AS last", f"{role} AS kind")
+        rows.selectExpr("*", f"{last} AS last", f"{role} AS kind")
         .selectExpr("conversation", "segment", f"{message} AS message")
         .groupBy("conversation", "segment")
         .agg(F.sort_array(F.collect_list("message")).alias("messages"))

@@ -41,9 +41,15 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    """About ten thousand units, so that a feature has more values than the trees have bins."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture
 def short_ensembles(monkeypatch):
-    """Fewer trees for tests of whole jobs, which take minutes each if FULL_ENSEMBLES is set."""
+    """Fewer trees for the variants of the training job, unless FULL_ENSEMBLES is set."""
     if not os.environ.get("FULL_ENSEMBLES"):
         sizes = {"random_forest": {"trees": 10}, "gbt": {"trees": 12, "learning_rate": 0.4}}
         for learners in (LEARNERS, TREE_MODELS):

@@ -3,17 +3,18 @@
 In a SimHash every feature casts a fixed random vote on each bit, and the bit is the sign of the
 total (Charikar, STOC 2002). The more features two lines share, the more bits agree.
 
-The first fingerprint's features are shingles of a few bytes. They survive words that are added,
-dropped or moved, but typing errors all over a line break most of them. The second's features are
-single bytes, with votes that change smoothly along the line, so an error costs just one feature and
-a slight shift costs little. Those votes sum to zero over the line, which keeps the letter
-frequencies of a language from making all its lines look alike.
+The first fingerprint's features are the distinct shingles of a few bytes; counting repeats would
+make all lines full of markup look alike. Shingles survive words that are added, dropped or moved,
+but typing errors all over a line break most of them. The second's features are single bytes, with
+votes that change smoothly along the line, so an error costs just one feature and a slight shift
+costs little. Those votes sum to zero over the line, which keeps the letter frequencies of a
+language from making all its lines look alike.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from arearisk.llm.arrays import GOLDEN_RATIO, ranges, scrambled, text_bytes
+from arearisk.llm.arrays import GOLDEN_RATIO, ranges, run_starts, scrambled, text_bytes
 
 KINDS, BITS = 2, 512
 
@@ -53,8 +54,10 @@ class LinePrinter:
         padded[np.arange(len(data)) + gap * (owners + 1)] = data
         shingles = np.ndarray(len(padded) - 8, "<u8", padded, strides=1)
         hashes = (shingles & np.uint64(256**_SHINGLE_BYTES - 1)) * GOLDEN_RATIO
-        classes = (hashes >> np.uint64(64 - _SHINGLE_CLASS_BITS)).view(np.int64)
-        tallies = _tallies(numbers.repeat(lengths + gap), classes, 1 << _SHINGLE_CLASS_BITS)
+        held = np.sort(numbers.repeat(lengths + gap) << 32 | (hashes >> np.uint64(32)).view(int))
+        held = held[run_starts(held)]
+        classes = (held & 0xFFFFFFFF) >> 32 - _SHINGLE_CLASS_BITS
+        tallies = _tallies(held >> 32, classes, 1 << _SHINGLE_CLASS_BITS)
         by_shingles = (tallies[:, ::2] - tallies[:, 1::2]) @ self._shingle_votes
 
         stretches = ((within + 0.5) * (_STRETCHES / lengths)[owners]).astype(np.int64)

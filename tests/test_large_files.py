@@ -20,12 +20,13 @@ from arearisk.sources.byte_ranges import Listing
 from arearisk.sources.csv_pieces import CsvPieces
 from arearisk.sources.delivery import Conventions, read_paths
 from arearisk.sources.geojson_pieces import geojson_pieces
+from arearisk.sources.geopackage_pieces import geopackage_pieces
 from arearisk.sources.point_files import PointFiles, read_csv, scan_point_files
 from arearisk.sources.shapefile_pieces import shapefile_pieces
 from arearisk.sources.storage import latest_version
 from arearisk.sources.tables import CITY_TABLES
 from arearisk.sources.unit_files import UnitFiles
-from tests.boundary_files import DEGREE_PRJ, dbf, geojson, shp, shx
+from tests.boundary_files import DEGREE_PRJ, dbf, geojson, geopackage, shp, shx, wkb
 from tests.support import assert_same_rows, box, sql_result, tuples, watching_work
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -161,6 +162,15 @@ def test_a_shapefile_is_read_through_its_index_or_without(spark, tmp_path):
     assert set(tuples(units, "int(grid_id) + shape.polygons[0][0][0].x")) == {(59,)}
 
 
+def test_a_geopackage_is_read_by_ranges_of_its_key(spark, tmp_path):
+    rings = [box(no, 0, no + 1, 1) * (300 if no > 390 else 1) for no in range(400)]
+    package = geopackage([wkb([ring]) if no % 9 else None for no, ring in enumerate(rings)])
+    contents = {"a b%.gpkg": package, "cut.gpkg": package[:-4096], "none.gpkg": geopackage([])}
+    assert assert_read_alike(spark, tmp_path, contents, 10_000).units().count() == 400
+    listing = Listing.of(spark, f"{tmp_path}/a*.gpkg", 10_000)
+    assert_shared_out(geopackage_pieces(listing), len(package) / 4)
+
+
 @pytest.fixture(scope="module")
 def city_files(small_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("city")

@@ -1,11 +1,12 @@
 """Where intermediate results go, and whose settings a job changes."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
-from arearisk.runtime import materialise, scratch_folder, shared_folder, with_settings
+from arearisk.runtime import LoopState, materialise, scratch_folder, shared_folder, with_settings
 
 
 def session_without_a_shared_folder(master):
@@ -35,6 +36,18 @@ def test_a_local_session_gets_a_temporary_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    others = set(shared.glob("step-*"))
+    with LoopState(spark) as state:
+        rows = spark.range(3)
+        for _ in range(3):
+            rows = state.replace(rows.selectExpr("id + 1 AS id"))
+            assert len(set(shared.glob("step-*")) - others) == 1
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+    assert set(shared.glob("step-*")) == others
+
+
 def test_a_jobs_own_settings_reach_its_tasks_and_no_others(spark):
     def sizes(batches):
         return (pa.record_batch({"n": [len(batch)]}) for batch in batches)

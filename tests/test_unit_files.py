@@ -120,6 +120,27 @@ def test_a_code_without_a_definition_borrows_it_from_another_file(spark):
     ]
 
 
+def test_common_codes_need_no_definition(spark):
+    """Each grid's origin must come to lie where it is defined, and a point in its city nearby."""
+    feet = 3937 / 1200
+    cases = {
+        (4269, -87.6, 41.9): (-87.6, 41.9, 1e-9),
+        (26916, 500_000, 0): (-87, 0, 1e-9),
+        (28356, 500_000, 10_000_000): (153, 0, 1e-9),
+        (2229, 2e6 * feet, 5e5 * feet): (-118, 33.5, 1e-7),
+        (5070, 0, 0): (-96, 23, 1e-7),
+        (2263, 988_200, 211_900): (-73.986, 40.748, 2e-3),
+        (3435, 1_176_400, 1_900_400): (-87.628, 41.882, 2e-3),
+    }
+    contents = {
+        f"{no}.json": geojson({"type": "Polygon", "coordinates": [[place] * 4]}, crs=f"EPSG:{code}")
+        for no, (code, *place) in enumerate(cases)
+    }
+    units, _ = units_in_any_system(decode(spark, contents))
+    found = [vertex for _, vertex in tuples(units, "file_path", "shape.polygons[0][0][0]")]
+    assert found == [pytest.approx((lon, lat), abs=close) for lon, lat, close in cases.values()]
+
+
 def test_boundary_files_on_disk(spark, tmp_path):
     for suffix, content in {"shp": shp(HOLED), "dbf": dbf(1), "prj": DEGREE_PRJ.encode()}.items():
         (tmp_path / f"units.{suffix}").write_bytes(content)

@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 
 from arearisk.functions.mercator import DEGREES, WEB_MERCATOR, reproject
-from arearisk.functions.projections import to_degrees, utm_definition
+from arearisk.functions.projections import to_degrees
+from arearisk.functions.registered_systems import registered_definition
 from arearisk.functions.shapes import centroid, describe_shapes, from_wkt
 from arearisk.functions.values import parse_number, parse_timestamp
 from arearisk.operators.cleaning import clean_incidents, parse_units, tag_layers
@@ -156,7 +157,8 @@ def test_declared_systems_agree_with_published_examples(spark):
     southern = {name: -value for name, value in lambert.items()}
     albers = {"Standard_Parallel_1": 29.5, "Standard_Parallel_2": 45.5, "Latitude_Of_Origin": 23}
     transverse = {"central_meridian": -75, "scale_factor": 0.9996}
-    zone_4_south, unknown = spark.range(1).selectExpr(*map(utm_definition, ("32704", "1"))).first()
+    codes = map(registered_definition, ("32704", "1"))
+    zone_4_south, unknown = spark.range(1).selectExpr(*codes).first()
     cases = [
         (clarke_1866("Transverse_Mercator", **transverse), 127106.5, 4484124.4, (-73.5, 40.5)),
         (clarke_1866("Lambert_Conformal_Conic_2SP", **lambert), 1894410.9, 1564649.5, (21, 35)),

@@ -250,6 +250,9 @@ class Repairs:
         ``gaps`` counts the missing turn numbers, and ``illegal`` the neighbours whose roles may not
         follow each other. Any of ``conv_ids`` without messages get zeros and an empty audit.
         ``digests`` adds ``repaired_sha256``, taken over the lines ``role:text``.
+
+        An audit has a letter for every message, so those letters are gathered by conversation.
+        Texts never are, and ``messages`` gathers nothing.
         """
         facts = """struct(segment, symbols, initials, audit, size(turns) AS turns,
             get(turns, 0) AS low, try_element_at(turns, -1) AS high) AS part"""

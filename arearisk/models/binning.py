@@ -58,7 +58,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[pa.Rec
             rows, splits = np.empty(len(batch), row_type(features)), batch["split"].to_numpy()
             rows["label"], rows["hash"] = batch["label"].to_numpy(), batch["row_hash"].to_numpy()
             rows["bins"] = bin_matrix(batch["bins"], features)
-            for start, end in pairwise([0, *run_ends(splits) + 1]):
+            bounds = np.union1d(run_ends(splits) + 1, np.arange(0, len(rows), _BLOCK_ROWS // 10))
+            for start, end in pairwise(bounds):
                 yield int(splits[start]), rows[start:end]
 
     for split, own in groupby(pieces(), lambda piece: piece[0]):

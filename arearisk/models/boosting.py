@@ -30,6 +30,8 @@ from arearisk.models.cuts import (
     aggregated_cuts,
     cell_keys,
     mixed,
+    node_of,
+    packed_by,
     pairs_of,
 )
 from arearisk.models.design import ALL_ROWS, Design
@@ -86,11 +88,12 @@ def _updated(batches: Iterator[pa.RecordBatch], finished: dict) -> Iterator[pa.R
 
 
 def _histograms(
-    batches: Iterator[pa.RecordBatch], finished: dict, growing: dict, share: float
+    batches: Iterator[pa.RecordBatch], finished: dict, growing: dict, share: float, by_node: bool
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of the histograms of the level that each growing tree has come to.
 
-    No two trees of a split are on the same level, so a split and a place name a node.
+    No two trees of a split are on the same level, so a split and a place name a node. The cells are
+    bundled by split, or ``by_node`` if many reducers are to share them.
     """
     for split, rows, bins in _residuals(batches, finished):
         width, parts = int(bins.max()) + 1, []
@@ -104,9 +107,10 @@ def _histograms(
             filled = np.flatnonzero(weights > 0)
             node, feature, bin_no = np.unravel_index(filled, (first, len(features), width))
             keys = cell_keys(split * len(tree["cut"]) + first + node, features[feature], bin_no)
-            parts.append(np.rec.fromarrays([keys, weights[filled], totals[filled]], CELL).tobytes())
-        if cells := b"".join(parts):
-            yield pa.record_batch({"bundle": [split], "cells": [cells]})
+            parts.append(np.rec.fromarrays([keys, weights[filled], totals[filled]], CELL))
+        cells = np.concatenate(parts)
+        bundles = node_of(cells["key"]) if by_node else np.full(len(cells), split)
+        yield packed_by(bundles, cells, ["bundle", "cells"])
 
 
 def _write_trees(spark: SparkSession, folder: str, **arrays: np.ndarray | int) -> None:
@@ -236,8 +240,13 @@ class _Chain:
             ]
             for split, trees, varying in zip(self._splits, self.trees, self._varying, strict=True)
         }
-        pending = self.finished(since)
-        count = partial(_histograms, finished=pending, growing=growing, share=settings.row_share)
+        count = partial(
+            _histograms,
+            finished=self.finished(since),
+            growing=growing,
+            share=settings.row_share,
+            by_node=reducers > 0,
+        )
         places = np.arange(1 << settings.depth)
         lots = np.tile(mixed(places, settings.seed + self.passes), max(self._splits) + 1)
         histograms = rows.mapInArrow(count, HISTOGRAM_SCHEMA)
@@ -285,6 +294,7 @@ def fit_boosted_trees(design: Design, **options: float) -> Boosters:
     tasks = task_count(spark, sum(map(design.size, coding.splits)), *_ROWS_PER_TASK)
     block_bytes = (coding.features * settings.bins << settings.depth) * CELL.itemsize
     few = (2 * tasks + len(coding.splits)) * block_bytes <= _COLLECTED_BYTES
+    reducers = 0 if few else min(tasks, len(coding.splits) << settings.depth)
     with LoopState(spark, cached=True) as state:
         since = None
         while chain.passes < settings.passes:
@@ -292,6 +302,6 @@ def fit_boosted_trees(design: Design, **options: float) -> Boosters:
             update = partial(_updated, finished=chain.finished(since))
             rows, since = state.replace(rows.mapInArrow(update, BLOCK_SCHEMA)), chain.passes
             for _ in range(min(_BLOCK_PASSES, settings.passes - since)):
-                chain.grow(rows, since, reducers=0 if few else 4 * len(coding.splits))
+                chain.grow(rows, since, reducers)
             _write_trees(spark, progress.folder, trees=chain.trees, passes=chain.passes)
     return Boosters(coding, chain.boosters())

@@ -4,9 +4,9 @@ A histogram is kept as its occupied cells. A cell's key is made of a node's numb
 bin, and it holds the weight and the weighted target total of the rows that fall there.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +119,13 @@ def _settled(parts: Iterable[tuple[int, bytes]], lots: np.ndarray, penalty: floa
     return b"".join(cuts)
 
 
+def packed_by(groups: np.ndarray, values: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
+    """One row for each run of equal groups, with the bytes of its values."""
+    ends = run_ends(groups)
+    packed = [values[start:end].tobytes() for start, end in pairwise([0, *ends + 1])]
+    return pa.record_batch([pa.array(groups[ends]), pa.array(packed, pa.binary())], names)
+
+
 def pairs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of batches that have two columns."""
     for batch in batches:

@@ -12,7 +12,7 @@ Each block is stored as it ends, and a stopped fit carries on with the next.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from arearisk.models.cuts import (
     cell_keys,
     mixed,
     node_of,
+    packed_by,
     pairs_of,
-    run_ends,
     summed_cells,
 )
 from arearisk.models.design import Design
@@ -116,12 +116,6 @@ def _samples(
                 yield nodes[order], samples
 
 
-def _by_node(nodes: np.ndarray, values: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
-    ends = run_ends(nodes)
-    packed = [values[start:end].tobytes() for start, end in pairwise([0, *ends + 1])]
-    return pa.record_batch([pa.array(nodes[ends]), pa.array(packed)], names)
-
-
 def _sorted_cells(nodes: np.ndarray, samples: np.ndarray, features: np.ndarray) -> tuple:
     """A key, a weight and a total for each sample and feature, in the order of the keys."""
     keys = cell_keys(nodes, features[:, None], samples["bins"].T[features])
@@ -138,12 +132,12 @@ def _histograms(
     numbers = np.cumsum(large) - 1
     for nodes, samples in _samples(batches, trunk, large):
         cells = summed_cells(*_sorted_cells(numbers[nodes], samples, features))
-        yield _by_node(node_of(cells["key"]), cells, ["bundle", "cells"])
+        yield packed_by(node_of(cells["key"]), cells, HISTOGRAM_SCHEMA.names)
 
 
 def _placed(batches: Iterator[pa.RecordBatch], trunk: np.ndarray) -> Iterator[pa.RecordBatch]:
     for nodes, samples in _samples(batches, trunk, trunk["open"]):
-        yield _by_node(nodes.astype(np.int32), samples, ["node", "samples"])
+        yield packed_by(nodes.astype(np.int32), samples, ["node", "samples"])
 
 
 def _branch(top: np.void, nodes: np.ndarray | None, gains: np.ndarray) -> tuple:
@@ -153,7 +147,10 @@ def _branch(top: np.void, nodes: np.ndarray | None, gains: np.ndarray) -> tuple:
 
 
 def _grown(tops: np.ndarray, parts: Sequence[np.ndarray], features: np.ndarray, depth: int) -> list:
-    """The branches below some open nodes, given all the samples of each."""
+    """The branches below some open nodes, given all the samples of each.
+
+    On each level, ``at`` is every sample's node and ``branch`` every node's branch.
+    """
     samples, branch = np.concatenate(parts), np.arange(len(tops))
     at, lots = branch.repeat([*map(len, parts)]), tops["lot"]
     levels, owners, count, gains = [], [], 0, np.zeros(tops["low"].shape)
@@ -174,13 +171,17 @@ def _grown(tops: np.ndarray, parts: Sequence[np.ndarray], features: np.ndarray,
         samples = samples.take(moving)
         branch, lots = branch[parted].repeat(2), _child_lots(lots[parted])
 
-    nodes, owners = np.concatenate(levels), np.concatenate(owners)
+    return [*map(_branch, tops, _apart(np.concatenate(levels), np.concatenate(owners)), gains)]
+
+
+def _apart(nodes: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each branch, with links that count from its own top."""
     order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
-    starts, places = np.cumsum(sizes) - sizes, np.empty(count, np.int64)
-    places[order] = np.arange(count) - starts.repeat(sizes)
+    starts, places = np.cumsum(sizes) - sizes, np.empty(len(nodes), np.int64)
+    places[order] = np.arange(len(nodes)) - starts.repeat(sizes)
     inner = nodes["feature"] >= 0
     nodes["link"][inner] = places[nodes["link"][inner]]
-    return [*map(_branch, tops, np.split(nodes.take(order), starts[1:]), gains)]
+    return np.split(nodes.take(order), starts[1:])
 
 
 def _leaves(cuts: np.ndarray) -> np.ndarray:

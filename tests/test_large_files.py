@@ -77,7 +77,7 @@ def test_any_text_has_the_same_records_in_pieces(spark, tmp_path, range_bytes):
 def test_one_csv_with_quoted_line_breaks_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     dice, out = random.Random(1), io.StringIO()
     notes = ["plain", 'a "b", c', "x\n1,theft,2024-01-05,1,2,y\r\n", "\n" * 3000, "back\\"]
-    rows = [(f"{no:05}", "t", "2024-01-05", "1", "2", dice.choice(notes)) for no in range(1500)]
+    rows = [(f"{no:05}", "t", "2024-01-05", 1.5, 2.5, dice.choice(notes)) for no in range(1500)]
     csv.writer(out).writerows([INCIDENT_COLUMNS[::-1], *(row[::-1] for row in rows)])
     (tmp_path / "crime.csv").write_bytes(out.getvalue().encode())
     listing = Listing.of(spark, f"{tmp_path}/crime.csv", range_bytes=20_000)

@@ -2,9 +2,9 @@
 
 Each task cuts its documents into shards of a few megabytes and indexes their words. The benchmark's
 windows are searched backwards in each index, their occurrences are located, and overlapping ones
-are merged into spans to remove. The benchmark is sent to the tasks in blocks of bounded size, with
-one pass over the corpus for each. One block needs no shuffle. With more, each earlier pass stores
-only its hits, never the texts, and those are joined to the last pass.
+are merged into spans to remove. The benchmark comes in the bounded blocks of ``benchmark_blocks``,
+and all of them are searched in the same index. So whatever the benchmark's size, the corpus is read
+once, indexed once and never shuffled.
 
 A to Z are lower-cased; words are runs of letters, digits and characters beyond ASCII. A window is a
 fixed number of consecutive words of an item, or all of a shorter item. Null and empty texts have no
@@ -14,26 +14,29 @@ whatever its id. With no items all documents are clean, and no documents give no
 text is a shard of its own and is searched whole. Other columns are kept, whatever their names.
 """
 
-import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from arearisk.llm.arrays import PLAIN_WORD, offsets_of, plain_words, ranges, text_slices
+from arearisk.llm.benchmark_blocks import Windows, share_benchmark
 from arearisk.llm.edits import with_edited_text
 from arearisk.llm.fm_index import FMIndex
-from arearisk.llm.joins import document_key, look_up
-from arearisk.runtime import materialise, measure
 from arearisk.schema import unused_name
 
+# Shards of this size are the cheapest to index. Each is searched for the whole benchmark, so they
+# grow with a benchmark that is larger.
+_CHEAPEST_SHARD_BYTES = 2 << 20
+
 # A span gives its words and its characters, both counted from 0 and with the end left out.
 _HITS = """struct<n_words: long, items: array<string>,
                   spans: array<struct<first_word: long, end_word: long, start: long, end: long>>>"""
@@ -48,105 +51,87 @@ class ContaminationRule:
 
     window_words: int = 13
     least_percent: int = 5
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 8 << 20
     block_bytes: int = 8 << 20
 
 
-class _Windows:
-    """The windows of a block of benchmark items, as stretches of the items' words."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        self._words, counts = plain_words(items["text"].combine_chunks())
-        lengths = np.minimum(counts, window_words)
-        per_item = np.where(counts > 0, counts - lengths + 1, 0)
-        self._starts = ranges(offsets_of(counts)[:-1], per_item)
-        self._lengths = np.repeat(lengths, per_item)
-        self._item_ids = np.repeat(items["item_id"].to_numpy(), per_item)
+class _Shard:
+    """The index of some texts, and what the windows searched so far have hit in them."""
 
-    def search(self, shard: pa.Array) -> Iterator[tuple[np.ndarray, set[str]]]:
-        """For each text of the shard: which of its words lie in a window, and of which items."""
-        words, counts = plain_words(shard)
+    def __init__(self, texts: pa.Array):
+        words, counts = plain_words(texts)
         # Each text ends with a symbol of its own, so no match runs on into the next.
-        symbols = words.indices.to_numpy() + len(shard)
-        index = FMIndex(np.insert(symbols, np.cumsum(counts), np.arange(len(shard))))
-        offsets = offsets_of(counts + 1)
-
-        known = pc.add(pc.index_in(self._words.dictionary, words.dictionary), len(shard))
-        phrases = known.fill_null(-1).to_numpy()[self._words.indices.to_numpy()]
-        rows, matches = index.search(phrases, self._starts, self._lengths)
-        columns = {"row": rows, "matches": matches, "length": self._lengths, "id": self._item_ids}
-        found = pd.DataFrame({name: values[matches > 0] for name, values in columns.items()})
-
+        symbols = words.indices.to_numpy() + len(texts)
+        self._index = FMIndex(np.insert(symbols, np.cumsum(counts), np.arange(len(texts))))
+        self._texts, self._vocabulary = texts, words.dictionary
+        self._offsets = offsets_of(counts + 1)
+        # At each word: the occurrences that begin there, less those that ended just before.
+        self._opened = np.zeros(self._offsets[-1], np.int64)
+        self._items: dict[int, set[str]] = defaultdict(set)
+
+    def search(self, windows: Windows) -> None:
+        """Note every occurrence of the windows."""
+        known = pc.add(pc.index_in(windows.words.dictionary, self._vocabulary), len(self._texts))
+        phrases = known.fill_null(-1).to_numpy()[windows.words.indices.to_numpy()]
+        _, seen = self._index.search(phrases, windows.seed_starts, windows.seed_lengths)
+        starts, lengths, item_ids = windows.of_seeds(np.flatnonzero(seen))
+        rows, matches = self._index.search(phrases, starts, lengths)
+        columns = {"row": rows, "matches": matches, "length": lengths, "id": item_ids}
+        self._locate(pd.DataFrame({name: values[matches > 0] for name, values in columns.items()}))
+
+    def _locate(self, found: pd.DataFrame) -> None:
         distinct = found.drop_duplicates(["row", "length"])
         places = distinct.loc[distinct.index.repeat(distinct.matches), ["row", "length"]]
-        starts = index.locate(ranges(distinct.row.to_numpy(), distinct.matches.to_numpy()))
-        places["text"] = np.searchsorted(offsets, starts, "right") - 1
-        items = places.drop_duplicates().merge(found.drop_duplicates()).groupby("text").id.agg(set)
-        items = items.to_dict()
-
-        opened = np.bincount(starts, minlength=offsets[-1])
-        closed = np.bincount(starts + places.length.to_numpy(), minlength=offsets[-1])
-        covered = np.cumsum(opened - closed) > 0
-        for text in range(len(shard)):
-            yield covered[offsets[text] : offsets[text + 1] - 1], items.get(text, set())
-
-
-def _merged_hits(text: pa.Scalar, covered: np.ndarray, items: set[str], known: dict | None) -> dict:
-    """What one block found in a document, joined with what earlier blocks found."""
-    known = known or {"n_words": len(covered), "items": [], "spans": []}
-    if not items and not known["items"]:
-        return known
-    for span in known["spans"]:
-        covered[span["first_word"] : span["end_word"]] = True
-    words = [word.span() for word in PLAIN_WORD.finditer(text.as_py())]
+        starts = self._index.locate(ranges(distinct.row.to_numpy(), distinct.matches.to_numpy()))
+        np.add.at(self._opened, starts, 1)
+        np.add.at(self._opened, starts + places.length.to_numpy(), -1)
+        places["text"] = np.searchsorted(self._offsets, starts, "right") - 1
+        quoted = places.drop_duplicates().merge(found.drop_duplicates())
+        for text, item_id in quoted[["text", "id"]].drop_duplicates().itertuples(index=False):
+            self._items[text].add(item_id)
+
+    def hits(self) -> Iterator[dict]:
+        """For each text: its number of words, the items that it quotes, and the merged spans."""
+        covered, offsets = np.cumsum(self._opened) > 0, self._offsets.tolist()
+        for text in range(len(self._texts)):
+            own, items = covered[offsets[text] : offsets[text + 1] - 1], self._items.get(text, ())
+            spans = _spans(self._texts[text].as_py(), own) if items else []
+            yield {"n_words": len(own), "items": sorted(items), "spans": spans}
+
+
+def _spans(text: str, covered: np.ndarray) -> list[dict]:
+    words = [word.span() for word in PLAIN_WORD.finditer(text)]
     edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
-    spans = [
+    return [
         {"first_word": first, "end_word": end, "start": words[first][0], "end": words[end - 1][1]}
         for first, end in edges.tolist()
     ]
-    return known | {"items": sorted(items.union(known["items"])), "spans": spans}
-
 
-def _search_block(block: Broadcast, rule: ContaminationRule, earlier: Column) -> Column:
-    @F.arrow_udf(_HITS)
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        windows = _Windows(block.value, rule.window_words)
-        for texts, known in batches:
-            shards = text_slices(texts, rule.shard_bytes)
-            found = (hit for shard in shards for hit in windows.search(texts[shard]))
-            rows = zip(texts, found, known.to_pylist(), strict=True)
-            yield pa.array([_merged_hits(text, *hit, old) for text, hit, old in rows], known.type)
 
-    # Marked so that the optimizer does not run the search once more for a filter on its result.
-    return search.asNondeterministic()("text", earlier)
+def _hits_in(texts: pa.Array, blocks: Iterable[Windows], shard_bytes: int) -> Iterator[dict]:
+    for rows in text_slices(texts, shard_bytes):
+        shard = _Shard(texts[rows])
+        for windows in blocks:
+            shard.search(windows)
+        yield from shard.hits()
 
 
 def _with_hits(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
 ) -> tuple[DataFrame, str]:
-    items, size = measure(
-        benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text"),
-        bytes="coalesce(sum(16 + octet_length(item_id) + coalesce(octet_length(text), 0)), 1)",
-    )
-    blocks, nothing = math.ceil(size["bytes"] / rule.block_bytes), F.lit(None).cast(_HITS)
-
-    def search(number: int, earlier: Column) -> Column:
-        block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").distinct()
-        sent = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-        return _search_block(sent, rule, earlier)
-
-    def stored_hits(number: int) -> DataFrame:
-        found = docs.select(document_key().alias("key"), search(number, nothing).alias("hits"))
-        return materialise(found.where("size(hits.items) > 0").select("key", "hits.*").distinct())
-
-    if blocks == 1:
-        hits = unused_name(docs.columns, "hits")
-        return docs.withColumn(hits, search(0, nothing)), hits
-    together = """struct(max(n_words) AS n_words, flatten(collect_list(items)) AS items,
-                         flatten(collect_list(spans)) AS spans)"""
-    stored = reduce(DataFrame.union, map(stored_hits, range(1, blocks)))
-    marked, hits = look_up(docs, document_key(), stored.groupBy("key").agg(F.expr(together)))
-    return marked.withColumn(hits, search(0, F.col(hits).cast(_HITS))), hits
+    open_blocks, size = share_benchmark(benchmark, rule.window_words, rule.block_bytes)
+    shard_bytes = min(rule.shard_bytes, max(size, _CHEAPEST_SHARD_BYTES))
+    kind = to_arrow_type(DataType.fromDDL(_HITS))
+
+    @F.arrow_udf(_HITS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        blocks = open_blocks()
+        for texts in batches:
+            yield pa.array(list(_hits_in(texts, blocks, shard_bytes)), kind)
+
+    hits = unused_name(docs.columns, "hits")
+    # Marked so that the optimizer does not run the search once more for a filter on its result.
+    return docs.withColumn(hits, search.asNondeterministic()("text")), hits
 
 
 def _hit_words(hits: str) -> Column:

@@ -56,7 +56,7 @@ class FMIndex:
         order = suffix_array(text)
         sampled = order % sample_every == 0
         self._sampled, self._samples = RankedBits(sampled), order[sampled]
-        self._size, self._levels = len(text), []
+        self._first_rows, self._levels = offsets_of(np.bincount(text)), []
         symbols = text[order - 1]
         for depth in range(int(text.max()).bit_length()):
             ones = symbols & (1 << depth) != 0
@@ -78,8 +78,9 @@ class FMIndex:
 
         A negative symbol is one that the text lacks.
         """
-        bounds = np.repeat([[0], [self._size]], len(starts), axis=1)
-        alive, done = np.arange(len(starts)), 0
+        last = symbols[starts + lengths - 1]
+        bounds = self._first_rows[np.stack([last, last + 1])] * (last >= 0)
+        alive, done = np.flatnonzero((bounds[0] < bounds[1]) & (lengths > 1)), 1
         while len(alive):
             done += 1
             symbol = symbols[starts[alive] + lengths[alive] - done]

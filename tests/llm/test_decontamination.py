@@ -4,14 +4,17 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arearisk.llm import decontamination, queries
+from arearisk.llm.benchmark_blocks import Windows, split_items
 from arearisk.llm.decontamination import ContaminationRule, decontaminate, find_contamination
 from arearisk.llm.fm_index import FMIndex, suffix_array
 from arearisk.runtime import small_frame
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, ordered, prose, table_rows
+from tests.support import watching_work
 
 
 def benchmark(spark, items):
@@ -62,18 +65,37 @@ def test_small_shards_and_blocks_change_nothing(spark):
     assert ordered(split) == ordered(whole)
 
 
-def test_several_blocks_store_hits_and_no_texts(spark, odd, empty, no_broadcasts, monkeypatch):
-    def noting_columns(rows):
-        stored.update(rows.columns)
-        return rows.checkpoint()
+@pytest.mark.parametrize("size", [1, 2, 4, 13])
+def test_every_window_belongs_to_one_seed_that_it_holds(size):
+    counts = range(45)
+    items = pa.table({"item_id": [*map(str, counts)], "text": [prose(0, n) for n in counts]})
+    windows, found = Windows(split_items(items), size), []
+    for seed, (at, words) in enumerate(zip(windows.seed_starts, windows.seed_lengths)):
+        starts, lengths, item_ids = windows.of_seeds(np.array([seed]))
+        assert all(starts <= at) and all(at + words <= starts + lengths)
+        found += zip(starts, lengths, item_ids)
+    assert found == [
+        (sum(counts[:n]) + at, min(n, size), str(n))
+        for n in counts[1:]
+        for at in range(n - min(n, size) + 1)
+    ]
+
 
-    words, stored = prose(1, 80).split(), set()
-    items = [(no, " ".join(words[9 * no : 9 * no + 15])) for no in range(6)]
-    listed, rule = benchmark(spark, [*items, (9, prose(4, 30))]), ContaminationRule(block_bytes=300)
-    monkeypatch.setattr(decontamination, "materialise", noting_columns)
-    split = assert_columns_survive(decontaminate(odd, listed, rule), odd)
-    assert split == assert_columns_survive(decontaminate(odd, listed), odd)
-    assert stored == {"key", "n_words", "items", "spans"}
+def test_many_blocks_share_one_index_and_one_pass(spark, odd, empty, monkeypatch):
+    def counted_index(text):
+        built.add(1)
+        return FMIndex(text)
+
+    words, built = prose(1, 80).split(), spark.sparkContext.accumulator(0)
+    items = [(no, " ".join(words[3 * no : 3 * no + 15])) for no in range(20)]
+    listed = benchmark(spark, [*items, (9, prose(4, 30)), (None, None)])
+    whole = assert_columns_survive(decontaminate(odd, listed), odd)
+    monkeypatch.setattr(decontamination, "FMIndex", counted_index)
+    rule = ContaminationRule(block_bytes=200)
+    split = decontaminate(odd, listed, rule)
+    with watching_work(spark) as work:
+        assert assert_columns_survive(split, odd) == whole
+    assert (built.value, work.jobs, work.shuffled_rows) == (odd.rdd.getNumPartitions(), 1, 0)
     assert find_contamination(empty, listed, rule).collect() == []
 
 

@@ -1,7 +1,9 @@
 """The graph of neighbouring units, and statistics that travel along it.
 
 Links are rows of ``fid`` and ``neighbour_fid`` and run in both directions. Every step is a join
-and an aggregation, so no unit's neighbours are ever gathered into a list.
+and an aggregation, so no unit's neighbours are ever gathered into a list. The units' values are
+broadcast if they measure under ``broadcast_bytes``. Otherwise the links of a hub, such as a
+district that borders on thousands of units, are salted. Its sums are reduced before the shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +13,12 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.values import sql_doubles
 from arearisk.operators.components import component_roots
-from arearisk.operators.skew import Lookup, join_in_blocks
-from arearisk.runtime import materialise, measure
+from arearisk.operators.skew import BROADCAST_BYTES, Lookup, SaltedRows, join_in_blocks
+from arearisk.runtime import LoopState, materialise, measure
+
+# What a unit's id and one number take in a broadcast table.
+_VALUE_BYTES = 48
+_STEPS_BETWEEN_TABLES = 4
 
 
 def adjacency(units: DataFrame) -> DataFrame:
@@ -32,7 +38,11 @@ def adjacency(units: DataFrame) -> DataFrame:
 
 
 def neighbour_means(
-    rows: DataFrame, links: DataFrame, means: Mapping[str, str], by: Sequence[str] = ()
+    rows: DataFrame,
+    links: DataFrame,
+    means: Mapping[str, str],
+    by: Sequence[str] = (),
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the number of ``neighbours`` among the rows, and the named means of their columns.
 
@@ -43,45 +53,62 @@ def neighbour_means(
         "fid AS neighbour_fid", *by, *(f"{column} AS {name}" for name, column in means.items())
     )
     gathered = (
-        links.join(theirs, "neighbour_fid")
+        Lookup(theirs, ["neighbour_fid"], broadcast_bytes)
+        .onto(links.select("fid", "neighbour_fid"))
         .groupBy("fid", *by)
         .agg(F.expr("int(count(*)) AS neighbours"), *(F.avg(name).alias(name) for name in means))
     )
     return rows.join(gathered, ["fid", *by], "left").fillna(0, ["neighbours"])
 
 
-def _among(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """The links whose two ends are both among the rows."""
-    for end in ("fid", "neighbour_fid"):
-        links = links.join(rows.selectExpr(f"fid AS {end}"), end, "left_semi")
-    return links.select("fid", "neighbour_fid")
+def _with_both_ends(
+    links: DataFrame, rows: DataFrame, value: str, broadcast_bytes: int
+) -> DataFrame:
+    """The links whose ends are both among the rows, with the SQL value as ``own`` and ``other``."""
+    values = Lookup(rows.selectExpr("fid AS end", f"{value} AS value"), ["end"], broadcast_bytes)
+    near, far = (links.selectExpr("*", f"{end} AS end") for end in ("fid", "neighbour_fid"))
+    halves = values.onto(near).selectExpr("fid", "value AS own", "neighbour_fid AS end")
+    both = values.onto(halves, weighed=far)
+    return both.selectExpr("fid", "end AS neighbour_fid", "own", "value AS other")
 
 
 def smooth(
-    rows: DataFrame, links: DataFrame, column: str, steps: int = 10, own_share: float = 0.5
+    rows: DataFrame,
+    links: DataFrame,
+    column: str,
+    steps: int = 10,
+    own_share: float = 0.5,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``smoothed``: in each step, a blend of the own value and the neighbours' last results.
 
     A row without neighbours links to itself and so keeps its value. With each row's own value
-    stored on its links, a step is one join and one aggregation.
+    stored on its links, a step is one join and one aggregation. Hubs are looked for only once.
     """
-    own = rows.selectExpr("fid", f"{column} AS own")
-    links = materialise(
-        own.join(_among(links, rows), "fid", "left").selectExpr(
-            "fid", "own", "coalesce(neighbour_fid, fid) AS neighbour_fid"
-        )
-    )
+    own, seen = measure(rows.selectExpr("fid", f"{column} AS own"), units="count(*)")
+    linked = _with_both_ends(links, own, "own", broadcast_bytes).drop("other")
+    alone = own.join(linked.select("fid").distinct(), "fid", "left_anti")
+    links = materialise(linked.unionByName(alone.withColumn("neighbour_fid", F.col("fid"))))
+    is_small = seen["units"] * _VALUE_BYTES <= broadcast_bytes
+    salted = None if is_small else SaltedRows(links, ["neighbour_fid"])
+
     blend = f"own + {sql_doubles(1 - own_share)} * avg(smoothed - own) AS smoothed"
-    values = own.withColumnRenamed("own", "smoothed")
+    values, state = own.withColumnRenamed("own", "smoothed"), LoopState(rows.sparkSession)
     for step in range(1, steps + 1):
-        previous = values.selectExpr("fid AS neighbour_fid", "smoothed")
-        values = links.join(previous, "neighbour_fid").groupBy("fid", "own").agg(F.expr(blend))
-        if step % 4 == 0:
-            values = materialise(values)
+        last = values.selectExpr("fid AS neighbour_fid", "smoothed")
+        heard = salted.join(last) if salted else links.join(F.broadcast(last), "neighbour_fid")
+        values = heard.groupBy("fid", "own").agg(F.expr(blend))
+        if step % _STEPS_BETWEEN_TABLES == 0:
+            values = state.replace(values)
     return rows.join(values.select("fid", "smoothed"), "fid")
 
 
-def morans_i(rows: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataFrame:
+def morans_i(
+    rows: DataFrame,
+    links: DataFrame,
+    columns: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """One row per column: Moran's I over the links among the rows; null if it is undefined."""
     moments = {
         name: f"array(avg({name}), IF(min({name}) = max({name}), 0, stddev_pop({name})))"
@@ -92,21 +119,21 @@ def morans_i(rows: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataF
     for name in columns:
         mean, deviation = (sql_doubles(value or 0) for value in seen[name])
         scores.append(f"try_divide({name} - {mean}, {deviation})")
-    for end in ("fid", "neighbour_fid"):
-        standardised = rows.selectExpr(f"fid AS {end}", f"array({', '.join(scores)}) AS z_{end}")
-        links = links.join(standardised, end)
+    links = _with_both_ends(links, rows, f"array({', '.join(scores)})", broadcast_bytes)
     figures = ", ".join(
         f"""struct('{name}' AS variable, {seen["units"]}L AS units, count(*) AS links,
-                   avg(z_fid[{no}] * z_neighbour_fid[{no}]) AS moran_i)"""
+                   avg(own[{no}] * other[{no}]) AS moran_i)"""
         for no, name in enumerate(columns)
     )
     return links.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
 
 
-def connected_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(
+    rows: DataFrame, links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Add ``cluster_id``, the smallest fid that a chain of links among the rows leads to."""
-    downward = _among(links, rows).where("fid > neighbour_fid")
-    roots = component_roots(downward.selectExpr("fid AS node", "neighbour_fid AS other"))
+    downward = _with_both_ends(links.where("fid > neighbour_fid"), rows, "fid", broadcast_bytes)
+    roots = component_roots(downward.selectExpr("own AS node", "other"), broadcast_bytes)
     labelled = rows.join(roots.selectExpr("node AS fid", "root AS cluster_id"), "fid", "left")
     return labelled.withColumn("cluster_id", F.coalesce("cluster_id", "fid"))
 

@@ -106,6 +106,25 @@ def join_in_blocks(
     return copies.join(shares.hint("merge"), [*keys, "block"]).drop("block")
 
 
+class SaltedRows:
+    """Rows whose hot keys are found once, so that one table after another can be joined onto them.
+
+    The keys are counted in ``weighed`` if given, else in the rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weighed: DataFrame | None = None):
+        self._rows, self._keys, types = rows, list(keys), dict(rows.dtypes)
+        typed = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
+        self._dealt, self._listed = salts(rows, typed, typed, weighed)
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
+        salt = unused_name([*self._rows.columns, *table.columns], "salt")
+        rows = self._rows.selectExpr("*", f"{self._dealt} AS {salt}")
+        copies = table.selectExpr("*", f"{self._listed} AS {salt}").hint("merge")
+        return rows.join(copies, [*self._keys, salt], how).drop(salt)
+
+
 class Lookup:
     """A table to be joined onto rows whose keys may be skewed.
 
@@ -135,10 +154,4 @@ class Lookup:
         """
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        types = dict(rows.dtypes)
-        keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in self._keys)
-        dealt, listed = salts(rows, keys, keys, weighed)
-        salt = unused_name([*rows.columns, *self._table.columns], "salt")
-        table = self._table.selectExpr("*", f"{listed} AS {salt}").hint("merge")
-        joined = rows.selectExpr("*", f"{dealt} AS {salt}").join(table, [*self._keys, salt], how)
-        return joined.drop(salt)
+        return SaltedRows(rows, self._keys, weighed).join(self._table, how)

@@ -67,6 +67,12 @@ _GRANTS = {
         without specific prior written permission.""",
     "Apache-2.0": """under the Apache License, Version 2.0 (the "License"); you may not use this
         file except in compliance with the License.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+        (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at http://www.mozilla.org/MPL/ Software distributed under the
+        License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either express or
+        implied. See the License for the specific language governing rights and limitations under
+        the License. The Original Code is""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
         2.0.""",
     "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),

@@ -157,16 +157,18 @@ class Design:
         scalings = {split: self.preparation.scalings[split]}
         return replace(self, preparation=Preparation(self.preparation.features, scalings))
 
-    def training(self) -> DataFrame:
+    def training(self, *kept: str) -> DataFrame:
         """``split``, ``features``, ``label`` and ``row_hash`` of the training rows of all splits.
 
         The hash covers a row's keys and values, and lets learners sample rows in a repeatable way.
+        The ``kept`` columns of the rows follow.
         """
         names = (*ROW_KEYS, "grid_id", *self.preparation.features, self.target)
         hashed = F.xxhash64(*(quoted(name) for name in names if name in self.rows.columns))
         rows = _per_split(self.rows.withColumn("row_hash", hashed), self.splits)
         label = f"double(`{self.target}`) AS label"
-        return self.preparation.apply(rows).selectExpr("split", "features", label, "row_hash")
+        columns = ("split", "features", label, "row_hash", *map(quoted, kept))
+        return self.preparation.apply(rows).selectExpr(*columns)
 
     def held_out(self) -> DataFrame:
         """Each row with its ``actual`` target, prepared by the one split that did not see it."""

@@ -263,4 +263,4 @@ def fit_forest(
     with LoopState(spark) as state:
         blocks = [range(trees)[first : first + at_once] for first in range(0, trees, at_once)]
         folders = [progress.output(f"trees_{b.start}_{b.stop}", partial(write, b)) for b in blocks]
-    return TreeTable.of(spark.read.schema(BRANCHES).parquet(*folders), coding)
+    return TreeTable.of(spark.read.schema(BRANCHES).parquet(*folders), coding, seed)

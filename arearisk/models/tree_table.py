@@ -8,9 +8,10 @@ sent the branches whose boxes it touches. Its task takes these in batches of bou
 one running sum for each row, so no row is ever copied for a tree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,10 @@ BRANCHES = (
     .add("nodes", "binary")
     .add("gains", ArrayType(DoubleType()))
 )
+_SENT = ["tree", "low", "high", "nodes"]
+
+# Takes a region's rows, their bins and its branches, and returns new columns for those rows.
+RegionWork = Callable[[pa.RecordBatch, np.ndarray, Iterator[dict]], dict]
 
 
 def write_branches(branches: DataFrame, folder: str) -> None:
@@ -57,24 +62,37 @@ def descend(nodes: np.ndarray, bins: np.ndarray, root: int = 0) -> np.ndarray:
     return at
 
 
-def _mean_leaves(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[pa.RecordBatch]:
-    """One region's rows, which come first, with their mean leaf in the branches that follow."""
-    held, rows = [], None
+def covered(branch: dict, bins: np.ndarray) -> np.ndarray:
+    """The positions of the lines of bins that lie in a branch's box."""
+    return np.flatnonzero(((branch["low"] <= bins) & (bins <= branch["high"])).all(1))
+
+
+def _mean_leaves(_: pa.RecordBatch, bins: np.ndarray, branches: Iterator[dict]) -> dict:
+    sums, trees = np.zeros((2, len(bins)), np.int64)
+    for branch in branches:
+        inside, nodes = covered(branch, bins), branch["nodes"]
+        sums[inside] += nodes["link"][descend(nodes, bins[inside])]
+        trees[inside] += 1
+    return {"steps": sums / trees}
+
+
+def _region(
+    batches: Iterator[pa.RecordBatch], columns: list[str], features: int, work: RegionWork
+) -> Iterator[pa.RecordBatch]:
+    """One region's rows, which come first, with what the work makes of the branches that follow."""
+    held, batches = [], iter(batches)
     for batch in batches:
         row_count = batch["nodes"].null_count
-        if row_count:
-            held.append(batch.select(["split", "bins"])[:row_count])
-        for branch in batch[row_count:].to_pylist():
-            if rows is None:
-                rows = pa.concat_batches(held)
-                bins = bin_matrix(rows["bins"], features)
-                sums, trees = np.zeros((2, len(rows)), np.int64)
-            inside = np.flatnonzero(((branch["low"] <= bins) & (bins <= branch["high"])).all(1))
-            nodes = np.frombuffer(branch["nodes"], NODE)
-            sums[inside] += nodes["link"][descend(nodes, bins[inside])]
-            trees[inside] += 1
-    if rows is not None:
-        yield rows.append_column("steps", pa.array(sums / trees))
+        held.append(batch.select(columns)[:row_count])
+        if row_count < len(batch):
+            rows = pa.concat_batches(held)
+            branches = (
+                branch | {"nodes": np.frombuffer(branch["nodes"], NODE)}
+                for some in chain([batch[row_count:]], batches)
+                for branch in some.select(_SENT).to_pylist()
+            )
+            added = work(rows, bin_matrix(rows["bins"], features), branches)
+            yield pa.record_batch({name: rows[name] for name in columns} | added)
 
 
 @dataclass(frozen=True)
@@ -82,19 +100,22 @@ class TreeTable:
     """A forest for each split. It predicts the mean of a row's leaf values.
 
     ``gains`` is the squared error that each feature removed in the forest of the lowest split.
+    ``seed`` is that of its bootstrap samples, which a loaded forest no longer knows.
     """
 
     branches: DataFrame
     coding: Coding
     gains: Sequence[float]
+    seed: int | None = None
 
     @classmethod
-    def of(cls, branches: DataFrame, coding: Coding) -> "TreeTable":
+    def of(cls, branches: DataFrame, coding: Coding, seed: int) -> "TreeTable":
         """The forest of stored branches."""
         split = min(coding.splits)
         sums = [f"coalesce(sum(gains[{no}]), 0)" for no in range(coding.features)]
         gains = branches.where(f"split = {split}").selectExpr(*sums).first()
-        return cls(branches, coding, [gain * coding.splits[split].step ** 2 for gain in gains])
+        step = coding.splits[split].step
+        return cls(branches, coding, [gain * step**2 for gain in gains], seed)
 
     def _curve(self) -> str:
         """SQL for a row's place on a Z-order curve that halves the features as the trees do.
@@ -109,7 +130,9 @@ class TreeTable:
             bits.append(f"(bins[{no}] * {1 << halvings[no]}L DIV {widths[no]} % 2) * {1 << power}")
         return " + ".join(bits)
 
-    def _branches_by_region(self, placed: DataFrame, regions: int) -> DataFrame:
+    def _branches_by_region(
+        self, placed: DataFrame, regions: int, stand_ins: Sequence[int] | None
+    ) -> DataFrame:
         """Each branch once for every ``region`` that may have rows in it."""
         features = range(self.coding.features)
         least, most = (
@@ -118,35 +141,54 @@ class TreeTable:
         )
         boxes = placed.groupBy("split", "region").agg(least.alias("least"), most.alias("most"))
         lookup = Lookup(boxes, ["split"], most_bytes=regions * (128 + 16 * len(features)))
-        touch = (f"low[{no}] <= most[{no}] AND least[{no}] <= high[{no}]" for no in features)
+        touch = [f"low[{no}] <= most[{no}] AND least[{no}] <= high[{no}]" for no in features]
+        for no, stand_in in enumerate(stand_ins or ()):
+            touch[no] = f"({touch[no]} OR {stand_in} BETWEEN low[{no}] AND high[{no}])"
         met = lookup.onto(self.branches.where("nodes IS NOT NULL")).where(" AND ".join(touch))
-        return met.select("region", "low", "high", "nodes")
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows that have a ``split`` and prepared ``features``.
-
-        Rows that fall into the same bins are scored once. The sums are integers, so a prediction
-        is the same to the bit whichever rows it is made with.
+        return met.select("region", *_SENT)
+
+    def visit(
+        self,
+        rows: DataFrame,
+        work: RegionWork,
+        added: str,
+        stand_ins: Sequence[int] | None = None,
+        effort: float = 1,
+    ) -> DataFrame:
+        """The distinct rows, which have a ``split`` and ``bins``, with the ``added`` columns.
+
+        With ``stand_ins``, a region is also sent the branches that its rows would reach if any of
+        their bins were replaced by these. ``effort`` is a row's work as a multiple of scoring it.
         """
-        binned, splits = self.coding.with_bins(rows), self.coding.splits
-        distinct, seen = measure(binned.select("split", "bins").distinct(), rows="count(*)")
-        ranges = task_count(rows.sparkSession, seen["rows"], *_ROWS_PER_REGION)
+        distinct, seen = measure(rows.distinct(), rows="count(*)")
+        least, most = _ROWS_PER_REGION
+        ranges = task_count(rows.sparkSession, seen["rows"], least / effort, most)
         # Along the ranges neither term ever falls, so each pair of them has a sum of its own.
         placed = materialise(
-            distinct.repartitionByRange(ranges, "split", F.expr(self._curve()), "bins").selectExpr(
-                "spark_partition_id() + split AS region", "*"
-            )
+            distinct.repartitionByRange(
+                ranges, "split", F.expr(self._curve()), *rows.drop("split").columns
+            ).selectExpr("spark_partition_id() + split AS region", "*")
         )
-        regions = ranges + max(splits)
-        means = (
-            placed.unionByName(self._branches_by_region(placed, regions), allowMissingColumns=True)
+        regions = ranges + max(self.coding.splits)
+        branches = self._branches_by_region(placed, regions, stand_ins)
+        return (
+            placed.unionByName(branches, allowMissingColumns=True)
             .repartitionById(regions, "region")
             .sortWithinPartitions(F.isnotnull("nodes"))
             .mapInArrow(
-                partial(_mean_leaves, features=self.coding.features),
-                "split int, bins array<smallint>, steps double",
+                partial(_region, columns=rows.columns, features=self.coding.features, work=work),
+                ", ".join([*map(" ".join, rows.dtypes), added]),
             )
         )
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` to rows that have a ``split`` and prepared ``features``.
+
+        Rows that fall into the same bins are scored once. The sums are integers, so a prediction
+        is the same to the bit whichever rows it is made with.
+        """
+        binned, splits = self.coding.with_bins(rows), self.coding.splits
+        means = self.visit(binned.select("split", "bins"), _mean_leaves, "steps double")
         step, lowest, highest = (
             f"{sql_map({no: sql_doubles(getattr(own, name)) for no, own in splits.items()})}[split]"
             for name in ("step", "lowest", "highest")

@@ -12,7 +12,6 @@ After each block of passes the residuals are brought up to date and the trees ar
 stopped fit carries on from there.
 """
 
-import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arearisk.models.binning import BLOCK_SCHEMA, Coding, bin_matrix, row_type
+from arearisk.models.binning import BLOCK_SCHEMA, Coding, row_type
+from arearisk.models.boosted_trees import (
+    Boosters,
+    leaf_sums,
+    places_at,
+    read_trees,
+    tree_type,
+    write_trees,
+)
 from arearisk.models.cuts import (
     CELL,
     HISTOGRAM_SCHEMA,
@@ -34,43 +41,16 @@ from arearisk.models.cuts import (
     packed_by,
     pairs_of,
 )
-from arearisk.models.design import ALL_ROWS, Design
+from arearisk.models.design import Design
+from arearisk.models.early_stopping import EarlyStop
 from arearisk.models.progress import Progress
 from arearisk.runtime import LoopState, task_count
-from arearisk.sources import storage
 
 _ROWS_PER_TASK = (10_000, 1_000_000)
 _BLOCK_PASSES = 27
 _MOST_DEPTH = 12
 # Partial histograms are collected as they are while even full ones would take less than this.
 _COLLECTED_BYTES = 64 << 20
-_TREES_FILE = "trees.npz"
-
-
-def _tree_type(depth: int, features: int) -> np.dtype:
-    """A full binary tree: the root has place 1, and the children of place n are 2n and 2n + 1.
-
-    A node that is not cut sends all rows left. ``value`` is by leaf and ``gain`` by feature.
-    """
-    places = (1 << depth,)
-    nodes = [("feature", "i1", places), ("cut", "i2", places), ("value", "i8", places)]
-    return np.dtype([*nodes, ("gain", "f8", (features,))])
-
-
-def _places(tree: np.void, bins: np.ndarray, level: int) -> np.ndarray:
-    """The place that each line of bins has reached after that many cuts."""
-    features, cuts = tree["feature"].astype(np.int64), tree["cut"].copy()
-    places, starts = np.ones(len(bins), np.int64), np.arange(0, bins.size, bins.shape[1])
-    for _ in range(level):
-        places = 2 * places + (bins.take(starts + features[places]) > cuts[places])
-    return places
-
-
-def _leaf_sums(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    sums, leaves = np.zeros(len(bins), np.int64), trees["value"].shape[1]
-    for tree in trees:
-        sums += tree["value"].copy()[_places(tree, bins, leaves.bit_length() - 1) - leaves]
-    return sums
 
 
 def _residuals(batches: Iterator[pa.RecordBatch], finished: dict) -> Iterator[tuple]:
@@ -78,7 +58,7 @@ def _residuals(batches: Iterator[pa.RecordBatch], finished: dict) -> Iterator[tu
     for split, packed in pairs_of(batches):
         rows = np.frombuffer(bytearray(packed), row_type(finished[split]["gain"].shape[1]))
         bins = np.ascontiguousarray(rows["bins"])
-        rows["label"] -= _leaf_sums(finished[split], bins)
+        rows["label"] -= leaf_sums(finished[split], bins)
         yield split, rows, bins
 
 
@@ -100,7 +80,7 @@ def _histograms(
         for tree, level, lot, features in growing[split]:
             drawn = np.flatnonzero(mixed(rows["hash"], lot) >> np.uint64(11) < share * 2.0**53)
             own, first = bins.take(drawn, axis=0), 1 << level
-            starts = (_places(tree, own, level) - first) * (len(features) * width)
+            starts = (places_at(tree, own, level) - first) * (len(features) * width)
             slots = (own.T[features] + starts + width * np.arange(len(features))[:, None]).ravel()
             weights = np.bincount(slots)
             totals = np.bincount(slots, np.tile(rows["label"][drawn].astype(float), len(features)))
@@ -113,64 +93,6 @@ def _histograms(
         yield packed_by(bundles, cells, ["bundle", "cells"])
 
 
-def _write_trees(spark: SparkSession, folder: str, **arrays: np.ndarray | int) -> None:
-    np.savez_compressed(content := io.BytesIO(), **arrays)
-    storage.write_bytes(spark, f"{folder}/{_TREES_FILE}", content.getvalue())
-
-
-def _read_trees(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
-    content = storage.read_bytes(spark, f"{folder}/{_TREES_FILE}")
-    return dict(np.load(io.BytesIO(content))) if content else {}
-
-
-@dataclass(frozen=True, eq=False)
-class Boosters:
-    """The ``trees`` by split and round. Their size is fixed by their number and depth.
-
-    The leaves of the first tree include the mean target, from which boosting starts.
-    """
-
-    coding: Coding
-    trees: np.ndarray
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows that have a ``split`` and prepared ``features``."""
-        steps = [own.step for own in self.coding.splits.values()]
-        boosters = list(zip(self.coding.splits, self.trees, steps, strict=True))
-        features = self.coding.features
-
-        @F.arrow_udf("double")
-        def predicted(splits: pa.Array, bins: pa.Array) -> pa.Array:
-            bins, values = bin_matrix(bins, features), np.zeros(len(splits))
-            for split, trees, step in boosters:
-                if (own := splits.to_numpy() == split).any():
-                    values[own] = _leaf_sums(trees, bins[own]) * step
-            return pa.array(values)
-
-        binned = self.coding.with_bins(rows)
-        return binned.withColumn("predicted", predicted("split", "bins")).drop("bins")
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the splits' gain in the fit on all rows."""
-        gains = self._on_all_rows()["gain"].sum(axis=0)
-        return (gains / (gains.sum() or 1)).tolist()
-
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        """Write the fit on all rows into the folder and return its coding as JSON."""
-        _write_trees(spark, folder, trees=self._on_all_rows()[None])
-        return {"coding": {ALL_ROWS: self.coding.splits[ALL_ROWS]}}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Boosters":
-        """Undo ``save``."""
-        if not (stored := _read_trees(spark, folder)):
-            raise FileNotFoundError(f"The model in {folder} lacks {_TREES_FILE}")
-        return cls(Coding.from_json(saved["coding"]), stored["trees"])
-
-    def _on_all_rows(self) -> np.ndarray:
-        return self.trees[list(self.coding.splits).index(ALL_ROWS)]
-
-
 @dataclass(frozen=True)
 class Boosting:
     """How to boost.
@@ -219,7 +141,7 @@ class _Chain:
         self.passes, self.trees = int(stored.get("passes", 0)), stored.get("trees")
         if self.trees is None:
             shape = (len(self._splits), 1 + settings.trees)
-            self.trees = np.zeros(shape, _tree_type(settings.depth, coding.features))
+            self.trees = np.zeros(shape, tree_type(settings.depth, coding.features))
             self.trees["cut"] = MOST_BINS
             # Round 0 is no tree, but the constant that the first residuals are taken from.
             self.trees["value"][:, 0, 0] = [own.mean for own in coding.splits.values()]
@@ -255,8 +177,8 @@ class _Chain:
 
     def boosters(self) -> np.ndarray:
         """The finished trees, with the starting constant moved into the leaves of the first."""
-        trees = self.trees[:, 1:].copy()
-        trees["value"][:, 0] += self.trees["value"][:, 0, :1]
+        trees = self.trees[:, 1 : 1 + self._settings.finished(self.passes)].copy()
+        trees["value"][:, :1] += self.trees["value"][:, :1, :1]
         return trees
 
     def _drawn(self, features: np.ndarray, tree: int) -> np.ndarray:
@@ -283,25 +205,31 @@ class _Chain:
         trees["value"][splits[last, None], rounds[last, None], leaves] = values[last]
 
 
-def fit_boosted_trees(design: Design, **options: float) -> Boosters:
-    """Boost every split of the design. The options are the fields of ``Boosting``."""
+def fit_boosted_trees(design: Design, patience: int | None = None, **options: float) -> Boosters:
+    """Boost every split of the design. The options are the fields of ``Boosting``.
+
+    With a ``patience``, the fit ends once that many trees in a row have not lowered the folds' mean
+    held-out error, and every split keeps only the trees before them.
+    """
     spark, training, settings = design.rows.sparkSession, design.training(), Boosting(**options)
     progress = Progress.of(design, "boosting", vars(settings))
     fitted = progress.document("coding", lambda: Coding.fit(training, settings.bins).splits)
     coding = Coding.from_json(fitted)
-    chain = _Chain(settings, coding, _read_trees(spark, progress.folder))
+    chain = _Chain(settings, coding, read_trees(spark, progress.folder))
 
     tasks = task_count(spark, sum(map(design.size, coding.splits)), *_ROWS_PER_TASK)
     block_bytes = (coding.features * settings.bins << settings.depth) * CELL.itemsize
     few = (2 * tasks + len(coding.splits)) * block_bytes <= _COLLECTED_BYTES
     reducers = 0 if few else min(tasks, len(coding.splits) << settings.depth)
-    with LoopState(spark, cached=True) as state:
-        since = None
-        while chain.passes < settings.passes:
+    with LoopState(spark, cached=True) as state, LoopState(spark) as held_out:
+        stop = None if patience is None else EarlyStop(design, patience, held_out)
+        since, fit = None, Boosters(coding, chain.boosters())
+        while not (stop and stop.is_due(fit)) and chain.passes < settings.passes:
             rows = state.rows or coding.blocks(training, tasks)
             update = partial(_updated, finished=chain.finished(since))
             rows, since = state.replace(rows.mapInArrow(update, BLOCK_SCHEMA)), chain.passes
             for _ in range(min(_BLOCK_PASSES, settings.passes - since)):
                 chain.grow(rows, since, reducers)
-            _write_trees(spark, progress.folder, trees=chain.trees, passes=chain.passes)
-    return Boosters(coding, chain.boosters())
+            write_trees(spark, progress.folder, trees=chain.trees, passes=chain.passes)
+            fit = Boosters(coding, chain.boosters())
+    return fit.rounds(0, stop.trees) if stop else fit

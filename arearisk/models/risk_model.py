@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arearisk.models.boosting import Boosters, fit_boosted_trees
+from arearisk.models.boosted_trees import Boosters
+from arearisk.models.boosting import fit_boosted_trees
 from arearisk.models.design import ALL_ROWS, Design, Preparation, Scaling
 from arearisk.models.forest import fit_forest
 from arearisk.models.regression import LinearFit, fit_linear, fit_poisson

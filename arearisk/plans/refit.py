@@ -29,8 +29,8 @@ def stage_refit(
 ) -> dict:
     """Refit and write all parts of the new run. Returns the metadata that would make it current.
 
-    A run that was trained without the lag stays without it. A stopped fit of trees is resumed if
-    the modelling rows are still the same.
+    A run that was trained without the lag stays without it, and a booster that ended early keeps
+    its number of trees. A stopped fit of trees is resumed if the modelling rows are still the same.
     """
     spark = features.sparkSession
     earlier = finished_metadata(spark, folder)
@@ -46,7 +46,8 @@ def stage_refit(
     )
     stamp = hashlib.sha256(repr((seen["checksum"], target, inputs)).encode()).hexdigest()[:32]
     design = resumable_design(rows, f"{folder}/progress/{stamp}", [ALL_ROWS], inputs, target)
-    model = RiskModel(name, design.preparation, learners[name](design))
+    options = earlier.get("options", {})
+    model = RiskModel(name, design.preparation, learners[name](design, **options))
 
     versions, parts = earlier["versions"], []
     if CV_RESULTS in versions:
@@ -56,7 +57,7 @@ def stage_refit(
         parts.append(write_csv(ranked, f"{folder}/{IMPORTANCES}"))
     if PREDICTIONS in versions:
         parts.append(write_geojson(actual_and_predicted(model, design), f"{folder}/{PREDICTIONS}"))
-    return SavedRun(model, target, rows, use_lag).stage(folder, parts)
+    return SavedRun(model, target, rows, use_lag, options).stage(folder, parts)
 
 
 def refit(folder: str, features: DataFrame, learners: Mapping[str, Learner] = LEARNERS) -> SavedRun:

@@ -6,8 +6,8 @@ replaced last and in one step. Until then a reader gets the run before, whatever
 written or left undone.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +45,16 @@ def commit(spark: SparkSession, folder: str, metadata: dict) -> None:
 
 @dataclass(frozen=True)
 class SavedRun:
-    """A model, the name of its target, and its modelling rows with their shapes."""
+    """A model, the name of its target, and its modelling rows with their shapes.
+
+    ``options`` are those of the model's learner that training chose, and that a refit keeps.
+    """
 
     model: RiskModel
     target: str
     rows: DataFrame
     use_lag: bool = True
+    options: Mapping[str, float] = field(default_factory=dict)
 
     def save(self, folder: str, other_parts: Sequence[str] = ()) -> None:
         """Write the run, replacing an earlier one. ``other_parts`` are versions to list with it."""
@@ -69,6 +73,7 @@ class SavedRun:
             "target": self.target,
             "feature_cols": self.model.preparation.features,
             "use_lag": self.use_lag,
+            "options": dict(self.options),
             "booster_available": True,
             "property_types": dict(self.rows.drop("shape").dtypes),
             "versions": dict(part.split("/")[-2:] for part in parts),
@@ -86,4 +91,5 @@ class SavedRun:
         types = ", ".join(f"`{name}` {kind}" for name, kind in metadata["property_types"].items())
         table = f"{folder}/{FEATURE_TABLE}/{versions[FEATURE_TABLE]}"
         rows = read_geojson(spark, table, StructType.fromDDL(types))
-        return cls(model, metadata["target"], rows, metadata.get("use_lag", True))
+        use_lag, options = metadata.get("use_lag", True), metadata.get("options", {})
+        return cls(model, metadata["target"], rows, use_lag, options)

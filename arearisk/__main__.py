@@ -1,4 +1,7 @@
-"""The command line: ``features``, ``train`` and ``refit`` on five inputs, ``report`` on a run."""
+"""The command line.
+
+``features``, ``train`` and ``refit`` take five inputs; ``report`` and ``explain`` take a saved run.
+"""
 
 import argparse
 from collections.abc import Sequence
@@ -7,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from arearisk.models.risk_model import LEARNERS
 from arearisk.operators.features import build_feature_table
+from arearisk.plans.explanation import explain_run
 from arearisk.plans.ingest import store_features
 from arearisk.plans.refit import refit, risk_changes
 from arearisk.plans.report import dashboard
@@ -53,7 +57,9 @@ def _features(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, given: argparse.Namespace) -> None:
     learners = {name: LEARNERS[name] for name in given.models}
-    settings = TrainingSettings(given.target, given.lag, given.folds, given.features, learners)
+    settings = TrainingSettings(
+        given.target, given.lag, given.folds, given.features, learners, given.patience
+    )
     area = _read_area(spark, given, given.output)
     train(area, given.output, settings, resume=not given.afresh).leaderboard.show(truncate=False)
 
@@ -71,6 +77,20 @@ def _report(spark: SparkSession, given: argparse.Namespace) -> None:
         print(f"{name}: {value}")
 
 
+def _explain(spark: SparkSession, given: argparse.Namespace) -> None:
+    explanation = explain_run(spark, given.run, given.min_population, given.threshold)
+    print("typical_risk:", explanation.typical_risk)
+    for name, folder in explanation.write(given.output).items():
+        print(f"{name}: {folder}")
+
+
+def _add_report_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--run", required=True, help="folder of a finished run")
+    job.add_argument("--output", required=True, help="folder for the results")
+    job.add_argument("--min-population", type=float, default=0)
+    job.add_argument("--threshold", type=float, help="default: the 0.8 quantile")
+
+
 def _add_input_options(job: argparse.ArgumentParser) -> None:
     option = job.add_argument_group("inputs").add_argument
     for points in ("incidents", "bars", "streetlights", "vacant-buildings"):
@@ -114,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--folds", type=int, default=TrainingSettings.folds)
     training.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES)
     training.add_argument("--models", nargs="+", choices=list(LEARNERS), default=list(LEARNERS))
+    training.add_argument("--patience", type=int, help="end boosting after so many idle trees")
     training.add_argument("--afresh", action="store_true", help="do not resume a stopped run")
 
     refitting = jobs.add_parser("refit", help="fit a saved run's model again on corrected inputs")
@@ -123,10 +144,11 @@ def _parser() -> argparse.ArgumentParser:
 
     reporting = jobs.add_parser("report", help="score and flag the units of a saved run")
     reporting.set_defaults(job=_report)
-    reporting.add_argument("--run", required=True, help="folder of a finished run")
-    reporting.add_argument("--output", required=True, help="folder for the tables and map layer")
-    reporting.add_argument("--min-population", type=float, default=0)
-    reporting.add_argument("--threshold", type=float, help="default: the 0.8 quantile")
+    _add_report_options(reporting)
+
+    explaining = jobs.add_parser("explain", help="say which features give each unit its risk")
+    explaining.set_defaults(job=_explain)
+    _add_report_options(explaining)
     return parser
 
 

@@ -40,3 +40,8 @@ FROM gapless GROUP BY fold, feature, fill_value"""
 
 MODELLING_ROWS_WITH_SHAPES = f"""WITH {CITY_PARTS}
 SELECT * FROM features JOIN shapes USING (fid, grid_id) WHERE crime_rate IS NOT NULL"""
+
+# The contributions that follow from these depend on a fitted model, so they are not stated.
+VALUES_AND_MEDIANS = f"""WITH {CITY_PARTS}, {_LONG_FORM}
+SELECT fid, feature, v AS value, median(v) OVER (PARTITION BY feature) AS typical_value
+FROM long_form"""

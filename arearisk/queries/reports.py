@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arearisk.functions.shapes import to_geojson
 from arearisk.operators.risk import flag, sweep_population
+from arearisk.plans.explanation import explain_run
 from arearisk.plans.report import RiskReport, dashboard, report
 from arearisk.plans.saved_run import SavedRun
 from arearisk.queries.common import linear_run, saved_linear_run
@@ -51,6 +52,14 @@ def risk_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return series.select("fid", "grid_id", "series", "value", "high_risk", *figures)
 
 
+def risk_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each feature adds to the risk of each unit of a saved run; also written as CSV."""
+    folder = saved_linear_run(spark, sf_dir)
+    explanation = explain_run(spark, folder)
+    explanation.write(f"{folder}/explanation")
+    return explanation.by_unit()
+
+
 def risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report's headline figures in one row."""
     return RiskReport.build(linear_run(spark, sf_dir)).summary()

@@ -61,3 +61,48 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+EXACT_COPIES = """
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW copies AS (PARTITION BY text)
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT doc_id, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), kept AS (
+    SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3
+), smoothed AS (
+    SELECT lang, source, term, count(doc_id)::HUGEINT AS n,
+           sum(count(doc_id)) OVER (PARTITION BY lang, term) AS lang_n
+    FROM sources JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY lang, source, term
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000 * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM smoothed WINDOW own AS (PARTITION BY lang, source)
+), items AS (
+    SELECT own.lang, own.source, 'pair' AS part, other.source AS item,
+           coalesce(sum((mine.p - theirs.p) * (mine.p - theirs.p) // theirs.p), 0) AS value
+    FROM sources own JOIN sources other ON own.lang = other.lang AND own.source <> other.source
+    LEFT JOIN shares mine ON mine.lang = own.lang AND mine.source = own.source
+    LEFT JOIN shares theirs
+        ON theirs.lang = own.lang AND theirs.source = other.source AND theirs.term = mine.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -9,14 +9,16 @@ import pandas as pd
 import pytest
 
 from arearisk.models import boosting
+from arearisk.models.binning import Coding
 from arearisk.models.boosting import fit_boosted_trees
 from arearisk.models.design import ALL_ROWS
-from arearisk.models.early_stopping import best_round
+from arearisk.models.early_stopping import EarlyStop, best_round
 from arearisk.models.validation import score_folds
 from arearisk.plans.refit import refit
 from arearisk.plans.saved_run import SavedRun
 from arearisk.plans.training import TrainingSettings, train
 from arearisk.queries import held_out
+from arearisk.runtime import LoopState
 from arearisk.sources.tables import read_city
 from tests.support import as_pandas, assert_same_rows, design_of, stopping_at, watching_work
 
@@ -52,6 +54,14 @@ def test_the_best_round_is_the_last_clear_gain_within_patience(errors, patience,
     assert best_round(errors, patience) == trees
 
 
+def test_held_out_rows_are_binned_once(spark, design, whole, monkeypatch):
+    monkeypatch.setattr(Coding, "with_bins", binning := stopping_at(2, Coding.with_bins))
+    with LoopState(spark) as state:
+        stop = EarlyStop(design, 30, state)
+        assert not any(stop.is_due(whole.rounds(0, trees)) for trees in (8, 16))
+    assert binning.calls == 1
+
+
 def test_the_curve_equals_the_fold_metrics_of_shorter_fits(spark, design, whole):
     rows = design.held_out().repartition(3).checkpoint()
     with watching_work(spark) as work:

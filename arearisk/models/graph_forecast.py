@@ -6,25 +6,31 @@ Training then needs no neighbourhood sampling and scales like any regression.
 
 The read-out predicts a month relative to a baseline: the unit's usual month so far, moved with the
 season of the whole area. There is one example for every unit and every month with incidents.
+
+The monthly signals are linear in the counts, so only the counts travel over the links, years of
+them in one row. Examples are unfolded from those rows as they are read, and are never shuffled.
 """
 
 from datetime import date
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arearisk.functions.values import sql_doubles
+from arearisk.functions.values import evaluated_once, sql_doubles, sql_map
 from arearisk.models.design import Design
 from arearisk.models.regression import fit_poisson
 from arearisk.operators.graph import neighbour_means
 from arearisk.operators.skew import Lookup
-from arearisk.runtime import materialise
+from arearisk.runtime import materialise, spread
 from arearisk.schema import LAYER_COUNTS
 
 _FORECAST_FOLD, _TRAINING_FOLD = 1, 2
 _HOPS = 2
 _PENALTY = 1e-3
 _SIGNALS = ("previous", "usual", *LAYER_COUNTS)
+_OWN_COLUMNS = ("fid", "grid_id", "population", "median_income", "first")
+_SPAN_MONTHS = 32
 
 
 def seasonal_levels(totals: list[int]) -> list[float]:
@@ -52,51 +58,82 @@ def _active_before(totals: list[int]) -> list[int]:
     return list(accumulate(map(bool, totals), initial=0))
 
 
-def _series(features: DataFrame, counts: DataFrame, totals: list[int]) -> DataFrame:
-    """Per unit and ``month``: its ``incidents``, and as ``hop0_`` columns what was known before.
+def _series(features: DataFrame, counts: DataFrame, months: list[int], span: int) -> DataFrame:
+    """A row per unit and ``span`` of the months after the first, with signals as ``hop0_`` columns.
 
-    The usual month is the mean over the months in which the area had any incidents, with one added
-    to keep it above zero. A training month gives no row if it is empty, which says nothing about
-    how incidents are spread, or if the year before it is, which leaves nothing to predict it from.
+    ``first`` counts the months of earlier spans. Each month has its own ``incidents`` and those
+    ``added`` by the listed month before it; ``earlier`` is what earlier spans added in all.
     """
-    active, levels = _active_before(totals), seasonal_levels(totals)
-    observed = [month for month, total in enumerate(totals[:-1]) if total]
-    forecast = [len(totals) - 1, len(totals)]
-    learnt = [month for before, month in pairwise(observed) if month - before <= 12]
-    if not learnt:
-        raise ValueError("A forecast needs two months with incidents before the held-out one")
-    facts = ", ".join(
-        f"({month}, {active[month]}, {sql_doubles(levels[month])})" for month in observed + forecast
-    )
-    months = features.drop("shape").selectExpr(
-        "*", f"inline(array({facts})) AS (month, active, level)"
-    )
-    earlier = "PARTITION BY fid ORDER BY month RANGE BETWEEN {} PRECEDING AND 1 PRECEDING"
-    previous, so_far = (f"sum(incidents) OVER ({earlier.format(far)})" for far in (1, "UNBOUNDED"))
+    by_month = F.expr("map_from_entries(collect_list((month, incidents))) AS by_month")
+    series = f"transform(array({', '.join(map(str, months))}), m -> coalesce(by_month[m], 0L))"
     return (
-        Lookup(counts, ["grid_id", "month"])
-        .onto(months, "left")
-        .fillna(0, ["incidents"])
+        Lookup(counts.groupBy("grid_id").agg(by_month), ["grid_id"])
+        .onto(features.drop("shape"), "left")
+        .withColumn("series", evaluated_once(F.expr(series)))
+        .selectExpr("*", f"explode(sequence(0, {len(months) - 2}, {span})) AS first")
         .selectExpr(
-            *("fid", "grid_id", "population", "median_income", "month", "level", "incidents"),
-            f"coalesce({previous}, 0) AS hop0_previous",
-            f"try_divide(1 + {so_far}, active) AS hop0_usual",
+            *_OWN_COLUMNS,
+            f"slice(series, first + 2, {span}) AS incidents",
+            "aggregate(slice(series, 1, first), 0L, (total, n) -> total + n) AS hop0_earlier",
+            *(f"get(series, first + {no}) AS hop0_added{no}" for no in range(span)),
             *(f"{name} AS hop0_{name}" for name in LAYER_COUNTS),
         )
-        .where(f"month IN {(*learnt, *forecast)}")
     )
 
 
 def _propagate(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each signal's mean over the neighbours, hop by hop. An isolated unit keeps its own."""
+    signals = [name.removeprefix("hop0_") for name in nodes.columns if name.startswith("hop0_")]
     for hop in range(1, _HOPS + 1):
-        means = {f"hop{hop}_{name}": f"hop{hop - 1}_{name}" for name in _SIGNALS}
+        means = {f"hop{hop}_{name}": f"hop{hop - 1}_{name}" for name in signals}
         filled = [f"coalesce({far}, {near}) AS {far}" for far, near in means.items()]
-        reached = neighbour_means(materialise(nodes), links, means, by=["month"])
+        reached = neighbour_means(materialise(nodes), links, means, by=["first"])
         nodes = reached.selectExpr(*nodes.columns, *filled)
     return nodes
 
 
+def _unit_months(
+    features: DataFrame, counts: DataFrame, links: DataFrame, totals: list[int]
+) -> DataFrame:
+    """Per unit and ``month``: its ``incidents``, and for each hop what was known before.
+
+    The usual month is the mean over the months in which the area had any incidents, with one added
+    to keep it above zero. A training month gives no row if it is empty, which says nothing about
+    how incidents are spread, or if the year before it is, which leaves nothing to predict it from.
+    """
+    active, levels = _active_before(totals), seasonal_levels(totals)
+    observed = [month for month, total in enumerate(totals[:-1]) if total]
+    forecast = [len(totals) - 1, len(totals)]
+    learnt = [month for before, month in pairwise(observed) if month - before <= 12]
+    if not learnt:
+        raise ValueError("A forecast needs two months with incidents before the held-out one")
+    months, hops = observed + forecast, [f"hop{hop}_" for hop in range(_HOPS + 1)]
+    span = min(_SPAN_MONTHS, len(months) - 1)
+    packed, unpacked = [], []
+    for hop in hops:
+        added = f"array({', '.join(f'{hop}added{no}' for no in range(span))})"
+        running = "(sums, n) -> sums || array(element_at(sums, -1) + n)"
+        packed += [f"{added} AS {hop}added"]
+        packed += [f"aggregate({added}, array({hop}earlier), {running}) AS {hop}so_far"]
+        unpacked += [f"IF(follows, {hop}added[place], 0) AS {hop}previous"]
+        unpacked += [f"try_divide(1 + {hop}so_far[place + 1], active) AS {hop}usual"]
+    facts: dict[int, list[str]] = {}
+    for no, (before, month) in enumerate(pairwise(months)):
+        if month in learnt or month in forecast:
+            own = (no % span, month == before + 1, month, active[month], sql_doubles(levels[month]))
+            facts.setdefault(no - no % span, []).append(f"({', '.join(map(str, own))})")
+    by_span = sql_map({first: f"array({', '.join(own)})" for first, own in facts.items()})
+    kept = [*_OWN_COLUMNS, *(hop + name for hop in hops for name in LAYER_COUNTS)]
+    spans = _propagate(_series(features, counts, months, span), links)
+    stored = materialise(spans.selectExpr(*kept, "incidents", *packed))
+    shared = spread(stored, "fid")
+    return (
+        (stored if shared is stored else materialise(shared))
+        .selectExpr("*", f"inline({by_span}[first]) AS (place, follows, month, active, level)")
+        .selectExpr(*kept, "month", "level", "incidents[place] AS incidents", *unpacked)
+    )
+
+
 def _inputs() -> dict[str, str]:
     """SQL for what is known about a unit and its surroundings before a month."""
     inputs = {"population": "ln(population)", "median_income": "median_income"}
@@ -132,7 +169,7 @@ def forecast_incidents(
     counts = counts.where(f"month BETWEEN 0 AND {last}")
     observed = dict(counts.groupBy("month").sum("incidents").collect())
     totals = [observed.get(number, 0) for number in range(last + 1)]
-    nodes = _propagate(_series(features, counts, totals), links)
+    nodes = _unit_months(features, counts, links, totals)
     baseline = "hop0_usual * level"
     examples = nodes.selectExpr(
         "fid",
@@ -145,7 +182,7 @@ def forecast_incidents(
         f"try_divide(incidents, {baseline}) AS ratio",
         *(f"{sql} AS {name}" for name, sql in _inputs().items()),
     )
-    design = Design.fit(materialise(examples), [_FORECAST_FOLD], list(_inputs()), "ratio")
+    design = Design.fit(examples, [_FORECAST_FOLD], list(_inputs()), "ratio")
     unseen = design.held_out().where(f"fold = {_FORECAST_FOLD}")
     forecast = fit_poisson(design, _PENALTY).predict(unseen)
     return forecast.selectExpr(

@@ -88,7 +88,10 @@ def watching_work(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
     numbers = {no for job in jobs for no in context.statusTracker().getJobInfo(job).stageIds}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(no) for no in numbers]
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+    stages = [store.lastStageAttempt(no) for no in numbers if tracker.getStageInfo(no)]
+    # In a long session Spark forgets skipped stages at once. None that ran may be missing.
+    assert len(numbers) - len(stages) <= sum(store.job(job).numSkippedStages() for job in jobs)
     work.jobs = len(jobs)
     work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)

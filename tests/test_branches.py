@@ -53,3 +53,26 @@ def test_the_largest_branch_grows_in_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 300 * len(samples)
     finally:
         tracemalloc.stop()
+
+
+def test_gains_are_worked_out_only_between_bins(monkeypatch):
+    weighed, gains = [], branches._gains
+
+    def counting(left, *wholes):
+        weighed.append(len(left))
+        return gains(left, *wholes)
+
+    monkeypatch.setattr(branches, "_gains", counting)
+    tops, samples = forest._roots({0: 1}, range(1), 7, 42), drawn_samples(3000)
+    branches.grow_branches(tops, [samples], FEATURES, 1)
+    assert sum(weighed) == sum(len(set(line)) - 1 for line in samples["bins"].T)
+
+
+@pytest.mark.parametrize("bin_bits", [3, 15])
+def test_samples_are_sorted_with_narrow_and_with_wide_keys(bin_bits):
+    sizes = np.array([3000, *[2] * 100])
+    bins = np.random.default_rng(0).integers(0, 1 << bin_bits, (2, sizes.sum()), np.uint32)
+    expected = np.arange(len(sizes)).repeat(sizes) << bin_bits | bins
+    cells, positions = branches._sorted_lines(bins, sizes, bin_bits)
+    assert np.array_equal(cells, np.sort(expected))
+    assert np.array_equal(positions, np.argsort(expected, kind="stable"))

@@ -1,5 +1,7 @@
 """Scoring with one stored branch."""
 
+import tracemalloc
+
 import numpy as np
 
 from arearisk.models.cuts import MOST_BINS
@@ -14,3 +16,15 @@ def test_covered_rows_reach_leaves_of_any_depth_without_being_copied():
     assert rows.tolist() == [*range(10, 20)]
     assert descend(nodes, bins, rows).tolist() == [-no << 40 for no in range(10)]
     assert descend(nodes, bins, rows[:0]).tolist() == []
+
+
+def test_many_rows_descend_a_few_at_a_time():
+    nodes, rows = np.array([(0, 0, 1), (-1, 0, 5), (-1, 0, 7)], NODE), np.arange(500_000)
+    bins = (rows[:, None] % 2).astype(np.int16)
+    tracemalloc.start()
+    try:
+        values = descend(nodes, bins, rows)
+        assert tracemalloc.get_traced_memory()[1] < 24 * len(rows)
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(values, 5 + 2 * (rows % 2))
